@@ -7,6 +7,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.functions.vectors import dot
 from reelkin.operators.joins import lookup
 from reelkin.operators.ranking import number_rows
 from reelkin.operators.timelines import split_at
@@ -47,8 +48,7 @@ class FactorModel:
         for side, table in (("user", self.users), ("item", self.items)):
             facts = table.selectExpr(f"{side}_id", f"struct(n_ratings, bias, factors) AS {side}_facts")
             known = lookup(known, facts, f"{side}_id")
-        products = "zip_with(user_facts.factors, item_facts.factors, (x, y) -> double(x) * y)"
-        estimate = F.expr(f"aggregate({products}, user_facts.bias + item_facts.bias, (total, x) -> total + x)")
+        estimate = F.expr(f"user_facts.bias + item_facts.bias + {dot('user_facts.factors', 'item_facts.factors')}")
         return known.select(
             *pairs.columns,
             F.expr(f"(user_facts.n_ratings >= {WARM_RATINGS} AND item_facts.n_ratings >= {WARM_RATINGS}) IS TRUE AS warm"),
