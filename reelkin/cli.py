@@ -27,7 +27,9 @@ TEXT_JOBS = (
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser(prog="reelkin", description="Item-based film recommendations on Spark.")
-    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function in (*TEXT_JOBS, *QUERIES):
         _add_command(commands, function)

@@ -42,11 +42,21 @@ class BipartiteGraph:
                 F.expr(f"int(least(ceil(count(*) / {capacity}), {self._blocks})) AS {side}_replicas"),
             )
             edges = lookup(edges, vertices, f"{side}_id")
-        self.edges = materialize(edges)
-        self._edges_by = {
-            side: self._place(self.edges, side, f"pmod(xxhash64({other}_id, 1), {side}_replicas)")
-            for side, other in _OTHER_SIDE.items()
-        }
+        edges = materialize(edges)
+        self._edges_by = {}
+        for side, other in _OTHER_SIDE.items():
+            placed = self._place(edges, side, f"pmod(xxhash64({other}_id, 1), {side}_replicas)")
+            self._edges_by[side] = placed.sortWithinPartitions("block", f"{side}_id")
+
+    def __enter__(self) -> "BipartiteGraph":
+        """Cache the placed and sorted edges. A lost executor's blocks are rebuilt from the stored table."""
+        for edges in self._edges_by.values():
+            edges.persist().write.format("noop").mode("append").save()
+        return self
+
+    def __exit__(self, *_) -> None:
+        for edges in self._edges_by.values():
+            edges.unpersist()
 
     def send(self, side: str, values: DataFrame | None, messages: Mapping[str, str]) -> DataFrame:
         """Sum ``messages`` from ``side`` (``"user"`` or ``"item"``) at each vertex of the other side.

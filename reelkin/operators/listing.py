@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.columns import USER_ITEM
 from reelkin.operators.joins import lookup
 from reelkin.operators.scoring import model_of_ratings, score
 
@@ -18,8 +19,7 @@ def last_title_per_item(title_records: DataFrame) -> DataFrame:
 
 def exclude_watched(scores: DataFrame, watched: DataFrame) -> DataFrame:
     """Drop the scores of items that their user has watched. A user without viewings keeps everything."""
-    pair = ["user_id", "item_id"]
-    return lookup(scores, watched.select(*pair).distinct(), pair, "left_anti")
+    return lookup(scores, watched.select(*USER_ITEM).distinct(), USER_ITEM, "left_anti")
 
 
 def attach_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:

@@ -46,7 +46,9 @@ def similar_sets(members: DataFrame, min_size: int, threshold: Fraction, band_si
         .where(f"size >= {min_size}")
     )
     fingerprint = ["size", "print_1", "print_2"]
-    originals = materialize(sets.groupBy(*fingerprint).agg(F.expr("min(set_id) AS original"), F.expr("count(*) AS n_copies")))
+    originals = materialize(
+        sets.groupBy(*fingerprint).agg(F.expr("min(set_id) AS original"), F.expr("count(*) AS n_copies"))
+    )
     sizes = originals.selectExpr("original AS set_id", "size")
 
     candidates = _candidates(lookup(members, sizes, "set_id", "inner"), sizes, threshold, band_size)

@@ -4,6 +4,8 @@ A model has the columns ``item_a``, ``item_b``, ``n`` and ``total``, where ``tot
 of the candidate ``item_b``. A rating of ``item_a`` gives each of its candidates the term
 ``rating * n / total``, and a user's score for a candidate is the sum of its terms. By default every term
 is rounded to two decimals first, which erases small terms; pass ``round_terms=False`` on large catalogs.
+
+Scoring reads its model more than once, so the model should come from stored tables, as those built here do.
 """
 
 from collections.abc import Mapping
@@ -28,13 +30,13 @@ UNROUNDED_SCORE = "sum(copies * rating * n) / max(total)"
 def model_of_ratings(ratings: DataFrame) -> DataFrame:
     """The model in which every rating row counts, whatever its value."""
     baskets = Baskets.counted(ratings)
-    return attach_totals(baskets.matrix(), baskets.totals())
+    return materialize(attach_totals(baskets.matrix(), baskets.totals()))
 
 
-def pruned_model(ratings: DataFrame, n_neighbors: int) -> DataFrame:
+def pruned_model(ratings: DataFrame, n_neighbors: int, path: str | None = None) -> DataFrame:
     """Only each item's strongest other items, with their ``neighbor_rank`` and the whole matrix's totals."""
     baskets = Baskets.counted(ratings)
-    return attach_totals(baskets.neighbors(n_neighbors), baskets.totals())
+    return materialize(attach_totals(baskets.neighbors(n_neighbors), baskets.totals()), path)
 
 
 def model_of_cells(cells: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def with_terms(rated_cells: DataFrame) -> DataFrame:
 
 def candidate_terms(ratings: DataFrame, model: DataFrame, grid: Grid | None = None) -> DataFrame:
     """One row per distinct rating of ``item_a`` and candidate ``item_id``, standing for ``copies`` terms."""
-    grid = grid or Grid.of(ratings.sparkSession, "user_id", "item_id")
+    grid = grid or _grid_for(model)
     rated = count_copies(ratings, "user_id", "item_id", "rating").withColumnRenamed("item_id", "item_a")
     joined = grid.join(rated, model.withColumnRenamed("item_b", "item_id"), "item_a")
     if "cell_copies" in model.columns:
@@ -84,7 +86,7 @@ def aggregate_terms(
     The terms, by far the largest data in a run, are made and added up within one task and are never
     shuffled. Pairs of ``user_id`` and ``item_id`` in ``exclude`` are dropped in the same task.
     """
-    grid = Grid.of(ratings.sparkSession, "user_id", "item_id")
+    grid = _grid_for(model)
     cells = (
         candidate_terms(ratings, model, grid)
         .groupBy("block", "user_id", "item_id")
@@ -109,3 +111,8 @@ def top_lists(scores: DataFrame, size: int = LIST_SIZE) -> DataFrame:
     """Each user's best candidates, ties to the smaller item: ``user_id``, ``list_rank``, ``item_id``, ``score``."""
     ranked = top_per_group(scores, "user_id", "score DESC, item_id", size, "list_rank")
     return ranked.select("user_id", "list_rank", "item_id", "score")
+
+
+def _grid_for(model: DataFrame) -> Grid:
+    """Users along the rows and candidates along the columns. No user brings a task more than one column's cells."""
+    return Grid.fitted_to(model.withColumnRenamed("item_b", "item_id"), "user_id", "item_id")

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.columns import USER_ITEM
 from reelkin.operators.joins import lookup
 from reelkin.operators.ranking import top_per_group
 from reelkin.operators.scoring import LIST_SIZE, aggregate_terms, model_of_ratings, pruned_model, score, top_lists
@@ -16,17 +17,15 @@ from reelkin.plans.cutoffs import HOLDOUT_START
 from reelkin.sources.tables import DataFolder
 from reelkin.storage.scratch import materialize
 
-PAIR = ["user_id", "item_id"]
-
 
 def ranking_quality(earlier: DataFrame, later: DataFrame, list_size: int = LIST_SIZE) -> DataFrame:
     """Recall and NDCG for each user with ``earlier`` ratings and a target: an item first rated ``later``."""
-    new_items = later.select(*PAIR).distinct().join(earlier.select(*PAIR).distinct(), PAIR, "left_anti")
+    new_items = later.select(*USER_ITEM).distinct().join(earlier.select(*USER_ITEM).distinct(), USER_ITEM, "left_anti")
     targets = materialize(lookup(new_items, earlier.select("user_id").distinct(), "user_id", "left_semi"))
     judged = lookup(earlier, targets.select("user_id").distinct(), "user_id", "left_semi")
     lists = top_lists(score(judged, model_of_ratings(earlier), exclude=earlier), list_size)
     per_user = (
-        targets.join(lists, PAIR, "left")
+        targets.join(lists, USER_ITEM, "left")
         .groupBy("user_id")
         .agg(
             F.expr("count(*) AS n_targets"),
@@ -37,7 +36,11 @@ def ranking_quality(earlier: DataFrame, later: DataFrame, list_size: int = LIST_
     ideal_gains = list(accumulate(1 / math.log2(rank + 1) for rank in range(1, list_size + 1)))
     ideal_gain = F.element_at(F.lit(ideal_gains), F.expr(f"int(least(n_targets, {list_size}))"))
     return per_user.select(
-        "user_id", "n_targets", "n_hits", F.expr("n_hits / n_targets AS recall"), (F.col("gain") / ideal_gain).alias("ndcg")
+        "user_id",
+        "n_targets",
+        "n_hits",
+        F.expr("n_hits / n_targets AS recall"),
+        (F.col("gain") / ideal_gain).alias("ndcg"),
     )
 
 
@@ -46,17 +49,17 @@ def compare_neighborhoods(earlier: DataFrame, later: DataFrame, sizes: Sequence[
 
     A smaller model is part of the largest, so all sizes are scored in one pass over that one's terms.
     """
-    model = materialize(pruned_model(earlier, max(sizes)))
+    model = pruned_model(earlier, max(sizes))
     per_size = {f"top_{k}": f"sum(copies * hundredths) FILTER (WHERE neighbor_rank <= {k})" for k in sizes}
     stacked = ", ".join(f"{k}, top_{k}" for k in sizes)
     scores = (
         aggregate_terms(earlier, model, per_size, exclude=earlier)
-        .selectExpr(*PAIR, f"stack({len(sizes)}, {stacked}) AS (n_neighbors, score)")
+        .selectExpr(*USER_ITEM, f"stack({len(sizes)}, {stacked}) AS (n_neighbors, score)")
         .where("score IS NOT NULL")
     )
     results = (
         top_per_group(scores, "user_id, n_neighbors", "score DESC, item_id", LIST_SIZE, "list_rank")
-        .join(later.selectExpr(*PAIR, "true AS hit").distinct(), PAIR, "left")
+        .join(later.selectExpr(*USER_ITEM, "true AS hit").distinct(), USER_ITEM, "left")
         .groupBy("n_neighbors")
         .agg(F.expr("count(*) AS n_listed"), F.expr("count(hit) AS n_hits"))
     )

@@ -10,5 +10,5 @@ targets AS (
   GROUP BY user_id
 )
 SELECT user_id, n_targets, n_hits, n_hits / n_targets AS recall,
-       gain / list_sum(list_transform(generate_series(1, least(10, n_targets)), lambda place: 1 / log2(place + 1))) AS ndcg
+       gain / list_sum(list_transform(range(least(10, n_targets)), lambda place: 1 / log2(place + 2))) AS ndcg
 FROM hits

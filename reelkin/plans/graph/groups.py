@@ -62,7 +62,9 @@ def propagate_labels(baskets: Baskets, n_steps: int) -> DataFrame:
     )
     for steps_left in reversed(range(n_steps - 1)):
         voted = labels.join(_vote(baskets.entries, labels.select("item_id", "label")), "item_id")
-        labels = state.save(voted.selectExpr("item_id", "winner AS label", "label AS previous", "winner <> previous AS fresh"))
+        labels = state.save(
+            voted.selectExpr("item_id", "winner AS label", "label AS previous", "winner <> previous AS fresh")
+        )
         if labels.where("fresh").isEmpty():
             return labels.selectExpr("item_id", f"{'previous' if steps_left % 2 else 'label'} AS label")
     return labels.select("item_id", "label")

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.columns import USER_ITEM
 from reelkin.operators.baskets import Baskets
 from reelkin.operators.bipartite import BipartiteGraph
 from reelkin.operators.joins import lookup
@@ -21,15 +22,15 @@ def centrality(baskets: Baskets, n_steps: int, damping: float) -> DataFrame:
     """PageRank after ``n_steps`` from an even start, moving from ``a`` to ``b`` by ``n(a, b) / total(a)``."""
     totals = materialize(baskets.totals().select("item_id", "total"))
     even_share = 1 / max(totals.count(), 1)
-    graph = BipartiteGraph(materialize(lookup(baskets.entries, totals, "item_id")))
-    items, value = None, f"{even_share}D"
-    for step in range(1, n_steps + 1):
-        users = graph.send("item", items, {"flow": f"{value} * weight / total"})
-        items = graph.send("user", users, {"inflow": "flow * weight"})
-        value = f"({(1 - damping) * even_share}D + {damping}D * inflow)"
-        if step % STEPS_PER_SAVE == 0 and step < n_steps:
-            items = graph.save(items)
-    return graph.gather(items).selectExpr("item_id", f"{value} AS centrality")
+    with BipartiteGraph(lookup(baskets.entries, totals, "item_id")) as graph:
+        items, value = None, f"{even_share}D"
+        for step in range(1, n_steps + 1):
+            users = graph.send("item", items, {"flow": f"{value} * weight / total"})
+            items = graph.send("user", users, {"inflow": "flow * weight"})
+            value = f"({(1 - damping) * even_share}D + {damping}D * inflow)"
+            if step % STEPS_PER_SAVE == 0 and step < n_steps:
+                items = graph.save(items)
+        return materialize(graph.gather(items).selectExpr("item_id", f"{value} AS centrality"))
 
 
 def spread_interest(seeds: DataFrame, links: DataFrame, n_steps: int, decay: float) -> DataFrame:
@@ -38,14 +39,13 @@ def spread_interest(seeds: DataFrame, links: DataFrame, n_steps: int, decay: flo
     A link's share is its part of its item's ``n``. Per user and reached item, ``hops`` is the first step
     to arrive, and ``score`` adds up the mass of all steps, each worth ``decay`` times the one before.
     """
-    pair = ["user_id", "item_id"]
     fans = materialize(
         links.groupBy(F.col("item_a").alias("item_id")).agg(
             F.expr("collect_list(struct(item_b, n)) AS links"), F.expr("sum(n) AS total")
         )
     )
-    masses = seeds.select(*pair).distinct().selectExpr("*", "1D AS mass")
-    masses = masses.repartition(parallelism(seeds.sparkSession), *pair)
+    masses = seeds.select(*USER_ITEM).distinct().selectExpr("*", "1D AS mass")
+    masses = masses.repartition(parallelism(seeds.sparkSession), *USER_ITEM)
     arrivals = []
     for step in range(1, n_steps + 1):
         masses = (
@@ -56,12 +56,12 @@ def spread_interest(seeds: DataFrame, links: DataFrame, n_steps: int, decay: flo
         if step < n_steps:
             # Stored by user range, most of the next step adds up before its shuffle.
             masses = materialize(
-                masses.groupBy(*pair)
+                masses.groupBy(*USER_ITEM)
                 .agg(F.expr("sum(mass) AS mass"))
-                .repartitionByRange(parallelism(seeds.sparkSession), *pair)
+                .repartitionByRange(parallelism(seeds.sparkSession), *USER_ITEM)
             )
-        arrivals.append(masses.selectExpr(*pair, f"{step} AS hops", f"mass * {decay ** (step - 1)}D AS score"))
-    reached = reduce(DataFrame.union, arrivals).groupBy(*pair)
+        arrivals.append(masses.selectExpr(*USER_ITEM, f"{step} AS hops", f"mass * {decay ** (step - 1)}D AS score"))
+    reached = reduce(DataFrame.union, arrivals).groupBy(*USER_ITEM)
     return reached.agg(F.expr("min(hops) AS hops"), F.expr("sum(score) AS score"))
 
 

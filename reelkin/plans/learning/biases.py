@@ -19,22 +19,18 @@ def fit_biases(ratings: DataFrame, penalty: float, tolerance: float) -> DataFram
         ratings.groupBy("user_id", "item_id").agg(F.expr("count(*) AS weight"), F.expr("sum(rating) AS stars"))
     )
     mean = entries.selectExpr("coalesce(sum(stars) / sum(weight), 0)").first()[0]
-    graph = BipartiteGraph(entries.withColumn("excess", F.col("stars") - F.col("weight") * mean))
-    items = _solve_item_biases(graph, penalty, tolerance)
-    users = graph.send(
-        "item", items, {"n_ratings": "weight", "bias": f"(excess - weight * bias) / (user_weight + {penalty}D)"}
-    )
-
-    def describe(kind: str, values: DataFrame) -> DataFrame:
-        return graph.gather(values).select(
-            F.lit(kind).alias("kind"),
-            F.col(f"{kind}_id").alias("entity_id"),
-            "n_ratings",
-            F.lit(mean).alias("global_mean"),
-            "bias",
+    with BipartiteGraph(entries.withColumn("excess", F.col("stars") - F.col("weight") * mean)) as graph:
+        items = _solve_item_biases(graph, penalty, tolerance)
+        users = graph.send(
+            "item", items, {"n_ratings": "weight", "bias": f"(excess - weight * bias) / (user_weight + {penalty}D)"}
         )
-
-    return describe("user", users).union(describe("item", items))
+        user_rows, item_rows = (
+            graph.gather(values).selectExpr(
+                f"'{kind}' AS kind", f"{kind}_id AS entity_id", "n_ratings", f"{mean}D AS global_mean", "bias"
+            )
+            for kind, values in (("user", users), ("item", items))
+        )
+        return materialize(user_rows.union(item_rows))
 
 
 def _solve_item_biases(graph: BipartiteGraph, penalty: float, tolerance: float) -> DataFrame:

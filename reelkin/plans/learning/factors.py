@@ -49,9 +49,10 @@ class FactorModel:
             facts = table.selectExpr(f"{side}_id", f"struct(n_ratings, bias, factors) AS {side}_facts")
             known = lookup(known, facts, f"{side}_id")
         estimate = F.expr(f"user_facts.bias + item_facts.bias + {dot('user_facts.factors', 'item_facts.factors')}")
+        well_known = f"user_facts.n_ratings >= {WARM_RATINGS} AND item_facts.n_ratings >= {WARM_RATINGS}"
         return known.select(
             *pairs.columns,
-            F.expr(f"(user_facts.n_ratings >= {WARM_RATINGS} AND item_facts.n_ratings >= {WARM_RATINGS}) IS TRUE AS warm"),
+            F.expr(f"({well_known}) IS TRUE AS warm"),
             F.coalesce(estimate, F.lit(self.mean)).alias("prediction"),
         )
 
@@ -82,8 +83,7 @@ def fit_factors(
         entries = entries.withColumn("residual", F.expr("residual - bias")).drop("bias")
 
     if n_entries:
-        blocks = parallelism(spark)
-        als = ALS(rank=rank, regParam=regularization, maxIter=iterations, numUserBlocks=blocks, numItemBlocks=blocks, seed=1)
+        als = ALS(rank=rank, regParam=regularization, maxIter=iterations, seed=1).setNumBlocks(parallelism(spark))
         clipped = f"greatest(-{MAX_RESIDUAL}, least({MAX_RESIDUAL}, residual)) AS rating"
         fitted = als.fit(materialize(entries.selectExpr("`user`", "item", clipped)))
         factors = {"user": fitted.userFactors, "item": fitted.itemFactors}

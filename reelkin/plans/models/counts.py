@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.baskets import Baskets
 from reelkin.operators.ranking import top_per_group
-from reelkin.operators.scoring import model_of_ratings
+from reelkin.operators.scoring import attach_totals
 from reelkin.operators.timelines import session_items
 from reelkin.sources.tables import DataFolder
 from reelkin.storage.scratch import materialize
@@ -48,7 +48,8 @@ def item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the weight by which a rating of ``item_a`` counts toward the candidate ``item_b``."""
-    model = model_of_ratings(DataFolder(spark, data_dir).ratings())
+    baskets = Baskets.counted(DataFolder(spark, data_dir).ratings())
+    model = attach_totals(baskets.matrix(), baskets.totals())
     return materialize(model.selectExpr("item_a", "item_b", "n", "total", "n / total AS weight"), output)
 
 

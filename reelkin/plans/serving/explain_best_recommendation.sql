@@ -6,7 +6,8 @@ reasons AS (
   WHERE list_rank = 1
   GROUP BY ALL
 )
-SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY contribution DESC, because_item_id)::INT AS reason_rank,
+SELECT user_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY contribution DESC, because_item_id)::INT AS reason_rank,
        item_id, score, because_item_id, n, contribution
 FROM reasons
 QUALIFY reason_rank <= 3

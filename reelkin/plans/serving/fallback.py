@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.columns import USER_ITEM
 from reelkin.operators.histories import seen_items
 from reelkin.operators.joins import lookup
 from reelkin.operators.ranking import number_rows, top_per_group
@@ -28,10 +29,9 @@ def fill_lists(lists: DataFrame, seen: DataFrame, chart: DataFrame, size: int =
     items is sure to find enough others in the first k + ``size`` places, so only those are looked at
     and the work stays linear in ``seen``.
     """
-    pair = ["user_id", "item_id"]
     lists = materialize(lists)
     taken = materialize(
-        seen.select(*pair).distinct().selectExpr("*", "false AS listed").union(lists.selectExpr(*pair, "true"))
+        seen.selectExpr(*USER_ITEM, "false AS listed").distinct().union(lists.selectExpr(*USER_ITEM, "true"))
     )
     places = (
         taken.groupBy("user_id")
@@ -41,7 +41,7 @@ def fill_lists(lists: DataFrame, seen: DataFrame, chart: DataFrame, size: int =
         .repartition(parallelism(lists.sparkSession), "user_id", "first")
         .selectExpr("user_id", f"explode(sequence(first, least(first + {CHART_PAGE - 1}, depth))) AS place")
     )
-    fillers = lookup(places, materialize(chart), "place", "inner").join(taken, pair, "left_anti")
+    fillers = lookup(places, materialize(chart), "place", "inner").join(taken, USER_ITEM, "left_anti")
     entries = lists.withColumnRenamed("list_rank", "place").unionByName(fillers, allowMissingColumns=True)
     ranked = top_per_group(entries, "user_id", "score IS NULL, place", size, "list_rank")
     return ranked.select("user_id", "list_rank", "item_id", "score")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.columns import USER_ITEM
 from reelkin.operators.baskets import Baskets
 from reelkin.operators.joins import Grid, lookup
 from reelkin.operators.listing import recommendations
@@ -17,9 +18,8 @@ def estimate_ratings(ratings: DataFrame, wanted: DataFrame) -> DataFrame:
     ``support`` is the sum of the weights; without any, ``estimate`` is null. Each wanted item meets only
     its own user's ratings, which is far less work than scoring all of that user's candidates.
     """
-    pair = ["user_id", "item_id"]
-    rated = materialize(ratings.groupBy(*pair).agg(F.expr("count(*) AS weight"), F.expr("sum(rating) AS stars")))
-    unrated = materialize(wanted.select(*pair).distinct().join(rated, pair, "left_anti"))
+    rated = materialize(ratings.groupBy(*USER_ITEM).agg(F.expr("count(*) AS weight"), F.expr("sum(rating) AS stars")))
+    unrated = materialize(wanted.select(*USER_ITEM).distinct().join(rated, USER_ITEM, "left_anti"))
     meetings = Grid.of(ratings.sparkSession, "item_a", "item_b").join(
         rated.withColumnRenamed("item_id", "item_a"), unrated.withColumnRenamed("item_id", "item_b"), "user_id"
     )
@@ -28,7 +28,7 @@ def estimate_ratings(ratings: DataFrame, wanted: DataFrame) -> DataFrame:
     )
     return (
         votes.unionByName(unrated, allowMissingColumns=True)
-        .groupBy(*pair)
+        .groupBy(*USER_ITEM)
         .agg(F.expr("coalesce(sum(support), 0) AS support"), F.expr("sum(stars) / sum(support) AS estimate"))
     )
 
@@ -47,7 +47,15 @@ def score_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     terms = candidate_terms(data.records("request_lines"), model_of_cells(data.records("matrix_lines")))
     return terms.selectExpr(
-        "user_id", "item_a", "item_id AS item_b", "rating", "n", "total", "copies", "term", "hundredths / 100 AS rounded_term"
+        "user_id",
+        "item_a",
+        "item_id AS item_b",
+        "rating",
+        "n",
+        "total",
+        "copies",
+        "term",
+        "hundredths / 100 AS rounded_term",
     )
 
 

@@ -55,7 +55,7 @@ def explain_best_recommendation(spark: SparkSession, data_dir: str, n_reasons: i
     """Show for each user's best recommendation the rated items behind it: "because you rated"."""
     data = DataFolder(spark, data_dir)
     ratings = data.ratings()
-    model = materialize(model_of_ratings(ratings))
+    model = model_of_ratings(ratings)
     best = top_lists(score(ratings, model, exclude=seen_items(ratings, data.viewings())), size=1)
     return explain(best, ratings, model, n_reasons)
 
@@ -65,8 +65,7 @@ def pruned_model_recommendations(
 ) -> DataFrame:
     """Store a model of only the strongest neighbours per item, and make each user's top list from it."""
     ratings = DataFolder(spark, data_dir).ratings()
-    model = materialize(pruned_model(ratings, n_neighbors), output)
-    return top_lists(score(ratings, model, exclude=ratings))
+    return top_lists(score(ratings, pruned_model(ratings, n_neighbors, output), exclude=ratings))
 
 
 def latest_rating_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ def neighbor_count_estimates(viewings: DataFrame) -> DataFrame:
     return (
         lookup(by_item, materialize(histories), "user_id")
         .groupBy("item_id")
-        .agg(F.expr("count(*) AS n_viewers"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS neighbors_estimate"))
+        .agg(F.expr("count(*) AS n_viewers"), F.expr("hll_union_agg(sketch) AS sketch"))
+        .selectExpr("item_id", "n_viewers", "hll_sketch_estimate(sketch) AS neighbors_estimate")
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.columns import USER_ITEM
 from reelkin.operators.histories import current_ratings
 from reelkin.operators.joins import lookup
 from reelkin.plans.batch.jobs import matrix_of_history_files, read_titles
@@ -12,8 +13,6 @@ from reelkin.storage.files import require_absent
 from reelkin.storage.scratch import materialize, scratch_path
 from reelkin.storage.tables import KeyedTable
 
-PAIR = ["user_id", "item_id"]
-
 EDITED_RATINGS_SCHEMA = "user_id bigint, item_id bigint, rating double, change_id bigint"
 
 
@@ -28,11 +27,11 @@ def apply_rating_changes(table: KeyedTable, changes: DataFrame) -> None:
     edits = changes.where(f"(change_kind = 'set' AND {USABLE_RATING}) OR (change_kind = 'remove' AND {HAS_IDS})")
     stored = table.read(within=changes.select("user_id").distinct())
     last_words = (
-        edits.selectExpr(*PAIR, "rating", "change_id", "change_kind = 'remove' AS removed", "true AS edited")
-        .union(stored.selectExpr(*PAIR, "rating", "change_id", "false", "false"))
-        .groupBy(*PAIR)
+        edits.selectExpr(*USER_ITEM, "rating", "change_id", "change_kind = 'remove' AS removed", "true AS edited")
+        .union(stored.selectExpr(*USER_ITEM, "rating", "change_id", "false", "false"))
+        .groupBy(*USER_ITEM)
         .agg(F.expr("max_by(struct(rating, change_id, removed, edited), struct(change_id, NOT edited)) AS last"))
-        .select(*PAIR, "last.*")
+        .select(*USER_ITEM, "last.*")
     )
     closed = "closed_by IS NOT NULL AND (change_id IS NULL OR change_id < closed_by)"
     outcomes = lookup(last_words, closures, "user_id").where(f"edited OR ({closed})")
@@ -70,7 +69,7 @@ def add_matrices(saved: DataFrame, added: DataFrame) -> DataFrame:
 def merge_rating_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the current ratings, apply the feed of edits, removals and closures, and return the table."""
     data = DataFolder(spark, data_dir)
-    table = KeyedTable(spark, output or scratch_path(spark), EDITED_RATINGS_SCHEMA, PAIR)
+    table = KeyedTable(spark, output or scratch_path(spark), EDITED_RATINGS_SCHEMA, USER_ITEM)
     table.replace(current_ratings(data.ratings()).selectExpr("*", "bigint(NULL) AS change_id"), "initial-load")
     apply_rating_changes(table, data.table("rating_changes"))
     return table.read()

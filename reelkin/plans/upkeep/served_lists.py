@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkin.columns import USER_ITEM
 from reelkin.operators.scoring import top_lists, unseen_scores
 from reelkin.operators.timelines import split_at
 from reelkin.plans.cutoffs import DELIVERY_START
@@ -11,29 +12,27 @@ from reelkin.sources.tables import DataFolder
 from reelkin.storage.scratch import materialize, scratch_path
 from reelkin.storage.tables import KeyedTable
 
-PAIR = ["user_id", "item_id"]
-
 
 def serving_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of served lists at ``path``."""
-    return KeyedTable(spark, path, "user_id bigint, list_rank int, item_id bigint, score double", PAIR)
+    return KeyedTable(spark, path, "user_id bigint, list_rank int, item_id bigint, score double", USER_ITEM)
 
 
 def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The entries that were ``inserted``, ``deleted`` or ``updated``, with their rank and score on both sides."""
-    before = old.selectExpr(*PAIR, "list_rank AS old_rank", "score AS old_score")
-    after = new.selectExpr(*PAIR, "list_rank AS new_rank", "score AS new_score")
+    before = old.selectExpr(*USER_ITEM, "list_rank AS old_rank", "score AS old_score")
+    after = new.selectExpr(*USER_ITEM, "list_rank AS new_rank", "score AS new_score")
     outcome = "CASE WHEN old_rank IS NULL THEN 'inserted' WHEN new_rank IS NULL THEN 'deleted' ELSE 'updated' END"
     return (
-        before.join(after, PAIR, "full")
+        before.join(after, USER_ITEM, "full")
         .where("NOT (old_rank <=> new_rank AND old_score <=> new_score)")
-        .selectExpr(*PAIR, f"{outcome} AS outcome", "old_rank", "new_rank", "old_score", "new_score")
+        .selectExpr(*USER_ITEM, f"{outcome} AS outcome", "old_rank", "new_rank", "old_score", "new_score")
     )
 
 
 def apply_list_changes(serving: KeyedTable, changes: DataFrame, name: str = "") -> None:
     """Merge changes into the serving table. They state final values, so applying them twice does no harm."""
-    entries = changes.selectExpr(*PAIR, "new_rank AS list_rank", "new_score AS score", "outcome")
+    entries = changes.selectExpr(*USER_ITEM, "new_rank AS list_rank", "new_score AS score", "outcome")
     serving.merge(entries, name, delete_if="outcome = 'deleted'")
 
 

@@ -31,7 +31,8 @@ class HistoryIntake(StreamJob):
         self.quarantine.append(batch.where("record IS NULL"), name)
 
     def read(self) -> DataFrame:
-        lists = joined_lists(self.histories.read(), "user_id", ["item_id", "rating"], "item_id", {"rating_sum": "rating"})
+        sums = {"rating_sum": "rating"}
+        lists = joined_lists(self.histories.read(), "user_id", ["item_id", "rating"], "item_id", sums)
         return lists.withColumnRenamed("entries", "item_ids")
 
 
@@ -43,7 +44,8 @@ class CurrentRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        schema = "user_id bigint, item_id bigint, latest struct<rated_at timestamp, received_at timestamp, rating double>"
+        version = "struct<rated_at timestamp, received_at timestamp, rating double>"
+        schema = f"user_id bigint, item_id bigint, latest {version}"
         self.table = RollupTable(spark, f"{output}/ratings", schema, {"latest": "max"})
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.columns import USER_ITEM
 from reelkin.operators.lists import count_copies
 from reelkin.operators.scoring import model_of_cells, score, top_lists
 from reelkin.plans.upkeep.served_lists import apply_list_changes, list_changes, serving_table
@@ -12,8 +13,6 @@ from reelkin.storage.scratch import materialize, scratch_path
 from reelkin.storage.tables import KeyedTable, RollupTable
 from reelkin.streaming.job import StreamJob, stream_lines
 
-PAIR = ["user_id", "item_id"]
-
 
 class LiveScoring(StreamJob):
     """Keeps each user's top list current from lines ``user<TAB>item<TAB>rating``, against a fixed model.
@@ -33,7 +32,7 @@ class LiveScoring(StreamJob):
         return formats.parse(stream, formats.REQUESTS, "skip")
 
     def apply(self, batch: DataFrame, name: str) -> None:
-        self.requests.add(count_copies(batch, *PAIR, "rating"), name)
+        self.requests.add(count_copies(batch, *USER_ITEM, "rating"), name)
         users = materialize(batch.select("user_id").distinct())
         requests = self.requests.read(within=users)
         lists = top_lists(score(requests, self.model, exclude=requests))
@@ -48,14 +47,14 @@ class OfferRetirement(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, scores: DataFrame):
         super().__init__(spark, output)
-        self.offers = KeyedTable(spark, f"{output}/offers", "user_id bigint, item_id bigint, score double", PAIR)
+        self.offers = KeyedTable(spark, f"{output}/offers", "user_id bigint, item_id bigint, score double", USER_ITEM)
         schema = "user_id bigint, n_retired bigint, n_left bigint, next_item_id bigint, next_score double"
         self.standings = KeyedTable(spark, f"{output}/standings", schema, ["user_id"])
-        self.offers.replace(scores.groupBy(*PAIR).agg(F.expr("max(score) AS score")), "initial-load")
+        self.offers.replace(scores.groupBy(*USER_ITEM).agg(F.expr("max(score) AS score")), "initial-load")
         self.standings.replace(_best_offers(self.offers.read()).selectExpr("*", "0L AS n_retired"), "initial-load")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return formats.parse(stream, formats.WATCHED, "skip").select(*PAIR)
+        return formats.parse(stream, formats.WATCHED, "skip").select(*USER_ITEM)
 
     def settle(self, batch: DataFrame) -> DataFrame:
         return batch.distinct()

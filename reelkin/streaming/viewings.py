@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.columns import USER_ITEM
 from reelkin.functions.times import utc_week
 from reelkin.operators.listing import attach_titles
 from reelkin.operators.ranking import top_per_group
@@ -14,8 +15,6 @@ from reelkin.storage.scratch import materialize, scratch_path
 from reelkin.storage.tables import KeyedTable, LogTable, RollupTable
 from reelkin.streaming.job import StreamJob, stream_table
 
-PAIR = ["user_id", "item_id"]
-
 
 class WatchHistory(StreamJob):
     """Keeps who has watched what, how often and when. Rows equal in user, item and time are one viewing."""
@@ -30,10 +29,10 @@ class WatchHistory(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(HAS_IDS).select(*PAIR, "watched_at").dropDuplicates()
+        return stream.where(HAS_IDS).select(*USER_ITEM, "watched_at").dropDuplicates()
 
     def apply(self, batch: DataFrame, name: str) -> None:
-        additions = batch.groupBy(*PAIR).agg(
+        additions = batch.groupBy(*USER_ITEM).agg(
             F.expr("count(*) AS n_viewings"),
             F.expr("min(watched_at) AS first_watched_at"),
             F.expr("max(watched_at) AS last_watched_at"),
@@ -61,7 +60,7 @@ class WeeklyCharts(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
             stream.where(f"{HAS_IDS} AND watched_at IS NOT NULL")
-            .selectExpr(f"{utc_week('watched_at')} AS week_start", *PAIR)
+            .selectExpr(f"{utc_week('watched_at')} AS week_start", *USER_ITEM)
             .dropDuplicates()
             .groupBy("week_start", "item_id")
             .agg(F.expr("count(*) AS n_viewers"))
@@ -96,21 +95,21 @@ class VerifiedRatings(StreamJob):
     @staticmethod
     def combine(ratings: DataFrame, viewings: DataFrame) -> DataFrame:
         """The job's one input stream, whose rows have either a ``rated_at`` or a ``watched_at``."""
-        rated = ratings.where(f"{USABLE_RATING} AND rated_at IS NOT NULL").select(*PAIR, "rated_at")
-        watched = viewings.where(f"{HAS_IDS} AND watched_at IS NOT NULL").select(*PAIR, "watched_at")
+        rated = ratings.where(f"{USABLE_RATING} AND rated_at IS NOT NULL").select(*USER_ITEM, "rated_at")
+        watched = viewings.where(f"{HAS_IDS} AND watched_at IS NOT NULL").select(*USER_ITEM, "watched_at")
         return rated.unionByName(watched, allowMissingColumns=True)
 
     def settle(self, batch: DataFrame) -> DataFrame:
         return batch.distinct()
 
     def apply(self, batch: DataFrame, name: str) -> None:
-        touched = materialize(batch.select(*PAIR).distinct())
+        touched = materialize(batch.select(*USER_ITEM).distinct())
         self.viewings.append(batch.where("watched_at IS NOT NULL"), name)
         ratings = batch.where("rated_at IS NOT NULL").unionByName(self.matches.read(within=touched))
         matches = latest_before(
-            ratings.select(*PAIR, "rated_at").distinct(),
+            ratings.select(*USER_ITEM, "rated_at").distinct(),
             self.viewings.read(within=touched),
-            PAIR,
+            USER_ITEM,
             "rated_at",
             "watched_at",
             self.window,

@@ -40,7 +40,8 @@ def assert_same(db, left: str, right: str) -> None:
 def assert_close_counts(db, estimates: str) -> None:
     """Nearly all estimates are within 5% or 2 of the truth, and all within 20% or 3."""
     assert_none(db, f"FROM ({estimates}) WHERE estimate < 1 OR abs(estimate - truth) > greatest(3, 0.2 * truth)")
-    loose, total = one(db, f"SELECT count(*) FILTER (abs(estimate - truth) > greatest(2, 0.05 * truth)), count(*) FROM ({estimates})")
+    is_loose = "abs(estimate - truth) > greatest(2, 0.05 * truth)"
+    loose, total = one(db, f"SELECT count(*) FILTER ({is_loose}), count(*) FROM ({estimates})")
     assert loose <= total / 100
 
 
@@ -222,7 +223,8 @@ def learned_user_segments(db):
     def spread(group: str) -> float:
         sums = f"""SELECT {group} AS part, sum(n_items ^ -0.5) AS total, sum(1 / n_items) AS members
                    FROM watched JOIN result USING (user_id) GROUP BY part, item_id"""
-        return users - one(db, f"SELECT sum(x) FROM (SELECT sum(total ^ 2) / sum(members) AS x FROM ({sums}) GROUP BY part)")[0]
+        explained = f"SELECT sum(total ^ 2) / sum(members) AS share FROM ({sums}) GROUP BY part"
+        return users - one(db, f"SELECT sum(share) FROM ({explained})")[0]
 
     ratio = spread("segment") / spread("'everyone'")
     assert used == 8 and ratio <= 0.97

@@ -13,15 +13,26 @@ import pyarrow.parquet as pq
 from reelkin.sources.tables import SCHEMAS
 from reelkin.sources.text import LINE_TABLE_SCHEMA
 
-ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 USERS = [*range(1, 37), 0, -4, 5_000_000_001, 2**63 - 1]
 ITEMS = [*range(1, 27), 100, 0, -3, 3_000_000_002, -(2**63)]
 STARS = [0.0, 0.5, 1.0, 2.5, 3.0, 3.25, 4.0, 4.0, 4.5, 5.0, -1.0, 10.0]
 EDGES = [datetime(2024, month, 1, tzinfo=timezone.utc) for month in (4, 7, 7, 10, 10, 11, 12)]
 OFFSETS = [timedelta(hours=hours, microseconds=nudge) for hours in (0, 1, 3, 6, 24, -24) for nudge in (0, 0, 1, -1)]
-ODD_NUMBERS = ["", " ", "007", "+7", " 7 ", "7 ", "12.0", "\\N", "NaN", "1e999", "4.", ".5", "25e-1", "9" * 21, "٣", "7d"]
-TITLES = ["Salt", "salt", " Padded ", "Salt, Pepper", "Part 2: Return", '"Quoted"', "Tab\there", "Café", "Café", "null", "a b"]
+ODD_NUMBERS = [
+    *["", " ", "007", "+7", " 7 ", "7\xa0", "12.0", "\\N"],
+    *["NaN", "1e999", "4.", ".5", "25e-1", "9" * 21, "\u0663", "7d"],
+]
+TITLES = [
+    *["Salt", "salt", " Padded ", "Salt, Pepper", "Part 2: Return", '"Quoted"'],
+    *["Tab\there", "Caf\xe9", "Cafe\u0301", "null", "Two\u2028lines"],
+]
 
 
 def build(seed: int = 11) -> dict[str, list[tuple]]:
@@ -54,7 +65,8 @@ def build(seed: int = 11) -> dict[str, list[tuple]]:
         return number(star())[:7]
 
     def lines(name: str, count: int, make) -> list[tuple]:
-        starts, ends = ["", "", "", "", " ", "\t", "\x01"], ["", "", "", "", "", " ", ",", ",,", "\t", ":", ",x", "\tx", ":x", ", \tx"]
+        starts = [""] * 4 + [" ", "\t", "\x01"]
+        ends = [""] * 5 + [" ", ",", ",,", "\t", ":", ",x", "\tx", ":x", ", \tx"]
         texts = [rng.choice(starts) + make() + rng.choice(ends) for _ in range(count)]
         texts = repeated([*texts, "", " \t ", "user,item,rating", "5", "5,", "5,,", "5,,x", "5, ,", "5\t", "1;2;3"])
         table = [(3 * place + 1, f"{name}-{rng.randrange(3)}.txt", text) for place, text in enumerate(texts)]
@@ -86,7 +98,9 @@ def build(seed: int = 11) -> dict[str, list[tuple]]:
         "rating_changes": repeated(changes),
         "titles": [(film, rng.choice([None, *TITLES])) for film in [*ITEMS[4:], 900]],
         "rating_lines": lines("ratings", 260, lambda: f"{number(user())},{number(item())},{star_text()}"),
-        "request_lines": lines("requests", 90, lambda: f"{number(user())}\t{number(often(item(), 801))}\t{star_text()}"),
+        "request_lines": lines(
+            "requests", 90, lambda: f"{number(user())}\t{number(often(item(), 801))}\t{star_text()}"
+        ),
         "watch_lines": lines("watched", 120, lambda: f"{number(user())},{number(item())}"),
         "title_lines": lines("titles", 45, lambda: f"{number(item())},{rng.choice(TITLES)}"),
         "history_lines": lines("histories", 90, lambda: f"{number(user())}\t{history()}"),

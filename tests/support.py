@@ -6,7 +6,9 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelkin.sources.tables import LINE_TABLES, SCHEMAS
 from reelkin.specs import spec_sql
@@ -27,9 +29,22 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows(frame: DataFrame) -> list[tuple]:
+def frame(spark: SparkSession, schema: str, values: list[tuple]) -> DataFrame:
+    """A small DataFrame, built through Arrow so that reading it starts no Python workers."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row)) for row in values]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a small query and return the physical plan that adaptive execution settled on."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows(result: DataFrame) -> list[tuple]:
     """The rows of a small result as sorted tuples, nulls last."""
-    return sorted(map(tuple, frame.collect()), key=lambda row: [(value is None, value) for value in row])
+    return sorted(map(tuple, result.collect()), key=lambda row: [(value is None, value) for value in row])
 
 
 def write_text(path: Path, *lines: str) -> str:
