@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.joins import lookup, lookup_both_items
+from reelkin.operators.joins import Grid, lookup, lookup_both_items
 from reelkin.operators.ranking import top_per_group
 from reelkin.session import parallelism
 from reelkin.storage.scratch import materialize
@@ -60,6 +60,17 @@ class Baskets:
         """The symmetric matrix with its diagonal: ``item_a``, ``item_b``, ``n``."""
         return mirror(_upper_triangle(self.pairs()))
 
+    def matrix_rows(self, items: DataFrame) -> DataFrame:
+        """Only the matrix rows of the distinct ``items``, at a cost in proportion to those rows."""
+        chosen = lookup(self.entries, items, "item_id", "left_semi").toDF(self.key, "item_a", "weight_a")
+        return (
+            Grid.of(items.sparkSession, "item_a", "item_b")
+            .join(chosen, self.entries.toDF(self.key, "item_b", "weight_b"), self.key)
+            .groupBy("block", "item_a", "item_b")
+            .agg(F.expr("sum(weight_a * weight_b) AS n"))
+            .drop("block")
+        )
+
     def totals(self) -> DataFrame:
         """Per ``item_id``: its summed ``weight``, ``support``, matrix ``diagonal`` and matrix row ``total``.
 

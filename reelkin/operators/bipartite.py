@@ -17,6 +17,8 @@ _OTHER_SIDE = {"user": "item", "item": "user"}
 
 # No vertex may fill more than this share of one block with its edges.
 MAX_BLOCK_SHARE = 0.25
+# A block with fewer edges than this costs more to schedule than to compute.
+MIN_BLOCK_EDGES = 50_000
 
 
 class BipartiteGraph:
@@ -31,9 +33,10 @@ class BipartiteGraph:
     """
 
     def __init__(self, entries: DataFrame):
-        self._blocks = parallelism(entries.sparkSession)
+        n_edges = entries.count()
+        self._blocks = min(parallelism(entries.sparkSession), 2 + n_edges // MIN_BLOCK_EDGES)
         self._state = LoopState()
-        capacity = max(1, int(entries.count() / self._blocks * MAX_BLOCK_SHARE))
+        capacity = max(1, int(n_edges / self._blocks * MAX_BLOCK_SHARE))
         edges = entries
         for side in _OTHER_SIDE:
             vertices = entries.groupBy(f"{side}_id").agg(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelkin.columns import USER_ITEM
 from reelkin.operators.joins import lookup
 from reelkin.operators.scoring import model_of_ratings, score
+from reelkin.storage.scratch import materialize
 
 
 def last_title_per_item(title_records: DataFrame) -> DataFrame:
@@ -44,6 +45,9 @@ def recommendations(
     ``requests`` are the ratings to score, by default those that built the model. ``watched`` defaults
     to the scored ratings.
     """
-    requests = ratings if requests is None else requests
-    watched = requests if watched is None else watched
-    return titled_scores(score(requests, model_of_ratings(ratings), watched, round_terms), titles)
+    if requests is None:
+        scored, model = ratings, model_of_ratings(ratings)
+    else:
+        scored = materialize(requests)
+        model = model_of_ratings(ratings, scored)
+    return titled_scores(score(scored, model, scored if watched is None else watched, round_terms), titles)

@@ -27,10 +27,14 @@ ROUNDED_SCORE = "sum(copies * hundredths) / 100"
 UNROUNDED_SCORE = "sum(copies * rating * n) / max(total)"
 
 
-def model_of_ratings(ratings: DataFrame) -> DataFrame:
-    """The model in which every rating row counts, whatever its value."""
+def model_of_ratings(ratings: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    """The model in which every rating row counts, whatever its value.
+
+    With ``requests``, only the matrix rows that scoring them will read are built. The totals stay whole.
+    """
     baskets = Baskets.counted(ratings)
-    return materialize(attach_totals(baskets.matrix(), baskets.totals()))
+    matrix = baskets.matrix() if requests is None else baskets.matrix_rows(requests.select("item_id").distinct())
+    return materialize(attach_totals(matrix, baskets.totals()))
 
 
 def pruned_model(ratings: DataFrame, n_neighbors: int, path: str | None = None) -> DataFrame:

@@ -29,19 +29,20 @@ def fill_lists(lists: DataFrame, seen: DataFrame, chart: DataFrame, size: int =
     items is sure to find enough others in the first k + ``size`` places, so only those are looked at
     and the work stays linear in ``seen``.
     """
-    lists = materialize(lists)
+    lists, chart = materialize(lists), materialize(chart)
+    depth = f"least(count_if(NOT listed) + {size}, {chart.count()}) AS depth"
     taken = materialize(
         seen.selectExpr(*USER_ITEM, "false AS listed").distinct().union(lists.selectExpr(*USER_ITEM, "true"))
     )
     places = (
         taken.groupBy("user_id")
-        .agg(F.expr("count_if(listed) AS n_listed"), F.expr(f"count_if(NOT listed) + {size} AS depth"))
-        .where(f"n_listed < {size}")
+        .agg(F.expr("count_if(listed) AS n_listed"), F.expr(depth))
+        .where(f"n_listed < {size} AND depth > 0")
         .selectExpr("user_id", "depth", f"explode(sequence(1L, depth, {CHART_PAGE}L)) AS first")
         .repartition(parallelism(lists.sparkSession), "user_id", "first")
         .selectExpr("user_id", f"explode(sequence(first, least(first + {CHART_PAGE - 1}, depth))) AS place")
     )
-    fillers = lookup(places, materialize(chart), "place", "inner").join(taken, USER_ITEM, "left_anti")
+    fillers = lookup(places, chart, "place").join(taken, USER_ITEM, "left_anti")
     entries = lists.withColumnRenamed("list_rank", "place").unionByName(fillers, allowMissingColumns=True)
     ranked = top_per_group(entries, "user_id", "score IS NULL, place", size, "list_rank")
     return ranked.select("user_id", "list_rank", "item_id", "score")

@@ -39,6 +39,11 @@ def test_matrix(baskets, products):
     assert rows(baskets.matrix()) == sorted((a, b, sum(parts)) for (a, b), parts in products.items())
 
 
+def test_chosen_rows_equal_those_of_the_whole_matrix(spark, baskets, products):
+    expected = [(a, b, sum(parts)) for (a, b), parts in products.items() if a in range(0, 200, 9)]
+    assert rows(baskets.matrix_rows(spark.range(0, 200, 9).toDF("item_id"))) == sorted(expected)
+
+
 def test_totals_equal_the_row_sums(baskets, products):
     totals = Counter()
     for (a, _), parts in products.items():
