@@ -1,7 +1,7 @@
 """Every ready-made query, as the command line offers them."""
 
 from reelkin.plans.batch import exports, jobs, runs
-from reelkin.plans.evaluation import diagnostics, holdout
+from reelkin.plans.evaluation import diagnostics, holdout, monitoring
 from reelkin.plans.graph import groups, walks
 from reelkin.plans.intake import audits, groupings, imports
 from reelkin.plans.learning import biases, factors, reranker, segments, tastes
@@ -36,8 +36,10 @@ QUERIES = (
     counts.item_totals,
     counts.normalized_matrix,
     counts.capped_history_model,
+    counts.time_decayed_model,
     counts.session_cooccurrence,
     similarity.also_watched,
+    similarity.next_watched_items,
     similarity.similar_items_cosine,
     similarity.item_association_rules,
     fallback.popular_fallback,
@@ -56,6 +58,8 @@ QUERIES = (
     diagnostics.catalog_exposure,
     holdout.holdout_ranking_quality,
     holdout.neighborhood_size_search,
+    monitoring.rating_bursts,
+    monitoring.neighbor_drift,
     merges.merge_rating_changes,
     merges.upsert_titles,
     merges.merge_saved_matrices,

@@ -13,7 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.joins import Grid, lookup, lookup_both_items
+from reelkin.operators.grid import Grid
+from reelkin.operators.joins import lookup, lookup_both_items
 from reelkin.operators.ranking import top_per_group
 from reelkin.session import parallelism
 from reelkin.storage.scratch import materialize

@@ -49,7 +49,7 @@ class BipartiteGraph:
         self._edges_by = {}
         for side, other in _OTHER_SIDE.items():
             placed = self._place(edges, side, f"pmod(xxhash64({other}_id, 1), {side}_replicas)")
-            self._edges_by[side] = placed.sortWithinPartitions("block", f"{side}_id")
+            self._edges_by[side] = placed.sortWithinPartitions(f"{side}_id", "block")
 
     def __enter__(self) -> "BipartiteGraph":
         """Cache the placed and sorted edges. A lost executor's blocks are rebuilt from the stored table."""
@@ -69,7 +69,7 @@ class BipartiteGraph:
         other = _OTHER_SIDE[side]
         edges = self._edges_by[side]
         if values is not None:
-            edges = edges.join(values.hint("merge"), ["block", f"{side}_id"])
+            edges = edges.join(values.hint("merge"), [f"{side}_id", "block"])
         partial_sums = (
             edges.groupBy("block", f"{other}_id", f"{other}_replicas")
             .agg(*(F.expr(f"sum({sql}) AS {name}") for name, sql in messages.items()))

@@ -1,22 +1,10 @@
-"""Joins that stay balanced under hot keys: ``lookup`` for many-to-one, ``Grid`` for many-to-many."""
+"""Many-to-one joins that stay balanced under hot keys."""
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.session import parallelism
-from reelkin.storage.scratch import materialize
-
-# Up to this many copies of a row cost less than working out which of them are needed.
-BLIND_COPIES = 8
-# A grid column is held in memory if it has about this many narrow rows at most, some 100 MB.
-COLUMN_ROWS = 2_000_000
-# To get there, a grid may have this many times the columns of the near-square one.
-MAX_WIDENING = 8
-
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where a key may be very frequent, with a ``table`` that has few rows per key.
@@ -25,7 +13,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     partitions into pieces, but only if both sides come straight from a shuffle and no later step counts on
     the join's partitioning. A table aggregated by the same key breaks the first condition, and a following
     aggregate the second. Comparing ``greatest(key, key)`` in place of ``key`` meets both, because Spark
-    does not take it for the column that the neighbouring steps are partitioned by.
+    does not take it for the column that the neighbouring steps are partitioned by. Do not repartition
+    ``rows`` right before, as adaptive execution leaves a requested shuffle alone.
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_table_{key}" for key in keys}
@@ -39,109 +28,3 @@ def lookup_both_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
         names = [f"item_{end}" if column == "item_id" else f"{column}_{end}" for column in items.columns]
         pairs = lookup(pairs, items.toDF(*names), f"item_{end}")
     return pairs
-
-
-@dataclass(frozen=True)
-class Grid:
-    """Partitions a many-to-many join by its result instead of by its key, as in a blocked matrix product.
-
-    The left side's ``row_key`` picks a row of the grid and the right side's ``column_key`` a column; each
-    block of the grid is one task. This has two effects. A hot join key is spread over the whole grid, and
-    a hot row or column key over a whole line of it. And all joined rows with the same row and column key
-    arise in one task, so grouping by ``block`` and those keys needs no shuffle: only the inputs travel,
-    not their far larger product.
-    """
-
-    n_rows: int
-    n_columns: int
-    row_key: str
-    column_key: str
-    right_in_memory: bool = False
-
-    @classmethod
-    def of(cls, spark: SparkSession, row_key: str, column_key: str) -> "Grid":
-        """A near-square grid with about one block per shuffle partition. Its join can spill, so any size will do."""
-        blocks = parallelism(spark)
-        n_rows = math.isqrt(blocks)
-        return cls(n_rows, blocks // n_rows, row_key, column_key)
-
-    @classmethod
-    def fitted_to(cls, right: DataFrame, row_key: str, column_key: str) -> "Grid":
-        """A grid with just enough columns for each to hold its part of ``right`` in memory.
-
-        The rows of ``right`` are counted to prove that. If it would take too many columns, or one key is
-        too large for a column, the result is the near-square grid.
-        """
-        square = cls.of(right.sparkSession, row_key, column_key)
-        sizes = right.groupBy(column_key).count()
-        size, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-        n_columns = max(math.ceil(size / COLUMN_ROWS), min(2, square.n_columns))
-        if largest > COLUMN_ROWS or n_columns > MAX_WIDENING * square.n_columns:
-            return square
-        n_rows = max(square.n_rows, square.n_rows * square.n_columns // n_columns)
-        return cls(n_rows, n_columns, row_key, column_key, right_in_memory=True)
-
-    def join(self, left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-        """The inner join of both sides, with an added ``block`` column by which it is partitioned."""
-        if self.right_in_memory:
-            return self._hash_join(left, right, on)
-        left, right = self._replicate(left, right, on)
-        return left.join(right.hint("merge"), ["block", on])
-
-    def without(self, cells: DataFrame, unwanted: DataFrame) -> DataFrame:
-        """Drop the aggregated ``cells`` whose row and column key are in ``unwanted``, without moving them."""
-        keys = [self.row_key, self.column_key]
-        marks = unwanted.select(*keys).distinct().selectExpr("*", "true AS _unwanted")
-        marks = self._send(marks, self._row, self._column)
-        # Spark would push an anti join below the aggregate, and probe once per joined row, not per cell.
-        return cells.join(marks, ["block", *keys], "left").where("_unwanted IS NULL").drop("_unwanted")
-
-    @property
-    def _row(self) -> str:
-        return f"int(pmod(xxhash64({self.row_key}), {self.n_rows}))"
-
-    @property
-    def _column(self) -> str:
-        return f"int(pmod(xxhash64({self.column_key}, 1), {self.n_columns}))"
-
-    def _hash_join(self, left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-        """Hold the right side in memory, one array per join key, and stream the left side in row key order.
-
-        Arrays are cheaper to copy to every grid row than single rows are, and an aggregate that follows
-        meets its groups one row key at a time, while they are still in the processor's cache.
-        """
-        values = ", ".join(column for column in right.columns if column != on)
-        packs = (
-            right.selectExpr("*", f"{self._column} AS _column")
-            .repartition(parallelism(right.sparkSession), on, "_column")
-            .groupBy(on, "_column")
-            .agg(F.expr(f"collect_list(struct({values})) AS _pack"), F.min(self.column_key).alias(self.column_key))
-        )
-        left, packs = self._replicate(left, packs.drop("_column"), on)
-        # Spark drops a sort that directly feeds a join; the generator between them keeps it.
-        left = left.sortWithinPartitions(self.row_key).withColumn(on, F.explode(F.array(on)))
-        joined = left.join(packs.drop(self.column_key).hint("shuffle_hash"), ["block", on])
-        return joined.selectExpr(*left.columns, "inline(_pack)")
-
-    def _replicate(self, left: DataFrame, right: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
-        """Copy left rows along their grid row, and right rows along their grid column."""
-        if max(self.n_rows, self.n_columns) <= BLIND_COPIES:
-            left = left.selectExpr("*", f"sequence(0, {self.n_columns - 1}) AS _lines")
-            right = right.selectExpr("*", f"sequence(0, {self.n_rows - 1}) AS _lines")
-        else:
-            left, right = materialize(left), materialize(right)
-            left, right = _route(left, right, on, self._column), _route(right, left, on, self._row)
-        return (
-            self._send(left.selectExpr("*", "explode(_lines) AS _line"), self._row, "_line"),
-            self._send(right.selectExpr("*", "explode(_lines) AS _line"), "_line", self._column),
-        )
-
-    def _send(self, rows: DataFrame, row: str, column: str) -> DataFrame:
-        addressed = rows.selectExpr("*", f"{row} * {self.n_columns} + {column} AS block")
-        return addressed.drop("_lines", "_line").repartitionById(self.n_rows * self.n_columns, "block")
-
-
-def _route(rows: DataFrame, partners: DataFrame, on: str, partner_line: str) -> DataFrame:
-    """Give each row the grid lines that hold a partner for it, so that no copy travels in vain."""
-    lines = partners.selectExpr(on, f"{partner_line} AS _line").distinct()
-    return lookup(rows, materialize(lines.groupBy(on).agg(F.expr("collect_list(_line) AS _lines"))), on)

@@ -11,26 +11,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.baskets import Baskets
-from reelkin.operators.joins import Grid, lookup, lookup_both_items
+from reelkin.operators.grid import Grid
+from reelkin.operators.joins import lookup, lookup_both_items
 from reelkin.session import parallelism
 from reelkin.storage.scratch import materialize
 
 # The chance of missing a pair that is exactly at the threshold; more similar pairs are missed less often.
 MISS_RATE = 0.005
+MIN_BAND_SIZE = 3
 # A set's signature is computed in pieces of about this many members.
 PIECE_SIZE = 4096
 
 
-def band_count(threshold: float, band_size: int) -> int:
-    """The number of bands that keeps misses at the threshold under ``MISS_RATE``."""
-    return 1 if threshold >= 1 else math.ceil(math.log(MISS_RATE) / math.log(1 - threshold**band_size))
+def band_shape(n_sets: int, threshold: float, background: float) -> tuple[int, int]:
+    """The hashes per band and the number of bands.
+
+    A band is long enough for a set to meet about one other of merely ``background`` similarity in it, so
+    false candidates do not grow with the square of the sets. There are enough bands to meet ``MISS_RATE``.
+    """
+    size = max(MIN_BAND_SIZE, math.ceil(math.log(max(n_sets, 1)) / -math.log(background)))
+    return size, 1 if threshold >= 1 else math.ceil(math.log(MISS_RATE) / math.log(1 - threshold**size))
 
 
-def similar_sets(members: DataFrame, min_size: int, threshold: Fraction, band_size: int) -> DataFrame:
+def similar_sets(members: DataFrame, min_size: int, threshold: Fraction, background: float) -> DataFrame:
     """Pairs ``set_a < set_b`` with a ``jaccard`` of at least ``threshold``, and their ``n_common`` members.
 
     ``members`` has ``set_id`` and ``member``; repeats do not matter. Every reported pair is verified
-    exactly. A greater ``band_size`` lets fewer dissimilar pairs become candidates, for more hashing.
+    exactly. ``background``, the similarity that unrelated sets reach by chance, only affects the cost.
 
     Identical sets, recognized by a 128-bit fingerprint, go through the search as one ``original``. A crowd
     of copies would otherwise meet itself again in every band.
@@ -51,7 +58,7 @@ def similar_sets(members: DataFrame, min_size: int, threshold: Fraction, band_si
     )
     sizes = originals.selectExpr("original AS set_id", "size")
 
-    candidates = _candidates(lookup(members, sizes, "set_id", "inner"), sizes, threshold, band_size)
+    candidates = _candidates(lookup(members, sizes, "set_id", "inner"), sizes, threshold, background)
     identical = originals.where("n_copies > 1").selectExpr("original", "original", "size", "size")
     matches = _verify(candidates, members, threshold).union(identical)
 
@@ -64,14 +71,15 @@ def similar_sets(members: DataFrame, min_size: int, threshold: Fraction, band_si
     )
 
 
-def _candidates(members: DataFrame, sizes: DataFrame, threshold: Fraction, band_size: int) -> DataFrame:
+def _candidates(members: DataFrame, sizes: DataFrame, threshold: Fraction, background: float) -> DataFrame:
     """Pairs (``small``, ``large``) that agree on a band and are close enough in size, with ``size_sum``."""
+    band_size, n_bands = band_shape(sizes.count(), float(threshold), background)
     hashes = [f"hash_{index}" for index in range(band_size)]
     buckets = (
         members.repartition(
             parallelism(members.sparkSession), "set_id", F.expr(f"pmod(xxhash64(member), ceil(size / {PIECE_SIZE}))")
         )
-        .selectExpr("set_id", "member", f"explode(sequence(1, {band_count(float(threshold), band_size)})) AS band")
+        .selectExpr("set_id", "member", f"explode(sequence(1, {n_bands})) AS band")
         .groupBy("set_id", "band")
         .agg(*(F.expr(f"min(xxhash64(member, band, {index})) AS {name}") for index, name in enumerate(hashes)))
         .selectExpr(f"xxhash64(band, {', '.join(hashes)}) AS bucket", "set_id AS item_id", "1 AS weight")

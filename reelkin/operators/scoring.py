@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.numbers import hundredths
 from reelkin.operators.baskets import Baskets
+from reelkin.operators.grid import Grid
 from reelkin.operators.histories import seen_items
-from reelkin.operators.joins import Grid, lookup
+from reelkin.operators.joins import lookup
 from reelkin.operators.lists import count_copies
 from reelkin.operators.ranking import top_per_group
 from reelkin.storage.scratch import materialize
@@ -72,11 +73,15 @@ def with_terms(rated_cells: DataFrame) -> DataFrame:
     return terms.selectExpr("*", f"{hundredths('term')} AS hundredths")
 
 
-def candidate_terms(ratings: DataFrame, model: DataFrame, grid: Grid | None = None) -> DataFrame:
-    """One row per distinct rating of ``item_a`` and candidate ``item_id``, standing for ``copies`` terms."""
-    grid = grid or _grid_for(model)
-    rated = count_copies(ratings, "user_id", "item_id", "rating").withColumnRenamed("item_id", "item_a")
-    joined = grid.join(rated, model.withColumnRenamed("item_b", "item_id"), "item_a")
+def candidate_terms(ratings: DataFrame, model: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+    """One row per distinct rating of ``item_a`` and candidate ``item_id``, standing for ``copies`` terms.
+
+    Users lie along the rows of a grid and candidates along its columns, so no task gets more of one user's
+    terms than one column's cells give. ``marks`` are passed on to the grid's join.
+    """
+    ratings, cells = ratings.withColumnRenamed("item_id", "item_a"), model.withColumnRenamed("item_b", "item_id")
+    rated = materialize(count_copies(ratings, "user_id", "item_a", "rating"))
+    joined = Grid.fitted_to(rated, cells, "item_a", "user_id", "item_id").join(rated, cells, "item_a", marks)
     if "cell_copies" in model.columns:
         joined = joined.withColumn("copies", F.expr("copies * cell_copies"))
     return with_terms(joined)
@@ -90,13 +95,11 @@ def aggregate_terms(
     The terms, by far the largest data in a run, are made and added up within one task and are never
     shuffled. Pairs of ``user_id`` and ``item_id`` in ``exclude`` are dropped in the same task.
     """
-    grid = _grid_for(model)
-    cells = (
-        candidate_terms(ratings, model, grid)
-        .groupBy("block", "user_id", "item_id")
-        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
-    )
-    return (cells if exclude is None else grid.without(cells, exclude)).drop("block")
+    groups = candidate_terms(ratings, model, exclude).groupBy("user_id", "item_id", "block")
+    values = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
+    if exclude is None:
+        return groups.agg(*values).drop("block")
+    return groups.agg(*values, F.expr("any(marked) AS marked")).where("NOT marked").drop("block", "marked")
 
 
 def score(
@@ -115,8 +118,3 @@ def top_lists(scores: DataFrame, size: int = LIST_SIZE) -> DataFrame:
     """Each user's best candidates, ties to the smaller item: ``user_id``, ``list_rank``, ``item_id``, ``score``."""
     ranked = top_per_group(scores, "user_id", "score DESC, item_id", size, "list_rank")
     return ranked.select("user_id", "list_rank", "item_id", "score")
-
-
-def _grid_for(model: DataFrame) -> Grid:
-    """Users along the rows and candidates along the columns. No user brings a task more than one column's cells."""
-    return Grid.fitted_to(model.withColumnRenamed("item_b", "item_id"), "user_id", "item_id")

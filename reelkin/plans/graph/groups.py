@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.baskets import Baskets, mirror
-from reelkin.operators.joins import Grid, lookup, lookup_both_items
+from reelkin.operators.grid import Grid
+from reelkin.operators.joins import lookup, lookup_both_items
 from reelkin.sources.tables import DataFolder
 from reelkin.storage.scratch import LoopState, materialize
 

@@ -45,22 +45,17 @@ def spread_interest(seeds: DataFrame, links: DataFrame, n_steps: int, decay: flo
         )
     )
     masses = seeds.select(*USER_ITEM).distinct().selectExpr("*", "1D AS mass")
-    masses = masses.repartition(parallelism(seeds.sparkSession), *USER_ITEM)
     arrivals = []
     for step in range(1, n_steps + 1):
-        masses = (
-            lookup(masses, fans, "item_id")
+        # With each user's masses stored together, most of a step adds up before its shuffle.
+        stored = materialize(masses.repartitionByRange(parallelism(seeds.sparkSession), *USER_ITEM))
+        moves = (
+            lookup(stored, fans, "item_id")
             .selectExpr("user_id", "mass", "total", "inline(links)")
             .selectExpr("user_id", "item_b AS item_id", "mass * n / total AS mass")
         )
-        if step < n_steps:
-            # Stored by user range, most of the next step adds up before its shuffle.
-            masses = materialize(
-                masses.groupBy(*USER_ITEM)
-                .agg(F.expr("sum(mass) AS mass"))
-                .repartitionByRange(parallelism(seeds.sparkSession), *USER_ITEM)
-            )
-        arrivals.append(masses.selectExpr(*USER_ITEM, f"{step} AS hops", f"mass * {decay ** (step - 1)}D AS score"))
+        arrivals.append(moves.selectExpr(*USER_ITEM, f"{step} AS hops", f"mass * {decay ** (step - 1)}D AS score"))
+        masses = moves.groupBy(*USER_ITEM).agg(F.expr("sum(mass) AS mass"))
     reached = reduce(DataFrame.union, arrivals).groupBy(*USER_ITEM)
     return reached.agg(F.expr("min(hops) AS hops"), F.expr("sum(score) AS score"))
 

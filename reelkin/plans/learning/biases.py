@@ -49,7 +49,7 @@ def _solve_item_biases(graph: BipartiteGraph, penalty: float, tolerance: float)
     for _ in range(MAX_ITERATIONS):
         pulls = graph.send("item", state, {"pull": f"weight * direction / {user_diagonal}"})
         echoes = graph.send("user", pulls, {"echo": "weight * pull"})
-        state = state.join(echoes.hint("merge"), ["block", "item_id", "replica"])
+        state = state.join(echoes.hint("merge"), ["item_id", "block", "replica"])
         state = graph.save(state.selectExpr("*", f"{diagonal} * direction - echo AS effect"))
         sums = graph.gather(state).selectExpr(
             "coalesce(max(abs(residual)), 0) AS worst",

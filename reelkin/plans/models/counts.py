@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.functions.times import micros
 from reelkin.operators.baskets import Baskets
 from reelkin.operators.ranking import top_per_group
 from reelkin.operators.scoring import attach_totals
@@ -35,6 +36,18 @@ def session_pairs(viewings: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
+def decayed_pairs(ratings: DataFrame, half_life: timedelta, min_raters: int) -> DataFrame:
+    """Pairs ``item_a < item_b`` with their ``n_raters`` and a ``strength`` in which old ratings count less.
+
+    A user's item weighs 1 if last rated at the time of the newest arrival, and half as much for every
+    ``half_life`` before it. A rating that is undated, or dated after its arrival, takes its arrival time.
+    """
+    dated = ratings.groupBy("user_id", "item_id").agg(F.expr("max(unix_micros(least(rated_at, received_at))) AS last"))
+    age = ratings.selectExpr("max(unix_micros(received_at))").scalar() - F.col("last")
+    baskets = Baskets(dated.withColumn("weight", F.pow(0.5, age / micros(half_life))))
+    return baskets.supported_pairs(min_raters).withColumnsRenamed({"support": "n_raters", "n": "strength"})
+
+
 def cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for every ordered pair of items how often one user rated both, the diagonal included."""
     return Baskets.counted(DataFolder(spark, data_dir).ratings()).matrix()
@@ -65,6 +78,13 @@ def capped_history_model(
     return Baskets.distinct(kept).matrix()
 
 
+def time_decayed_model(
+    spark: SparkSession, data_dir: str, half_life_days: float = 90.0, min_raters: int = 2
+) -> DataFrame:
+    """Weigh item pairs by how recently both were rated, so that the model follows changing tastes."""
+    return decayed_pairs(DataFolder(spark, data_dir).ratings(), timedelta(days=half_life_days), min_raters)
+
+
 def session_cooccurrence(spark: SparkSession, data_dir: str, gap_hours: float = 3.0) -> DataFrame:
     """Count the item pairs watched in one sitting, which ends with a pause of more than ``gap_hours``."""
     return session_pairs(DataFolder(spark, data_dir).viewings(), timedelta(hours=gap_hours))

@@ -1,4 +1,4 @@
-"""Ways to say that two items belong together: shared viewers, rating cosine and association rules."""
+"""Ways to say that two items belong together: shared viewers, viewing order, rating cosine and rules."""
 
 from fractions import Fraction
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from reelkin.operators.baskets import Baskets, mirror
 from reelkin.operators.joins import lookup_both_items
 from reelkin.operators.listing import attach_titles
+from reelkin.operators.ranking import top_per_group
+from reelkin.operators.timelines import consecutive_items
 from reelkin.sources.tables import DataFolder
 from reelkin.storage.scratch import materialize
 
@@ -46,6 +48,14 @@ def association_rules(baskets: Baskets, min_support: int, min_confidence: Fracti
     )
 
 
+def followers(viewings: DataFrame, list_size: int) -> DataFrame:
+    """Each item's most common direct successors, by the distinct users (``n_viewers``) who went on to them."""
+    steps = consecutive_items(viewings).where("item_id <> next_item_id").distinct()
+    counts = steps.groupBy("item_id", "next_item_id").agg(F.expr("count(*) AS n_viewers"))
+    ranked = top_per_group(counts, "item_id", "n_viewers DESC, next_item_id", list_size, "list_rank")
+    return ranked.select("item_id", "list_rank", "next_item_id", "n_viewers")
+
+
 def also_watched(spark: SparkSession, data_dir: str, list_size: int = 10) -> DataFrame:
     """List for each item the items most often watched by the same people, with titles."""
     data = DataFolder(spark, data_dir)
@@ -59,6 +69,11 @@ def also_watched(spark: SparkSession, data_dir: str, list_size: int = 10) -> Dat
     )
 
 
+def next_watched_items(spark: SparkSession, data_dir: str, list_size: int = 10) -> DataFrame:
+    """List for each item what people watch right after it. Unlike co-occurrence, this has a direction."""
+    return followers(DataFolder(spark, data_dir).viewings(), list_size)
+
+
 def similar_items_cosine(spark: SparkSession, data_dir: str, min_raters: int = 3) -> DataFrame:
     """Build an item similarity that uses rating values and corrects for popularity, which counts do not."""
     return cosine_similarities(DataFolder(spark, data_dir).ratings(), min_raters)

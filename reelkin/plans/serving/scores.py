@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reelkin.columns import USER_ITEM
 from reelkin.operators.baskets import Baskets
-from reelkin.operators.joins import Grid, lookup
+from reelkin.operators.grid import Grid
+from reelkin.operators.joins import lookup
 from reelkin.operators.listing import recommendations
 from reelkin.operators.scoring import candidate_terms, model_of_cells, model_of_ratings, score
 from reelkin.sources.tables import DataFolder

@@ -9,6 +9,10 @@ from reelkin.operators.baskets import Baskets
 from reelkin.operators.minhash import similar_sets
 from reelkin.sources.tables import DataFolder
 
+# The Jaccard similarity that unrelated items and users reach. Users draw on the same few popular items.
+CHANCE_AUDIENCE_OVERLAP = 0.02
+CHANCE_HISTORY_OVERLAP = 0.2
+
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str, min_share: Fraction = Fraction(1, 100)) -> DataFrame:
     """Find the item pairs that at least ``min_share`` of all viewers both watched.
@@ -23,26 +27,18 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str, min_share: Fractio
 
 
 def approx_similar_items(
-    spark: SparkSession,
-    data_dir: str,
-    min_viewers: int = 5,
-    min_jaccard: Fraction = Fraction(2, 5),
-    band_size: int = 3,
+    spark: SparkSession, data_dir: str, min_viewers: int = 5, min_jaccard: Fraction = Fraction(2, 5)
 ) -> DataFrame:
     """Find items with largely the same audience. A few pairs may be missed; none is reported wrongly."""
     audiences = DataFolder(spark, data_dir).viewings().selectExpr("item_id AS set_id", "user_id AS member")
-    pairs = similar_sets(audiences, min_viewers, min_jaccard, band_size)
+    pairs = similar_sets(audiences, min_viewers, min_jaccard, CHANCE_AUDIENCE_OVERLAP)
     return pairs.withColumnsRenamed({"set_a": "item_a", "set_b": "item_b"})
 
 
 def approx_similar_users(
-    spark: SparkSession,
-    data_dir: str,
-    min_items: int = 10,
-    min_jaccard: Fraction = Fraction(7, 10),
-    band_size: int = 7,
+    spark: SparkSession, data_dir: str, min_items: int = 10, min_jaccard: Fraction = Fraction(7, 10)
 ) -> DataFrame:
     """Find users with nearly the same history: taste twins, or second accounts that inflate the counts."""
     histories = DataFolder(spark, data_dir).ratings().selectExpr("user_id AS set_id", "item_id AS member")
-    pairs = similar_sets(histories, min_items, min_jaccard, band_size)
+    pairs = similar_sets(histories, min_items, min_jaccard, CHANCE_HISTORY_OVERLAP)
     return pairs.withColumnsRenamed({"set_a": "user_a", "set_b": "user_b"})

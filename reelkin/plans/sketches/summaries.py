@@ -39,11 +39,11 @@ def neighbor_count_estimates(viewings: DataFrame) -> DataFrame:
 
     Each history is sketched once, and an item merges its viewers' sketches, so no pair is ever listed.
     """
-    pairs = materialize(viewings.select("user_id", "item_id").distinct())
+    pairs = viewings.select("item_id", "user_id").distinct()
+    pairs = materialize(pairs.repartitionByRange(parallelism(viewings.sparkSession), "item_id", "user_id"))
     histories = pairs.groupBy("user_id").agg(F.expr(f"hll_sketch_agg(item_id, {HLL_BITS}) AS sketch"))
-    by_item = pairs.repartitionByRange(parallelism(viewings.sparkSession), "item_id", "user_id")
     return (
-        lookup(by_item, materialize(histories), "user_id")
+        lookup(pairs, histories, "user_id")
         .groupBy("item_id")
         .agg(F.expr("count(*) AS n_viewers"), F.expr("hll_union_agg(sketch) AS sketch"))
         .selectExpr("item_id", "n_viewers", "hll_sketch_estimate(sketch) AS neighbors_estimate")

@@ -21,7 +21,7 @@ def apply_rating_changes(table: KeyedTable, changes: DataFrame) -> None:
 
     Only a pair's last word and its user's last closure decide the outcome, so two aggregates replace the
     replay. A stored row takes part with the id of the change that set it. A feed that is applied again
-    therefore reaches the same rows, and never overwrites a later edit.
+    therefore reaches the same rows, and leaves alone a rating that a later change has set.
     """
     closures = changes.where("change_kind = 'close'").groupBy("user_id").agg(F.expr("max(change_id) AS closed_by"))
     edits = changes.where(f"(change_kind = 'set' AND {USABLE_RATING}) OR (change_kind = 'remove' AND {HAS_IDS})")

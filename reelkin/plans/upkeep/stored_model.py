@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.baskets import Baskets, mirror
-from reelkin.operators.joins import Grid, lookup
+from reelkin.operators.grid import Grid
+from reelkin.operators.joins import lookup
 from reelkin.operators.scoring import row_totals
 from reelkin.operators.timelines import split_at
 from reelkin.plans.cutoffs import DELIVERY_START
@@ -40,7 +41,7 @@ class StoredModel:
 
     def add(self, ratings: DataFrame, name: str) -> None:
         """Count new rating rows, which pair with each other and with their users' stored rows."""
-        if self.histories.has_applied(name):
+        if not self._is_due(name):
             return
         new = Baskets.counted(ratings)
         pairs = new.pairs().drop("user_id")
@@ -52,12 +53,23 @@ class StoredModel:
 
     def remove_users(self, users: DataFrame, name: str) -> None:
         """Take back everything that the distinct ``users`` contributed, and delete their histories."""
-        if self.histories.has_applied(name):
+        if not self._is_due(name):
             return
         leaving = Baskets(self.histories.read(within=users))
+        if leaving.entries.isEmpty():
+            return
         self._adjust(leaving.matrix().withColumn("n", -F.col("n")), name)
         self.histories.replace(lookup(self.histories.read(), users, "user_id", "left_anti"), name)
 
+    def _is_due(self, name: str) -> bool:
+        """Whether a change is yet to be applied. None may start while another one is half done."""
+        if self.histories.has_applied(name):
+            return False
+        interrupted = set(self.matrix.step_names()) - {name, *self.histories.step_names()}
+        if interrupted:
+            raise RuntimeError(f"Run the interrupted change {interrupted.pop()!r} again before {name!r}.")
+        return True
+
     def _adjust(self, cells: DataFrame, name: str) -> None:
         self.matrix.add(cells, name)
         self.totals.add(row_totals(self.matrix.changes_of(name)), name)
@@ -87,13 +99,15 @@ def compare_matrices(before: DataFrame, after: DataFrame) -> DataFrame:
 def erase_accounts(ratings: Table, model: StoredModel, changes: DataFrame) -> None:
     """Delete the users that ``changes`` closes from the stored ratings and from the model.
 
-    The step is named after the set of closed users, so running it again does nothing.
+    Only rows that are still stored are taken out, so a second run does nothing. Their bytes stay on disk
+    until the tables' ``obsolete_folders`` are deleted.
     """
-    closed = materialize(changes.where("change_kind = 'close' AND user_id IS NOT NULL").select("user_id").distinct())
-    count, digest = closed.selectExpr("count(*)", "hex(bit_xor(xxhash64(user_id)))").first()
-    name = f"erase-{count}-{digest}"
-    model.remove_users(closed, name)
-    ratings.replace(lookup(ratings.read(), closed, "user_id", "left_anti"), name)
+    closures = changes.where("change_kind = 'close' AND user_id IS NOT NULL")
+    closed = materialize(closures.select("user_id").distinct())
+    digest = closed.selectExpr("hex(bit_xor(xxhash64(user_id)))").first()[0]
+    model.remove_users(closed, f"erase-{len(model.histories.step_names())}-{digest}")
+    if not ratings.read(within=closed).isEmpty():
+        ratings.replace(lookup(ratings.read(), closed, "user_id", "left_anti"))
 
 
 def update_model_with_new_ratings(

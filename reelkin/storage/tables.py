@@ -61,9 +61,13 @@ class Table:
         """Whether anything was ever committed."""
         return bool(self._commits)
 
+    def step_names(self) -> list[str]:
+        """The names of the committed steps, oldest first."""
+        return [commit.name for commit in self._commits if commit.name]
+
     def has_applied(self, name: str) -> bool:
         """Whether a step of this name was committed."""
-        return any(commit.name == name for commit in self._commits)
+        return name in self.step_names()
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``within``, only those that match one of its rows in all its columns."""

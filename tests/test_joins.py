@@ -1,7 +1,8 @@
 import pytest
 
-from reelkin.operators import joins
-from reelkin.operators.joins import Grid, lookup
+from reelkin.operators import grid
+from reelkin.operators.grid import Grid
+from reelkin.operators.joins import lookup
 from tests.support import executed_plan, rows
 
 
@@ -14,13 +15,22 @@ def sides(spark):
 
 
 @pytest.mark.parametrize("in_memory", [False, True])
-@pytest.mark.parametrize("shape", [(1, 1), (2, 3), (joins.BLIND_COPIES + 1, 2)])
+@pytest.mark.parametrize("shape", [(1, 1), (2, 3), (grid.BLIND_COPIES + 1, 2)])
 def test_a_grid_join_is_an_inner_join(sides, shape, in_memory):
     left, right = sides
     joined = Grid(*shape, "x", "y", in_memory).join(left, right, "key")
     assert rows(joined.select("key", "x", "y", "value")) == rows(left.join(right, "key"))
 
 
+@pytest.mark.parametrize("in_memory", [False, True])
+def test_marks_land_in_the_block_of_their_cell(spark, sides, in_memory):
+    marks = spark.range(120).selectExpr("id % 60 AS x", "id % 60 AS y")
+    joined = Grid(2, 3, "x", "y", in_memory).join(*sides, "key", marks)
+    assert rows(joined.where("marked").select("x", "y")) == rows(marks.distinct())
+    assert joined.where("NOT marked").count() == sides[0].join(sides[1], "key").count()
+    assert joined.select("x", "y", "block").distinct().count() == joined.select("x", "y").distinct().count()
+
+
 def test_a_grid_spreads_a_hot_key(spark, sides):
     joined = Grid.of(spark, "x", "y").join(*sides, "key")
     per_block = [count for _, count in rows(joined.groupBy("block").count())]
@@ -32,9 +42,15 @@ def test_a_grid_spreads_a_hot_key(spark, sides):
     [(1000, "y", (2, True)), (50, "y", (5, True)), (10, "y", (2, False)), (50, "key", (2, False))],
 )
 def test_a_side_is_held_in_memory_only_if_its_size_allows(sides, monkeypatch, limit, column_key, expected):
-    monkeypatch.setattr(joins, "COLUMN_ROWS", limit)
-    grid = Grid.fitted_to(sides[1], "x", column_key)
-    assert (grid.n_columns, grid.right_in_memory) == expected
+    monkeypatch.setattr(grid, "COLUMN_ROWS", limit)
+    fitted = Grid.fitted_to(*sides, "key", "x", column_key)
+    assert (fitted.n_columns, fitted.right_in_memory) == expected
+
+
+def test_a_large_join_gets_more_blocks(sides, monkeypatch):
+    monkeypatch.setattr(grid, "BLOCK_ROWS", 500)
+    left, right = sides
+    assert Grid.fitted_to(left, right, "key", "x", "y").n_blocks >= left.join(right, "key").count() / 500
 
 
 def test_adaptive_execution_splits_the_hot_key_of_a_lookup(spark, configured):

@@ -91,4 +91,4 @@ def test_identical_sets_pair_with_each_other_and_with_their_near_copies(spark):
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in itertools.combinations([1, 2, 5, 7, 9], 2)
     ]
-    assert rows(similar_sets(members, 10, Fraction(7, 10), band_size=4)) == expected
+    assert rows(similar_sets(members, 10, Fraction(7, 10), background=0.2)) == expected

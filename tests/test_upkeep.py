@@ -1,5 +1,9 @@
 """Incremental changes may be repeated, and end where a rebuild would."""
 
+from unittest.mock import Mock
+
+import pytest
+
 from reelkin.operators.baskets import Baskets
 from reelkin.plans.upkeep.merges import EDITED_RATINGS_SCHEMA, apply_rating_changes, merge_titles
 from reelkin.plans.upkeep.served_lists import apply_list_changes, list_changes, serving_table
@@ -45,6 +49,21 @@ def test_deliveries_and_erasures_count_once_and_equal_a_rebuild(spark, tmp_path)
     assert rows(model.totals.read()) == [(1, 15), (2, 6), (4, 5)]
 
 
+def test_an_interrupted_change_must_be_finished_before_the_next(spark, tmp_path, monkeypatch):
+    delivery = frame(spark, PAIRS, [(1, 1)])
+    crashing = StoredModel(spark, str(tmp_path))
+    monkeypatch.setattr(crashing.totals, "add", Mock(side_effect=OSError))
+    with pytest.raises(OSError):
+        crashing.add(delivery, "first")
+
+    model = StoredModel(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match="interrupted change 'first'"):
+        model.add(delivery, "second")
+    for name in ("first", "second"):
+        model.add(delivery, name)
+    assert rows(model.read()) == [(1, 1, 4, 4)]
+
+
 def test_merging_the_same_titles_again_changes_nothing(spark, tmp_path):
     schema = "item_id bigint, title string"
     table = KeyedTable(spark, str(tmp_path), schema, ["item_id"])
