@@ -1,3 +1,8 @@
-"""Column names that recur across the library."""
+"""Column names and row conditions that recur across the library."""
+
+from reelkin.functions.numbers import is_finite
 
 USER_ITEM = ["user_id", "item_id"]
+
+HAS_IDS = "user_id IS NOT NULL AND item_id IS NOT NULL"
+USABLE_RATING = f"{HAS_IDS} AND {is_finite('rating')}"

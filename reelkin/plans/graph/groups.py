@@ -32,8 +32,9 @@ def connected_components(items: DataFrame, links: DataFrame) -> DataFrame:
             .selectExpr("least(label_a, label_b) AS item_a", "greatest(label_a, label_b) AS item_b")
             .distinct()
         )
-    *earlier, labels = items.selectExpr("item_id", "item_id AS label"), *merges
-    for merge in reversed(earlier):
+    steps = [items.selectExpr("item_id", "item_id AS label"), *merges]
+    labels = steps.pop()
+    for merge in reversed(steps):
         followed = lookup(merge, labels.toDF("label", "final"), "label")
         labels = followed.selectExpr("item_id", "coalesce(final, label) AS label")
     return labels

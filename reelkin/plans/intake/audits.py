@@ -14,12 +14,18 @@ from reelkin.sources.text import read_lines
 def file_report(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     """Per file of numbered ``lines``: how many would stop a strict job, and the first of them."""
     judged = formats.classify(lines, line_format).withColumn("blank", formats.trimmed(F.col("line")) == "")
-    return judged.groupBy("file_name").agg(
-        F.expr("count(*) AS n_lines"),
-        F.expr("count_if(record IS NULL) AS n_malformed"),
-        F.expr("count_if(blank) AS n_blank"),
-        F.expr("min(line_id) FILTER (WHERE record IS NULL) AS first_bad_line_id"),
-        F.expr("min_by(line, line_id) FILTER (WHERE record IS NULL) AS first_bad_line"),
+    # Good lines collapse into counts first. Picking a text takes a sorting aggregate, which then sees only the rest.
+    faults = judged.groupBy("file_name", "blank", F.expr("IF(record IS NULL, struct(line_id, line), NULL) AS fault"))
+    return (
+        faults.count()
+        .groupBy("file_name")
+        .agg(
+            F.expr("sum(count) AS n_lines"),
+            F.expr("count(fault) AS n_malformed"),
+            F.expr("count_if(blank) AS n_blank"),
+            F.expr("min(fault).line_id AS first_bad_line_id"),
+            F.expr("min(fault).line AS first_bad_line"),
+        )
     )
 
 

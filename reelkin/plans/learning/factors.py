@@ -62,38 +62,46 @@ def fit_factors(
 ) -> FactorModel:
     """Fit shrunken biases, then factors for what they leave unexplained, and store the model at ``path``.
 
-    A user's repeated ratings of an item enter as their mean. MLlib's ALS takes only 32-bit ids, so users
-    and items are numbered for it; the cast fails rather than wraps if there are too many.
+    A user's repeated ratings of an item enter as their mean.
     """
     spark = ratings.sparkSession
     require_absent(spark, path)
     entries = materialize(
         ratings.groupBy("user_id", "item_id").agg(F.expr("count(*) AS weight"), F.expr("avg(rating) AS rating"))
     )
-    n_entries, level = entries.selectExpr("count(*)", "coalesce(avg(rating), 0)").first()
-    entries, sides = entries.withColumn("residual", F.col("rating")), {}
-    for side, prior in (("item", level), ("user", 0.0)):
-        facts = entries.groupBy(f"{side}_id").agg(
-            F.expr("sum(weight) AS n_ratings"),
-            F.expr("sum(weight * rating) AS stars"),
-            ((F.sum("residual") + BIAS_PENALTY * prior) / (F.count("*") + BIAS_PENALTY)).alias("bias"),
-        )
-        sides[side] = number_rows(facts, [f"{side}_id"], "id")
-        entries = lookup(entries, sides[side].selectExpr(f"{side}_id", "bias", f"id AS {side}"), f"{side}_id")
-        entries = entries.withColumn("residual", F.expr("residual - bias")).drop("bias")
-
-    if n_entries:
-        als = ALS(rank=rank, regParam=regularization, maxIter=iterations, seed=1).setNumBlocks(parallelism(spark))
-        clipped = f"greatest(-{MAX_RESIDUAL}, least({MAX_RESIDUAL}, residual)) AS rating"
-        fitted = als.fit(materialize(entries.selectExpr("`user`", "item", clipped)))
-        factors = {"user": fitted.userFactors, "item": fitted.itemFactors}
+    level = entries.selectExpr("coalesce(avg(rating), 0)").first()[0]
+    items, entries = _take_out_bias(entries.withColumn("residual", F.col("rating")), "item", prior=level)
+    users, entries = _take_out_bias(entries, "user", prior=0.0)
+
+    clipped = f"greatest(-{MAX_RESIDUAL}, least({MAX_RESIDUAL}, residual)) AS rating"
+    residuals = materialize(entries.selectExpr("user_number", "item_number", clipped))
+    if residuals.isEmpty():
+        user_factors = item_factors = spark.createDataFrame([], "id int, features array<float>")
     else:
-        factors = dict.fromkeys(sides, spark.createDataFrame([], "id int, features array<float>"))
-    for side, facts in sides.items():
-        facts.join(factors[side].toDF("id", "factors"), "id").drop("id").write.parquet(f"{path}/{side}s")
+        als = ALS(rank=rank, regParam=regularization, maxIter=iterations, userCol="user_number", itemCol="item_number")
+        fitted = als.setSeed(1).setNumBlocks(parallelism(spark)).fit(residuals)
+        user_factors, item_factors = fitted.userFactors, fitted.itemFactors
+    for name, facts, factors in (("users", users, user_factors), ("items", items, item_factors)):
+        facts.join(factors.toDF("number", "factors"), "number").drop("number").write.parquet(f"{path}/{name}")
     return FactorModel.load(spark, path)
 
 
+def _take_out_bias(entries: DataFrame, side: str, prior: float) -> tuple[DataFrame, DataFrame]:
+    """The users or items with their mean ``residual``, shrunk toward ``prior``, and the entries without it.
+
+    Both also get a running number, because MLlib's ALS takes only ids that fit 32 bits.
+    """
+    key = f"{side}_id"
+    facts = entries.groupBy(key).agg(
+        F.expr("sum(weight) AS n_ratings"),
+        F.expr("sum(weight * rating) AS stars"),
+        ((F.sum("residual") + BIAS_PENALTY * prior) / (F.count("*") + BIAS_PENALTY)).alias("bias"),
+    )
+    facts = number_rows(facts, [key], "number")
+    entries = lookup(entries, facts.selectExpr(key, "bias", f"number AS {side}_number"), key)
+    return facts, entries.withColumn("residual", F.expr("residual - bias")).drop("bias")
+
+
 def learned_rating_factors(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = HOLDOUT_START
 ) -> DataFrame:

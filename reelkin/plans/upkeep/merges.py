@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.columns import USER_ITEM
+from reelkin.columns import HAS_IDS, USABLE_RATING, USER_ITEM
 from reelkin.operators.histories import current_ratings
 from reelkin.operators.joins import lookup
 from reelkin.plans.batch.jobs import matrix_of_history_files, read_titles
 from reelkin.sources import sinks
-from reelkin.sources.tables import HAS_IDS, SCHEMAS, USABLE_RATING, DataFolder
+from reelkin.sources.tables import SCHEMAS, DataFolder
 from reelkin.storage.files import require_absent
 from reelkin.storage.scratch import materialize, scratch_path
 from reelkin.storage.tables import KeyedTable

@@ -7,11 +7,13 @@ Ratings and scores are finite numbers of any size.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.columns import HAS_IDS, USABLE_RATING
 from reelkin.functions.numbers import is_finite
 
 OnMalformed = Literal["fail", "skip"]
@@ -37,57 +39,63 @@ def trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(_BLANKS))
 
 
-def _pattern(template: str, tabs_separate: bool) -> str:
-    """Anchor a template and expand ``<int>`` and ``<number>`` into padded capture groups."""
-    pad = _PAD_BUT_TAB if tabs_separate else _PAD
-    body = template.replace("<int>", f"{pad}({_INTEGER}){pad}").replace("<number>", f"{pad}({_NUMBER}){pad}")
-    return rf"(?s)\A{_PAD}{body}"
+def _split(text: Column, separator: str, shape: str) -> Column:
+    """The fields of a text that starts with ``shape``, and null for any other.
+
+    ``shape`` is a pattern in which ``<int>`` and ``<number>`` stand for padded numbers. It has to vouch for
+    them, because a cast alone would also take spellings like ``NaN`` or ``3f``.
+    """
+    pad = _PAD_BUT_TAB if separator == "\t" else _PAD
+    pattern = shape.replace("<int>", f"{pad}{_INTEGER}{pad}").replace("<number>", f"{pad}{_NUMBER}{pad}")
+    return F.when(text.rlike(rf"\A{_PAD}{pattern}"), F.split(F.ltrim(text, F.lit(_BLANKS)), separator))
+
+
+def _typed(parts: Column, first: int = 0, **types: str) -> dict[str, Column]:
+    """Name and cast the parts from index ``first`` on. An integer beyond 64 bits becomes null."""
+    return {name: parts[index].try_cast(kind) for index, (name, kind) in enumerate(types.items(), start=first)}
+
+
+def _rating_fields(line: Column, separator: str) -> dict[str, Column]:
+    parts = _split(line, separator, rf"<int>{separator}<int>{separator}<number>(?:{separator}|\z)")
+    return _typed(parts, user_id="bigint", item_id="bigint", rating="double")
 
 
-def _captures(text: Column, pattern: str, **types: str) -> dict[str, Column]:
-    """The pattern's groups, in order, as typed columns; null if the text or the number does not fit."""
-    return {
-        name: F.regexp_extract(text, pattern, group).try_cast(data_type)
-        for group, (name, data_type) in enumerate(types.items(), start=1)
-    }
+def _watch_fields(line: Column) -> dict[str, Column]:
+    return _typed(_split(line, ",", r"<int>,<int>(?:,|\z)"), user_id="bigint", item_id="bigint")
 
 
-def _numeric_format(form: str, template: str, **types: str) -> LineFormat:
-    pattern = _pattern(template, tabs_separate="<TAB>" in form)
-    tests = [is_finite(name) if kind == "double" else f"{name} IS NOT NULL" for name, kind in types.items()]
-    return LineFormat(form, lambda line: _captures(line, pattern, **types), " AND ".join(tests))
+def _matrix_fields(line: Column) -> dict[str, Column]:
+    parts = _split(line, "\t", r"<int>:<int>(?::[^\t]*+)?\t<int>(?:\t|\z)")
+    return _typed(F.split(parts[0], ":"), item_a="bigint", item_b="bigint") | _typed(parts, first=1, n="bigint")
+
+
+def _score_fields(line: Column) -> dict[str, Column]:
+    parts = _split(line, "\t", r"<int>\t<int>:<number>(?:[:\t]|\z)")
+    return _typed(parts, user_id="bigint") | _typed(F.split(parts[1], ":"), item_id="bigint", score="double")
 
 
 def _title_fields(line: Column) -> dict[str, Column]:
-    pattern = _pattern("<int>,(.*)", tabs_separate=False)
-    fields = _captures(trimmed(line), pattern, item_id="bigint", full_title="string")
-    return {**fields, "title": F.substring_index(fields["full_title"], ",", 1)}
+    parts = _split(trimmed(line), ",", "<int>,++[^,]")
+    full_title = F.array_join(F.slice(parts, 2, F.size(parts)), ",")
+    return _typed(parts, item_id="bigint") | {"full_title": full_title, "title": parts[1]}
 
 
 def _history_fields(line: Column) -> dict[str, Column]:
-    line_pattern = _pattern(r"<int>\t([^\t]*+)", tabs_separate=True)
-    entry_pattern = _pattern(r"<int>:<number>(?::|\z)", tabs_separate=True)
-
     def entry(text: Column) -> Column:
-        parts = _captures(text, entry_pattern, item_id="bigint", rating="double")
-        return F.struct(*(value.alias(name) for name, value in parts.items()))
+        fields = _typed(_split(text, ":", r"<int>:<number>(?::|\z)"), item_id="bigint", rating="double")
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    fields = _captures(trimmed(line), line_pattern, user_id="bigint", entries="string")
-    return {**fields, "entries": F.transform(F.split(F.rtrim(fields["entries"], F.lit(",")), ","), entry)}
+    parts = _split(trimmed(line), "\t", r"<int>\t")
+    entries = F.transform(F.split(F.rtrim(parts[1], F.lit(",")), ","), entry)
+    return _typed(parts, user_id="bigint") | {"entries": entries}
 
 
-_RATING_TYPES = {"user_id": "bigint", "item_id": "bigint", "rating": "double"}
-
-RATINGS = _numeric_format("user,item,rating", r"<int>,<int>,<number>(?:,|\z)", **_RATING_TYPES)
-REQUESTS = _numeric_format("user<TAB>item<TAB>rating", r"<int>\t<int>\t<number>(?:\t|\z)", **_RATING_TYPES)
-WATCHED = _numeric_format("user,item", r"<int>,<int>(?:,|\z)", user_id="bigint", item_id="bigint")
-MATRIX = _numeric_format(
-    "a:b<TAB>n", r"<int>:<int>(?::[^\t]*+)?\t<int>(?:\t|\z)", item_a="bigint", item_b="bigint", n="bigint"
-)
-SCORES = _numeric_format(
-    "user<TAB>item:score", r"<int>\t<int>:<number>(?:[:\t]|\z)", user_id="bigint", item_id="bigint", score="double"
-)
-TITLES = LineFormat("item,title", _title_fields, "item_id IS NOT NULL AND full_title RLIKE '[^,]'")
+RATINGS = LineFormat("user,item,rating", partial(_rating_fields, separator=","), USABLE_RATING)
+REQUESTS = LineFormat("user<TAB>item<TAB>rating", partial(_rating_fields, separator="\t"), USABLE_RATING)
+WATCHED = LineFormat("user,item", _watch_fields, HAS_IDS)
+MATRIX = LineFormat("a:b<TAB>n", _matrix_fields, "item_a IS NOT NULL AND item_b IS NOT NULL AND n IS NOT NULL")
+SCORES = LineFormat("user<TAB>item:score", _score_fields, f"{HAS_IDS} AND {is_finite('score')}")
+TITLES = LineFormat("item,title", _title_fields, "item_id IS NOT NULL")
 HISTORIES = LineFormat(
     "user<TAB>item:rating,...",
     _history_fields,

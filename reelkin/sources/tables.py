@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.functions.numbers import is_finite
+from reelkin.columns import HAS_IDS, USABLE_RATING
 from reelkin.sources import formats
 from reelkin.sources.text import read_records
 
@@ -27,9 +27,6 @@ LINE_TABLES = {
     "score_lines": formats.SCORES,
 }
 
-HAS_IDS = "user_id IS NOT NULL AND item_id IS NOT NULL"
-USABLE_RATING = f"{HAS_IDS} AND {is_finite('rating')}"
-
 
 @dataclass(frozen=True)
 class DataFolder:

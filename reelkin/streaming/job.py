@@ -9,13 +9,16 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelkin.session import ROCKSDB, STATE_STORE
+from reelkin.session import SHUFFLE_PARTITIONS, fallback_settings, parallelism
 from reelkin.sources.tables import SCHEMAS, DataFolder
 from reelkin.sources.text import LINE_TABLE_SCHEMA, TEXT_COLUMNS, is_line_table
 from reelkin.storage.scratch import scratch_path, scratch_scope
 
 FILES_PER_BATCH = 1000
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_table(data: DataFolder, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A typed table as a stream of the files that it has and gets."""
@@ -75,14 +78,9 @@ class StreamJob(ABC):
             .foreachBatch(self._run_batch)
             .trigger(**trigger)
         )
-        if self.spark.conf.get(STATE_STORE, None):
-            return writer.start()
         # State without a watermark only grows, and Spark's default store keeps all of it on the heap.
-        self.spark.conf.set(STATE_STORE, ROCKSDB)
-        try:
+        with fallback_settings(self.spark, {_STATE_STORE: _ROCKSDB, SHUFFLE_PARTITIONS: parallelism(self.spark)}):
             return writer.start()
-        finally:
-            self.spark.conf.unset(STATE_STORE)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process the input that has arrived since the last run, and return the result."""

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.columns import USABLE_RATING
 from reelkin.operators.lists import count_copies, joined_lists
 from reelkin.plans.upkeep.stored_model import StoredModel
 from reelkin.sources import formats
-from reelkin.sources.tables import USABLE_RATING, DataFolder
+from reelkin.sources.tables import DataFolder
 from reelkin.sources.text import LINE_TABLE_SCHEMA, number_lines
 from reelkin.storage.scratch import scratch_path
 from reelkin.storage.tables import LogTable, RollupTable

@@ -5,12 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.columns import USER_ITEM
+from reelkin.columns import HAS_IDS, USABLE_RATING, USER_ITEM
 from reelkin.functions.times import utc_week
 from reelkin.operators.listing import attach_titles
 from reelkin.operators.ranking import top_per_group
 from reelkin.operators.timelines import latest_before
-from reelkin.sources.tables import HAS_IDS, USABLE_RATING, DataFolder
+from reelkin.sources.tables import DataFolder
 from reelkin.storage.scratch import materialize, scratch_path
 from reelkin.storage.tables import KeyedTable, LogTable, RollupTable
 from reelkin.streaming.job import StreamJob, stream_table
