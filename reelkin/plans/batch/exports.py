@@ -30,7 +30,7 @@ def read_recommendation_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_recommendations_ordered(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the titled, unwatched saved scores by numeric user, then item, then score."""
+    """Write the listing job's lines sorted by user, item and score from the first file to the last."""
     data, output = DataFolder(spark, data_dir), output or scratch_path(spark)
     require_absent(spark, output)
     listed = list_score_files(spark, *map(data.path, ["score_lines", "watch_lines", "title_lines"]), "skip")
@@ -39,7 +39,7 @@ def export_recommendations_ordered(spark: SparkSession, data_dir: str, output: s
 
 
 def export_matrix_ordered(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the rating table's co-occurrence matrix in byte order of the text ``a:b``."""
+    """Write the matrix of ``ratings`` sorted bytewise by ``a:b`` from the first file to the last."""
     output = output or scratch_path(spark)
     require_absent(spark, output)
     sinks.write_matrix(Baskets.counted(DataFolder(spark, data_dir).ratings()).matrix(), output, ordered=True)

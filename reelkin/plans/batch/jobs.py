@@ -114,7 +114,10 @@ def store_recommendations(recommendations: DataFrame, output: str, ordered: bool
 
 
 def user_history_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Pack the rating files into histories, and return what the written folder holds."""
+    """Run the history job on ``rating_lines``, so that each user's ratings can be fetched as one line.
+
+    Returns the written lines as ``user_id``, ``n_entries`` and ``history``.
+    """
     output = output or scratch_path(spark)
     run_history_job(spark, DataFolder(spark, data_dir).path("rating_lines"), output, "skip")
     halves = read_lines(spark, output).selectExpr(r"split(line, '\t') AS half")
@@ -126,21 +129,30 @@ def user_history_job(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def cooccurrence_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count item pairs in the archived histories, and return what the written folder holds."""
+    """Run the co-occurrence job on ``history_lines``, which yields a model without the raw ratings.
+
+    Returns the written cells as ``item_a``, ``item_b`` and ``n``.
+    """
     output = output or scratch_path(spark)
     run_cooccurrence_job(spark, DataFolder(spark, data_dir).path("history_lines"), output, "skip")
     return read_records(spark, output, formats.MATRIX)
 
 
 def scoring_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score the submitted ratings against the saved matrix, and return what the written folder holds."""
+    """Run the scoring job on ``request_lines``, reusing the model saved in ``matrix_lines``.
+
+    Returns the written ``score`` of every user and candidate, also of items that the user rated.
+    """
     data, output = DataFolder(spark, data_dir), output or scratch_path(spark)
     run_scoring_job(spark, data.path("request_lines"), data.path("matrix_lines"), output, "skip")
     return read_records(spark, output, formats.SCORES)
 
 
 def recommendation_list_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write and return the saved scores of unwatched items, with titles."""
+    """Run the listing job, which makes the scores in ``score_lines`` fit to show to their users.
+
+    Returns a titled row for every score line whose user and item are not in ``watch_lines``.
+    """
     data, output = DataFolder(spark, data_dir), output or scratch_path(spark)
     scores, watched, titles = map(data.path, ["score_lines", "watch_lines", "title_lines"])
     return run_listing_job(spark, scores, watched, titles, output, "skip")

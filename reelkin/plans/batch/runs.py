@@ -133,21 +133,31 @@ def run_resumably(
 
 
 def build_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the co-occurrence matrix from the rating files, and return what the written folder holds."""
+    """Go from ``rating_lines`` to a saved matrix in one step, when the histories are of no interest.
+
+    Returns the written cells as ``item_a``, ``item_b`` and ``n``.
+    """
     output = output or scratch_path(spark)
     run_model_build(spark, DataFolder(spark, data_dir).path("rating_lines"), output, "skip")
     return read_records(spark, output, formats.MATRIX)
 
 
 def recommend_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recommend for every user of the rating files, with each stage's text in a subfolder of ``output``."""
+    """Run all four jobs, from raw rating, watch and title lines to everyone's recommendations.
+
+    Each stage's text goes to its own subfolder of ``output``. Only ``watch_lines`` rules an item out; a rating
+    alone does not.
+    """
     data, output = DataFolder(spark, data_dir), output or scratch_path(spark)
     inputs = map(data.path, ["rating_lines", "watch_lines", "title_lines"])
     return run_all_jobs(spark, *inputs, *(f"{output}/{stage}" for stage in STAGE_SCHEMAS), "skip")
 
 
 def recommend_after_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recommend unrated items in two sittings: one that stops after the matrix, and one that resumes it."""
+    """Split a run into two sittings: one stops after the matrix, and the next carries on from there.
+
+    The result is that of an unbroken run: each user's unrated candidates with title and score.
+    """
     data, output = DataFolder(spark, data_dir), output or scratch_path(spark)
     ratings, titles = data.path("rating_lines"), data.path("title_lines")
     run_resumably(spark, ratings, titles, output, "skip", stop_after="matrix")
@@ -155,7 +165,10 @@ def recommend_after_restart(spark: SparkSession, data_dir: str, output: str | No
 
 
 def recommend_for_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recommend for the submitted ratings, using the model of everyone's rating files."""
+    """Answer the ratings in ``request_lines`` with recommendations, without letting them shape the model.
+
+    The model comes from ``rating_lines`` alone, so requesters cannot influence one another.
+    """
     data = DataFolder(spark, data_dir)
     inputs = map(data.path, ["rating_lines", "request_lines", "watch_lines", "title_lines"])
     return run_for_requests(spark, *inputs, output or scratch_path(spark), "skip")

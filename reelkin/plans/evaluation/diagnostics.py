@@ -69,18 +69,18 @@ def exposure_report(scores: DataFrame, ratings: DataFrame, titles: DataFrame) ->
 
 
 def pair_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how history lengths are spread, and how much of the pair count the heaviest raters cause."""
+    """A histogram of ratings per user with each band's share of the pairs, for sizing a model build."""
     return history_bands(DataFolder(spark, data_dir).ratings())
 
 
 def rounding_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per item how much score the rounding of terms erases, to decide whether to turn it off."""
+    """Set rounded against unrounded terms for each candidate, as evidence for or against ``round_terms``."""
     ratings = DataFolder(spark, data_dir).ratings()
     return rounding_report(ratings, model_of_ratings(ratings))
 
 
 def catalog_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure which items the top lists promote and which they never show, next to their popularity."""
+    """Count each item's appearances in the top lists, to spot favourites and items that nobody is shown."""
     data = DataFolder(spark, data_dir)
     ratings = data.ratings()
     return exposure_report(unseen_scores(ratings, data.viewings()), ratings, data.table("titles"))

@@ -70,12 +70,12 @@ def compare_neighborhoods(earlier: DataFrame, later: DataFrame, sizes: Sequence[
 
 
 def holdout_ranking_quality(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START) -> DataFrame:
-    """Judge each user's top list by how well it foresees what they rate from ``cutoff`` on."""
+    """Back-test the top lists: make them as of ``cutoff``, and report each user's recall and NDCG after it."""
     return ranking_quality(*split_at(DataFolder(spark, data_dir).ratings(), "rated_at", cutoff))
 
 
 def neighborhood_size_search(
     spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START, sizes: Sequence[int] = (5, 20, 100)
 ) -> DataFrame:
-    """Compare pruned models on the ratings from ``cutoff`` on, to choose how many neighbours to keep."""
+    """Back-test several degrees of pruning at once, to weigh a model's size against its hits."""
     return compare_neighborhoods(*split_at(DataFolder(spark, data_dir).ratings(), "rated_at", cutoff), sizes)

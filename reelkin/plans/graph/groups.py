@@ -114,20 +114,26 @@ def _with_group_facts(labels: DataFrame, *facts: str) -> DataFrame:
 
 
 def item_components(spark: SparkSession, data_dir: str, min_raters: int = 2) -> DataFrame:
-    """Find the islands of the item graph, in which ``min_raters`` common raters link two items."""
+    """Split the catalog into connected parts, between which the count model has no solid bridge.
+
+    Two items are linked by ``min_raters`` common raters. A part is named after its smallest item id.
+    """
     baskets = Baskets.distinct(DataFolder(spark, data_dir).ratings())
     labels = connected_components(baskets.item_support, baskets.supported_pairs(min_raters))
     return _with_group_facts(labels, "min(item_id) AS component_id", "count(*) AS component_size").drop("label")
 
 
 def item_communities(spark: SparkSession, data_dir: str, n_steps: int = 10) -> DataFrame:
-    """Group items into shelves of shared taste by propagating labels over the co-occurrence graph."""
+    """Let each item repeatedly adopt its neighbours' commonest label, which yields genre-like groups."""
     labels = propagate_labels(Baskets.distinct(DataFolder(spark, data_dir).ratings()), n_steps)
     return _with_group_facts(labels, "count(*) AS community_size").withColumnRenamed("label", "community_id")
 
 
 def dense_rating_core(spark: SparkSession, data_dir: str, min_degree: int = 5) -> DataFrame:
-    """Find the users and items with enough ratings among each other for their counts to be trusted."""
+    """Strip away thinly rated users and items until all that remain have ``min_degree`` partners.
+
+    Returns the surviving pairs with both degrees, a sound basis for experiments. There may be none.
+    """
     pairs = DataFolder(spark, data_dir).ratings().select("user_id", "item_id").distinct()
     described = core = dense_core(pairs, min_degree)
     for side in ("user", "item"):

@@ -61,14 +61,18 @@ def spread_interest(seeds: DataFrame, links: DataFrame, n_steps: int, decay: flo
 
 
 def item_centrality(spark: SparkSession, data_dir: str, n_steps: int = 20, damping: float = 0.85) -> DataFrame:
-    """Rank items by how central they are in the co-occurrence graph, as a prior for users without history."""
+    """PageRank over co-occurrence: a measure of general appeal that needs no knowledge of the user."""
     return centrality(Baskets.counted(DataFolder(spark, data_dir).ratings()), n_steps, damping)
 
 
 def multi_hop_recommendations(
     spark: SparkSession, data_dir: str, n_links: int = 10, n_steps: int = 3, liked_from: float = 4.0
 ) -> DataFrame:
-    """Reach beyond direct co-occurrence by spreading each user's liked items through the item graph."""
+    """Suggest neighbours of neighbours too, by walking ``n_steps`` from the items that a user liked.
+
+    The walk follows each item's ``n_links`` strongest links. It passes through rated items but does not return
+    them.
+    """
     ratings = DataFolder(spark, data_dir).ratings()
     links = Baskets.counted(ratings).neighbors(n_links)
     reached = spread_interest(ratings.where(F.col("rating") >= liked_from), links, n_steps, decay=0.5)

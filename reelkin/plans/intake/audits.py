@@ -80,7 +80,10 @@ def lookup_report(
 
 
 def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the malformed and blank lines of every text file, and show each file's first bad line."""
+    """Lint all seven line tables, to learn which files need mending before a strict run trips over them.
+
+    One row per table (``source``) and file, with its line counts and its first malformed line.
+    """
     data = DataFolder(spark, data_dir)
     reports = (
         file_report(read_lines(spark, data.path(table), numbered=True), line_format).selectExpr(
@@ -92,11 +95,17 @@ def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_saved_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the saved matrix for lost, repeated and unmirrored cells, item by item."""
+    """Tell whether ``matrix_lines`` is intact: symmetric, with a diagonal, and with one line per cell.
+
+    One row per item; ``sound`` is false where a file was lost, cut short or loaded twice.
+    """
     return matrix_report(DataFolder(spark, data_dir).records("matrix_lines"))
 
 
 def missing_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids without a matrix row, total, watch history or title."""
+    """Find the ids that the joins of scoring and listing would pass over in silence.
+
+    One row per ``problem`` and ``missing_id``, with the number of lines affected.
+    """
     tables = ["request_lines", "matrix_lines", "score_lines", "watch_lines", "title_lines"]
     return lookup_report(*map(DataFolder(spark, data_dir).records, tables))

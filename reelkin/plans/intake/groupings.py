@@ -21,15 +21,15 @@ def viewing_lists(viewings: DataFrame) -> DataFrame:
 
 
 def item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the saved matrix into one neighbour list per item, with its row total."""
+    """Turn ``matrix_lines`` into an adjacency list, so that one read gives an item's whole row and total."""
     return neighbor_lists(DataFolder(spark, data_dir).records("matrix_lines"))
 
 
 def watched_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect each user's watched items into one list, repeats kept."""
+    """Flatten ``watch_log`` into one sorted string of item ids per user, with an entry for every row."""
     return viewing_lists(DataFolder(spark, data_dir).viewings())
 
 
 def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the rating table into one history per user, repeats kept."""
+    """Pack ``ratings`` into one string of ``item:rating`` entries per user, as the history job does for text."""
     return pack_histories(DataFolder(spark, data_dir).ratings())

@@ -36,7 +36,10 @@ def import_rating_files(spark: SparkSession, paths: Mapping[str, str], output: s
 
 
 def import_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Import the comma- and tab-separated rating files, and say for each line where it landed."""
+    """Convert ``rating_lines`` and ``request_lines`` to Parquet, setting bad lines aside rather than losing them.
+
+    Returns a row for every input line: ``accepted`` with its values, or rejected with nulls.
+    """
     data = DataFolder(spark, data_dir)
     paths = {"csv": data.path("rating_lines"), "tsv": data.path("request_lines")}
     ratings, quarantine = import_rating_files(spark, paths, output or scratch_path(spark))
@@ -46,12 +49,15 @@ def import_ratings(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def unpack_histories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the archived histories as a flat rating table, each entry with its line and place in it."""
+    """Recover single ratings from ``history_lines`` and store them, each with its line and place in it."""
     histories = DataFolder(spark, data_dir).records("history_lines", numbered=True)
     entries = history_entries(histories).select("line_id", "entry_number", "user_id", "item_id", "rating")
     return materialize(entries, output)
 
 
 def latest_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's title from its last catalog line, both cut at the first comma and in full."""
+    """Resolve the renamings in ``title_lines`` to the name that each item has now.
+
+    ``title`` stops at the first comma, as in the lists; ``full_title`` is the whole rest of the line.
+    """
     return last_title_per_item(DataFolder(spark, data_dir).records("title_lines", numbered=True))

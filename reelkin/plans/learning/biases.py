@@ -75,5 +75,5 @@ def _solve_item_biases(graph: BipartiteGraph, penalty: float, tolerance: float)
 def learned_rating_biases(
     spark: SparkSession, data_dir: str, penalty: float = 5.0, tolerance: float = 0.009
 ) -> DataFrame:
-    """Learn how generous each user is and how well liked each item is."""
+    """Separate a user's strictness from an item's quality, by ridge regression on all ratings."""
     return fit_biases(DataFolder(spark, data_dir).ratings(), penalty, tolerance)

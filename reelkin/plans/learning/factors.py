@@ -105,7 +105,7 @@ def _take_out_bias(entries: DataFrame, side: str, prior: float) -> tuple[DataFra
 def learned_rating_factors(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = HOLDOUT_START
 ) -> DataFrame:
-    """Learn factors from the ratings before ``cutoff``, and predict the later ones next to their ``actual``."""
+    """Fit and store a matrix factorization as of ``cutoff``, and set its predictions beside the later ratings."""
     earlier, later = split_at(DataFolder(spark, data_dir).ratings(), "rated_at", cutoff)
     model = fit_factors(earlier, output or scratch_path(spark))
     return model.predict(later.groupBy("user_id", "item_id").agg(F.expr("avg(rating) AS actual")))

@@ -31,5 +31,5 @@ def segment_users(viewings: DataFrame, n_segments: int, seed: int = 1) -> DataFr
 
 
 def learned_user_segments(spark: SparkSession, data_dir: str, n_segments: int = 8) -> DataFrame:
-    """Cluster users into taste segments by what they watch."""
+    """Divide the viewers into ``n_segments`` audiences with k-means, for reporting and campaigns."""
     return segment_users(DataFolder(spark, data_dir).viewings(), n_segments)

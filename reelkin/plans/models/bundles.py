@@ -71,7 +71,10 @@ def frequent_item_sets(
     min_share: Fraction = Fraction(1, 200),
     max_size: int = 4,
 ) -> DataFrame:
-    """Find the sets of items that at least ``min_users``, and ``min_share`` of all users, all rated."""
+    """Mine groups of two to ``max_size`` items with many raters in common, as candidates for box sets.
+
+    A group needs both ``min_users`` raters and ``min_share`` of all raters.
+    """
     baskets = Baskets.distinct(DataFolder(spark, data_dir).ratings())
     min_support = max(min_users, math.ceil(baskets.count() * min_share))
     return frequent_sets(baskets, min_support, max_size).toDF("item_ids", "set_size", "n_users")

@@ -49,18 +49,21 @@ def decayed_pairs(ratings: DataFrame, half_life: timedelta, min_raters: int) ->
 
 
 def cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for every ordered pair of items how often one user rated both, the diagonal included."""
+    """The co-occurrence matrix of ``ratings``: both orders of every pair, and the diagonal."""
     return Baskets.counted(DataFolder(spark, data_dir).ratings()).matrix()
 
 
 def item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each item's matrix row total, the divisor of its scores, without building the matrix."""
+    """The number that each item's scores are divided by, with its rating counts, at linear cost."""
     totals = Baskets.counted(DataFolder(spark, data_dir).ratings()).totals()
     return totals.selectExpr("item_id", "weight AS n_ratings", "support AS n_raters", "diagonal", "total")
 
 
 def normalized_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the weight by which a rating of ``item_a`` counts toward the candidate ``item_b``."""
+    """Store the matrix with each cell divided by its candidate's total, so that a consumer needs only multiply.
+
+    The ``weight`` values of one ``item_b`` add up to 1.
+    """
     baskets = Baskets.counted(DataFolder(spark, data_dir).ratings())
     model = attach_totals(baskets.matrix(), baskets.totals())
     return materialize(model.selectExpr("item_a", "item_b", "n", "total", "n / total AS weight"), output)
@@ -69,9 +72,10 @@ def normalized_matrix(spark: SparkSession, data_dir: str, output: str | None = N
 def capped_history_model(
     spark: SparkSession, data_dir: str, output: str | None = None, max_items: int = 50
 ) -> DataFrame:
-    """Build the matrix from each user's most recent items only, so that bulk raters cannot dominate it.
+    """A matrix in which every user has a say on ``max_items`` items at most, the ones they rated last.
 
-    The capped users, with the number of items that each lost, are stored in ``output``.
+    This is a modelling choice against bulk accounts, so it is never silent: ``output`` gets a table of the
+    capped users and the number of items that each lost.
     """
     kept, capped_users = cap_histories(DataFolder(spark, data_dir).ratings(), max_items)
     materialize(capped_users, output)
@@ -86,5 +90,8 @@ def time_decayed_model(
 
 
 def session_cooccurrence(spark: SparkSession, data_dir: str, gap_hours: float = 3.0) -> DataFrame:
-    """Count the item pairs watched in one sitting, which ends with a pause of more than ``gap_hours``."""
+    """Pair items by viewing session, which shows what goes together in one evening rather than one taste.
+
+    A pause of more than ``gap_hours`` ends a session.
+    """
     return session_pairs(DataFolder(spark, data_dir).viewings(), timedelta(hours=gap_hours))

@@ -57,7 +57,7 @@ def followers(viewings: DataFrame, list_size: int) -> DataFrame:
 
 
 def also_watched(spark: SparkSession, data_dir: str, list_size: int = 10) -> DataFrame:
-    """List for each item the items most often watched by the same people, with titles."""
+    """The "viewers also watched" shelf of every item's page, ranked by distinct common viewers."""
     data = DataFolder(spark, data_dir)
     neighbors = Baskets.distinct(data.viewings()).neighbors(list_size)
     return attach_titles(neighbors.withColumnRenamed("item_b", "item_id"), data.table("titles")).selectExpr(
@@ -75,13 +75,16 @@ def next_watched_items(spark: SparkSession, data_dir: str, list_size: int = 10)
 
 
 def similar_items_cosine(spark: SparkSession, data_dir: str, min_raters: int = 3) -> DataFrame:
-    """Build an item similarity that uses rating values and corrects for popularity, which counts do not."""
+    """Compare items by the angle between their rating vectors, so that a blockbuster is not close to everything.
+
+    One row per pair ``item_a < item_b`` with at least ``min_raters`` common raters.
+    """
     return cosine_similarities(DataFolder(spark, data_dir).ratings(), min_raters)
 
 
 def item_association_rules(
     spark: SparkSession, data_dir: str, min_viewers: int = 5, min_confidence: Fraction = Fraction(1, 2)
 ) -> DataFrame:
-    """Find the rules "who watches a also watches b" that are both reliable and better than chance."""
+    """Mine pairs where watching one item makes the other likely, and likelier than for the average viewer."""
     baskets = Baskets.distinct(DataFolder(spark, data_dir).viewings())
     return association_rules(baskets, min_viewers, min_confidence).withColumnRenamed("support", "n_viewers")

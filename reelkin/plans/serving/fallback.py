@@ -49,7 +49,10 @@ def fill_lists(lists: DataFrame, seen: DataFrame, chart: DataFrame, size: int =
 
 
 def popular_fallback(spark: SparkSession, data_dir: str, list_size: int = LIST_SIZE) -> DataFrame:
-    """Give every known user a full list: the model's picks first, then the most watched unseen items."""
+    """Top lists that also cover newcomers: where the model runs out, the most watched unseen items take over.
+
+    ``origin`` tells the two kinds of entry apart; only the model's have a ``score``.
+    """
     data = DataFolder(spark, data_dir)
     ratings, viewings = data.ratings(), data.viewings()
     seen = seen_items(ratings, data.table("watch_log").where("user_id IS NOT NULL"))

@@ -35,7 +35,7 @@ def estimate_ratings(ratings: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def score_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every candidate of every user in the rating table, rated items included."""
+    """Score ``ratings`` against their own model and keep every candidate, rated items included."""
     ratings = DataFolder(spark, data_dir).ratings()
     return score(ratings, model_of_ratings(ratings))
 
@@ -61,18 +61,21 @@ def score_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend to every user of the rating table each candidate that the watch log lacks, with its title."""
+    """The whole recommender on the typed tables: every candidate that ``watch_log`` lacks, with its title."""
     data = DataFolder(spark, data_dir)
     return recommendations(data.ratings(), data.table("titles"), watched=data.viewings())
 
 
 def unrounded_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend every unrated candidate without rounding the terms, so that small scores survive."""
+    """All unrated candidates with full-precision scores, for catalogs where most terms are below a hundredth."""
     data = DataFolder(spark, data_dir)
     return recommendations(data.ratings(), data.table("titles"), round_terms=False)
 
 
 def neighbor_rating_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate on the star scale how users would rate what they watched but never rated."""
+    """Guess the stars that a viewer did not leave, from their own ratings of related items.
+
+    One row per user and item that is in ``watch_log`` but not in ``ratings``.
+    """
     data = DataFolder(spark, data_dir)
     return estimate_ratings(data.ratings(), data.viewings())

@@ -43,7 +43,10 @@ def explain(picks: DataFrame, ratings: DataFrame, model: DataFrame, n_reasons: i
 def top_recommendations(
     spark: SparkSession, data_dir: str, output: str | None = None, list_size: int = LIST_SIZE
 ) -> DataFrame:
-    """Publish each user's best unseen items, with titles. A rerun replaces the serving table atomically."""
+    """Store the short, titled list that each user is shown, free of anything they rated or watched.
+
+    Running it again with the same ``output`` swaps in the new lists in one step.
+    """
     data = DataFolder(spark, data_dir)
     lists = top_lists(unseen_scores(data.ratings(), data.viewings()), list_size)
     serving = Table(spark, output or scratch_path(spark), TITLED_LISTS_SCHEMA)
@@ -52,7 +55,7 @@ def top_recommendations(
 
 
 def explain_best_recommendation(spark: SparkSession, data_dir: str, n_reasons: int = 3) -> DataFrame:
-    """Show for each user's best recommendation the rated items behind it: "because you rated"."""
+    """Justify each user's first pick by naming the ratings that earned it most of its score."""
     data = DataFolder(spark, data_dir)
     ratings = data.ratings()
     model = model_of_ratings(ratings)
@@ -63,18 +66,25 @@ def explain_best_recommendation(spark: SparkSession, data_dir: str, n_reasons: i
 def pruned_model_recommendations(
     spark: SparkSession, data_dir: str, output: str | None = None, n_neighbors: int = 50
 ) -> DataFrame:
-    """Store a model of only the strongest neighbours per item, and make each user's top list from it."""
+    """Top lists from a model cut to ``n_neighbors`` cells per item, which is small enough to serve from.
+
+    The model is stored in ``output``. It keeps the whole matrix's totals, so the terms that remain are
+    unchanged.
+    """
     ratings = DataFolder(spark, data_dir).ratings()
     return top_lists(score(ratings, pruned_model(ratings, n_neighbors, output), exclude=ratings))
 
 
 def latest_rating_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make top lists from each user's current opinion only, so that repeated ratings do not inflate them."""
+    """Top lists in which a user counts once per item, with the last rating they gave it."""
     return top_lists(unseen_scores(materialize(current_ratings(DataFolder(spark, data_dir).ratings()))))
 
 
 def item_audiences(spark: SparkSession, data_dir: str, audience_size: int = 20) -> DataFrame:
-    """Find for each item the users most worth telling about it."""
+    """Rank users per item instead of items per user, to pick the recipients of a promotion.
+
+    Users who have rated or watched the item are left out; ties go to the smaller user id.
+    """
     data = DataFolder(spark, data_dir)
     scores = unseen_scores(data.ratings(), data.viewings())
     audiences = top_per_group(scores, "item_id", "score DESC, user_id", audience_size, "audience_rank")

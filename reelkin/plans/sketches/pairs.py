@@ -15,7 +15,7 @@ CHANCE_HISTORY_OVERLAP = 0.2
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str, min_share: Fraction = Fraction(1, 100)) -> DataFrame:
-    """Find the item pairs that at least ``min_share`` of all viewers both watched.
+    """The pairs that at least ``min_share`` of all viewers have in common, without the rest of the matrix.
 
     Only items that reach the share themselves can take part, and there are at most the mean history length
     divided by ``min_share`` of those, however large the catalog. Their pairs add up inside each task, which
@@ -29,7 +29,10 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str, min_share: Fractio
 def approx_similar_items(
     spark: SparkSession, data_dir: str, min_viewers: int = 5, min_jaccard: Fraction = Fraction(2, 5)
 ) -> DataFrame:
-    """Find items with largely the same audience. A few pairs may be missed; none is reported wrongly."""
+    """Pair up items whose viewer sets overlap by ``min_jaccard`` or more, such as the parts of a series.
+
+    About one pair in two hundred at the threshold is missed; none is reported wrongly.
+    """
     audiences = DataFolder(spark, data_dir).viewings().selectExpr("item_id AS set_id", "user_id AS member")
     pairs = similar_sets(audiences, min_viewers, min_jaccard, CHANCE_AUDIENCE_OVERLAP)
     return pairs.withColumnsRenamed({"set_a": "item_a", "set_b": "item_b"})
@@ -38,7 +41,10 @@ def approx_similar_items(
 def approx_similar_users(
     spark: SparkSession, data_dir: str, min_items: int = 10, min_jaccard: Fraction = Fraction(7, 10)
 ) -> DataFrame:
-    """Find users with nearly the same history: taste twins, or second accounts that inflate the counts."""
+    """Pair up users whose rated items overlap by ``min_jaccard`` or more, to review as possible duplicates.
+
+    About one pair in two hundred at the threshold is missed; none is reported wrongly.
+    """
     histories = DataFolder(spark, data_dir).ratings().selectExpr("user_id AS set_id", "item_id AS member")
     pairs = similar_sets(histories, min_items, min_jaccard, CHANCE_HISTORY_OVERLAP)
     return pairs.withColumnsRenamed({"set_a": "user_a", "set_b": "user_b"})

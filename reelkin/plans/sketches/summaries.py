@@ -63,15 +63,15 @@ def score_quantiles(scores: DataFrame) -> DataFrame:
 
 
 def approx_item_viewers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a viewer sketch per item and month, and estimate monthly and overall viewers from them."""
+    """Audience sizes by month and in total, from stored HyperLogLog sketches that spare a second scan."""
     return viewer_estimates(materialize(monthly_viewer_sketches(DataFolder(spark, data_dir).viewings()), output))
 
 
 def approx_neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the length of every matrix row, to size a co-watch model before building it."""
+    """Forecast how many cells each item would have in a matrix of viewings, at a fraction of its cost."""
     return neighbor_count_estimates(DataFolder(spark, data_dir).viewings())
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of saved scores per item, to set cut-offs for what is worth showing."""
+    """The median and upper percentiles of each item's scores in ``score_lines``, to say what is high for it."""
     return score_quantiles(DataFolder(spark, data_dir).records("score_lines"))

@@ -67,7 +67,10 @@ def add_matrices(saved: DataFrame, added: DataFrame) -> DataFrame:
 
 
 def merge_rating_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the current ratings, apply the feed of edits, removals and closures, and return the table."""
+    """Replay ``rating_changes`` onto a stored table with one rating per user and item, and return the table.
+
+    A new table starts from the current ratings. ``change_id`` names the change that last set a row.
+    """
     data = DataFolder(spark, data_dir)
     table = KeyedTable(spark, output or scratch_path(spark), EDITED_RATINGS_SCHEMA, USER_ITEM)
     table.replace(current_ratings(data.ratings()).selectExpr("*", "bigint(NULL) AS change_id"), "initial-load")
@@ -76,7 +79,10 @@ def merge_rating_changes(spark: SparkSession, data_dir: str, output: str | None
 
 
 def upsert_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a copy of the title table, merge the latest catalog files into it, and report each item's fate."""
+    """Bring a stored copy of ``titles`` in line with ``title_lines``, deleting nothing.
+
+    Returns each item's old and new title and its ``outcome``: inserted, updated, same or kept.
+    """
     data = DataFolder(spark, data_dir)
     table = KeyedTable(spark, output or scratch_path(spark), SCHEMAS["titles"], ["item_id"])
     table.replace(data.table("titles"), "initial-load")
@@ -84,7 +90,7 @@ def upsert_titles(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def merge_saved_matrices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fold the archived histories into the saved matrix, and write it with a single line per cell."""
+    """Add the pairs of ``history_lines`` to ``matrix_lines``, and write the sum for the scoring job to read."""
     data, output = DataFolder(spark, data_dir), output or scratch_path(spark)
     require_absent(spark, output)
     archived = matrix_of_history_files(spark, data.path("history_lines"), "skip")

@@ -39,10 +39,10 @@ def apply_list_changes(serving: KeyedTable, changes: DataFrame, name: str = "")
 def refresh_served_lists(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = DELIVERY_START
 ) -> DataFrame:
-    """Bring the served top lists up to date with all ratings and viewings, and return only the changes.
+    """Recompute the top lists and merge the differences into the serving table; return those differences.
 
-    A new serving table first gets the lists of the rows received before ``cutoff``. All users are scored
-    again, because one new rating moves the totals of every item in its user's history.
+    A new serving table first gets the lists of the rows received before ``cutoff``. All users are scored again,
+    because one new rating moves the totals of every item in its user's history.
     """
     data = DataFolder(spark, data_dir)
     activity = [data.ratings(), data.viewings()]

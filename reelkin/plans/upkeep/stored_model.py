@@ -113,7 +113,10 @@ def erase_accounts(ratings: Table, model: StoredModel, changes: DataFrame) -> No
 def update_model_with_new_ratings(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = DELIVERY_START
 ) -> DataFrame:
-    """Store the model of the ratings received before ``cutoff``, add the rest, and show each cell's growth."""
+    """Grow a stored model by the ratings received since ``cutoff``, pairing only what is new.
+
+    Returns every cell with its count before (``n_before``) and after (``n``).
+    """
     older, delivery = split_at(DataFolder(spark, data_dir).ratings(), "received_at", cutoff)
     model = StoredModel(spark, output or scratch_path(spark))
     model.add(older, f"before-{cutoff.isoformat()}")
@@ -123,7 +126,10 @@ def update_model_with_new_ratings(
 
 
 def erase_closed_accounts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store everyone's ratings and model, erase the closed accounts, and show the cells that changed."""
+    """Honour account closures: the stored ratings and model end up as if those users had never rated.
+
+    New tables first get everyone's ratings. Returns the cells that changed; ``n`` is 0 for a deleted one.
+    """
     data, output = DataFolder(spark, data_dir), output or scratch_path(spark)
     ratings, model = Table(spark, f"{output}/ratings", SCHEMAS["ratings"]), StoredModel(spark, f"{output}/model")
     ratings.replace(data.ratings(), "initial-load")

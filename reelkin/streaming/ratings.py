@@ -78,18 +78,18 @@ class LiveModel(StreamJob):
 
 
 def stream_user_histories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Take in rating files as they land, quarantine bad lines and keep every user's history up to date."""
+    """Follow ``rating_lines`` with a ``HistoryIntake``; return each user's items and rating sum so far."""
     lines = stream_lines(spark, DataFolder(spark, data_dir).path("rating_lines"))
     return HistoryIntake(spark, output or scratch_path(spark)).catch_up(lines)
 
 
 def stream_current_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each user's current rating per item from a stream with late and repeated rows."""
+    """Follow ``ratings`` with ``CurrentRatings``; return the winning row of each user and item."""
     ratings = stream_table(DataFolder(spark, data_dir), "ratings")
     return CurrentRatings(spark, output or scratch_path(spark)).catch_up(ratings)
 
 
 def stream_cooccurrence(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the co-occurrence model and its totals current while ratings stream in."""
+    """Follow ``ratings`` with a ``LiveModel``; return its cells with their candidates' totals."""
     ratings = stream_table(DataFolder(spark, data_dir), "ratings")
     return LiveModel(spark, output or scratch_path(spark)).catch_up(ratings)

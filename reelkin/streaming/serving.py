@@ -83,14 +83,14 @@ def _best_offers(offers: DataFrame) -> DataFrame:
 
 
 def stream_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score submitted ratings against the saved matrix as they arrive, and keep each user's top ten current."""
+    """Follow ``request_lines`` with ``LiveScoring`` against ``matrix_lines``; return the served lists."""
     data = DataFolder(spark, data_dir)
     job = LiveScoring(spark, output or scratch_path(spark), model_of_cells(data.records("matrix_lines")))
     return job.catch_up(stream_lines(spark, data.path("request_lines")))
 
 
 def stream_retire_watched(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Withdraw served recommendations as soon as the user watches them, and promote the next best."""
+    """Follow ``watch_lines`` with ``OfferRetirement`` over ``score_lines``; return what each user has left."""
     data = DataFolder(spark, data_dir)
     job = OfferRetirement(spark, output or scratch_path(spark), data.records("score_lines"))
     return job.catch_up(stream_lines(spark, data.path("watch_lines")))

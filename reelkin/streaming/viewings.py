@@ -121,20 +121,20 @@ class VerifiedRatings(StreamJob):
 
 
 def stream_watch_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the table of who has watched what, which filters recommendations, from the raw viewing stream."""
+    """Follow ``watch_log`` with a ``WatchHistory``; return how often and when each user saw each item."""
     viewings = stream_table(DataFolder(spark, data_dir), "watch_log")
     return WatchHistory(spark, output or scratch_path(spark)).catch_up(viewings)
 
 
 def stream_trending_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each week's twenty most watched items, the fallback for users that the model does not know."""
+    """Follow ``watch_log`` with ``WeeklyCharts``; return every week's top twenty, with titles."""
     data = DataFolder(spark, data_dir)
     job = WeeklyCharts(spark, output or scratch_path(spark), data.table("titles"))
     return job.catch_up(stream_table(data, "watch_log"))
 
 
 def stream_verified_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Tell the ratings that follow a viewing within a day from those that do not."""
+    """Follow ``ratings`` and ``watch_log`` with ``VerifiedRatings``; return which ratings a viewing backs."""
     data = DataFolder(spark, data_dir)
     both = VerifiedRatings.combine(stream_table(data, "ratings"), stream_table(data, "watch_log"))
     return VerifiedRatings(spark, output or scratch_path(spark)).catch_up(both)
