@@ -92,8 +92,9 @@ class Baskets:
     def neighbors(self, k: int) -> DataFrame:
         """Each item's ``k`` strongest other items: ``item_a``, ``item_b``, ``n``, ``neighbor_rank``.
 
-        Ties go to the smaller id. A bulk basket is not paired up: the items that meet ``a`` only there rank
-        by their own weight in it, whatever ``a`` is, so only its first ``k + 1`` items can make a list.
+        Weights must be positive, and ties go to the smaller id. A bulk basket is not paired up: the items
+        that meet ``a`` only there rank by their own weight in it, whatever ``a`` is, so only its first
+        ``k + 1`` items can make a list.
         """
         bulk = self._bulk_baskets(1)
         cells = mirror(_upper_triangle(self._tiled_pairs(self._without(bulk)).where("item_a < item_b")))

@@ -5,7 +5,8 @@ of the candidate ``item_b``. A rating of ``item_a`` gives each of its candidates
 ``rating * n / total``, and a user's score for a candidate is the sum of its terms. By default every term
 is rounded to two decimals first, which erases small terms; pass ``round_terms=False`` on large catalogs.
 
-Scoring reads its model more than once, so the model should come from stored tables, as those built here do.
+Scoring counts its inputs before it joins them, so both should come from stored tables, as the models built
+here do.
 """
 
 from collections.abc import Mapping
@@ -80,8 +81,8 @@ def candidate_terms(ratings: DataFrame, model: DataFrame, marks: DataFrame | Non
     terms than one column's cells give. ``marks`` are passed on to the grid's join.
     """
     ratings, cells = ratings.withColumnRenamed("item_id", "item_a"), model.withColumnRenamed("item_b", "item_id")
-    rated = materialize(count_copies(ratings, "user_id", "item_a", "rating"))
-    joined = Grid.fitted_to(rated, cells, "item_a", "user_id", "item_id").join(rated, cells, "item_a", marks)
+    grid = Grid.fitted_to(ratings, cells, "item_a", "user_id", "item_id")
+    joined = grid.join(count_copies(ratings, "user_id", "item_a", "rating"), cells, "item_a", marks)
     if "cell_copies" in model.columns:
         joined = joined.withColumn("copies", F.expr("copies * cell_copies"))
     return with_terms(joined)

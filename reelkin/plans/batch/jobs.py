@@ -83,7 +83,7 @@ def run_scoring_job(
     """Score lines ``user<TAB>item<TAB>rating`` against a saved matrix into lines ``user<TAB>item:score``."""
     require_absent(spark, output)
     model = model_of_cells(read_records(spark, matrix, formats.MATRIX, on_malformed))
-    rated = read_records(spark, requests, formats.REQUESTS, on_malformed)
+    rated = materialize(read_records(spark, requests, formats.REQUESTS, on_malformed))
     sinks.write_scores(score(rated, model, round_terms=round_terms), output, ordered)
 
 

@@ -34,7 +34,7 @@ class LiveScoring(StreamJob):
     def apply(self, batch: DataFrame, name: str) -> None:
         self.requests.add(count_copies(batch, *USER_ITEM, "rating"), name)
         users = materialize(batch.select("user_id").distinct())
-        requests = self.requests.read(within=users)
+        requests = materialize(self.requests.read(within=users))
         lists = top_lists(score(requests, self.model, exclude=requests))
         apply_list_changes(self.lists, list_changes(self.lists.read(within=users), lists), name)
 
