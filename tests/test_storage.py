@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from reelkin.session import concurrently
 from reelkin.storage import scratch, tables
 from reelkin.storage.scratch import LoopState, materialize, scratch_scope
 from reelkin.storage.tables import KeyedTable, LogTable, RollupTable, Table
@@ -24,6 +25,13 @@ def test_scratch_tables_lie_in_the_configured_folder_and_end_with_their_scope(sp
     assert outside.count() == 3
 
 
+def test_concurrent_steps_share_their_callers_scope(spark):
+    with scratch_scope(spark):
+        made = concurrently(spark, lambda: materialize(spark.range(1)), lambda: materialize(spark.range(2)))
+        assert [table.count() for table in made] == [1, 2]
+    assert not any(path.exists() for table in made for path in local_files(table))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

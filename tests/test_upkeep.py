@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from reelkin.operators.baskets import Baskets
+from reelkin.plans.serving.top_lists import top_recommendations
 from reelkin.plans.upkeep.merges import EDITED_RATINGS_SCHEMA, apply_rating_changes, merge_titles
 from reelkin.plans.upkeep.served_lists import apply_list_changes, list_changes, serving_table
 from reelkin.plans.upkeep.stored_model import StoredModel, erase_accounts
@@ -83,3 +84,8 @@ def test_list_changes_turn_the_served_table_into_the_new_lists(spark, tmp_path):
     for _ in range(2):
         apply_list_changes(serving, changes)
         assert rows(serving.read()) == new
+
+
+def test_publishing_again_replaces_the_lists(spark, odd_data, tmp_path):
+    longer = rows(top_recommendations(spark, odd_data, str(tmp_path), list_size=2))
+    assert rows(top_recommendations(spark, odd_data, str(tmp_path), list_size=1)) == [r for r in longer if r[1] == 1]
