@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority under which Spark resolves it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Refuse outputs that exist already, before any work is spent on them."""
     for path in paths:

@@ -8,17 +8,20 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.session import is_local
+from reelkin.session import fallback_settings, is_local
 from reelkin.storage.files import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Once a table is written, nothing reads the shuffle files behind it again.
+_EARLY_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -61,6 +64,22 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job store its result in one scratch table and remove all others that it made on the way.
+
+    The job's first argument is a session or a DataFrame.
+    """
+
+    @wraps(job)
+    def run(source: SparkSession | DataFrame, *args, **kwargs) -> DataFrame:
+        spark = source.sparkSession if isinstance(source, DataFrame) else source
+        path = scratch_path(spark)
+        with scratch_scope(spark), fallback_settings(spark, _EARLY_SHUFFLE_CLEANUP):
+            return materialize(job(source, *args, **kwargs), path)
+
+    return run
+
+
 class LoopState:
     """Materializes the state of a loop, keeping only the newest ``keep`` states on disk."""
 
