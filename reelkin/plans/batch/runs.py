@@ -1,6 +1,5 @@
 """Chains of the four jobs. Within a chain, stages hand over typed tables instead of parsing text again."""
 
-import hashlib
 from collections.abc import Callable
 from typing import Literal
 
@@ -15,7 +14,7 @@ from reelkin.sources import formats, sinks
 from reelkin.sources.formats import OnMalformed
 from reelkin.sources.tables import DataFolder
 from reelkin.sources.text import read_records
-from reelkin.storage.files import require_absent
+from reelkin.storage.files import listing_digest, require_absent
 from reelkin.storage.scratch import materialize, scratch_path
 from reelkin.storage.tables import Table
 
@@ -106,11 +105,12 @@ def run_resumably(
 
     A stage counts as finished only once it is committed, so the files of an interrupted one are ignored
     and it is computed anew. Histories are stored flat, one row per entry, so that no row grows with a
-    user's activity. Returns the table of the stage ``stop_after``.
+    user's activity. Stages made from other input files, by name, size and time, are refused. Returns the table
+    of the stage ``stop_after``.
     """
     if stop_after not in STAGE_SCHEMAS:
         raise ValueError(f"stop_after must be one of {list(STAGE_SCHEMAS)}, not {stop_after!r}")
-    run_name = hashlib.sha256(repr((ratings, titles, on_malformed)).encode()).hexdigest()[:16]
+    run_name = f"{listing_digest(spark, ratings)} {listing_digest(spark, titles)} {on_malformed}"
     done: dict[Stage, DataFrame] = {}
     recipes: dict[Stage, Callable[[], DataFrame]] = {
         "histories": lambda: read_records(spark, ratings, formats.RATINGS, on_malformed),

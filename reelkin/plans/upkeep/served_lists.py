@@ -10,7 +10,7 @@ from reelkin.operators.timelines import split_at
 from reelkin.plans.cutoffs import DELIVERY_START
 from reelkin.sources.tables import DataFolder
 from reelkin.storage.scratch import materialize, scratch_path
-from reelkin.storage.tables import KeyedTable
+from reelkin.storage.tables import KeyedTable, Step
 
 
 def serving_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -30,10 +30,10 @@ def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def apply_list_changes(serving: KeyedTable, changes: DataFrame, name: str = "") -> None:
+def apply_list_changes(serving: KeyedTable, changes: DataFrame, step: Step = None) -> None:
     """Merge changes into the serving table. They state final values, so applying them twice does no harm."""
     entries = changes.selectExpr(*USER_ITEM, "new_rank AS list_rank", "new_score AS score", "outcome")
-    serving.merge(entries, name, delete_if="outcome = 'deleted'")
+    serving.merge(entries, step, delete_if="outcome = 'deleted'")
 
 
 def refresh_served_lists(

@@ -1,10 +1,12 @@
 """A stored co-occurrence model that takes ratings in and out without being rebuilt."""
 
+import warnings
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.columns import USER_ITEM
 from reelkin.operators.baskets import Baskets, mirror
 from reelkin.operators.grid import Grid
 from reelkin.operators.joins import lookup
@@ -13,20 +15,20 @@ from reelkin.operators.timelines import split_at
 from reelkin.plans.cutoffs import DELIVERY_START
 from reelkin.sources.tables import SCHEMAS, DataFolder
 from reelkin.storage.scratch import materialize, scratch_path
-from reelkin.storage.tables import RollupTable, Table
+from reelkin.storage.tables import RollupTable, Step, Table
 
 
 class StoredModel:
     """Three tables under one folder: each user's ``histories``, the ``matrix`` and its row ``totals``.
 
-    Every change has a name and is applied once. It is worked out from the histories, which are committed
-    last, so a change that was interrupted comes out the same when it is run again under its name, and
-    then fills in only the tables that lack it.
+    A change is committed to the histories first, and the other two follow from what is stored there. So a change
+    that was interrupted is finished before the next one starts, without its input.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        entries = "user_id bigint, item_id bigint, weight bigint"
         self.histories = RollupTable(
-            spark, f"{path}/histories", "user_id bigint, item_id bigint, weight bigint", {"weight": "sum"}
+            spark, f"{path}/histories", entries, {"weight": "sum"}, keep_if="weight <> 0", bucket_by="user_id"
         )
         self.matrix = RollupTable(
             spark, f"{path}/matrix", "item_a bigint, item_b bigint, n bigint", {"n": "sum"}, keep_if="n <> 0"
@@ -39,40 +41,48 @@ class StoredModel:
         """The model in the shape that scoring takes: ``item_a``, ``item_b``, ``n``, ``total``."""
         return lookup(self.matrix.read(), self.totals.read().withColumnRenamed("item_id", "item_b"), "item_b")
 
-    def add(self, ratings: DataFrame, name: str) -> None:
-        """Count new rating rows, which pair with each other and with their users' stored rows."""
-        if not self._is_due(name):
-            return
-        new = Baskets.counted(ratings)
-        pairs = new.pairs().drop("user_id")
-        if self.histories.exists():
-            stored = self.histories.read(within=new.entries.select("user_id").distinct())
-            pairs = pairs.union(_pairs_between(new.entries, stored))
-        self._adjust(mirror(pairs.groupBy("item_a", "item_b").agg(F.expr("sum(product) AS n"))), name)
-        self.histories.add(new.entries, name)
-
-    def remove_users(self, users: DataFrame, name: str) -> None:
-        """Take back everything that the distinct ``users`` contributed, and delete their histories."""
-        if not self._is_due(name):
-            return
-        leaving = Baskets(self.histories.read(within=users))
-        if leaving.entries.isEmpty():
-            return
-        self._adjust(leaving.matrix().withColumn("n", -F.col("n")), name)
-        self.histories.replace(lookup(self.histories.read(), users, "user_id", "left_anti"), name)
-
-    def _is_due(self, name: str) -> bool:
-        """Whether a change is yet to be applied. None may start while another one is half done."""
-        if self.histories.has_applied(name):
-            return False
-        interrupted = set(self.matrix.step_names()) - {name, *self.histories.step_names()}
-        if interrupted:
-            raise RuntimeError(f"Run the interrupted change {interrupted.pop()!r} again before {name!r}.")
-        return True
-
-    def _adjust(self, cells: DataFrame, name: str) -> None:
-        self.matrix.add(cells, name)
-        self.totals.add(row_totals(self.matrix.changes_of(name)), name)
+    def add(self, ratings: DataFrame, step: Step) -> None:
+        """Count new rating rows, once per ``step``. They pair with each other and with their users' stored rows."""
+        self._change(ratings.groupBy(*USER_ITEM).agg(F.expr("count(*) AS weight")), step)
+
+    def catch_up(self, ratings: DataFrame) -> None:
+        """Count those rows of a growing table that are not counted yet, whenever they claim to have arrived.
+
+        They are found by setting each user's and item's number of rows against the stored one, which is linear
+        work. Rows that have left the table stay in the model.
+        """
+        stored = self.histories.read().selectExpr(*USER_ITEM, "-weight")
+        both = ratings.selectExpr(*USER_ITEM, "1L AS weight").union(stored)
+        missing = materialize(both.groupBy(*USER_ITEM).agg(F.expr("sum(weight) AS weight")).where("weight > 0"))
+        self._change_if_any(missing)
+
+    def remove_users(self, users: DataFrame) -> None:
+        """Take back everything that the distinct ``users`` contributed."""
+        self._change_if_any(self.histories.read(within=users).withColumn("weight", -F.col("weight")))
+
+    def _change_if_any(self, entries: DataFrame) -> None:
+        if entries.isEmpty():
+            self._follow_histories()
+        else:
+            self._change(entries, None)
+
+    def _change(self, entries: DataFrame, step: Step) -> None:
+        self._follow_histories()
+        self.histories.add(entries, step)
+        self._follow_histories()
+
+    def _follow_histories(self) -> None:
+        """Carry the last change of the histories over to those of the other tables that lack it."""
+        change = self.histories.n_changes - 1
+        if not self.matrix.has_applied(change):
+            new = Baskets(self.histories.last_added())
+            pairs = new.pairs().drop("user_id")
+            if change > 0:
+                stored = self.histories.before_last_added(within=new.entries.select("user_id").distinct())
+                pairs = pairs.union(_pairs_between(new.entries, stored))
+            self.matrix.add(mirror(pairs.groupBy("item_a", "item_b").agg(F.expr("sum(product) AS n"))), change)
+        if not self.totals.has_applied(change):
+            self.totals.add(row_totals(self.matrix.last_added()), change)
 
 
 def _pairs_between(new: DataFrame, stored: DataFrame) -> DataFrame:
@@ -96,32 +106,33 @@ def compare_matrices(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.groupBy("item_a", "item_b").agg(F.expr("sum(n_before) AS n_before"), F.expr("sum(n) AS n"))
 
 
-def erase_accounts(ratings: Table, model: StoredModel, changes: DataFrame) -> None:
+def erase_accounts(ratings: Table, model: StoredModel, changes: DataFrame) -> list[str]:
     """Delete the users that ``changes`` closes from the stored ratings and from the model.
 
-    Only rows that are still stored are taken out, so a second run does nothing. Their bytes stay on disk
-    until the tables' ``obsolete_folders`` are deleted.
+    Only rows that are still stored are taken out, so a second run does nothing. Superseded folders that these
+    table objects wrote are deleted. Those of earlier runs are not this run's to delete: they are returned, and
+    the erasure is complete once their owner has removed them.
     """
     closures = changes.where("change_kind = 'close' AND user_id IS NOT NULL")
     closed = materialize(closures.select("user_id").distinct())
-    digest = closed.selectExpr("hex(bit_xor(xxhash64(user_id)))").first()[0]
-    model.remove_users(closed, f"erase-{len(model.histories.step_names())}-{digest}")
-    if not ratings.read(within=closed).isEmpty():
-        ratings.replace(lookup(ratings.read(), closed, "user_id", "left_anti"))
+    model.remove_users(closed)
+    return [*model.histories.expunge(closed), *ratings.expunge(closed)]
 
 
 def update_model_with_new_ratings(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = DELIVERY_START
 ) -> DataFrame:
-    """Grow a stored model by the ratings received since ``cutoff``, pairing only what is new.
+    """Grow a stored model by the ratings that it lacks, pairing only what is new.
 
-    Returns every cell with its count before (``n_before``) and after (``n``).
+    A new model first gets the rows received before ``cutoff``. Run it again on the same ``output`` after every
+    delivery. Returns every cell with its stored count before (``n_before``) and after (``n``).
     """
-    older, delivery = split_at(DataFolder(spark, data_dir).ratings(), "received_at", cutoff)
+    ratings = DataFolder(spark, data_dir).ratings()
     model = StoredModel(spark, output or scratch_path(spark))
-    model.add(older, f"before-{cutoff.isoformat()}")
+    if not model.matrix.exists():
+        model.add(split_at(ratings, "received_at", cutoff)[0], "initial-load")
     before = model.matrix.read()
-    model.add(delivery, f"since-{cutoff.isoformat()}")
+    model.catch_up(ratings)
     return compare_matrices(before, model.matrix.read())
 
 
@@ -129,11 +140,13 @@ def erase_closed_accounts(spark: SparkSession, data_dir: str, output: str | None
     """Honour account closures: the stored ratings and model end up as if those users had never rated.
 
     New tables first get everyone's ratings. Returns the cells that changed; ``n`` is 0 for a deleted one.
+    Warns of any folders from earlier runs that are superseded and may still hold erased rows.
     """
     data, output = DataFolder(spark, data_dir), output or scratch_path(spark)
     ratings, model = Table(spark, f"{output}/ratings", SCHEMAS["ratings"]), StoredModel(spark, f"{output}/model")
     ratings.replace(data.ratings(), "initial-load")
     model.add(ratings.read(), "initial-load")
     before = model.matrix.read()
-    erase_accounts(ratings, model, data.table("rating_changes"))
+    if left_over := erase_accounts(ratings, model, data.table("rating_changes")):
+        warnings.warn(f"Delete these superseded folders to complete the erasure: {left_over}", stacklevel=2)
     return compare_matrices(before, model.matrix.read()).where("n <> n_before")

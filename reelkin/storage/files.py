@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -35,10 +38,37 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. Having no content, it is never seen half written."""
+def n_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under ``folder``."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A value that changes when a file under ``path`` is added, removed or rewritten. No content is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return str(listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
+def publish(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that is never seen half written, or raise ``FileExistsError`` if there is one.
+
+    Writers that arrive in the same instant are told apart where a rename refuses to overwrite, as on HDFS.
+    """
+    file_system, location = _resolve(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        file_system.delete(draft, False)
+        raise FileExistsError(f"Another writer has published {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, location = _resolve(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 class OwnFolder:

@@ -1,17 +1,19 @@
 """Parquet tables that jobs change in atomic, repeatable steps.
 
-A step writes a new folder and then commits it by creating an empty marker file. A folder without a marker
-is never read, so a job may die at any point. A step whose name is already among the markers is skipped, so
-a delivery or micro-batch may be replayed. A step stores only its own changes; reading folds them into the
-last snapshot, and after ``MAX_CHANGE_SETS`` of them the folded table becomes the next snapshot.
+A step writes its changes to a new folder, a part, and then publishes the next version of the table's manifest,
+which lists the parts to read. An unlisted folder is never read, so a job may die at any point. Each version can
+be published only once, so of two writers that started from the same one, the second fails. The manifest also
+records the steps taken, and a step that is there already is skipped, so deliveries and batches may be replayed.
 
-A table has one writer at a time. A table object sees the commits made before it was opened, and its own.
+Reading folds the parts together. A part is merged with the newer ones once they outweigh it, so a row is
+rewritten only a logarithmic number of times. A table object sees the version that it opened, and its own steps.
 """
 
+import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,126 +22,218 @@ from pyspark.sql.types import StructType
 from reelkin.operators.joins import lookup
 from reelkin.storage import files
 
-MAX_CHANGE_SETS = 16
+# A part is merged when the newer parts together have this many times its bytes.
+MERGE_RATIO = 4
+# A large part is divided into buckets of one to two times this size, so that a few keys can be read alone.
+BUCKET_BYTES = 16 * 2**20
+MAX_BUCKETS = 2**14
 
-_MARKERS = "_commits"
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+# A step has a name, or a number that rises from step to step, as a stream's batches do. Only the last number is
+# kept, so the manifest does not grow with a stream. A step of ``None`` is never skipped.
+Step = str | int | None
 
 
-class _Commit(NamedTuple):
-    version: int
-    kind: str
-    token: str
-    name: str
+class _Part(NamedTuple):
+    folder: str
+    n_bytes: int
+    n_buckets: int
 
-    @classmethod
-    def from_marker(cls, marker: str) -> "_Commit":
-        version, kind, token, name = marker.split("-", 3)
-        return cls(int(version), kind, token, unquote(name))
 
-    @property
-    def folder(self) -> str:
-        return f"{self.version:010d}-{self.kind}-{self.token}"
-
-    @property
-    def marker(self) -> str:
-        return f"{self.folder}-{quote(self.name, safe='')}"
+class _Manifest(NamedTuple):
+    parts: Sequence[_Part] = ()
+    names: Sequence[str] = ()
+    last_number: int = -1
+    n_changes: int = 0
 
 
 class Table:
-    """A table that is replaced as a whole. It is empty until its first commit."""
+    """A table that is replaced as a whole. It is empty until its first commit.
+
+    ``bucket_by`` names the column by which it is usually read in part.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    _BOOKKEEPING = ""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, bucket_by: str | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
-        self._commits = [_Commit.from_marker(m) for m in files.list_names(spark, f"{path}/{_MARKERS}")]
+        self._fields = StructType.fromDDL(schema)
+        self.columns = self._fields.names
+        self._bucket_by = bucket_by
+        self._written: dict[str, files.OwnFolder] = {}
+        self._version, self._manifest = self._latest_version(), _Manifest()
+        if self._version:
+            stored = json.loads(files.read_text(spark, self._manifest_path(self._version)))
+            self._manifest = _Manifest(**{**stored, "parts": [_Part(*part) for part in stored["parts"]]})
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return bool(self._commits)
+        return self._version > 0
 
-    def step_names(self) -> list[str]:
-        """The names of the committed steps, oldest first."""
-        return [commit.name for commit in self._commits if commit.name]
+    @property
+    def n_changes(self) -> int:
+        """How many steps have changed the table without replacing it."""
+        return self._manifest.n_changes
 
-    def has_applied(self, name: str) -> bool:
-        """Whether a step of this name was committed."""
-        return name in self.step_names()
+    def has_applied(self, step: Step) -> bool:
+        """Whether this step was committed."""
+        return step <= self._manifest.last_number if isinstance(step, int) else step in self._manifest.names
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``within``, only those that match one of its rows in all its columns."""
-        return self._scan(self._live(), self.schema, within)
+        return self._fold(self._manifest.parts, within).where(self._visible).select(*self.columns)
 
-    def replace(self, rows: DataFrame, name: str = "") -> None:
+    def replace(self, rows: DataFrame, step: Step = None) -> None:
         """Make ``rows`` the whole content. They may be computed from the table itself."""
-        self._commit(rows.select(*self.columns), _SNAPSHOT, name)
+        if not self.has_applied(step):
+            self._publish(step, parts=[self._write(rows.select(*self.columns))])
+
+    def expunge(self, keys: DataFrame) -> list[str]:
+        """Rewrite the table without the rows that match ``keys``, and delete the older folders that this object wrote.
+
+        Returns the ``obsolete_folders`` that are left from other runs, in which such rows may still lie.
+        """
+        if not self._scan(self._manifest.parts, keys).isEmpty():
+            self.replace(lookup(self.read(), keys, keys.columns, "left_anti"))
+        for folder in self._written.keys() - {part.folder for part in self._manifest.parts}:
+            self._written.pop(folder).remove()
+        return self.obsolete_folders()
 
     def obsolete_folders(self) -> list[str]:
-        """Superseded and abandoned folders, for a retention job to delete once no reader uses them."""
-        live = {commit.folder for commit in self._live()}
+        """Superseded and abandoned folders, for their owner to delete once no reader uses them."""
+        live = {part.folder for part in self._manifest.parts}
         return [
             f"{self.path}/{folder}"
             for folder in files.list_names(self.spark, self.path)
-            if folder[:10].isdigit() and int(folder[:10]) <= len(self._commits) and folder not in live
+            if folder[:10].isdigit() and int(folder[:10]) <= self._version and folder not in live
         ]
 
-    def _live(self) -> list[_Commit]:
-        snapshots = [index for index, commit in enumerate(self._commits) if commit.kind == _SNAPSHOT]
-        return self._commits[max(snapshots, default=0) :]
+    @property
+    def _visible(self) -> str:
+        return "true"
 
-    def _scan(self, commits: Sequence[_Commit], schema: str, within: DataFrame | None) -> DataFrame:
-        if not commits:
+    def _fold(self, parts: Sequence[_Part], within: DataFrame | None = None) -> DataFrame:
+        """What consecutive parts amount to, in the form in which a part is stored."""
+        return self._scan(parts, within)
+
+    def _change(self, rows: DataFrame, step: Step) -> None:
+        """Add a part. Older parts are merged first, so that the newest holds this step alone."""
+        if self.has_applied(step):
+            return
+        parts = list(self._manifest.parts)
+        for index, part in enumerate(parts):
+            newer_bytes = sum(newer.n_bytes for newer in parts[index + 1 :])
+            if newer_bytes >= MERGE_RATIO * part.n_bytes:
+                merged = self._fold(parts[index:]).where("true" if index else self._visible)
+                parts[index:] = [self._write(merged, self._n_buckets(part.n_bytes + newer_bytes))]
+                break
+        self._publish(step, parts=[*parts, self._write(rows)], n_changes=self.n_changes + 1)
+
+    def _scan(self, parts: Sequence[_Part], within: DataFrame | None = None) -> DataFrame:
+        schema, folders = self.schema + self._BOOKKEEPING, self._folders(parts, within)
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{c.folder}" for c in commits))
+        rows = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
         return rows if within is None else lookup(rows, within, within.columns, "left_semi")
 
-    def _commit(self, rows: DataFrame, kind: str, name: str) -> None:
-        if name and self.has_applied(name):
-            return
-        commit = _Commit(len(self._commits) + 1, kind, uuid.uuid4().hex[:12], name)
-        rows.write.parquet(f"{self.path}/{commit.folder}")
-        files.create_marker(self.spark, f"{self.path}/{_MARKERS}/{commit.marker}")
-        self._commits.append(commit)
-        if len(self._live()) > MAX_CHANGE_SETS:
-            self.replace(self.read())
+    def _folders(self, parts: Sequence[_Part], within: DataFrame | None) -> list[str]:
+        """The parts' folders, or only those of their buckets that ``within`` touches."""
+        finest = max((part.n_buckets for part in parts), default=1)
+        if finest == 1 or within is None or self._bucket_by not in within.columns:
+            return [f"{self.path}/{part.folder}" for part in parts]
+        touched = [bucket for (bucket,) in within.select(self._bucket(finest)).distinct().collect()]
+        folders = {
+            f"{self.path}/{part.folder}" + (f"/key_bucket={bucket % part.n_buckets}" if part.n_buckets > 1 else "")
+            for part in parts
+            for bucket in touched
+        }
+        return [folder for folder in sorted(folders) if files.exists(self.spark, folder)]
+
+    def _bucket(self, n_buckets: int):
+        key = F.col(self._bucket_by).cast(self._fields[self._bucket_by].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(n_buckets)).alias("key_bucket")
+
+    def _n_buckets(self, n_bytes: int) -> int:
+        """A power of two, so that a key's bucket in a large part tells its bucket in all smaller ones."""
+        wanted = max(n_bytes // BUCKET_BYTES, 1) if self._bucket_by else 1
+        return min(1 << (wanted.bit_length() - 1), MAX_BUCKETS)
+
+    def _write(self, rows: DataFrame, n_buckets: int = 1) -> _Part:
+        """Store a part. One that turns out large is stored again, in buckets."""
+        name = f"{self._version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        folder = self._written[name] = files.OwnFolder(self.spark, f"{self.path}/{name}")
+        if n_buckets > 1:
+            bucketed = rows.select("*", self._bucket(n_buckets)).hint("rebalance", "key_bucket")
+            bucketed.write.partitionBy("key_bucket").parquet(folder.path, mode="append")
+        else:
+            rows.write.parquet(folder.path, mode="append")
+        part = _Part(name, files.n_bytes(self.spark, folder.path), n_buckets)
+        if n_buckets == 1 and self._n_buckets(part.n_bytes) > 1:
+            part = self._write(self._scan([part]), self._n_buckets(part.n_bytes))
+            self._written.pop(name).remove()
+        return part
+
+    def _publish(self, step: Step, **changed) -> None:
+        if isinstance(step, int):
+            changed["last_number"] = step
+        elif step is not None:
+            changed["names"] = [*self._manifest.names, step]
+        manifest = self._manifest._replace(**changed)
+        files.publish(self.spark, self._manifest_path(self._version + 1), json.dumps(manifest._asdict()))
+        self._version, self._manifest = self._version + 1, manifest
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:010d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=is_missing)
 
 
 class LogTable(Table):
     """A table that grows by appended rows."""
 
-    def append(self, rows: DataFrame, name: str) -> None:
-        """Add ``rows``, once per ``name``."""
-        self._commit(rows.select(*self.columns), _CHANGES, name)
+    def append(self, rows: DataFrame, step: Step) -> None:
+        """Add ``rows``, once per ``step``."""
+        self._change(rows.select(*self.columns), step)
 
 
 class KeyedTable(Table):
-    """A table with one row per non-null key, changed by upserts and deletions."""
+    """A table with one row per non-null key, changed by upserts and deletions. It is bucketed by its first key."""
+
+    _BOOKKEEPING = ", _deleted boolean, _version bigint"
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, bucket_by=keys[0])
         self.keys = list(keys)
 
-    def merge(self, changes: DataFrame, name: str = "", delete_if: str = "false") -> None:
+    def merge(self, changes: DataFrame, step: Step = None, delete_if: str = "false") -> None:
         """Upsert ``changes``, one row per key; rows that meet ``delete_if`` delete their key instead."""
-        version = len(self._commits) + 1
-        rows = changes.selectExpr(*self.columns, f"{delete_if} AS _deleted", f"{version}L AS _version")
-        self._commit(rows, _CHANGES, name)
+        stamps = f"{delete_if} AS _deleted", f"{self._version + 1}L AS _version"
+        self._change(changes.selectExpr(*self.columns, *stamps), step)
 
-    def read(self, within: DataFrame | None = None) -> DataFrame:
-        live = self._live()
-        snapshot = self._scan([c for c in live if c.kind == _SNAPSHOT], self.schema, within)
-        change_sets = [c for c in live if c.kind == _CHANGES]
-        if not change_sets:
-            return snapshot
-        changes = self._scan(change_sets, f"{self.schema}, _deleted boolean, _version bigint", within)
-        untouched = snapshot.join(changes, self.keys, "left_anti")
-        if len(change_sets) > 1:
-            newest = F.max_by(F.struct(*self.columns, "_deleted"), "_version").alias("newest")
+    @property
+    def _visible(self) -> str:
+        return "_deleted IS NOT TRUE"
+
+    def _fold(self, parts: Sequence[_Part], within: DataFrame | None = None) -> DataFrame:
+        oldest = self._scan(parts[:1], within)
+        if len(parts) < 2:
+            return oldest
+        changes = self._scan(parts[1:], within)
+        untouched = oldest.join(changes, self.keys, "left_anti")
+        if len(parts) > 2:
+            newest = F.max_by(F.struct(*changes.columns), "_version").alias("newest")
             changes = changes.groupBy(*self.keys).agg(newest).select("newest.*")
-        return changes.where("NOT _deleted").select(*self.columns).unionByName(untouched)
+        return changes.unionByName(untouched)
 
 
 class RollupTable(Table):
@@ -150,24 +244,38 @@ class RollupTable(Table):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, combine: Mapping[str, str], keep_if: str = "true"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Mapping[str, str],
+        keep_if: str = "true",
+        bucket_by: str | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, bucket_by)
         self._combine = combine
         self._keep_if = keep_if
 
-    def add(self, rows: DataFrame, name: str) -> None:
-        """Fold ``rows``, one per key, into the aggregates, once per ``name``."""
-        self._commit(rows.select(*self.columns), _CHANGES, name)
+    def add(self, rows: DataFrame, step: Step) -> None:
+        """Fold ``rows``, one per key, into the aggregates, once per ``step``."""
+        self._change(rows.select(*self.columns), step)
 
-    def changes_of(self, name: str) -> DataFrame:
-        """The rows that were added under ``name``."""
-        return self._scan([commit for commit in self._commits if commit.name == name], self.schema, None)
+    def last_added(self) -> DataFrame:
+        """The rows of the latest step."""
+        return self._scan(self._manifest.parts[-1:])
 
-    def read(self, within: DataFrame | None = None) -> DataFrame:
-        rows = super().read(within)
-        if len(self._live()) > 1:
-            keys = [column for column in self.columns if column not in self._combine]
-            values = [F.expr(f"{how}({column}) AS {column}") for column, how in self._combine.items()]
-            rows = rows.groupBy(*keys).agg(*values).select(*self.columns)
-        return rows.where(self._keep_if)
+    def before_last_added(self, within: DataFrame | None = None) -> DataFrame:
+        """What ``read`` gave before the latest step."""
+        return self._fold(self._manifest.parts[:-1], within).where(self._keep_if)
+
+    @property
+    def _visible(self) -> str:
+        return self._keep_if
+
+    def _fold(self, parts: Sequence[_Part], within: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(parts, within)
+        if len(parts) < 2:
+            return rows
+        keys = [column for column in self.columns if column not in self._combine]
+        values = [F.expr(f"{how}({column}) AS {column}") for column, how in self._combine.items()]
+        return rows.groupBy(*keys).agg(*values).select(*self.columns)

@@ -44,7 +44,7 @@ class StreamJob(ABC):
     """Keeps tables under ``output`` current from a stream.
 
     Spark's checkpoint in the same folder records which files make up each batch, and every table commit is
-    named after its batch. After a stop the unfinished batch is replayed, and the commits that it had
+    numbered by its batch. After a stop the unfinished batch is replayed, and the commits that it had
     already made are skipped, so each input row counts exactly once.
     """
 
@@ -61,7 +61,7 @@ class StreamJob(ABC):
         return batch
 
     @abstractmethod
-    def apply(self, batch: DataFrame, name: str) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch of the transformed stream."""
 
     @abstractmethod
@@ -93,4 +93,4 @@ class StreamJob(ABC):
         with scratch_scope(self.spark):
             batch, path = self.settle(batch), scratch_path(self.spark)
             batch.write.parquet(path)
-            self.apply(self.spark.read.schema(batch.schema).parquet(path), f"batch-{batch_id}")
+            self.apply(self.spark.read.schema(batch.schema).parquet(path), batch_id)

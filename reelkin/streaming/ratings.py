@@ -26,10 +26,10 @@ class HistoryIntake(StreamJob):
     def settle(self, batch: DataFrame) -> DataFrame:
         return formats.classify(number_lines(batch, per_file=True), formats.RATINGS)
 
-    def apply(self, batch: DataFrame, name: str) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         ratings = batch.where("record IS NOT NULL").select("record.*")
-        self.histories.add(count_copies(ratings, "user_id", "item_id", "rating"), name)
-        self.quarantine.append(batch.where("record IS NULL"), name)
+        self.histories.add(count_copies(ratings, "user_id", "item_id", "rating"), batch_id)
+        self.quarantine.append(batch.where("record IS NULL"), batch_id)
 
     def read(self) -> DataFrame:
         sums = {"rating_sum": "rating"}
@@ -52,9 +52,9 @@ class CurrentRatings(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(USABLE_RATING)
 
-    def apply(self, batch: DataFrame, name: str) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         latest = F.expr("max(struct(rated_at, received_at, rating)) AS latest")
-        self.table.add(batch.groupBy("user_id", "item_id").agg(latest), name)
+        self.table.add(batch.groupBy("user_id", "item_id").agg(latest), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().select("user_id", "item_id", "latest.rating", "latest.rated_at", "latest.received_at")
@@ -70,8 +70,8 @@ class LiveModel(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(USABLE_RATING).select("user_id", "item_id")
 
-    def apply(self, batch: DataFrame, name: str) -> None:
-        self.model.add(batch, name)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.model.add(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.model.read()

@@ -10,7 +10,7 @@ from reelkin.plans.upkeep.served_lists import apply_list_changes, list_changes,
 from reelkin.sources import formats
 from reelkin.sources.tables import DataFolder
 from reelkin.storage.scratch import materialize, scratch_path
-from reelkin.storage.tables import KeyedTable, RollupTable
+from reelkin.storage.tables import KeyedTable, RollupTable, Table
 from reelkin.streaming.job import StreamJob, stream_lines
 
 
@@ -18,25 +18,28 @@ class LiveScoring(StreamJob):
     """Keeps each user's top list current from lines ``user<TAB>item<TAB>rating``, against a fixed model.
 
     The job stores the requests and not their far more numerous scores, and scores the users of each batch
-    again. That also withdraws a listed item once its user rates it.
+    again. That also withdraws a listed item once its user rates it. The first run stores the model by item, and
+    a batch reads only the rows of the items that its users have rated.
     """
 
     def __init__(self, spark: SparkSession, output: str, model: DataFrame):
         super().__init__(spark, output)
-        self.model = model
+        self.model = Table(spark, f"{output}/model", model.schema.toDDL(), bucket_by="item_a")
+        self.model.replace(model, "initial-load")
         schema = "user_id bigint, item_id bigint, rating double, copies bigint"
-        self.requests = RollupTable(spark, f"{output}/requests", schema, {"copies": "sum"})
+        self.requests = RollupTable(spark, f"{output}/requests", schema, {"copies": "sum"}, bucket_by="user_id")
         self.lists = serving_table(spark, f"{output}/lists")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return formats.parse(stream, formats.REQUESTS, "skip")
 
-    def apply(self, batch: DataFrame, name: str) -> None:
-        self.requests.add(count_copies(batch, *USER_ITEM, "rating"), name)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.requests.add(count_copies(batch, *USER_ITEM, "rating"), batch_id)
         users = materialize(batch.select("user_id").distinct())
         requests = materialize(self.requests.read(within=users))
-        lists = top_lists(score(requests, self.model, exclude=requests))
-        apply_list_changes(self.lists, list_changes(self.lists.read(within=users), lists), name)
+        model_rows = materialize(self.model.read(within=requests.selectExpr("item_id AS item_a").distinct()))
+        lists = top_lists(score(requests, model_rows, exclude=requests))
+        apply_list_changes(self.lists, list_changes(self.lists.read(within=users), lists), batch_id)
 
     def read(self) -> DataFrame:
         return self.lists.read()
@@ -59,8 +62,8 @@ class OfferRetirement(StreamJob):
     def settle(self, batch: DataFrame) -> DataFrame:
         return batch.distinct()
 
-    def apply(self, batch: DataFrame, name: str) -> None:
-        self.offers.merge(self.offers.read(within=batch), name, delete_if="true")
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.offers.merge(self.offers.read(within=batch), batch_id, delete_if="true")
         users = batch.select("user_id").distinct()
         standings = (
             self.standings.read(within=users)
@@ -68,7 +71,7 @@ class OfferRetirement(StreamJob):
             .join(_best_offers(self.offers.read(within=users)), "user_id", "left")
             .fillna({"n_left": 0})
         )
-        self.standings.merge(standings.selectExpr("*", "n_offers - n_left AS n_retired"), name)
+        self.standings.merge(standings.selectExpr("*", "n_offers - n_left AS n_retired"), batch_id)
 
     def read(self) -> DataFrame:
         return self.standings.read()

@@ -31,13 +31,13 @@ class WatchHistory(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(HAS_IDS).select(*USER_ITEM, "watched_at").dropDuplicates()
 
-    def apply(self, batch: DataFrame, name: str) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         additions = batch.groupBy(*USER_ITEM).agg(
             F.expr("count(*) AS n_viewings"),
             F.expr("min(watched_at) AS first_watched_at"),
             F.expr("max(watched_at) AS last_watched_at"),
         )
-        self.table.add(additions, name)
+        self.table.add(additions, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -66,11 +66,11 @@ class WeeklyCharts(StreamJob):
             .agg(F.expr("count(*) AS n_viewers"))
         )
 
-    def apply(self, batch: DataFrame, name: str) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         charted = self.charts.read(within=batch.select("week_start").distinct()).select(*batch.columns)
         counts = batch.union(charted).groupBy("week_start", "item_id").agg(F.expr("max(n_viewers) AS n_viewers"))
         charts = top_per_group(counts, "week_start", "n_viewers DESC, item_id", self.size, "list_rank")
-        self.charts.merge(attach_titles(charts, self.titles), name)
+        self.charts.merge(attach_titles(charts, self.titles), batch_id)
 
     def read(self) -> DataFrame:
         return self.charts.read()
@@ -87,10 +87,9 @@ class VerifiedRatings(StreamJob):
         super().__init__(spark, output)
         self.window = window
         ids = "user_id bigint, item_id bigint"
-        self.viewings = LogTable(spark, f"{output}/viewings", f"{ids}, watched_at timestamp")
-        self.matches = RollupTable(
-            spark, f"{output}/matches", f"{ids}, rated_at timestamp, watched_at timestamp", {"watched_at": "max"}
-        )
+        self.viewings = LogTable(spark, f"{output}/viewings", f"{ids}, watched_at timestamp", bucket_by="user_id")
+        matches = f"{ids}, rated_at timestamp, watched_at timestamp"
+        self.matches = RollupTable(spark, f"{output}/matches", matches, {"watched_at": "max"}, bucket_by="user_id")
 
     @staticmethod
     def combine(ratings: DataFrame, viewings: DataFrame) -> DataFrame:
@@ -102,9 +101,9 @@ class VerifiedRatings(StreamJob):
     def settle(self, batch: DataFrame) -> DataFrame:
         return batch.distinct()
 
-    def apply(self, batch: DataFrame, name: str) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = materialize(batch.select(*USER_ITEM).distinct())
-        self.viewings.append(batch.where("watched_at IS NOT NULL"), name)
+        self.viewings.append(batch.where("watched_at IS NOT NULL"), batch_id)
         ratings = batch.where("rated_at IS NOT NULL").unionByName(self.matches.read(within=touched))
         matches = latest_before(
             ratings.select(*USER_ITEM, "rated_at").distinct(),
@@ -114,7 +113,7 @@ class VerifiedRatings(StreamJob):
             "watched_at",
             self.window,
         )
-        self.matches.add(matches, name)
+        self.matches.add(matches, batch_id)
 
     def read(self) -> DataFrame:
         return self.matches.read().selectExpr("*", "watched_at IS NOT NULL AS verified")

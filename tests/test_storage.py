@@ -60,17 +60,17 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_the_last_change_to_a_key_wins_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 3)
+    monkeypatch.setattr(tables, "MERGE_RATIO", 1.5)
     table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), {}
     for changes in [{1: 1, 2: 2, 3: 3}, {1: None, 2: 5}, {1: 7, 9: None}, {3: None}, {2: None, 4: 4}]:
         table.merge(frame(spark, SCHEMA, list(changes.items())), delete_if="value IS NULL")
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert rows(table.read()) == sorted(expected.items())
-    assert len(table.obsolete_folders()) == 4
+    assert len(table.obsolete_folders()) >= 3
 
 
 def test_a_named_step_counts_once_even_after_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 1)
+    monkeypatch.setattr(tables, "MERGE_RATIO", 0)
 
     def reopened() -> RollupTable:
         return RollupTable(spark, str(tmp_path), SCHEMA, {"value": "sum"}, keep_if="value <> 0")
@@ -87,3 +87,41 @@ def test_a_log_keeps_repeats_and_can_be_read_in_part(spark, tmp_path):
     for name in "aab":
         log.append(frame(spark, SCHEMA, [(1, 1), (2, 2)]), name)
     assert rows(log.read(within=frame(spark, "key bigint", [(2,)]))) == [(2, 2), (2, 2)]
+
+
+def test_a_deletion_outlives_the_merging_of_newer_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_RATIO", 0.5)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.replace(spark.range(9000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    base = set(local_files(table.read()))
+    for key in range(3):
+        table.merge(frame(spark, SCHEMA, [(key, None)]), key, delete_if="true")
+    assert table.obsolete_folders() and base <= set(local_files(table.read()))
+    assert rows(table.read().selectExpr("min(key)", "count(*)")) == [(3, 8997)]
+
+
+def test_small_batches_neither_read_nor_rewrite_a_large_log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 10_000)
+
+    def reopened() -> LogTable:
+        return LogTable(spark, str(tmp_path), SCHEMA, bucket_by="key")
+
+    reopened().append(spark.range(20_000).selectExpr("id AS key", "xxhash64(id) AS value"), 0)
+    base = set(local_files(reopened().read()))
+    for batch in [*range(1, 8), 3]:
+        reopened().append(frame(spark, SCHEMA, [(5, batch)]), batch)
+
+    one_key = reopened().read(within=frame(spark, "key int", [(5,)]))
+    assert one_key.count() == 8
+    assert len(base) >= 16 and len(base & set(local_files(one_key))) == 1
+    assert reopened().obsolete_folders() and base <= set(local_files(reopened().read()))
+    manifests = sorted((tmp_path / "_commits").glob("*.json"))
+    assert len(manifests) == 8 and manifests[-1].stat().st_size < manifests[4].stat().st_size
+
+
+def test_the_second_writer_of_a_version_fails(spark, tmp_path):
+    first, second = (LogTable(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    first.append(frame(spark, SCHEMA, [(1, 1)]), "delivery")
+    with pytest.raises(FileExistsError, match="Another writer"):
+        second.append(frame(spark, SCHEMA, [(1, 1)]), "delivery")
+    assert rows(LogTable(spark, str(tmp_path), SCHEMA).read()) == [(1, 1)]

@@ -20,16 +20,16 @@ ARRIVING_TABLES = ["ratings", "watch_log", "rating_lines", "request_lines", "wat
 @pytest.fixture(scope="module")
 def doomed_outputs():
     """A job whose output folder is in this set crashes once, right after its next table commit."""
-    doomed, create_marker = set(), files.create_marker
+    doomed, publish = set(), files.publish
 
-    def commit_then_crash(spark, path):
-        create_marker(spark, path)
+    def commit_then_crash(spark, path, text):
+        publish(spark, path, text)
         for output in [output for output in list(doomed) if path.startswith(output)]:
             doomed.remove(output)
             raise OSError("made-up crash")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(files, "create_marker", commit_then_crash)
+        patch.setattr(files, "publish", commit_then_crash)
         yield doomed
 
 

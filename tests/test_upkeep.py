@@ -1,17 +1,28 @@
 """Incremental changes may be repeated, and end where a rebuild would."""
 
+from datetime import datetime, timedelta
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelkin.operators.baskets import Baskets
+from reelkin.plans.batch.runs import run_resumably
+from reelkin.plans.cutoffs import DELIVERY_START
 from reelkin.plans.serving.top_lists import top_recommendations
 from reelkin.plans.upkeep.merges import EDITED_RATINGS_SCHEMA, apply_rating_changes, merge_titles
 from reelkin.plans.upkeep.served_lists import apply_list_changes, list_changes, serving_table
-from reelkin.plans.upkeep.stored_model import StoredModel, erase_accounts
+from reelkin.plans.upkeep.stored_model import (
+    StoredModel,
+    erase_accounts,
+    erase_closed_accounts,
+    update_model_with_new_ratings,
+)
+from reelkin.sources.tables import DataFolder
 from reelkin.storage.scratch import materialize
 from reelkin.storage.tables import KeyedTable, Table
-from tests.support import frame, rows
+from tests import odd_tables
+from tests.support import frame, rows, write_text
 
 PAIRS = "user_id bigint, item_id bigint"
 CHANGES = "change_id bigint, user_id bigint, item_id bigint, change_kind string, rating double"
@@ -50,19 +61,56 @@ def test_deliveries_and_erasures_count_once_and_equal_a_rebuild(spark, tmp_path)
     assert rows(model.totals.read()) == [(1, 15), (2, 6), (4, 5)]
 
 
-def test_an_interrupted_change_must_be_finished_before_the_next(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("table", ["matrix", "totals"])
+def test_an_interrupted_change_is_finished_before_the_next(spark, tmp_path, monkeypatch, table):
     delivery = frame(spark, PAIRS, [(1, 1)])
     crashing = StoredModel(spark, str(tmp_path))
-    monkeypatch.setattr(crashing.totals, "add", Mock(side_effect=OSError))
+    monkeypatch.setattr(getattr(crashing, table), "add", Mock(side_effect=OSError))
     with pytest.raises(OSError):
         crashing.add(delivery, "first")
 
     model = StoredModel(spark, str(tmp_path))
-    with pytest.raises(RuntimeError, match="interrupted change 'first'"):
-        model.add(delivery, "second")
-    for name in ("first", "second"):
+    for name in ("second", "first"):
         model.add(delivery, name)
-    assert rows(model.read()) == [(1, 1, 4, 4)]
+        assert rows(model.read()) == [(1, 1, 4, 4)]
+
+
+def test_successive_updates_of_one_model_each_equal_a_rebuild(spark, tmp_path):
+    ratings, data, output = odd_tables.build()["ratings"], tmp_path / "data", str(tmp_path / "model")
+
+    def assert_rebuilt(cutoff: datetime) -> None:
+        updated = update_model_with_new_ratings(spark, str(data), output, cutoff).drop("n_before")
+        assert rows(updated) == rows(Baskets.counted(DataFolder(spark, str(data)).ratings()).matrix())
+
+    odd_tables.write_file("ratings", ratings[::2], data / "ratings.parquet" / "0.parquet")
+    assert_rebuilt(DELIVERY_START)
+    assert_rebuilt(DELIVERY_START)
+    odd_tables.write_file("ratings", ratings[1::2], data / "ratings.parquet" / "1.parquet")
+    assert_rebuilt(DELIVERY_START)
+    assert_rebuilt(DELIVERY_START + timedelta(days=9))
+
+
+def test_no_file_holds_a_closed_users_row_after_the_erasure(spark, odd_data, tmp_path):
+    assert erase_closed_accounts(spark, odd_data, str(tmp_path)).count() > 0
+    closed = {user for _, user, _, kind, *_ in odd_tables.build()["rating_changes"] if kind == "close"}
+    stored = [pq.read_table(path).to_pydict().get("user_id", []) for path in tmp_path.rglob("*.parquet")]
+    assert any(stored) and not closed & {user for users in stored for user in users}
+
+
+def test_an_erasure_names_the_folders_of_earlier_runs_and_leaves_them(spark, tmp_path):
+    Table(spark, str(tmp_path / "ratings"), PAIRS).replace(frame(spark, PAIRS, [(1, 1), (2, 1)]))
+    ratings, model = Table(spark, str(tmp_path / "ratings"), PAIRS), StoredModel(spark, str(tmp_path / "model"))
+    [left_over] = erase_accounts(ratings, model, frame(spark, CHANGES, [(1, 2, None, "close", None)]))
+    assert (rows(ratings.read()), spark.read.parquet(left_over).count()) == ([(1, 1)], 2)
+
+
+def test_a_resumed_run_refuses_input_that_has_changed(spark, tmp_path):
+    write_text(tmp_path / "ratings" / "a.csv", "1,1,4")
+    paths = str(tmp_path / "ratings"), write_text(tmp_path / "titles.csv", "1,One"), str(tmp_path / "run")
+    run_resumably(spark, *paths, stop_after="histories")
+    write_text(tmp_path / "ratings" / "b.csv", "2,1,5")
+    with pytest.raises(FileExistsError, match="other inputs"):
+        run_resumably(spark, *paths)
 
 
 def test_merging_the_same_titles_again_changes_nothing(spark, tmp_path):
