@@ -19,8 +19,6 @@ from reelkin.storage.scratch import materialize, scratch_path
 
 # A bias is shrunk as if its user or item had this many further ratings at the mean.
 BIAS_PENALTY = 5
-# Residuals are clipped to this size, so that a wild rating cannot overflow the single-precision solver.
-MAX_RESIDUAL = 100
 # A prediction is warm if its user and its item each have this many training rows.
 WARM_RATINGS = 5
 
@@ -58,31 +56,32 @@ class FactorModel:
 
 
 def fit_factors(
-    ratings: DataFrame, path: str, rank: int = 8, regularization: float = 0.2, iterations: int = 6
+    ratings: DataFrame, path: str, rank: int = 8, regularization: float = 0.35, iterations: int = 6
 ) -> FactorModel:
     """Fit shrunken biases, then factors for what they leave unexplained, and store the model at ``path``.
 
-    A user's repeated ratings of an item enter as their mean.
+    Every row counts, repeats included. The solver works in single precision, so it is given the residuals in
+    units of their mean size, which ``regularization`` refers to as well; the item factors are scaled back.
     """
     spark = ratings.sparkSession
     require_absent(spark, path)
-    entries = materialize(
-        ratings.groupBy("user_id", "item_id").agg(F.expr("count(*) AS weight"), F.expr("avg(rating) AS rating"))
-    )
+    entries = materialize(ratings.select("user_id", "item_id", "rating"))
     level = entries.selectExpr("coalesce(avg(rating), 0)").first()[0]
     items, entries = _take_out_bias(entries.withColumn("residual", F.col("rating")), "item", prior=level)
     users, entries = _take_out_bias(entries, "user", prior=0.0)
 
-    clipped = f"greatest(-{MAX_RESIDUAL}, least({MAX_RESIDUAL}, residual)) AS rating"
-    residuals = materialize(entries.selectExpr("user_number", "item_number", clipped))
+    residuals = materialize(entries.select("user_number", "item_number", "residual"))
+    spread = residuals.selectExpr("avg(abs(residual))").first()[0] or 1.0
     if residuals.isEmpty():
         user_factors = item_factors = spark.createDataFrame([], "id int, features array<float>")
     else:
         als = ALS(rank=rank, regParam=regularization, maxIter=iterations, userCol="user_number", itemCol="item_number")
-        fitted = als.setSeed(1).setNumBlocks(parallelism(spark)).fit(residuals)
+        als.setSeed(1).setNumBlocks(parallelism(spark))
+        fitted = als.fit(residuals.withColumn("rating", F.col("residual") / spread))
         user_factors, item_factors = fitted.userFactors, fitted.itemFactors
-    for name, facts, factors in (("users", users, user_factors), ("items", items, item_factors)):
-        facts.join(factors.toDF("number", "factors"), "number").drop("number").write.parquet(f"{path}/{name}")
+    for name, facts, factors, scale in (("users", users, user_factors, 1.0), ("items", items, item_factors, spread)):
+        scaled = factors.selectExpr("id AS number", f"transform(features, x -> x * {scale!r}D) AS factors")
+        facts.join(scaled, "number").drop("number").write.parquet(f"{path}/{name}")
     return FactorModel.load(spark, path)
 
 
@@ -93,8 +92,8 @@ def _take_out_bias(entries: DataFrame, side: str, prior: float) -> tuple[DataFra
     """
     key = f"{side}_id"
     facts = entries.groupBy(key).agg(
-        F.expr("sum(weight) AS n_ratings"),
-        F.expr("sum(weight * rating) AS stars"),
+        F.expr("count(*) AS n_ratings"),
+        F.expr("sum(rating) AS stars"),
         ((F.sum("residual") + BIAS_PENALTY * prior) / (F.count("*") + BIAS_PENALTY)).alias("bias"),
     )
     facts = number_rows(facts, [key], "number")

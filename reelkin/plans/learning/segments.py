@@ -1,33 +1,48 @@
 """Clustering users by what they watch."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.operators.baskets import Baskets
+from reelkin.operators.bipartite import BipartiteGraph
+from reelkin.operators.joins import lookup
 from reelkin.sources.tables import DataFolder
 from reelkin.storage.scratch import materialize
 
-# Items are hashed to this many features, which bounds the size of the centres whatever the catalog's.
-FEATURES = 2**16
-# A history is collected as hash codes below this number, which bounds its length whatever the user does.
-ITEM_CODES = 2**20
-
-
-def segment_users(viewings: DataFrame, n_segments: int, seed: int = 1) -> DataFrame:
-    """Each user's ``n_items`` and ``segment``, by k-means over unit vectors of their watched items."""
-    users = (
-        viewings.select("user_id", "item_id")
-        .distinct()
-        .groupBy("user_id")
-        .agg(F.expr("count(*) AS n_items"), F.expr(f"collect_set(pmod(xxhash64(item_id), {ITEM_CODES})) AS codes"))
-    )
-    flags = HashingTF(inputCol="codes", outputCol="flags", numFeatures=FEATURES, binary=True).transform(users)
-    vectors = materialize(Normalizer(inputCol="flags", outputCol="features").transform(flags).drop("codes", "flags"))
-    if vectors.isEmpty():
-        return vectors.selectExpr("user_id", "n_items", "0 AS segment")
-    model = KMeans(k=n_segments, seed=seed, maxIter=10, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).select("user_id", "n_items", "segment")
+# Dot products are added up in whole multiples of 1 / UNIT. That makes them independent of the order of their
+# terms, so users with the same items always share a segment.
+UNIT = 2**40
+
+
+def segment_users(viewings: DataFrame, n_segments: int, n_steps: int = 8, seed: int = 1) -> DataFrame:
+    """Each user's ``n_items`` and ``segment``, by ``n_steps`` of k-means over unit vectors of their watched items.
+
+    A vector has an entry for every item. The centres are a table with one row per item, and both halves of a step
+    are sums over the viewings, so neither a history nor a centre is ever held in one place. Users start in the
+    segment that a min-hash of their items picks, which already tends to put alike users together.
+    """
+    segments = range(n_segments)
+    masses = {f"mass_{s}": f"IF(segment = {s}, 1 / sqrt(user_degree), 0D)" for s in segments}
+    members = {f"members_{s}": f"IF(segment = {s}, 1 / user_degree, 0D)" for s in segments}
+    entries = Baskets.distinct(viewings).entries
+    starts = entries.groupBy("user_id").agg(F.expr(f"pmod(min(xxhash64(item_id, {seed})), {n_segments}) AS start"))
+    with BipartiteGraph(lookup(entries, starts, "user_id")) as graph:
+        users = graph.send("item", None, {"n_items": "1", "starts": "start"})
+        users = users.withColumn("segment", F.expr("int(starts DIV n_items)"))
+        for _ in range(n_steps):
+            items = graph.save(graph.send("user", users, {**masses, **members}))
+            facts = (f"struct(sum(members_{s}), sum(mass_{s} * mass_{s}))" for s in segments)
+            centres = {s: fact for s, fact in zip(segments, graph.gather(items).selectExpr(*facts).first()) if fact[0]}
+            if not centres:
+                break
+            products = {f"dot_{s}": f"bigint(mass_{s} * {UNIT / size!r}D)" for s, (size, _) in centres.items()}
+            distances = ", ".join(
+                f"struct({square / size**2!r}D - {2 / UNIT!r}D * dot_{s} / sqrt(n_items) AS distance, {s} AS segment)"
+                for s, (size, square) in centres.items()
+            )
+            users = graph.send("item", items, {"n_items": "1", **products})
+            users = users.withColumn("segment", F.expr(f"array_min(array({distances})).segment"))
+        return materialize(graph.gather(users).select("user_id", "n_items", "segment"))
 
 
 def learned_user_segments(spark: SparkSession, data_dir: str, n_segments: int = 8) -> DataFrame:

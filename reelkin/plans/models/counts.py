@@ -83,9 +83,12 @@ def capped_history_model(
 
 
 def time_decayed_model(
-    spark: SparkSession, data_dir: str, half_life_days: float = 90.0, min_raters: int = 2
+    spark: SparkSession, data_dir: str, half_life_days: float = 90.0, min_raters: int = 1
 ) -> DataFrame:
-    """Weigh item pairs by how recently both were rated, so that the model follows changing tastes."""
+    """Weigh item pairs by how recently both were rated, so that the model follows changing tastes.
+
+    Every pair with a common rater is returned, unless ``min_raters`` asks for more.
+    """
     return decayed_pairs(DataFolder(spark, data_dir).ratings(), timedelta(days=half_life_days), min_raters)
 
 

@@ -235,6 +235,11 @@ def learned_reranker(db):
     assert_ranked(db, "watch_probability")
     assert_none(db, "FROM result WHERE list_rank > 10 OR watch_probability NOT BETWEEN 0 AND 1")
     assert_none(db, f"FROM result ANTI JOIN ({spec_sql('unseen_scores')}) USING (user_id, item_id)")
+    assert_same(
+        db,
+        "SELECT user_id, count(*) FROM result GROUP BY user_id",
+        f"SELECT user_id, least(10, count(*)) FROM ({spec_sql('unseen_scores')}) GROUP BY user_id",
+    )
 
 
 GUARANTEES = {
