@@ -23,7 +23,7 @@ from reelkin.storage.scratch import materialize
 SLICE_SIZE = 256
 # A basket of more slices than this is worth keeping out of the pairing, and at most so many are kept out.
 BULK_SLICES = 4
-MAX_BULK_BASKETS = 8
+MAX_BULK_BASKETS = 16
 
 
 class Baskets:
@@ -92,48 +92,32 @@ class Baskets:
     def neighbors(self, k: int) -> DataFrame:
         """Each item's ``k`` strongest other items: ``item_a``, ``item_b``, ``n``, ``neighbor_rank``.
 
-        Weights must be positive, and ties go to the smaller id. A bulk basket is not paired up: the items
-        that meet ``a`` only there rank by their own weight in it, whatever ``a`` is, so only its first
-        ``k + 1`` items can make a list.
+        Weights must be positive, and ties go to the smaller id. Bulk baskets are not paired up: of the items
+        that meet ``a`` only there, just those that the bulk baskets alone rank first can make its list.
         """
-        bulk = self._bulk_baskets(1)
-        cells = mirror(_upper_triangle(self._tiled_pairs(self._without(bulk)).where("item_a < item_b")))
-        if bulk:
-            weights = self._weights_in(bulk)
-            leaders = weights.orderBy(F.desc("weight_0"), "item_id").limit(k + 1).collect()
-            offers = weights.select(
-                F.col("item_id").alias("item_a"),
-                F.explode(F.lit([row.item_id for row in leaders]).cast("array<bigint>")).alias("item_b"),
-                F.lit(0).alias("n"),
-            )
-            cells = cells.unionByName(offers.where("item_a <> item_b"))
-            cells = lookup_both_items(cells.groupBy("item_a", "item_b").agg(F.expr("sum(n) AS n")), weights)
-            cells = cells.selectExpr("item_a", "item_b", "n + coalesce(weight_0_a * weight_0_b, 0) AS n")
+        cells = mirror(_upper_triangle(self._tiled_pairs(self._ordinary_entries).where("item_a < item_b")))
+        if self._bulk:
+            offers = self._bulk.strongest(k + 1).where("item_a <> item_b").selectExpr("*", "0 AS n")
+            cells = cells.unionByName(offers).groupBy("item_a", "item_b").agg(F.expr("sum(n) AS n"))
+            cells = self._bulk.attach(cells).selectExpr("item_a", "item_b", "n + bulk_n AS n")
         return top_per_group(cells, "item_a", "n DESC, item_b", k, "neighbor_rank")
 
     def supported_pairs(self, min_support: int) -> DataFrame:
         """Pairs ``item_a < item_b`` in at least ``min_support`` baskets, with that ``support`` and ``n``.
 
-        Items below the support are left out first. Fewer than ``min_support`` bulk baskets are not paired
-        up either: every wanted pair also occurs in another basket, and their part is looked up afterwards.
+        Items below the support are left out first. Bulk baskets are not paired up either: their part of a
+        pair is looked up, and they only add the pairs that they support by themselves.
         """
-        bulk = self._bulk_baskets(min(min_support - 1, MAX_BULK_BASKETS))
         frequent = self.item_support.where(f"support >= {min_support}")
-        pairs = (
-            self._tiled_pairs(lookup(self._without(bulk), frequent, "item_id", "left_semi"))
-            .where("item_a < item_b")
-            .groupBy("item_a", "item_b")
-            .agg(F.expr("count(*) AS support"), F.expr("sum(product) AS n"))
-        )
-        if bulk:
-            products = [f"weight_{index}_a * weight_{index}_b" for index in range(len(bulk))]
-            hopeful = pairs.where(f"support >= {min_support - len(bulk)}")
-            pairs = lookup_both_items(hopeful, self._weights_in(bulk)).selectExpr(
-                "item_a",
-                "item_b",
-                f"support + {' + '.join(f'int({p} IS NOT NULL)' for p in products)} AS support",
-                f"n + {' + '.join(f'coalesce({p}, 0)' for p in products)} AS n",
-            )
+        paired = self._tiled_pairs(lookup(self._ordinary_entries, frequent, "item_id", "left_semi"))
+        votes = paired.selectExpr("item_a", "item_b", "1L AS support", "product")
+        if self._bulk and min_support <= len(self._bulk.keys):
+            votes = votes.union(self._bulk.supported(min_support).selectExpr("*", "0L", "0"))
+        sums = F.expr("sum(support) AS support"), F.expr("sum(product) AS n")
+        pairs = votes.where("item_a < item_b").groupBy("item_a", "item_b").agg(*sums)
+        if self._bulk:
+            hopeful = self._bulk.attach(pairs.where(f"support >= {min_support - len(self._bulk.keys)}"))
+            pairs = hopeful.selectExpr("item_a", "item_b", "support + bulk_support AS support", "n + bulk_n AS n")
         return pairs.where(f"support >= {min_support}")
 
     @cached_property
@@ -172,20 +156,66 @@ class Baskets:
             )
         )
 
-    def _bulk_baskets(self, limit: int) -> list:
-        bulk = self._long_baskets.where(f"slices > {BULK_SLICES}").orderBy(F.desc("slices"), self.key)
-        return [row[self.key] for row in bulk.limit(limit).collect()]
+    @cached_property
+    def _bulk(self) -> "_Bulk | None":
+        largest = self._long_baskets.where(f"slices > {BULK_SLICES}").orderBy(F.desc("slices"), self.key)
+        keys = [row[self.key] for row in largest.limit(MAX_BULK_BASKETS).collect()]
+        return _Bulk(self, keys) if keys else None
+
+    @property
+    def _ordinary_entries(self) -> DataFrame:
+        return self.entries.where(~F.col(self.key).isin(self._bulk.keys)) if self._bulk else self.entries
+
+
+class _Bulk:
+    """What a few very large baskets add to the matrix.
+
+    Items with the same weights in all of these baskets are of one kind, named after its smallest item, and have
+    the same cells there. So kinds are paired instead of items, and there are far fewer of them.
+    """
+
+    def __init__(self, baskets: Baskets, keys: list):
+        self.keys = keys
+        self._baskets = baskets
+        self._entries = baskets.entries.where(F.col(baskets.key).isin(keys))
+        self._columns = [f"weight_{index}" for index in range(len(keys))]
+        weights = (F.max(F.when(F.col(baskets.key) == key, F.col("weight"))) for key in keys)
+        self._weights = materialize(self._entries.groupBy("item_id").agg(*weights).toDF("item_id", *self._columns))
+
+    def attach(self, pairs: DataFrame) -> DataFrame:
+        """Add each pair's ``bulk_support`` and ``bulk_n``."""
+        products = [f"{column}_a * {column}_b" for column in self._columns]
+        return lookup_both_items(pairs, self._weights).selectExpr(
+            *pairs.columns,
+            f"{' + '.join(f'int({product} IS NOT NULL)' for product in products)} AS bulk_support",
+            f"{' + '.join(f'coalesce({product}, 0)' for product in products)} AS bulk_n",
+        )
+
+    def strongest(self, k: int) -> DataFrame:
+        """Each ``item_a`` with the ``k`` items (``item_b``), itself included, that have its greatest cells."""
+        leaders = top_per_group(self._members, "kind", "item_id", k, "place").selectExpr("kind AS item_b", "item_id")
+        offers = lookup(self._kinds.matrix(), leaders, "item_b", "inner")
+        best = top_per_group(offers, "item_a", "n DESC, item_id", k, "place").select("item_a", "item_id")
+        return lookup(self._members.toDF("item_a", "kind"), best.toDF("kind", "item_b"), "kind", "inner").drop("kind")
+
+    def supported(self, min_support: int) -> DataFrame:
+        """The pairs ``item_a <= item_b``, some of them twice, that ``min_support`` of the baskets hold."""
+        spark = self._entries.sparkSession
+        kinds = self._kinds.pairs().groupBy("item_a", "item_b").count().where(f"count >= {min_support}")
+        halves = Grid.of(spark, "item_b", "x").join(kinds, self._members.toDF("x", "item_a"), "item_a").drop("block")
+        pairs = Grid.of(spark, "x", "y").join(halves, self._members.toDF("y", "item_b"), "item_b")
+        return pairs.selectExpr("least(x, y) AS item_a", "greatest(x, y) AS item_b")
 
-    def _without(self, bulk: list) -> DataFrame:
-        return self.entries.where(~F.col(self.key).isin(bulk)) if bulk else self.entries
+    @cached_property
+    def _members(self) -> DataFrame:
+        profiles = self._weights.select("item_id", F.struct(*self._columns).alias("profile"))
+        kinds = profiles.groupBy("profile").agg(F.expr("min(item_id) AS kind"))
+        return materialize(lookup(profiles, kinds, "profile").select("item_id", "kind"))
 
-    def _weights_in(self, bulk: list) -> DataFrame:
-        """One row per item of the bulk baskets, with a column for its weight in each; null if absent."""
-        weights = [
-            F.max(F.when(F.col(self.key) == basket, F.col("weight"))).alias(f"weight_{index}")
-            for index, basket in enumerate(bulk)
-        ]
-        return materialize(self.entries.where(F.col(self.key).isin(bulk)).groupBy("item_id").agg(*weights))
+    @cached_property
+    def _kinds(self) -> Baskets:
+        entries = lookup(self._entries, self._members.where("item_id = kind"), "item_id", "left_semi")
+        return Baskets(entries, self._baskets.key, self._baskets.slice_size)
 
 
 def mirror(upper: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tests.support import frame, rows
 @pytest.fixture(scope="module")
 def weights() -> dict[int, dict[int, int]]:
     rng = random.Random(7)
-    sizes = [70, 45, 30, 9, 5, *(rng.randint(1, 4) for _ in range(40))]
+    sizes = [70, 45, 30, 25, 20, 9, 5, *(rng.randint(1, 4) for _ in range(40))]
     return {
         user: {item: rng.choice([1, 1, 1, 2, 3]) for item in rng.sample(range(-5, 85 if size > 9 else 20), size)}
         for user, size in enumerate(sizes)
@@ -53,7 +53,7 @@ def test_totals_equal_the_row_sums(baskets, products):
 
 
 @pytest.mark.parametrize("k", [1, 6])
-def test_neighbors_are_exact_without_pairing_the_bulk_basket(baskets, products, k):
+def test_neighbors_are_exact_without_pairing_the_bulk_baskets(baskets, products, k):
     others = defaultdict(list)
     for (a, b), parts in products.items():
         if a != b:
@@ -74,3 +74,18 @@ def test_supported_pairs_are_exact_without_pairing_the_bulk_baskets(baskets, pro
 def test_one_long_basket_is_paired_by_all_tasks(baskets):
     per_task = baskets.pairs().selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert max(row["count"] for row in per_task) < 0.4 * sum(row["count"] for row in per_task)
+
+
+def test_several_bulk_baskets_cost_few_pairs(spark, monkeypatch):
+    holdings = spark.range(5 * 3000).selectExpr("id % 5 AS user_id", "id DIV 5 + id % 5 * 400 AS item_id")
+    tiled_pairs, made = Baskets._tiled_pairs, []
+
+    def recording(self, entries):
+        made.append(tiled_pairs(self, entries))
+        return made[-1]
+
+    monkeypatch.setattr(Baskets, "_tiled_pairs", recording)
+    neighbors = rows(Baskets.distinct(holdings).neighbors(2))
+    assert len(neighbors) == 2 * 4600
+    assert neighbors[:2] + neighbors[-2:] == [(0, 1, 1, 1), (0, 2, 1, 2), (4599, 1600, 1, 1), (4599, 1601, 1, 2)]
+    assert sum(pairs.count() for pairs in made) < 100
