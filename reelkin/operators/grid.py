@@ -1,7 +1,7 @@
 """Many-to-many joins partitioned by their result instead of by their key, as in a blocked matrix product."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ BLIND_COPIES = 8
 COLUMN_ROWS = 2_000_000
 # A block that makes many more joined rows than this is likely to spill while aggregating them.
 BLOCK_ROWS = 10_000_000
-# To meet the two, a grid may have this many times the columns, or blocks, of the near-square one.
+# To meet the two, a grid may have about this many times the columns, or blocks, of the near-square one.
 MAX_STRETCH = 8
 
 
@@ -48,17 +48,20 @@ class Grid:
         """A grid for one join, sized by counting its inputs.
 
         It has enough columns for each to hold its part of ``right`` in memory, and enough rows to keep the
-        blocks small. If that would take too many columns, or one key is too large for a column, the result
-        is the near-square grid.
+        blocks small. If that would take too many columns, or one key is too large for a column, the blocks
+        stay as small but are joined by sorting. Columns double, so larger inputs never get fewer blocks.
         """
         square = cls.of(right.sparkSession, row_key, column_key)
-        n_joined, n_right, largest = _measure(left, right, on, column_key)
-        n_columns = max(math.ceil(n_right / COLUMN_ROWS), min(2, square.n_columns))
-        if largest > COLUMN_ROWS or n_columns > MAX_STRETCH * square.n_columns:
-            return square
-        n_blocks = min(max(n_joined / BLOCK_ROWS, square.n_blocks), MAX_STRETCH * square.n_blocks)
-        n_rows = max(math.ceil(n_blocks / n_columns), square.n_rows)
-        return cls(n_rows, n_columns, row_key, column_key, right_in_memory=True)
+        return square.stretched(*_measure(left, right, on, column_key))
+
+    def stretched(self, n_joined: float, n_right: int, largest: int) -> "Grid":
+        """This grid, enlarged for so many rows in the join, on its right side, and under one column key."""
+        needed = max(math.ceil(n_right / COLUMN_ROWS), min(2, self.n_columns))
+        n_columns = 1 << (min(needed, MAX_STRETCH * self.n_columns) - 1).bit_length()
+        n_blocks = min(max(n_joined / BLOCK_ROWS, self.n_blocks), MAX_STRETCH * self.n_blocks)
+        n_rows = max(math.ceil(n_blocks / n_columns), self.n_rows)
+        fits = needed <= n_columns and largest <= COLUMN_ROWS
+        return replace(self, n_rows=n_rows, n_columns=n_columns, right_in_memory=fits)
 
     @property
     def n_blocks(self) -> int:
@@ -88,6 +91,11 @@ class Grid:
         filled = {self.column_key: F.coalesce(self.column_key, "_mark"), "marked": F.expr("_mark IS NOT NULL")}
         return joined.withColumns(filled).where(f"{self.column_key} IS NOT NULL").drop("_mark")
 
+    def join_cells(self, joined: DataFrame, cells: DataFrame) -> DataFrame:
+        """Join the result of ``join`` with ``cells`` on both keys. Only the cells move, each to its one block."""
+        placed = cells.selectExpr("*", self._block(self._row, self._column)).repartitionById(self.n_blocks, "block")
+        return joined.join(placed.hint("merge"), [self.row_key, self.column_key, "block"])
+
     @property
     def _row(self) -> str:
         return f"int(pmod(xxhash64({self.row_key}), {self.n_rows}))"

@@ -109,7 +109,7 @@ def run_listing_job(
 def store_recommendations(recommendations: DataFrame, output: str, ordered: bool = False) -> DataFrame:
     """Compute recommendations once, write them as text and return them."""
     recommendations = materialize(recommendations)
-    sinks.write_recommendations(recommendations, output, ordered)
+    sinks.write_recommendations(recommendations, output, ordered, stored=True)
     return recommendations
 
 

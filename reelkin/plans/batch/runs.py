@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkin.operators.baskets import Baskets
 from reelkin.operators.histories import pack_histories
 from reelkin.operators.listing import exclude_watched, recommendations, titled_scores
-from reelkin.operators.scoring import attach_totals, row_totals, score
+from reelkin.operators.scoring import attach_totals, score
 from reelkin.plans.batch.jobs import read_titles, store_recommendations
 from reelkin.sources import formats, sinks
 from reelkin.sources.formats import OnMalformed
@@ -60,11 +60,12 @@ def run_all_jobs(
     rated = materialize(read_records(spark, ratings, formats.RATINGS, on_malformed))
     sinks.write_histories(pack_histories(rated), histories_output, ordered)
 
-    matrix = materialize(Baskets.counted(rated).matrix())
-    sinks.write_matrix(matrix, matrix_output, ordered)
+    baskets = Baskets.counted(rated)
+    matrix = materialize(baskets.matrix())
+    sinks.write_matrix(matrix, matrix_output, ordered, stored=True)
 
-    scores = materialize(score(rated, attach_totals(matrix, row_totals(matrix)), round_terms=round_terms))
-    sinks.write_scores(scores, scores_output, ordered)
+    scores = materialize(score(rated, attach_totals(matrix, baskets.totals()), round_terms=round_terms))
+    sinks.write_scores(scores, scores_output, ordered, stored=True)
 
     unwatched = exclude_watched(scores, read_records(spark, watched, formats.WATCHED, on_malformed))
     listed = titled_scores(unwatched, read_titles(spark, titles, on_malformed, full_titles))
@@ -115,7 +116,9 @@ def run_resumably(
     recipes: dict[Stage, Callable[[], DataFrame]] = {
         "histories": lambda: read_records(spark, ratings, formats.RATINGS, on_malformed),
         "matrix": lambda: Baskets.counted(done["histories"]).matrix(),
-        "scores": lambda: score(done["histories"], attach_totals(done["matrix"], row_totals(done["matrix"]))),
+        "scores": lambda: score(
+            done["histories"], attach_totals(done["matrix"], Baskets.counted(done["histories"]).totals())
+        ),
         "recommendations": lambda: titled_scores(
             exclude_watched(done["scores"], done["histories"]), read_titles(spark, titles, on_malformed)
         ),

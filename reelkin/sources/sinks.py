@@ -1,7 +1,8 @@
 """Writing the four text outputs.
 
 Every writer refuses a folder that exists. Each file is sorted by its format's key, which needs no shuffle.
-With ``ordered=True`` the files, taken in name order, also continue one another.
+With ``ordered=True`` the files, taken in name order, also continue one another. That reads the rows
+twice, so they are first copied to scratch space unless the caller says that they are ``stored`` already.
 """
 
 from collections.abc import Sequence
@@ -21,32 +22,32 @@ MAX_ORDERED_FILES = 100_000
 
 def write_histories(histories: DataFrame, path: str, ordered: bool = False) -> None:
     """Write packed histories as ``user<TAB>item:rating,...`` in numeric user order."""
-    _write(histories, path, ["user_id"], "user_id", "history", ordered)
+    _write(histories, path, ["user_id"], "user_id", "history", ordered, stored=False)
 
 
-def write_matrix(matrix: DataFrame, path: str, ordered: bool = False) -> None:
+def write_matrix(matrix: DataFrame, path: str, ordered: bool = False, stored: bool = False) -> None:
     """Write cells as ``a:b<TAB>n`` in byte order of the text ``a:b``."""
     pair = "concat(item_a, ':', item_b)"
-    _write(matrix.selectExpr(f"{pair} AS pair", "n"), path, ["pair"], "pair", "n", ordered)
+    _write(matrix.selectExpr(f"{pair} AS pair", "n"), path, ["pair"], "pair", "n", ordered, stored)
 
 
-def write_scores(scores: DataFrame, path: str, ordered: bool = False) -> None:
+def write_scores(scores: DataFrame, path: str, ordered: bool = False, stored: bool = False) -> None:
     """Write scores as ``user<TAB>item:score`` in byte order of the text ``user:item``."""
     keyed = scores.selectExpr("concat(user_id, ':', item_id) AS pair", "user_id", "item_id", "score")
-    _write(keyed, path, ["pair"], "user_id", f"concat(item_id, ':', {shortest_text('score')})", ordered)
+    _write(keyed, path, ["pair"], "user_id", f"concat(item_id, ':', {shortest_text('score')})", ordered, stored)
 
 
-def write_recommendations(recommendations: DataFrame, path: str, ordered: bool = False) -> None:
+def write_recommendations(recommendations: DataFrame, path: str, ordered: bool = False, stored: bool = False) -> None:
     """Write unquoted lines ``user<TAB>title:score`` by numeric user, then item, then score."""
     value = f"concat(coalesce(title, '{MISSING_TITLE}'), ':', {shortest_text('score')})"
-    _write(recommendations, path, ["user_id", "item_id", "score"], "user_id", value, ordered)
+    _write(recommendations, path, ["user_id", "item_id", "score"], "user_id", value, ordered, stored)
 
 
-def _write(rows: DataFrame, path: str, order: Sequence[str], key: str, value: str, ordered: bool) -> None:
+def _write(rows: DataFrame, path: str, order: Sequence[str], key: str, value: str, ordered: bool, stored: bool) -> None:
     if ordered:
-        # Finding the range bounds reads the rows an extra time. The serial number lets a bound fall
-        # inside a long run of equal lines.
-        rows = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
+        # The serial number lets a range bound fall inside a long run of equal lines. Taken straight at a scan,
+        # it is the same when a lost task runs again.
+        rows = (rows if stored else materialize(rows)).withColumn("_serial", F.monotonically_increasing_id())
         rows = rows.repartitionByRange(min(parallelism(rows.sparkSession), MAX_ORDERED_FILES), *order, "_serial")
     lines = rows.sortWithinPartitions(*order).selectExpr(rf"concat({key}, '\t', {value}) AS line")
     lines.write.mode("errorifexists").option("maxRecordsPerFile", 0).text(path)

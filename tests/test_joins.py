@@ -39,7 +39,7 @@ def test_a_grid_spreads_a_hot_key(spark, sides):
 
 @pytest.mark.parametrize(
     ("limit", "column_key", "expected"),
-    [(1000, "y", (2, True)), (50, "y", (5, True)), (10, "y", (2, False)), (50, "key", (2, False))],
+    [(1000, "y", (2, True)), (50, "y", (8, True)), (10, "y", (16, False)), (50, "key", (8, False))],
 )
 def test_a_side_is_held_in_memory_only_if_its_size_allows(sides, monkeypatch, limit, column_key, expected):
     monkeypatch.setattr(grid, "COLUMN_ROWS", limit)
@@ -53,6 +53,22 @@ def test_a_large_join_gets_more_blocks(sides, monkeypatch):
     assert Grid.fitted_to(left, right, "key", "x", "y").n_blocks >= left.join(right, "key").count() / 500
 
 
+def test_the_blocks_never_become_fewer_as_a_join_grows():
+    sizes = [int(1.2**step) for step in range(160)]
+    for fan_out in (1, 30, 3000):
+        grids = [Grid(14, 14, "x", "y").stretched(size * fan_out, size, size // 200) for size in sizes]
+        counts = [fitted.n_blocks for fitted in grids]
+        assert counts == sorted(counts) and counts[-1] >= grid.MAX_STRETCH * 14 * 14
+        assert grids[0].right_in_memory and not grids[-1].right_in_memory
+
+
+def test_cells_meet_a_join_without_shuffling_it(spark, sides):
+    square, cells = Grid.of(spark, "x", "y"), spark.range(400).selectExpr("id % 20 AS x", "id DIV 20 AS y", "id AS n")
+    met = square.join_cells(square.join(*sides, "key"), cells).select("key", "value", "n")
+    assert rows(met) == rows(sides[0].join(sides[1], "key").join(cells, ["x", "y"]).select("key", "value", "n"))
+    assert executed_plan(met).split("Initial Plan")[0].count("Exchange") == 3
+
+
 def test_adaptive_execution_splits_the_hot_key_of_a_lookup(spark, configured):
     events = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
     beyond_broadcast = {

@@ -4,10 +4,12 @@ from fractions import Fraction
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelkin.operators import grid
 from reelkin.operators.listing import recommendations
 from reelkin.operators.scoring import model_of_cells, model_of_ratings, score, top_lists, unseen_scores
+from reelkin.plans.serving.top_lists import top_recommendations
 from reelkin.sources.tables import DataFolder
-from tests.support import executed_plan, frame, rows, sample_data
+from tests.support import assert_matches_spec, executed_plan, frame, rows, sample_data
 
 RATINGS = "user_id bigint, item_id bigint, rating double"
 CELLS = "item_a bigint, item_b bigint, n bigint"
@@ -52,3 +54,10 @@ def test_neither_terms_nor_scores_are_shuffled_on_the_way_to_top_lists(spark, co
     assert "HashAggregate" in from_terms_to_limit and "Exchange" not in from_terms_to_limit
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint,rating:double>" in plan
     assert "PushedFilters: [IsNotNull(" in plan
+
+
+def test_top_lists_are_the_same_by_the_plan_for_the_largest_inputs(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(grid, "COLUMN_ROWS", 5)
+    monkeypatch.setattr(grid, "MAX_STRETCH", 2)
+    monkeypatch.setattr(grid, "BLIND_COPIES", 1)
+    assert_matches_spec(top_recommendations(spark, odd_data).toArrow(), "top_recommendations", odd_data)
