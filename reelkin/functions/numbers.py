@@ -23,6 +23,14 @@ def hundredths(column: str) -> str:
     return f"rint({scaled} + IF({on_tie}, signum({error}) * 0.5D, 0D))"
 
 
+def outsized_part(column: str) -> str:
+    """The multiple of 2**30 that is nearest to a double, and so 0 for any ordinary value.
+
+    Subtracting it is exact, and leaves a rest that rounds to the same decimals and cannot overflow when scaled.
+    """
+    return f"rint({column} * {2.0**-30!r}D) * {2**30}D"
+
+
 def shortest_text(column: str) -> str:
     """A double in the fewest digits that read back as the same value: ``2.0``, ``4.25``, ``5.0E-4``.
 

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.numbers import hundredths
+from reelkin.functions.numbers import hundredths, outsized_part
 from reelkin.operators.baskets import Baskets
 from reelkin.operators.grid import Grid
 from reelkin.operators.histories import seen_items
@@ -25,10 +25,16 @@ from reelkin.storage.scratch import materialize
 
 LIST_SIZE = 10
 
-ROUNDED_SCORE = "sum(copies * hundredths) / 100"
 UNROUNDED_SCORE = "sum(copies * rating * n) / max(total)"
 
 
+def rounded_sum(of_terms: str | None = None) -> str:
+    """The SQL aggregate for the sum of rounded terms; of all, or of those that meet the condition ``of_terms``."""
+    only = f" FILTER (WHERE {of_terms})" if of_terms else ""
+    large, small = f"sum(copies * outsized){only}", f"sum(copies * hundredths){only}"
+    return f"IF(abs({large}) < 4E13, ({large} * 100 + {small}) / 100, {large} + nanvl({small}, 0D) / 100)"
+
+
 def model_of_ratings(ratings: DataFrame, requests: DataFrame | None = None) -> DataFrame:
     """The model in which every rating row counts, whatever its value.
 
@@ -66,12 +72,14 @@ def attach_totals(matrix: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def with_terms(rated_cells: DataFrame) -> DataFrame:
-    """Add the ``term`` of a row with ``rating``, ``n`` and ``total``, and its rounded ``hundredths``.
+    """Add the ``term`` of a row with ``rating``, ``n`` and ``total``, and its rounded value.
 
-    Dividing before multiplying would move some terms across a rounding boundary.
+    That is ``outsized + hundredths / 100``. The two parts are summed apart, so that a huge term neither overflows
+    nor swallows the small ones. Dividing before multiplying would move some terms across a rounding boundary.
     """
     terms = rated_cells.selectExpr("*", "rating * n / total AS term")
-    return terms.selectExpr("*", f"{hundredths('term')} AS hundredths")
+    terms = terms.selectExpr("*", f"{outsized_part('term')} AS outsized").selectExpr("*", "term - outsized AS rest")
+    return terms.selectExpr("*", f"{hundredths('rest')} AS hundredths").drop("rest")
 
 
 def candidate_terms(ratings: DataFrame, model: DataFrame, marks: DataFrame | None = None) -> DataFrame:
@@ -107,7 +115,7 @@ def score(
     ratings: DataFrame, model: DataFrame, exclude: DataFrame | None = None, round_terms: bool = True
 ) -> DataFrame:
     """``user_id``, ``item_id`` and ``score`` for every candidate with a term, zero scores included."""
-    return aggregate_terms(ratings, model, {"score": ROUNDED_SCORE if round_terms else UNROUNDED_SCORE}, exclude)
+    return aggregate_terms(ratings, model, {"score": rounded_sum() if round_terms else UNROUNDED_SCORE}, exclude)
 
 
 def unseen_scores(ratings: DataFrame, *also_seen: DataFrame) -> DataFrame:

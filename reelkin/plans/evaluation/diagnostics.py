@@ -32,8 +32,9 @@ def rounding_report(ratings: DataFrame, model: DataFrame) -> DataFrame:
     """Per candidate item: its terms and scores, how many of them rounding makes zero, and both sums."""
     per_score = {
         "n_terms": "sum(copies)",
-        "n_erased": "sum(IF(term <> 0 AND hundredths = 0, copies, 0))",
-        "rounded": "sum(copies * hundredths)",
+        "n_erased": "sum(IF(term <> 0 AND outsized = 0 AND hundredths = 0, copies, 0))",
+        "outsized": "sum(copies * outsized)",
+        "hundredths": "sum(copies * hundredths)",
         "unrounded": "sum(copies * term)",
     }
     return (
@@ -43,8 +44,8 @@ def rounding_report(ratings: DataFrame, model: DataFrame) -> DataFrame:
             F.expr("sum(n_terms) AS n_terms"),
             F.expr("sum(n_erased) AS n_erased"),
             F.expr("count(*) AS n_scores"),
-            F.expr("count_if(rounded = 0) AS n_zero_scores"),
-            F.expr("sum(rounded) / 100 AS rounded_sum"),
+            F.expr("count_if(outsized + hundredths / 100 = 0) AS n_zero_scores"),
+            F.expr("sum(outsized) + sum(hundredths) / 100 AS rounded_sum"),
             F.expr("sum(unrounded) AS unrounded_sum"),
         )
     )

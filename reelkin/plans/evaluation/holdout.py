@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelkin.columns import USER_ITEM
 from reelkin.operators.joins import lookup
 from reelkin.operators.ranking import top_per_group
-from reelkin.operators.scoring import LIST_SIZE, aggregate_terms, model_of_ratings, pruned_model, score, top_lists
+from reelkin.operators.scoring import LIST_SIZE, aggregate_terms, model_of_ratings, pruned_model, rounded_sum, score, top_lists
 from reelkin.operators.timelines import split_at
 from reelkin.plans.cutoffs import HOLDOUT_START
 from reelkin.sources.tables import DataFolder
@@ -50,7 +50,7 @@ def compare_neighborhoods(earlier: DataFrame, later: DataFrame, sizes: Sequence[
     A smaller model is part of the largest, so all sizes are scored in one pass over that one's terms.
     """
     model = pruned_model(earlier, max(sizes))
-    per_size = {f"top_{k}": f"sum(copies * hundredths) FILTER (WHERE neighbor_rank <= {k})" for k in sizes}
+    per_size = {f"top_{k}": rounded_sum(f"neighbor_rank <= {k}") for k in sizes}
     stacked = ", ".join(f"{k}, top_{k}" for k in sizes)
     scores = (
         aggregate_terms(earlier, model, per_size, exclude=earlier)

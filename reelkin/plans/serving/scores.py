@@ -56,7 +56,7 @@ def score_terms(spark: SparkSession, data_dir: str) -> DataFrame:
         "total",
         "copies",
         "term",
-        "hundredths / 100 AS rounded_term",
+        "outsized + hundredths / 100 AS rounded_term",
     )
 
 

@@ -10,9 +10,9 @@ from reelkin.operators.lists import count_copies
 from reelkin.operators.ranking import top_per_group
 from reelkin.operators.scoring import (
     LIST_SIZE,
-    ROUNDED_SCORE,
     model_of_ratings,
     pruned_model,
+    rounded_sum,
     score,
     top_lists,
     unseen_scores,
@@ -32,7 +32,7 @@ def explain(picks: DataFrame, ratings: DataFrame, model: DataFrame, n_reasons: i
     contributions = (
         with_terms(lookup(picked, model, ["item_a", "item_b"], "inner"))
         .groupBy("user_id", "item_b", "score", "item_a", "n")
-        .agg(F.expr(f"{ROUNDED_SCORE} AS contribution"))
+        .agg(F.expr(f"{rounded_sum()} AS contribution"))
     )
     reasons = top_per_group(contributions, "user_id, item_b", "contribution DESC, item_a", n_reasons, "reason_rank")
     return reasons.selectExpr(

@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import permutations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -61,3 +62,12 @@ def test_top_lists_are_the_same_by_the_plan_for_the_largest_inputs(spark, odd_da
     monkeypatch.setattr(grid, "MAX_STRETCH", 2)
     monkeypatch.setattr(grid, "BLIND_COPIES", 1)
     assert_matches_spec(top_recommendations(spark, odd_data).toArrow(), "top_recommendations", odd_data)
+
+
+def test_huge_terms_neither_overflow_nor_swallow_small_ones(spark):
+    model = model_of_cells(frame(spark, CELLS, [(item, 9, 1) for item in (1, 2, 3, 9)]))
+    orders = enumerate(permutations([1e15, 0.25, -1e15]))
+    ratings = [(user, item, rating) for user, order in orders for item, rating in enumerate(order, start=1)]
+    ratings += [(6, 1, 1e307), (7, 1, 3e12 + 0.125), (7, 2, 0.01)]
+    expected = [*((user, 9, 0.25) for user in range(6)), (6, 9, 1e307), (7, 9, 3000000000000.13)]
+    assert rows(score(frame(spark, RATINGS, ratings), model)) == expected
