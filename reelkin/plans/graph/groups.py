@@ -1,7 +1,5 @@
 """Groups in the rating graph: its islands, its communities of taste and its dense core."""
 
-import itertools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +9,6 @@ from reelkin.operators.joins import lookup, lookup_both_items
 from reelkin.sources.tables import DataFolder
 from reelkin.storage.scratch import LoopState, materialize
 
-# The shrinking edge table of the core search is written again after this many removals.
-REMOVALS_PER_SAVE = 3
-
 
 def connected_components(items: DataFrame, links: DataFrame) -> DataFrame:
     """Give each of the ``items`` a ``label`` that it shares with exactly the items it is linked to by any chain.
@@ -93,18 +88,23 @@ def _vote(entries: DataFrame, labels: DataFrame) -> DataFrame:
 def dense_core(pairs: DataFrame, min_degree: int) -> DataFrame:
     """The largest subset of distinct ``pairs`` in which every user and item has ``min_degree`` partners.
 
-    Users and items are peeled in turn. Once both sides have been peeled, a side that loses nobody leaves
-    the other unchanged too, and the search is over.
+    Each pair comes with its ``user_degree`` and ``item_degree`` in that subset. Degrees are counted once. After
+    that a step removes the vertices that have fallen short and subtracts only their edges from their partners.
     """
+    pairs = materialize(pairs)
+    vertex = ["is_user", "id"]
+    edges = pairs.selectExpr("true AS is_user", "user_id AS id", "item_id AS partner").union(
+        pairs.selectExpr("false", "item_id", "user_id")
+    )
     state = LoopState()
-    pairs = state.save(pairs)
-    for turn, key in enumerate(itertools.cycle(["user_id", "item_id"]), start=1):
-        weak = materialize(pairs.groupBy(key).count().where(f"count < {min_degree}").select(key))
-        if turn > 1 and weak.isEmpty():
-            break
-        pairs = lookup(pairs, weak, key, "left_anti")
-        if turn % REMOVALS_PER_SAVE == 0:
-            pairs = state.save(pairs)
+    degrees = state.save(edges.groupBy(*vertex).agg(F.expr("count(*) AS degree")))
+    while not (falling := degrees.where(f"degree < {min_degree}")).isEmpty():
+        cut = lookup(edges, falling, vertex, "left_semi").selectExpr("NOT is_user AS is_user", "partner AS id")
+        standing = degrees.where(f"degree >= {min_degree}").join(cut.groupBy(*vertex).count(), vertex, "left")
+        degrees = state.save(standing.selectExpr(*vertex, "degree - coalesce(count, 0) AS degree"))
+    for side, condition in (("user", "is_user"), ("item", "NOT is_user")):
+        survivors = degrees.where(condition).selectExpr(f"id AS {side}_id", f"degree AS {side}_degree")
+        pairs = lookup(pairs, survivors, f"{side}_id", "inner")
     return pairs
 
 
@@ -134,9 +134,4 @@ def dense_rating_core(spark: SparkSession, data_dir: str, min_degree: int = 5) -
 
     Returns the surviving pairs with both degrees, a sound basis for experiments. There may be none.
     """
-    pairs = DataFolder(spark, data_dir).ratings().select("user_id", "item_id").distinct()
-    described = core = dense_core(pairs, min_degree)
-    for side in ("user", "item"):
-        degrees = core.groupBy(f"{side}_id").agg(F.expr(f"count(*) AS {side}_degree"))
-        described = lookup(described, degrees, f"{side}_id")
-    return described
+    return dense_core(DataFolder(spark, data_dir).ratings().select("user_id", "item_id").distinct(), min_degree)

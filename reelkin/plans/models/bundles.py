@@ -17,6 +17,9 @@ from reelkin.session import parallelism
 from reelkin.sources.tables import DataFolder
 from reelkin.storage.scratch import materialize
 
+# One task extends a projection by this many of its items at most.
+EXTENSIONS_PER_ROW = 64
+
 
 def frequent_sets(baskets: Baskets, min_support: int, max_size: int) -> DataFrame:
     """The ``items`` (ascending, joined by commas), ``size`` and ``support`` of every frequent set.
@@ -55,10 +58,16 @@ def _narrow(projections: DataFrame, frequent: DataFrame) -> DataFrame:
 
 
 def _extend_prefixes(projections: DataFrame) -> DataFrame:
-    """Move each item of ``rest`` but the last to the prefix in turn, keeping the items after it."""
+    """Move each item of ``rest`` but the last to the prefix in turn, keeping the items after it.
+
+    A long ``rest`` is first cut into ranges of positions, so that many tasks share its quadratic output.
+    """
     return (
-        projections.repartition(parallelism(projections.sparkSession))
-        .selectExpr("*", "posexplode(rest) AS (position, item)")
+        projections.where("size(rest) > 1")
+        .selectExpr("*", f"explode(sequence(1, size(rest) - 1, {EXTENSIONS_PER_ROW})) AS start")
+        .selectExpr("prefix", "slice(rest, start, size(rest)) AS rest")
+        .repartition(parallelism(projections.sparkSession))
+        .selectExpr("*", f"posexplode(slice(rest, 1, {EXTENSIONS_PER_ROW})) AS (position, item)")
         .where("position + 1 < size(rest)")
         .selectExpr("concat_ws(',', prefix, item) AS prefix", "slice(rest, position + 2, size(rest)) AS rest")
     )

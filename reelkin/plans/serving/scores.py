@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from reelkin.columns import USER_ITEM
 from reelkin.operators.baskets import Baskets
 from reelkin.operators.grid import Grid
-from reelkin.operators.joins import lookup
 from reelkin.operators.listing import recommendations
-from reelkin.operators.scoring import candidate_terms, model_of_cells, model_of_ratings, score
+from reelkin.operators.lists import count_copies
+from reelkin.operators.scoring import model_of_cells, model_of_ratings, score, with_terms
 from reelkin.sources.tables import DataFolder
 from reelkin.storage.scratch import materialize
 
@@ -17,14 +17,13 @@ def estimate_ratings(ratings: DataFrame, wanted: DataFrame) -> DataFrame:
     """For each ``wanted`` user and unrated item, the user's mean rating weighted by co-occurrence with it.
 
     ``support`` is the sum of the weights; without any, ``estimate`` is null. Each wanted item meets only
-    its own user's ratings, which is far less work than scoring all of that user's candidates.
+    its own user's ratings, which is far less work than scoring all of that user's candidates. Only the matrix
+    rows of wanted items are built, and they travel to the meetings, which are never shuffled.
     """
     rated = materialize(ratings.groupBy(*USER_ITEM).agg(F.expr("count(*) AS weight"), F.expr("sum(rating) AS stars")))
     unrated = materialize(wanted.select(*USER_ITEM).distinct().join(rated, USER_ITEM, "left_anti"))
-    meetings = Grid.of(ratings.sparkSession, "item_a", "item_b").join(
-        rated.withColumnRenamed("item_id", "item_a"), unrated.withColumnRenamed("item_id", "item_b"), "user_id"
-    )
-    votes = lookup(meetings, Baskets(rated).matrix(), ["item_a", "item_b"]).selectExpr(
+    cells = Baskets(rated).matrix_rows(unrated.select("item_id").distinct()).toDF("item_b", "item_a", "n")
+    votes = _rated_cells(rated, unrated, cells).selectExpr(
         "user_id", "item_b AS item_id", "weight * n AS support", "stars * n AS stars"
     )
     return (
@@ -34,32 +33,48 @@ def estimate_ratings(ratings: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def score_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score ``ratings`` against their own model and keep every candidate, rated items included."""
-    ratings = DataFolder(spark, data_dir).ratings()
-    return score(ratings, model_of_ratings(ratings))
-
-
-def score_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the terms behind the scoring job's scores, before and after rounding, to trace a disputed score.
+def trace_terms(ratings: DataFrame, model: DataFrame, disputed: DataFrame) -> DataFrame:
+    """The terms, before and after rounding, that ``ratings`` give to the ``disputed`` pairs of user and item.
 
-    Equal terms from repeated requests or cells share a row, with their number in ``copies``.
+    Equal terms from repeated ratings or cells share a row, with their number in ``copies``.
     """
-    data = DataFolder(spark, data_dir)
-    terms = candidate_terms(data.records("request_lines"), model_of_cells(data.records("matrix_lines")))
-    return terms.selectExpr(
+    met = _rated_cells(count_copies(ratings, *USER_ITEM, "rating"), disputed.select(*USER_ITEM).distinct(), model)
+    return with_terms(met).selectExpr(
         "user_id",
         "item_a",
-        "item_id AS item_b",
+        "item_b",
         "rating",
         "n",
         "total",
-        "copies",
+        "copies * cell_copies AS copies" if "cell_copies" in model.columns else "copies",
         "term",
         "outsized + hundredths / 100 AS rounded_term",
     )
 
 
+def _rated_cells(rated: DataFrame, wanted: DataFrame, cells: DataFrame) -> DataFrame:
+    """The cells that lead from a user's rated items (``item_a``) to their wanted ones (``item_b``)."""
+    grid = Grid.of(rated.sparkSession, "item_a", "item_b")
+    sides = rated.withColumnRenamed("item_id", "item_a"), wanted.withColumnRenamed("item_id", "item_b")
+    return grid.join_cells(grid.join(*sides, "user_id"), cells)
+
+
+def score_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score ``ratings`` against their own model and keep every candidate, rated items included."""
+    ratings = DataFolder(spark, data_dir).ratings()
+    return score(ratings, model_of_ratings(ratings))
+
+
+def score_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the saved scores of ``score_lines``: show the terms that the scoring job gives those users and items.
+
+    The terms come from ``request_lines`` and ``matrix_lines``. A pair that gets none has no row.
+    """
+    data = DataFolder(spark, data_dir)
+    model = model_of_cells(data.records("matrix_lines"))
+    return trace_terms(data.records("request_lines"), model, data.records("score_lines"))
+
+
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole recommender on the typed tables: every candidate that ``watch_log`` lacks, with its title."""
     data = DataFolder(spark, data_dir)

@@ -7,13 +7,16 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
+from reelkin.operators.baskets import Baskets
 from reelkin.operators.lists import count_copies, joined_lists
 from reelkin.operators.minhash import similar_sets
 from reelkin.operators.ranking import number_rows
 from reelkin.operators.timelines import latest_before, session_items
 from reelkin.plans.graph.groups import connected_components, dense_core
+from reelkin.plans.models import bundles
 from reelkin.plans.models.counts import cap_histories
 from reelkin.plans.serving import fallback
+from reelkin.plans.serving.scores import estimate_ratings, trace_terms
 from tests.support import frame, rows
 
 
@@ -81,7 +84,9 @@ def test_components_follow_chains_of_any_length(spark):
 def test_peeling_runs_down_a_tail_until_only_the_core_is_left(spark):
     core = [(user, item) for user in (0, 1) for item in (0, 1)]
     tail = [(step, item) for step in range(2, 7) for item in (step - 1, step)]
-    assert rows(dense_core(frame(spark, "user_id int, item_id int", core + tail), 2)) == core
+    hot_user = [(0, item) for item in range(100, 400)]
+    pairs = frame(spark, "user_id int, item_id int", core + tail + hot_user)
+    assert rows(dense_core(pairs, 2)) == [(*pair, 2, 2) for pair in core]
 
 
 def test_identical_sets_pair_with_each_other_and_with_their_near_copies(spark):
@@ -92,3 +97,26 @@ def test_identical_sets_pair_with_each_other_and_with_their_near_copies(spark):
         for a, b in itertools.combinations([1, 2, 5, 7, 9], 2)
     ]
     assert rows(similar_sets(members, 10, Fraction(7, 10), background=0.2)) == expected
+
+
+def test_a_long_history_is_extended_by_all_tasks_and_mined_in_full(spark, monkeypatch):
+    monkeypatch.setattr(bundles, "EXTENSIONS_PER_ROW", 2)
+    extended = bundles._extend_prefixes(spark.sql("SELECT string(NULL) AS prefix, sequence(1, 200) AS rest"))
+    per_task = [n for _, n in rows(extended.groupBy(F.spark_partition_id()).agg(F.sum(F.size("rest"))))]
+    assert sum(per_task) == 200 * 199 / 2 and max(per_task) < 0.4 * sum(per_task)
+
+    twins = Baskets.distinct(spark.range(14).selectExpr("id % 2 AS user_id", "id DIV 2 AS item_id"))
+    sets = [items for size in (2, 3) for items in itertools.combinations("0123456", size)]
+    assert rows(bundles.frequent_sets(twins, 2, 3)) == sorted((",".join(items), len(items), 2) for items in sets)
+
+
+def test_a_user_who_is_heavy_on_both_sides_gets_every_estimate_and_term(spark):
+    heavy = [(1, item, float(item % 5)) for item in range(60)]
+    ratings = frame(spark, "user_id bigint, item_id bigint, rating double", heavy + [(2, i, 3.0) for i in range(58, 90)])
+    wanted = spark.range(60, 120).selectExpr("1L AS user_id", "id AS item_id")
+    expected = [(1, item, 2, 3.5) if item < 90 else (1, item, 0, None) for item in range(60, 120)]
+    assert rows(estimate_ratings(ratings, wanted)) == expected
+
+    model = spark.range(200).selectExpr("id % 60 AS item_a", "id AS item_b", "1L AS n", "8L AS total")
+    traced = rows(trace_terms(ratings, model, wanted).select("user_id", "item_a", "item_b", "rounded_term"))
+    assert traced == [(1, item, item + 60, round(rating / 8, 2)) for _, item, rating in heavy]
