@@ -6,7 +6,7 @@ from reelkin.plans.graph import groups, walks
 from reelkin.plans.intake import audits, groupings, imports
 from reelkin.plans.learning import biases, factors, reranker, segments, tastes
 from reelkin.plans.models import bundles, counts, similarity
-from reelkin.plans.serving import fallback, scores, top_lists
+from reelkin.plans.serving import fallback, scores, top_lists, variety
 from reelkin.plans.sketches import pairs, summaries
 from reelkin.plans.upkeep import merges, served_lists, stored_model
 from reelkin.streaming import ratings, serving, viewings
@@ -53,6 +53,8 @@ QUERIES = (
     top_lists.pruned_model_recommendations,
     top_lists.latest_rating_recommendations,
     top_lists.item_audiences,
+    variety.diversified_recommendations,
+    variety.starter_items,
     diagnostics.pair_load_profile,
     diagnostics.rounding_loss,
     diagnostics.catalog_exposure,
