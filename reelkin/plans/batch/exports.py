@@ -12,7 +12,7 @@ from reelkin.sources import sinks
 from reelkin.sources.tables import DataFolder
 from reelkin.sources.text import read_lines
 from reelkin.storage.files import require_absent
-from reelkin.storage.scratch import scratch_path
+from reelkin.storage.scratch import scratch_path, tidy
 
 # A title may hold tabs and colons, so it runs from the first tab to the last colon.
 _RECOMMENDATION_LINE = r"(?s)\A([^\t]*)\t(.*):([^:]*)\z"
@@ -29,6 +29,7 @@ def read_recommendation_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+@tidy
 def export_recommendations_ordered(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the listing job's lines sorted by user, item and score from the first file to the last."""
     data, output = DataFolder(spark, data_dir), output or scratch_path(spark)
@@ -38,6 +39,7 @@ def export_recommendations_ordered(spark: SparkSession, data_dir: str, output: s
     return read_recommendation_export(spark, output)
 
 
+@tidy
 def export_matrix_ordered(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the matrix of ``ratings`` sorted bytewise by ``a:b`` from the first file to the last."""
     output = output or scratch_path(spark)

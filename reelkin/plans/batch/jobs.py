@@ -19,7 +19,7 @@ from reelkin.sources.formats import OnMalformed
 from reelkin.sources.tables import DataFolder
 from reelkin.sources.text import read_lines, read_records
 from reelkin.storage.files import require_absent
-from reelkin.storage.scratch import materialize, scratch_path
+from reelkin.storage.scratch import materialize, scratch_path, tidy
 
 
 def read_titles(
@@ -113,6 +113,7 @@ def store_recommendations(recommendations: DataFrame, output: str, ordered: bool
     return recommendations
 
 
+@tidy
 def user_history_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the history job on ``rating_lines``, so that each user's ratings can be fetched as one line.
 
@@ -128,6 +129,7 @@ def user_history_job(spark: SparkSession, data_dir: str, output: str | None = No
     )
 
 
+@tidy
 def cooccurrence_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the co-occurrence job on ``history_lines``, which yields a model without the raw ratings.
 
@@ -138,6 +140,7 @@ def cooccurrence_job(spark: SparkSession, data_dir: str, output: str | None = No
     return read_records(spark, output, formats.MATRIX)
 
 
+@tidy
 def scoring_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the scoring job on ``request_lines``, reusing the model saved in ``matrix_lines``.
 
@@ -148,6 +151,7 @@ def scoring_job(spark: SparkSession, data_dir: str, output: str | None = None) -
     return read_records(spark, output, formats.SCORES)
 
 
+@tidy
 def recommendation_list_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the listing job, which makes the scores in ``score_lines`` fit to show to their users.
 

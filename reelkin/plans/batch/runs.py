@@ -15,7 +15,7 @@ from reelkin.sources.formats import OnMalformed
 from reelkin.sources.tables import DataFolder
 from reelkin.sources.text import read_records
 from reelkin.storage.files import listing_digest, require_absent
-from reelkin.storage.scratch import materialize, scratch_path
+from reelkin.storage.scratch import materialize, scratch_path, tidy
 from reelkin.storage.tables import Table
 
 Stage = Literal["histories", "matrix", "scores", "recommendations"]
@@ -135,6 +135,7 @@ def run_resumably(
     return done[stop_after]
 
 
+@tidy
 def build_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Go from ``rating_lines`` to a saved matrix in one step, when the histories are of no interest.
 
@@ -145,6 +146,7 @@ def build_model(spark: SparkSession, data_dir: str, output: str | None = None) -
     return read_records(spark, output, formats.MATRIX)
 
 
+@tidy
 def recommend_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run all four jobs, from raw rating, watch and title lines to everyone's recommendations.
 
@@ -156,6 +158,7 @@ def recommend_end_to_end(spark: SparkSession, data_dir: str, output: str | None
     return run_all_jobs(spark, *inputs, *(f"{output}/{stage}" for stage in STAGE_SCHEMAS), "skip")
 
 
+@tidy
 def recommend_after_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split a run into two sittings: one stops after the matrix, and the next carries on from there.
 
@@ -167,6 +170,7 @@ def recommend_after_restart(spark: SparkSession, data_dir: str, output: str | No
     return run_resumably(spark, ratings, titles, output, "skip")
 
 
+@tidy
 def recommend_for_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer the ratings in ``request_lines`` with recommendations, without letting them shape the model.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.scoring import aggregate_terms, model_of_ratings, top_lists, unseen_scores
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import materialize
+from reelkin.storage.scratch import materialize, tidy
 
 
 def history_bands(ratings: DataFrame) -> DataFrame:
@@ -69,17 +69,20 @@ def exposure_report(scores: DataFrame, ratings: DataFrame, titles: DataFrame) ->
     )
 
 
+@tidy
 def pair_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of ratings per user with each band's share of the pairs, for sizing a model build."""
     return history_bands(DataFolder(spark, data_dir).ratings())
 
 
+@tidy
 def rounding_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set rounded against unrounded terms for each candidate, as evidence for or against ``round_terms``."""
     ratings = DataFolder(spark, data_dir).ratings()
     return rounding_report(ratings, model_of_ratings(ratings))
 
 
+@tidy
 def catalog_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each item's appearances in the top lists, to spot favourites and items that nobody is shown."""
     data = DataFolder(spark, data_dir)

@@ -15,7 +15,7 @@ from reelkin.operators.scoring import LIST_SIZE, aggregate_terms, model_of_ratin
 from reelkin.operators.timelines import split_at
 from reelkin.plans.cutoffs import HOLDOUT_START
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import materialize
+from reelkin.storage.scratch import materialize, tidy
 
 
 def ranking_quality(earlier: DataFrame, later: DataFrame, list_size: int = LIST_SIZE) -> DataFrame:
@@ -69,11 +69,13 @@ def compare_neighborhoods(earlier: DataFrame, later: DataFrame, sizes: Sequence[
     return cells.join(results, "n_neighbors", "left").fillna(0)
 
 
+@tidy
 def holdout_ranking_quality(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START) -> DataFrame:
     """Back-test the top lists: make them as of ``cutoff``, and report each user's recall and NDCG after it."""
     return ranking_quality(*split_at(DataFolder(spark, data_dir).ratings(), "rated_at", cutoff))
 
 
+@tidy
 def neighborhood_size_search(
     spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START, sizes: Sequence[int] = (5, 20, 100)
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from reelkin.operators.baskets import Baskets
 from reelkin.operators.timelines import split_at
 from reelkin.plans.cutoffs import DELIVERY_START
 from reelkin.sources.tables import DataFolder
+from reelkin.storage.scratch import tidy
 
 
 def unusual_days(ratings: DataFrame, min_raters: int, factor: int, baseline_days: int) -> DataFrame:
@@ -56,6 +57,7 @@ def neighbor_turnover(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def rating_bursts(
     spark: SparkSession, data_dir: str, min_raters: int = 3, factor: int = 5, baseline_days: int = 28
 ) -> DataFrame:
@@ -63,6 +65,7 @@ def rating_bursts(
     return unusual_days(DataFolder(spark, data_dir).ratings(), min_raters, factor, baseline_days)
 
 
+@tidy
 def neighbor_drift(
     spark: SparkSession, data_dir: str, cutoff: datetime = DELIVERY_START, n_neighbors: int = 10
 ) -> DataFrame:

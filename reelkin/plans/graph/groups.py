@@ -7,7 +7,7 @@ from reelkin.operators.baskets import Baskets, mirror
 from reelkin.operators.grid import Grid
 from reelkin.operators.joins import lookup, lookup_both_items
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import LoopState, materialize
+from reelkin.storage.scratch import LoopState, materialize, tidy
 
 
 def connected_components(items: DataFrame, links: DataFrame) -> DataFrame:
@@ -113,6 +113,7 @@ def _with_group_facts(labels: DataFrame, *facts: str) -> DataFrame:
     return lookup(labels, labels.groupBy("label").agg(*map(F.expr, facts)), "label")
 
 
+@tidy
 def item_components(spark: SparkSession, data_dir: str, min_raters: int = 2) -> DataFrame:
     """Split the catalog into connected parts, between which the count model has no solid bridge.
 
@@ -123,12 +124,14 @@ def item_components(spark: SparkSession, data_dir: str, min_raters: int = 2) ->
     return _with_group_facts(labels, "min(item_id) AS component_id", "count(*) AS component_size").drop("label")
 
 
+@tidy
 def item_communities(spark: SparkSession, data_dir: str, n_steps: int = 10) -> DataFrame:
     """Let each item repeatedly adopt its neighbours' commonest label, which yields genre-like groups."""
     labels = propagate_labels(Baskets.distinct(DataFolder(spark, data_dir).ratings()), n_steps)
     return _with_group_facts(labels, "count(*) AS community_size").withColumnRenamed("label", "community_id")
 
 
+@tidy
 def dense_rating_core(spark: SparkSession, data_dir: str, min_degree: int = 5) -> DataFrame:
     """Strip away thinly rated users and items until all that remain have ``min_degree`` partners.
 

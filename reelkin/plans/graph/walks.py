@@ -12,7 +12,7 @@ from reelkin.operators.joins import lookup
 from reelkin.operators.listing import exclude_watched
 from reelkin.session import parallelism
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import materialize
+from reelkin.storage.scratch import materialize, tidy
 
 # Planning time grows with the length of a plan, so the walk is saved after this many steps.
 STEPS_PER_SAVE = 2
@@ -60,11 +60,13 @@ def spread_interest(seeds: DataFrame, links: DataFrame, n_steps: int, decay: flo
     return reached.agg(F.expr("min(hops) AS hops"), F.expr("sum(score) AS score"))
 
 
+@tidy
 def item_centrality(spark: SparkSession, data_dir: str, n_steps: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over co-occurrence: a measure of general appeal that needs no knowledge of the user."""
     return centrality(Baskets.counted(DataFolder(spark, data_dir).ratings()), n_steps, damping)
 
 
+@tidy
 def multi_hop_recommendations(
     spark: SparkSession, data_dir: str, n_links: int = 10, n_steps: int = 3, liked_from: float = 4.0
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from reelkin.sources import formats
 from reelkin.sources.formats import LineFormat
 from reelkin.sources.tables import LINE_TABLES, DataFolder
 from reelkin.sources.text import read_lines
+from reelkin.storage.scratch import tidy
 
 
 def file_report(lines: DataFrame, line_format: LineFormat) -> DataFrame:
@@ -79,6 +80,7 @@ def lookup_report(
     )
 
 
+@tidy
 def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lint all seven line tables, to learn which files need mending before a strict run trips over them.
 
@@ -94,6 +96,7 @@ def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
+@tidy
 def audit_saved_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether ``matrix_lines`` is intact: symmetric, with a diagonal, and with one line per cell.
 
@@ -102,6 +105,7 @@ def audit_saved_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix_report(DataFolder(spark, data_dir).records("matrix_lines"))
 
 
+@tidy
 def missing_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids that the joins of scoring and listing would pass over in silence.
 

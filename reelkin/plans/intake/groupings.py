@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkin.operators.histories import pack_histories
 from reelkin.operators.lists import count_copies, joined_lists
 from reelkin.sources.tables import DataFolder
+from reelkin.storage.scratch import tidy
 
 
 def neighbor_lists(cells: DataFrame) -> DataFrame:
@@ -20,16 +21,19 @@ def viewing_lists(viewings: DataFrame) -> DataFrame:
     return lists.selectExpr("user_id", "n_entries AS n_views", "entries AS item_ids")
 
 
+@tidy
 def item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn ``matrix_lines`` into an adjacency list, so that one read gives an item's whole row and total."""
     return neighbor_lists(DataFolder(spark, data_dir).records("matrix_lines"))
 
 
+@tidy
 def watched_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten ``watch_log`` into one sorted string of item ids per user, with an entry for every row."""
     return viewing_lists(DataFolder(spark, data_dir).viewings())
 
 
+@tidy
 def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack ``ratings`` into one string of ``item:rating`` entries per user, as the history job does for text."""
     return pack_histories(DataFolder(spark, data_dir).ratings())

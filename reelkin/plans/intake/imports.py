@@ -12,7 +12,7 @@ from reelkin.sources import formats
 from reelkin.sources.tables import DataFolder
 from reelkin.sources.text import read_lines
 from reelkin.storage.files import require_absent
-from reelkin.storage.scratch import materialize, scratch_path
+from reelkin.storage.scratch import materialize, scratch_path, tidy
 
 RATING_SOURCES = {"csv": formats.RATINGS, "tsv": formats.REQUESTS}
 
@@ -35,6 +35,7 @@ def import_rating_files(spark: SparkSession, paths: Mapping[str, str], output: s
     return materialize(accepted, f"{output}/ratings"), materialize(rejected, f"{output}/quarantine")
 
 
+@tidy
 def import_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert ``rating_lines`` and ``request_lines`` to Parquet, setting bad lines aside rather than losing them.
 
@@ -48,6 +49,7 @@ def import_ratings(spark: SparkSession, data_dir: str, output: str | None = None
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
+@tidy
 def unpack_histories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Recover single ratings from ``history_lines`` and store them, each with its line and place in it."""
     histories = DataFolder(spark, data_dir).records("history_lines", numbered=True)
@@ -55,6 +57,7 @@ def unpack_histories(spark: SparkSession, data_dir: str, output: str | None = No
     return materialize(entries, output)
 
 
+@tidy
 def latest_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the renamings in ``title_lines`` to the name that each item has now.
 

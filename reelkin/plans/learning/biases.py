@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.bipartite import BipartiteGraph
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import materialize
+from reelkin.storage.scratch import materialize, tidy
 
 MAX_ITERATIONS = 500
 
@@ -72,6 +72,7 @@ def _solve_item_biases(graph: BipartiteGraph, penalty: float, tolerance: float)
     raise RuntimeError(f"The biases did not reach a tolerance of {tolerance} in {MAX_ITERATIONS} iterations.")
 
 
+@tidy
 def learned_rating_biases(
     spark: SparkSession, data_dir: str, penalty: float = 5.0, tolerance: float = 0.009
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from reelkin.plans.cutoffs import HOLDOUT_START
 from reelkin.session import parallelism
 from reelkin.sources.tables import DataFolder
 from reelkin.storage.files import require_absent
-from reelkin.storage.scratch import materialize, scratch_path
+from reelkin.storage.scratch import materialize, scratch_path, tidy
 
 # A bias is shrunk as if its user or item had this many further ratings at the mean.
 BIAS_PENALTY = 5
@@ -101,6 +101,7 @@ def _take_out_bias(entries: DataFrame, side: str, prior: float) -> tuple[DataFra
     return facts, entries.withColumn("residual", F.expr("residual - bias")).drop("bias")
 
 
+@tidy
 def learned_rating_factors(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = HOLDOUT_START
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from reelkin.operators.baskets import Baskets
 from reelkin.operators.bipartite import BipartiteGraph
 from reelkin.operators.joins import lookup
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import materialize
+from reelkin.storage.scratch import materialize, tidy
 
 # Dot products are added up in whole multiples of 1 / UNIT. That makes them independent of the order of their
 # terms, so users with the same items always share a segment.
@@ -45,6 +45,7 @@ def segment_users(viewings: DataFrame, n_segments: int, n_steps: int = 8, seed:
         return materialize(graph.gather(users).select("user_id", "n_items", "segment"))
 
 
+@tidy
 def learned_user_segments(spark: SparkSession, data_dir: str, n_segments: int = 8) -> DataFrame:
     """Divide the viewers into ``n_segments`` audiences with k-means, for reporting and campaigns."""
     return segment_users(DataFolder(spark, data_dir).viewings(), n_segments)

@@ -15,7 +15,7 @@ from reelkin.operators.baskets import Baskets
 from reelkin.operators.joins import lookup
 from reelkin.session import parallelism
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import materialize
+from reelkin.storage.scratch import materialize, tidy
 
 # One task extends a projection by this many of its items at most.
 EXTENSIONS_PER_ROW = 64
@@ -73,6 +73,7 @@ def _extend_prefixes(projections: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def frequent_item_sets(
     spark: SparkSession,
     data_dir: str,

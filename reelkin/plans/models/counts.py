@@ -11,7 +11,7 @@ from reelkin.operators.ranking import top_per_group
 from reelkin.operators.scoring import attach_totals
 from reelkin.operators.timelines import session_items
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import materialize
+from reelkin.storage.scratch import materialize, tidy
 
 
 def cap_histories(ratings: DataFrame, max_items: int) -> tuple[DataFrame, DataFrame]:
@@ -48,17 +48,20 @@ def decayed_pairs(ratings: DataFrame, half_life: timedelta, min_raters: int) ->
     return baskets.supported_pairs(min_raters).withColumnsRenamed({"support": "n_raters", "n": "strength"})
 
 
+@tidy
 def cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The co-occurrence matrix of ``ratings``: both orders of every pair, and the diagonal."""
     return Baskets.counted(DataFolder(spark, data_dir).ratings()).matrix()
 
 
+@tidy
 def item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number that each item's scores are divided by, with its rating counts, at linear cost."""
     totals = Baskets.counted(DataFolder(spark, data_dir).ratings()).totals()
     return totals.selectExpr("item_id", "weight AS n_ratings", "support AS n_raters", "diagonal", "total")
 
 
+@tidy
 def normalized_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the matrix with each cell divided by its candidate's total, so that a consumer needs only multiply.
 
@@ -69,6 +72,7 @@ def normalized_matrix(spark: SparkSession, data_dir: str, output: str | None = N
     return materialize(model.selectExpr("item_a", "item_b", "n", "total", "n / total AS weight"), output)
 
 
+@tidy
 def capped_history_model(
     spark: SparkSession, data_dir: str, output: str | None = None, max_items: int = 50
 ) -> DataFrame:
@@ -82,6 +86,7 @@ def capped_history_model(
     return Baskets.distinct(kept).matrix()
 
 
+@tidy
 def time_decayed_model(
     spark: SparkSession, data_dir: str, half_life_days: float = 90.0, min_raters: int = 1
 ) -> DataFrame:
@@ -92,6 +97,7 @@ def time_decayed_model(
     return decayed_pairs(DataFolder(spark, data_dir).ratings(), timedelta(days=half_life_days), min_raters)
 
 
+@tidy
 def session_cooccurrence(spark: SparkSession, data_dir: str, gap_hours: float = 3.0) -> DataFrame:
     """Pair items by viewing session, which shows what goes together in one evening rather than one taste.
 

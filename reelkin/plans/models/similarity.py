@@ -11,7 +11,7 @@ from reelkin.operators.listing import attach_titles
 from reelkin.operators.ranking import top_per_group
 from reelkin.operators.timelines import consecutive_items
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import materialize
+from reelkin.storage.scratch import materialize, tidy
 
 
 def cosine_similarities(ratings: DataFrame, min_raters: int) -> DataFrame:
@@ -56,6 +56,7 @@ def followers(viewings: DataFrame, list_size: int) -> DataFrame:
     return ranked.select("item_id", "list_rank", "next_item_id", "n_viewers")
 
 
+@tidy
 def also_watched(spark: SparkSession, data_dir: str, list_size: int = 10) -> DataFrame:
     """The "viewers also watched" shelf of every item's page, ranked by distinct common viewers."""
     data = DataFolder(spark, data_dir)
@@ -69,11 +70,13 @@ def also_watched(spark: SparkSession, data_dir: str, list_size: int = 10) -> Dat
     )
 
 
+@tidy
 def next_watched_items(spark: SparkSession, data_dir: str, list_size: int = 10) -> DataFrame:
     """List for each item what people watch right after it. Unlike co-occurrence, this has a direction."""
     return followers(DataFolder(spark, data_dir).viewings(), list_size)
 
 
+@tidy
 def similar_items_cosine(spark: SparkSession, data_dir: str, min_raters: int = 3) -> DataFrame:
     """Compare items by the angle between their rating vectors, so that a blockbuster is not close to everything.
 
@@ -82,6 +85,7 @@ def similar_items_cosine(spark: SparkSession, data_dir: str, min_raters: int = 3
     return cosine_similarities(DataFolder(spark, data_dir).ratings(), min_raters)
 
 
+@tidy
 def item_association_rules(
     spark: SparkSession, data_dir: str, min_viewers: int = 5, min_confidence: Fraction = Fraction(1, 2)
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from reelkin.operators.ranking import number_rows, top_per_group
 from reelkin.operators.scoring import LIST_SIZE, top_lists, unseen_scores
 from reelkin.session import parallelism
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import materialize
+from reelkin.storage.scratch import materialize, tidy
 
 # A user's stretch of the chart is handed to tasks in pages of this many places.
 CHART_PAGE = 1024
@@ -48,6 +48,7 @@ def fill_lists(lists: DataFrame, seen: DataFrame, chart: DataFrame, size: int =
     return ranked.select("user_id", "list_rank", "item_id", "score")
 
 
+@tidy
 def popular_fallback(spark: SparkSession, data_dir: str, list_size: int = LIST_SIZE) -> DataFrame:
     """Top lists that also cover newcomers: where the model runs out, the most watched unseen items take over.
 

@@ -10,7 +10,7 @@ from reelkin.operators.listing import recommendations
 from reelkin.operators.lists import count_copies
 from reelkin.operators.scoring import model_of_cells, model_of_ratings, score, with_terms
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import materialize
+from reelkin.storage.scratch import materialize, tidy
 
 
 def estimate_ratings(ratings: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -59,12 +59,14 @@ def _rated_cells(rated: DataFrame, wanted: DataFrame, cells: DataFrame) -> DataF
     return grid.join_cells(grid.join(*sides, "user_id"), cells)
 
 
+@tidy
 def score_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score ``ratings`` against their own model and keep every candidate, rated items included."""
     ratings = DataFolder(spark, data_dir).ratings()
     return score(ratings, model_of_ratings(ratings))
 
 
+@tidy
 def score_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the saved scores of ``score_lines``: show the terms that the scoring job gives those users and items.
 
@@ -75,18 +77,21 @@ def score_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_terms(data.records("request_lines"), model, data.records("score_lines"))
 
 
+@tidy
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole recommender on the typed tables: every candidate that ``watch_log`` lacks, with its title."""
     data = DataFolder(spark, data_dir)
     return recommendations(data.ratings(), data.table("titles"), watched=data.viewings())
 
 
+@tidy
 def unrounded_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All unrated candidates with full-precision scores, for catalogs where most terms are below a hundredth."""
     data = DataFolder(spark, data_dir)
     return recommendations(data.ratings(), data.table("titles"), round_terms=False)
 
 
+@tidy
 def neighbor_rating_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guess the stars that a viewer did not leave, from their own ratings of related items.
 

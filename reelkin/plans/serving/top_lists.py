@@ -19,7 +19,7 @@ from reelkin.operators.scoring import (
     with_terms,
 )
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import materialize, scratch_path
+from reelkin.storage.scratch import materialize, scratch_path, tidy
 from reelkin.storage.tables import Table
 
 TITLED_LISTS_SCHEMA = "user_id bigint, list_rank int, item_id bigint, title string, score double"
@@ -40,6 +40,7 @@ def explain(picks: DataFrame, ratings: DataFrame, model: DataFrame, n_reasons: i
     )
 
 
+@tidy
 def top_recommendations(
     spark: SparkSession, data_dir: str, output: str | None = None, list_size: int = LIST_SIZE
 ) -> DataFrame:
@@ -54,6 +55,7 @@ def top_recommendations(
     return serving.read()
 
 
+@tidy
 def explain_best_recommendation(spark: SparkSession, data_dir: str, n_reasons: int = 3) -> DataFrame:
     """Justify each user's first pick by naming the ratings that earned it most of its score."""
     data = DataFolder(spark, data_dir)
@@ -63,6 +65,7 @@ def explain_best_recommendation(spark: SparkSession, data_dir: str, n_reasons: i
     return explain(best, ratings, model, n_reasons)
 
 
+@tidy
 def pruned_model_recommendations(
     spark: SparkSession, data_dir: str, output: str | None = None, n_neighbors: int = 50
 ) -> DataFrame:
@@ -75,11 +78,13 @@ def pruned_model_recommendations(
     return top_lists(score(ratings, pruned_model(ratings, n_neighbors, output), exclude=ratings))
 
 
+@tidy
 def latest_rating_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top lists in which a user counts once per item, with the last rating they gave it."""
     return top_lists(unseen_scores(materialize(current_ratings(DataFolder(spark, data_dir).ratings()))))
 
 
+@tidy
 def item_audiences(spark: SparkSession, data_dir: str, audience_size: int = 20) -> DataFrame:
     """Rank users per item instead of items per user, to pick the recipients of a promotion.
 

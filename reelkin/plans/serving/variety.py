@@ -15,7 +15,7 @@ from reelkin.operators.ranking import top_per_group
 from reelkin.operators.scoring import LIST_SIZE, unseen_scores
 from reelkin.session import concurrently
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import materialize
+from reelkin.storage.scratch import materialize, tidy
 
 # A user's candidates are gone through in pages of this many, and so many items are weighed against each other per
 # pass over the ratings. Both are bits of a 64-bit mask, and neither changes a result.
@@ -125,6 +125,7 @@ def greedy_cover(entries: DataFrame, n_picks: int) -> list[tuple[int, int]]:
     return picks
 
 
+@tidy
 def diversified_recommendations(
     spark: SparkSession, data_dir: str, list_size: int = LIST_SIZE, min_overlap: Fraction = Fraction(1, 5)
 ) -> DataFrame:
@@ -142,6 +143,7 @@ def diversified_recommendations(
     return diversify(scores, alike, list_size)
 
 
+@tidy
 def starter_items(spark: SparkSession, data_dir: str, n_picks: int = 20) -> DataFrame:
     """Pick the items to ask newcomers about, so that as many people as possible can rate at least one.
 

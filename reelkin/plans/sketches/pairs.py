@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkin.operators.baskets import Baskets
 from reelkin.operators.minhash import similar_sets
 from reelkin.sources.tables import DataFolder
+from reelkin.storage.scratch import tidy
 
 # The Jaccard similarity that unrelated items and users reach. Users draw on the same few popular items.
 CHANCE_AUDIENCE_OVERLAP = 0.02
 CHANCE_HISTORY_OVERLAP = 0.2
 
 
+@tidy
 def approx_frequent_pairs(spark: SparkSession, data_dir: str, min_share: Fraction = Fraction(1, 100)) -> DataFrame:
     """The pairs that at least ``min_share`` of all viewers have in common, without the rest of the matrix.
 
@@ -26,6 +28,7 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str, min_share: Fractio
     return baskets.supported_pairs(min_support).selectExpr("item_a", "item_b", "support AS n_estimate")
 
 
+@tidy
 def approx_similar_items(
     spark: SparkSession, data_dir: str, min_viewers: int = 5, min_jaccard: Fraction = Fraction(2, 5)
 ) -> DataFrame:
@@ -38,6 +41,7 @@ def approx_similar_items(
     return pairs.withColumnsRenamed({"set_a": "item_a", "set_b": "item_b"})
 
 
+@tidy
 def approx_similar_users(
     spark: SparkSession, data_dir: str, min_items: int = 10, min_jaccard: Fraction = Fraction(7, 10)
 ) -> DataFrame:

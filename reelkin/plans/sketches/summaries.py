@@ -7,7 +7,7 @@ from reelkin.functions.times import utc_month
 from reelkin.operators.joins import lookup
 from reelkin.session import parallelism
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import materialize
+from reelkin.storage.scratch import materialize, tidy
 
 # HyperLogLog with 2**13 registers: at most 8 kB, with a standard error of about 1.2%.
 HLL_BITS = 13
@@ -62,16 +62,19 @@ def score_quantiles(scores: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def approx_item_viewers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Audience sizes by month and in total, from stored HyperLogLog sketches that spare a second scan."""
     return viewer_estimates(materialize(monthly_viewer_sketches(DataFolder(spark, data_dir).viewings()), output))
 
 
+@tidy
 def approx_neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast how many cells each item would have in a matrix of viewings, at a fraction of its cost."""
     return neighbor_count_estimates(DataFolder(spark, data_dir).viewings())
 
 
+@tidy
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of each item's scores in ``score_lines``, to say what is high for it."""
     return score_quantiles(DataFolder(spark, data_dir).records("score_lines"))

@@ -10,7 +10,7 @@ from reelkin.plans.batch.jobs import matrix_of_history_files, read_titles
 from reelkin.sources import sinks
 from reelkin.sources.tables import SCHEMAS, DataFolder
 from reelkin.storage.files import require_absent
-from reelkin.storage.scratch import materialize, scratch_path
+from reelkin.storage.scratch import materialize, scratch_path, tidy
 from reelkin.storage.tables import KeyedTable
 
 EDITED_RATINGS_SCHEMA = "user_id bigint, item_id bigint, rating double, change_id bigint"
@@ -66,6 +66,7 @@ def add_matrices(saved: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def merge_rating_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay ``rating_changes`` onto a stored table with one rating per user and item, and return the table.
 
@@ -78,6 +79,7 @@ def merge_rating_changes(spark: SparkSession, data_dir: str, output: str | None
     return table.read()
 
 
+@tidy
 def upsert_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring a stored copy of ``titles`` in line with ``title_lines``, deleting nothing.
 
@@ -89,6 +91,7 @@ def upsert_titles(spark: SparkSession, data_dir: str, output: str | None = None)
     return merge_titles(table, read_titles(spark, data.path("title_lines"), "skip"))
 
 
+@tidy
 def merge_saved_matrices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the pairs of ``history_lines`` to ``matrix_lines``, and write the sum for the scoring job to read."""
     data, output = DataFolder(spark, data_dir), output or scratch_path(spark)

@@ -9,7 +9,7 @@ from reelkin.operators.scoring import top_lists, unseen_scores
 from reelkin.operators.timelines import split_at
 from reelkin.plans.cutoffs import DELIVERY_START
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import materialize, scratch_path
+from reelkin.storage.scratch import materialize, scratch_path, tidy
 from reelkin.storage.tables import KeyedTable, Step
 
 
@@ -36,6 +36,7 @@ def apply_list_changes(serving: KeyedTable, changes: DataFrame, step: Step = Non
     serving.merge(entries, step, delete_if="outcome = 'deleted'")
 
 
+@tidy
 def refresh_served_lists(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = DELIVERY_START
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from reelkin.operators.scoring import row_totals
 from reelkin.operators.timelines import split_at
 from reelkin.plans.cutoffs import DELIVERY_START
 from reelkin.sources.tables import SCHEMAS, DataFolder
-from reelkin.storage.scratch import materialize, scratch_path
+from reelkin.storage.scratch import materialize, scratch_path, tidy
 from reelkin.storage.tables import RollupTable, Step, Table
 
 
@@ -119,6 +119,7 @@ def erase_accounts(ratings: Table, model: StoredModel, changes: DataFrame) -> li
     return [*model.histories.expunge(closed), *ratings.expunge(closed)]
 
 
+@tidy
 def update_model_with_new_ratings(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = DELIVERY_START
 ) -> DataFrame:
@@ -136,6 +137,7 @@ def update_model_with_new_ratings(
     return compare_matrices(before, model.matrix.read())
 
 
+@tidy
 def erase_closed_accounts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Honour account closures: the stored ratings and model end up as if those users had never rated.
 

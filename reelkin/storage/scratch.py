@@ -24,6 +24,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _EARLY_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_tables_made: ContextVar[list[OwnFolder] | None] = ContextVar("tables_made", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,11 +60,41 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new Parquet folder, in scratch space by default, and read it back."""
     spark = rows.sparkSession
-    path = path or scratch_path(spark)
+    path = path or f"{_table_folder(spark).path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _table_folder(spark: SparkSession) -> OwnFolder:
+    folder, made = OwnFolder(spark, scratch_path(spark)), _tables_made.get()
+    if made is not None:
+        made.append(folder)
+    return folder
+
+
+def tidy(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a query remove the scratch tables that it made and that its still lazy result does not read.
+
+    The result must not read one of them through a subquery alone, which Spark does not list among its inputs.
+    """
+
+    @wraps(query)
+    def run(*args, **kwargs) -> DataFrame:
+        made, in_use = [], set()
+        token = _tables_made.set(made)
+        try:
+            result = query(*args, **kwargs)
+            in_use = {name for file in (result.inputFiles() if made else []) for name in file.split("/")}
+            return result
+        finally:
+            _tables_made.reset(token)
+            for folder in made:
+                if folder.path.rpartition("/")[2] not in in_use:
+                    folder.remove()
+
+    return run
+
+
 def stored_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a job store its result in one scratch table and remove all others that it made on the way.
 
@@ -89,7 +120,7 @@ class LoopState:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Store the next state, which may be computed from the states still kept."""
-        folder = OwnFolder(rows.sparkSession, scratch_path(rows.sparkSession))
+        folder = _table_folder(rows.sparkSession)
         saved = materialize(rows, f"{folder.path}/state")
         self._folders.append(folder)
         if len(self._folders) > self._keep:

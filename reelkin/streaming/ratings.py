@@ -9,7 +9,7 @@ from reelkin.plans.upkeep.stored_model import StoredModel
 from reelkin.sources import formats
 from reelkin.sources.tables import DataFolder
 from reelkin.sources.text import LINE_TABLE_SCHEMA, number_lines
-from reelkin.storage.scratch import scratch_path
+from reelkin.storage.scratch import scratch_path, tidy
 from reelkin.storage.tables import LogTable, RollupTable
 from reelkin.streaming.job import StreamJob, stream_lines, stream_table
 
@@ -77,18 +77,21 @@ class LiveModel(StreamJob):
         return self.model.read()
 
 
+@tidy
 def stream_user_histories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow ``rating_lines`` with a ``HistoryIntake``; return each user's items and rating sum so far."""
     lines = stream_lines(spark, DataFolder(spark, data_dir).path("rating_lines"))
     return HistoryIntake(spark, output or scratch_path(spark)).catch_up(lines)
 
 
+@tidy
 def stream_current_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow ``ratings`` with ``CurrentRatings``; return the winning row of each user and item."""
     ratings = stream_table(DataFolder(spark, data_dir), "ratings")
     return CurrentRatings(spark, output or scratch_path(spark)).catch_up(ratings)
 
 
+@tidy
 def stream_cooccurrence(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow ``ratings`` with a ``LiveModel``; return its cells with their candidates' totals."""
     ratings = stream_table(DataFolder(spark, data_dir), "ratings")

@@ -9,7 +9,7 @@ from reelkin.operators.scoring import model_of_cells, score, top_lists
 from reelkin.plans.upkeep.served_lists import apply_list_changes, list_changes, serving_table
 from reelkin.sources import formats
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import materialize, scratch_path
+from reelkin.storage.scratch import materialize, scratch_path, tidy
 from reelkin.storage.tables import KeyedTable, RollupTable, Table
 from reelkin.streaming.job import StreamJob, stream_lines
 
@@ -85,6 +85,7 @@ def _best_offers(offers: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def stream_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow ``request_lines`` with ``LiveScoring`` against ``matrix_lines``; return the served lists."""
     data = DataFolder(spark, data_dir)
@@ -92,6 +93,7 @@ def stream_scoring(spark: SparkSession, data_dir: str, output: str | None = None
     return job.catch_up(stream_lines(spark, data.path("request_lines")))
 
 
+@tidy
 def stream_retire_watched(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow ``watch_lines`` with ``OfferRetirement`` over ``score_lines``; return what each user has left."""
     data = DataFolder(spark, data_dir)

@@ -11,7 +11,7 @@ from reelkin.operators.listing import attach_titles
 from reelkin.operators.ranking import top_per_group
 from reelkin.operators.timelines import latest_before
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import materialize, scratch_path
+from reelkin.storage.scratch import materialize, scratch_path, tidy
 from reelkin.storage.tables import KeyedTable, LogTable, RollupTable
 from reelkin.streaming.job import StreamJob, stream_table
 
@@ -119,12 +119,14 @@ class VerifiedRatings(StreamJob):
         return self.matches.read().selectExpr("*", "watched_at IS NOT NULL AS verified")
 
 
+@tidy
 def stream_watch_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow ``watch_log`` with a ``WatchHistory``; return how often and when each user saw each item."""
     viewings = stream_table(DataFolder(spark, data_dir), "watch_log")
     return WatchHistory(spark, output or scratch_path(spark)).catch_up(viewings)
 
 
+@tidy
 def stream_trending_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow ``watch_log`` with ``WeeklyCharts``; return every week's top twenty, with titles."""
     data = DataFolder(spark, data_dir)
@@ -132,6 +134,7 @@ def stream_trending_items(spark: SparkSession, data_dir: str, output: str | None
     return job.catch_up(stream_table(data, "watch_log"))
 
 
+@tidy
 def stream_verified_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow ``ratings`` and ``watch_log`` with ``VerifiedRatings``; return which ratings a viewing backs."""
     data = DataFolder(spark, data_dir)

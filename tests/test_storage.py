@@ -5,7 +5,7 @@ import pytest
 
 from reelkin.session import concurrently
 from reelkin.storage import scratch, tables
-from reelkin.storage.scratch import LoopState, materialize, scratch_scope
+from reelkin.storage.scratch import LoopState, materialize, scratch_scope, stored_result, tidy
 from reelkin.storage.tables import KeyedTable, LogTable, RollupTable, Table
 from tests.support import frame, rows
 
@@ -32,6 +32,20 @@ def test_concurrent_steps_share_their_callers_scope(spark):
     assert not any(path.exists() for table in made for path in local_files(table))
 
 
+@pytest.mark.parametrize(("decorator", "last_stays"), [(tidy, True), (stored_result, False)])
+def test_a_query_leaves_only_the_table_that_its_result_reads(spark, decorator, last_stays):
+    made = []
+
+    @decorator
+    def query(spark):
+        made.append(materialize(spark.range(3)))
+        made.append(materialize(made[0].selectExpr("id * 2 AS id")))
+        return made[1].where("id > 0")
+
+    assert rows(query(spark)) == [(2,), (4,)]
+    assert [local_files(table)[0].exists() for table in made] == [False, last_stays]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
