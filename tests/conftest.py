@@ -7,6 +7,11 @@ from tests import odd_tables
 
 # The tests run thousands of tiny stages, which never repay the optimizing compiler.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Of the event log, the tests read only the plan with which each execution starts.
+UNNEEDED_EVENTS = [
+    *(f"SparkListener{event}" for event in ("TaskStart", "TaskEnd", "StageSubmitted", "StageCompleted", "JobStart")),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
 
 
 def pytest_addoption(parser):
@@ -24,6 +29,12 @@ def spark(tmp_path_factory):
             "spark.buffer.pageSize": "1m",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(UNNEEDED_EVENTS),
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Auckland",
         }

@@ -1,6 +1,10 @@
 """Helpers for comparing Spark results with DuckDB and with plain Python values."""
 
+import json
 import os
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -42,6 +46,44 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+class PlanLog:
+    """The steps of every plan that a session has run, writes to scratch space included, from its event log."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._read_bytes = 0
+        self._steps: dict[str, set[str]] = defaultdict(set)
+
+    def steps(self, tag: str) -> set[str]:
+        """The names of the plan steps that ran under a job tag."""
+        self._spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+        with next(Path(self._spark.conf.get("spark.eventLog.dir")).glob("local-*")).open("rb") as log:
+            log.seek(self._read_bytes)
+            for line in log:
+                if not line.endswith(b"\n"):
+                    break
+                self._read_bytes += len(line)
+                if b"SQLExecutionStart" in line[:100]:
+                    event = json.loads(line)
+                    for job_tag in event["jobTags"]:
+                        self._steps[job_tag] |= _step_names(event["sparkPlanInfo"])
+        return self._steps[tag]
+
+
+def _step_names(node: dict) -> set[str]:
+    return {node["nodeName"]}.union(*map(_step_names, node["children"]))
+
+
+@contextmanager
+def tagged(spark: SparkSession, tag: str) -> Iterator[None]:
+    """Tag all that this thread runs within the block."""
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+
+
 def rows(result: DataFrame) -> list[tuple]:
     """The rows of a small result as sorted tuples, nulls last."""
     return sorted(map(tuple, result.collect()), key=lambda row: [(value is None, value) for value in row])

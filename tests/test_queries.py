@@ -6,11 +6,12 @@ import pytest
 
 from reelkin.catalog import QUERIES
 from reelkin.specs import has_spec
+from reelkin.storage.scratch import materialize
 from tests import odd_tables
 from tests.guarantees import GUARANTEES, assert_correct
-from tests.support import sample_data
+from tests.support import PlanLog, sample_data, tagged
 
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+UNSCALABLE_STEPS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"}
 
 
 def pytest_generate_tests(metafunc):
@@ -25,18 +26,23 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="module")
-def folders(odd_data, tmp_path_factory):
+def folder_of(odd_data, tmp_path_factory):
     empty = odd_tables.write({table: [] for table in odd_tables.build()}, tmp_path_factory.mktemp("empty"))
-    return {"odd": odd_data, "sample": sample_data("sf0.01"), "empty": empty}
+    return lambda tables: {"odd": odd_data, "empty": empty}.get(tables) or sample_data("sf0.01")
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, folders):
+def plans(spark):
+    return PlanLog(spark)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folder_of):
     """Runs the selected cases a few at a time, since on such small tables each mostly waits for the scheduler."""
 
     def run(tables, query):
-        result = query(spark, folders[tables])
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        with tagged(spark, f"{tables}-{query.__name__}"):
+            return query(spark, folder_of(tables)).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
@@ -44,10 +50,16 @@ def outcomes(request, spark, folders):
     pool.shutdown(cancel_futures=True)
 
 
-def test_query(outcomes, folders, tables, query):
-    result, plan = outcomes[tables, query].result()
-    assert_correct(result, query.__name__, folders[tables])
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+def test_query(outcomes, plans, folder_of, tables, query):
+    assert_correct(outcomes[tables, query].result(), query.__name__, folder_of(tables))
+    steps = plans.steps(f"{tables}-{query.__name__}")
+    assert steps and not steps & UNSCALABLE_STEPS
+
+
+def test_a_cross_join_is_seen_even_behind_a_scratch_table(spark, plans):
+    with tagged(spark, "planted"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other"))).collect()
+    assert plans.steps("planted") & UNSCALABLE_STEPS
 
 
 def test_every_query_has_exactly_one_kind_of_check():
