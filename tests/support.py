@@ -3,7 +3,7 @@
 import json
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -17,16 +17,18 @@ from pyspark.sql.types import StructType
 from reelkin.sources.tables import LINE_TABLES, SCHEMAS
 from reelkin.specs import spec_sql
 
+STANDARD_TABLES = (*SCHEMAS, *LINE_TABLES)
+
 
 def sample_data(scale: str) -> str:
     """The folder of sample tables at a scale such as ``sf0.01``."""
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view for each standard table."""
+def connect(data_dir: str, tables: Iterable[str] = STANDARD_TABLES) -> duckdb.DuckDBPyConnection:
+    """An in-memory DuckDB with a view for each of the tables."""
     connection = duckdb.connect()
-    for table in [*SCHEMAS, *LINE_TABLES]:
+    for table in tables:
         path = Path(data_dir, f"{table}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
@@ -106,9 +108,9 @@ def text_lines(folder: Path | str) -> list[str]:
     return [line for lines in text_files(folder) for line in lines]
 
 
-def assert_matches_spec(result: pa.Table, name: str, data_dir: str) -> None:
+def assert_matches_spec(result: pa.Table, name: str, data_dir: str, tables: Iterable[str] = STANDARD_TABLES) -> None:
     """Check columns, types and rows against the SQL specification. Doubles may differ by summation noise."""
-    with connect(data_dir) as connection:
+    with connect(data_dir, tables) as connection:
         expected = connection.sql(spec_sql(name)).to_arrow_table()
     assert result.column_names == expected.column_names
     assert result.num_rows == expected.num_rows
