@@ -14,8 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     the parent moves on to the grandparent, and any other link moves to the parents of its ends. Links never
     multiply, paths halve, and a node with many links is only ever aggregated or looked up.
     """
-    state, links = LoopState(), links.selectExpr("low", "high", "true AS moved")
-    while links.where("moved").count():
+    state = LoopState()
+    while True:
         parents = links.groupBy("high").agg(F.min("low"))
         ends = lookup(links, parents.toDF("high", "high_parent"), "high")
         ends = lookup(ends, parents.toDF("low", "low_parent"), "low").selectExpr(
@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         ordered = ends.where("a <> b").selectExpr("least(a, b) AS low", "greatest(a, b) AS high", "moved")
         links = state.save(ordered.groupBy("low", "high").agg(F.expr("any(moved) AS moved")))
-    return links.selectExpr("high AS node", "low AS component")
+        if links.where("moved").isEmpty():
+            return links.selectExpr("high AS node", "low AS component")
 
 
 def with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:

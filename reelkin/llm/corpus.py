@@ -11,8 +11,8 @@ SCHEMAS = {
 }
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
-# A sieve is broadcast as at most this many 64-bit words.
-MAX_SIEVE_WORDS = 2**21
+# A sieve has this many 64-bit words, of which those that are not empty are broadcast.
+SIEVE_WORDS = 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -39,14 +39,13 @@ def identified(docs: DataFrame) -> DataFrame:
 
 
 def sift(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows``, without a shuffle, into those that may match the stored ``keys`` and those that cannot.
+    """Split ``rows``, without a shuffle, into those that may match ``keys`` and those that cannot.
 
     The sieve is a bitmap of the hashed integer keys. Its size is bounded: more keys only let more rows through.
     """
-    n_words = min(keys.count() // 2 + 1, MAX_SIEVE_WORDS)
 
     def word(key: str) -> str:
-        return f"pmod(shiftright(xxhash64(bigint({key})), 6), {n_words})"
+        return f"pmod(shiftright(xxhash64(bigint({key})), 6), {SIEVE_WORDS})"
 
     def bit(key: str) -> str:
         return f"shiftleft(1L, int(xxhash64(bigint({key})) & 63))"

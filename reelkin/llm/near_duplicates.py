@@ -93,7 +93,7 @@ def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def _bridged(groups: DataFrame, bridges: DataFrame) -> DataFrame:
-    if not bridges.count():
+    if bridges.isEmpty():
         return groups
     return connected_components(bridges.select(*_PAIR).union(groups.select("component", "node")))
 
