@@ -16,13 +16,19 @@ PAIR_BINS = 16
 
 @dataclass(frozen=True)
 class Boosting:
-    """How often the cycles over single features and over the ``n_pairs`` strongest pairs run, and how gently."""
+    """How often the cycles over single features and over the ``n_pairs`` strongest pairs run, and how gently.
+
+    A few examples may be told apart by a feature that only just separates them. So examples fewer than
+    ``min_rows`` are topped up with copies whose features are off by about the share ``blur``.
+    """
 
     rounds: int = 100
     pair_rounds: int = 40
     n_pairs: int = 8
     learning_rate: float = 0.05
     leaf_penalty: float = 1.0
+    min_rows: int = 2000
+    blur: float = 0.15
 
 
 @dataclass(frozen=True)
@@ -69,6 +75,9 @@ def fit_additive_model(values: np.ndarray, labels: np.ndarray, boosting: Boostin
     intercept = float(np.log((n_positive + 1) / (len(labels) - n_positive + 1)))
     if n_positive in (0, len(labels)):
         return AdditiveModel(intercept, ())
+    copied = np.arange(len(labels), boosting.min_rows) % len(labels)
+    noise = np.random.default_rng(0).lognormal(0, boosting.blur, values[copied].shape)
+    values, labels = np.vstack([values, values[copied] * noise]), np.concatenate([labels, labels[copied]])
     fit = _Fit(values, labels, np.full(len(labels), intercept), boosting)
     features = range(values.shape[1])
     fine, coarse = ([_bin_edges(column, n_bins) for column in values.T] for n_bins in (MAX_BINS, PAIR_BINS))
@@ -100,26 +109,46 @@ class _Fit:
         return self._next_tree(term, term.cells(self.values))[0]
 
     def _next_tree(self, term: Term, cells: np.ndarray) -> tuple[float, np.ndarray]:
-        """The best tree of depth two: both cuts along a single feature, or one along each feature of a pair."""
-        chances = _sigmoid(self.log_odds)
+        """The gain and the Newton steps of a tree of depth two, from the gradients and curvatures in each cell."""
+        chances, penalty = _sigmoid(self.log_odds), self.boosting.leaf_penalty
         moments = (self.labels - chances, chances * (1 - chances))
         sums = np.stack([np.bincount(cells, moment, term.table.size).reshape(term.table.shape) for moment in moments])
-        axis_orders = [(1, 1)] if len(term.features) == 1 else [(1, 2), (2, 1)]
-        return max((_grow(sums, axes, self.boosting.leaf_penalty) for axes in axis_orders), key=lambda tree: tree[0])
-
-
-def _grow(sums: np.ndarray, axes: tuple[int, ...], penalty: float) -> tuple[float, np.ndarray]:
-    """The gain and Newton steps of a tree that cuts greedily along ``axes``, from binned gradients and curvatures."""
-    gradient, curvature = sums[0].sum(), sums[1].sum()
-    if not axes:
-        return gradient**2 / (curvature + penalty), np.full(sums.shape[1:], gradient / (curvature + penalty))
-    axis = axes[0]
-    if sums.shape[axis] == 1:
-        return _grow(sums, axes[1:], penalty)
-    left = sums.sum(axis=tuple({*range(1, sums.ndim)} - {axis})).cumsum(axis=1)[:, :-1]
-    gains = left[0] ** 2 / (left[1] + penalty) + (gradient - left[0]) ** 2 / (curvature - left[1] + penalty)
-    sides = [_grow(side, axes[1:], penalty) for side in np.split(sums, [gains.argmax() + 1], axis)]
-    return sum(gain for gain, _ in sides), np.concatenate([steps for _, steps in sides], axis - 1)
+        if len(term.features) == 1:
+            return _line_tree(sums, 2, penalty)
+        (gain, steps), (other_gain, other_steps) = _pair_tree(sums, penalty), _pair_tree(sums.swapaxes(1, 2), penalty)
+        return (gain, steps) if gain >= other_gain else (other_gain, other_steps.T)
+
+
+def _leaf_gain(sums: np.ndarray, penalty: float) -> np.ndarray:
+    return sums[0] ** 2 / (sums[1] + penalty)
+
+
+def _cut_gains(sums: np.ndarray, penalty: float) -> np.ndarray:
+    """The gain of a cut after each bin of the last axis; after the last bin, that is of no cut."""
+    below = sums.cumsum(axis=-1)
+    return _leaf_gain(below, penalty) + _leaf_gain(below[..., -1:] - below, penalty)
+
+
+def _line_tree(sums: np.ndarray, depth: int, penalty: float) -> tuple[float, np.ndarray]:
+    """A tree of greedy cuts along one feature."""
+    total, n_bins = sums.sum(axis=1), sums.shape[1]
+    if depth == 0 or n_bins < 2:
+        return _leaf_gain(total, penalty), np.full(n_bins, total[0] / (total[1] + penalty))
+    halves = np.split(sums, [_cut_gains(sums, penalty).argmax() + 1], axis=1)
+    gains, steps = zip(*(_line_tree(half, depth - 1, penalty) for half in halves))
+    return sum(gains), np.concatenate(steps)
+
+
+def _pair_tree(sums: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
+    """A cut along the first feature and one along the second on each side.
+
+    All three are chosen together, since the first cut of a pure interaction gains nothing by itself.
+    """
+    below = sums.cumsum(axis=1)
+    outlooks = sum(_cut_gains(side, penalty).max(axis=-1) for side in (below, below[:, -1:] - below))
+    halves = np.split(sums, [outlooks.argmax() + 1], axis=1)
+    steps = [np.tile(_line_tree(half.sum(axis=1), 1, penalty)[1], (half.shape[1], 1)) for half in halves]
+    return outlooks.max(), np.concatenate(steps)
 
 
 def _bin_edges(column: np.ndarray, n_bins: int) -> np.ndarray:

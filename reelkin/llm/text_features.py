@@ -5,7 +5,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from reelkin.llm.words import WHITE_SPACE, Words, byte_strings, text_slices
+from reelkin.llm.words import WHITE_SPACE, Words, byte_strings, ranges, text_slices
 
 _PROSE_MARKS = ".,;:'\"-()?"
 _BYTE_CLASSES = {
@@ -26,6 +26,8 @@ FEATURES = (
     "short_word_share",
     "sentence_end_share",
     "stutter_share",
+    "longest_stutter",
+    "echo_share",
     "distinct_word_share",
     "top_word_share",
     "words_per_line",
@@ -57,14 +59,22 @@ def _word_features(texts: pa.Array) -> dict[str, np.ndarray]:
     def mean(per_word: np.ndarray) -> np.ndarray:
         return np.bincount(words.owners, per_word, len(texts)) / n_words
 
-    repeats_previous = (words.hashes == np.roll(words.hashes, 1)) & (np.diff(words.owners, prepend=-1) == 0)
+    def repeats(distance: int) -> np.ndarray:
+        return (words.hashes == np.roll(words.hashes, distance)) & (places >= distance)
+
+    places = ranges(0, words.counts)
+    stutters, longest_stutter = repeats(1), np.zeros(len(texts), np.int64)
+    run_starts = np.flatnonzero(~stutters)
+    np.maximum.at(longest_stutter, words.owners[run_starts], np.diff(run_starts, append=len(stutters)))
     n_distinct, top_count = _repetition(words)
     return {
         "n_words": words.counts,
         "mean_word_length": mean(words.lengths),
         "short_word_share": mean(words.lengths <= _SHORT_WORD_BYTES),
         "sentence_end_share": mean(np.isin(words.last_bytes(), list(b".?"))),
-        "stutter_share": mean(repeats_previous),
+        "stutter_share": mean(stutters),
+        "longest_stutter": longest_stutter,
+        "echo_share": mean(repeats(2) | repeats(3)),
         "distinct_word_share": n_distinct / n_words,
         "top_word_share": top_count / n_words,
         "words_per_line": words.counts / n_lines,
