@@ -12,10 +12,11 @@ ROLE_MARKS = ("[ROLE]", "[/ROLE]", "[/TURN]")
 PLACEHOLDERS = {"image": "<image>", "audio": "<audio>", "document": "<document>"}
 TRAINED_ROLE = "assistant"
 
-CONTROL_STRINGS = (*(mark for marks in TURN_MARKS.values() for mark in marks), *ROLE_MARKS, *PLACEHOLDERS.values())
+_MARKS = (*(mark for marks in TURN_MARKS.values() for mark in marks), *ROLE_MARKS)
+CONTROL_STRINGS = (*_MARKS, *PLACEHOLDERS.values())
 
 _CONTROL = re.compile("|".join(map(re.escape, CONTROL_STRINGS)))
-_TURN_MARK = re.compile(f"({'|'.join(re.escape(mark) for mark in CONTROL_STRINGS if mark not in PLACEHOLDERS.values())})")
+_TURN_MARK = re.compile(f"({'|'.join(map(re.escape, _MARKS))})")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _ROLE_OF_MARK = {opening: role for role, (opening, _) in TURN_MARKS.items()}
 

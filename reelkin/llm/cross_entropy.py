@@ -8,7 +8,7 @@ also keeps hot keys out of the shuffle; all other bigrams are joined with the ta
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -88,7 +88,8 @@ def cross_entropy_difference(
     Other columns are ignored, a model without texts is uniform, and no rows give no rows.
     """
     docs = identified(ids_and_texts(docs))
-    corpora = [texts.selectExpr("string(text) AS text") for texts in (target, docs if background is None else background)]
+    background = docs if background is None else background
+    corpora = [texts.selectExpr("string(text) AS text") for texts in (target, background)]
     vocabulary = _choose_vocabulary(corpora[0], shape)
     counts = _count_bigrams(corpora, vocabulary)
     smoothing, contexts = _word_statistics(counts, vocabulary, shape.prior)
@@ -101,7 +102,7 @@ def cross_entropy_difference(
     return scored.withColumn("score", F.expr("target_entropy - background_entropy"))
 
 
-def _tally(texts: DataFrame, keys_of) -> DataFrame:
+def _tally(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """Partial counts ``n`` of each 64-bit ``key`` that ``keys_of`` finds in a batch of texts."""
 
     def counted(pending: list[np.ndarray]) -> pa.RecordBatch:
@@ -128,7 +129,8 @@ def _split_by_frequency(counts: DataFrame, limit: int) -> tuple[DataFrame, DataF
 
 
 def _choose_vocabulary(target: DataFrame, shape: ModelShape) -> _Vocabulary:
-    counts = _tally(target, lambda texts: Words(texts, NOT_ALPHANUMERIC).hashes).groupBy("key").agg(F.sum("n").alias("n"))
+    tallies = _tally(target, lambda texts: Words(texts, NOT_ALPHANUMERIC).hashes)
+    counts = tallies.groupBy("key").agg(F.expr("sum(n) AS n"))
     chosen, _ = _split_by_frequency(materialize(counts.where(f"n >= {shape.min_count}")), shape.vocabulary_size)
     return _Vocabulary(pd.Index(np.sort(chosen.toArrow()["key"].to_numpy())), 2 if shape.cross_fit else 1)
 

@@ -75,8 +75,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> DataFrame:
-    """Place the documents in shards of nearly equal bytes. Such shards cannot grow by one, so no row has a
-    ``grown_shard``.
+    """Place the documents in shards of nearly equal bytes.
+
+    One more shard would move all the cuts, so no row has a ``grown_shard``.
     """
     return assign_shards(read_table(spark, data_dir, "documents"), n_shards).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"

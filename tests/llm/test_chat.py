@@ -12,7 +12,8 @@ from reelkin.llm.corpus import SCHEMAS
 from tests.llm.samples import LONG_TEXT, with_clashing_columns
 from tests.support import frame, rows
 
-HOSTILE = st.lists(st.sampled_from([*CONTROL_STRINGS, "\\", "[", "<", "INST]", "/s>", "\n", "é"]), max_size=6).map("".join)
+FRAGMENTS = [*CONTROL_STRINGS, "\\", "[", "<", "INST]", "/s>", "\n", "é"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 
 
 def digest(text: str) -> str:
@@ -42,7 +43,8 @@ def test_attachments_become_placeholders_with_references_and_token_counts(spark,
     ]
     answer = [{"type": "text", "text": "Yes"}, {"type": "image"}, {"text": "!"}]
     turns = [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "user", None)]
-    [row] = format_chats(frame(spark, f"conv_id int, turn int, role string, parts array<{part}>", turns), tokenizer).collect()
+    table = frame(spark, f"conv_id int, turn int, role string, parts array<{part}>", turns)
+    [row] = format_chats(table, tokenizer).collect()
 
     assert row.text == "[INST]<image>an <\\image>?<audio><document>[/INST]<s>Yes<image>!</s>[INST][/INST]"
     expected = [("image", "cat.png", 4), ("audio", "purr.wav", 38), ("document", "vet.pdf", 1024), ("image", None, 256)]

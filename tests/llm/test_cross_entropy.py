@@ -33,8 +33,8 @@ def brute_force(texts: dict[int, str], target: list[str], shape: ModelShape) ->
     models = [[model(corpus, half) for corpus in (target, list(texts.values()))] for half in (0, 1)]
     expected = {}
     for doc_id, text in texts.items():
-        pairs = bigrams(text)
-        entropies = [-sum(math.log(p(pair)) for pair in pairs) / len(pairs) for p in models[zlib.crc32(text.encode()) % 2]]
+        pairs, half = bigrams(text), zlib.crc32(text.encode()) % 2
+        entropies = [-sum(math.log(p(pair)) for pair in pairs) / len(pairs) for p in models[half]]
         expected[doc_id] = [len(pairs), *entropies, entropies[0] - entropies[1]]
     return expected
 

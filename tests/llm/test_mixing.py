@@ -40,7 +40,7 @@ def test_budgets_add_up_exactly_and_respect_limits(supplies, total):
 
 
 def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark):
-    table = [*ODD_ROWS, *((n, prose(n, n % 40), ("en", "en", "de")[n % 3], "aaaabc"[n % 7 % 6]) for n in range(100, 700))]
+    table = ODD_ROWS + [(n, prose(n, n % 40), ("en", "en", "de")[n % 3], "aaaabca"[n % 7]) for n in range(100, 700)]
     recipe = Recipe({"a": "web", "b": "web", "c": "books"}, WEIGHTS, total_tokens=90_000, max_epochs=3, seed=5)
     docs = documents(spark, table)
     drawn = rows(draw_mixture(docs, F.col("n_chars"), recipe).drop("shuffle_key"))
@@ -48,9 +48,11 @@ def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark):
     leaves = defaultdict(dict)
     for doc_id, text, lang, source in table:
         if doc_id is not None:
-            leaves[recipe.domains.get(source, "unknown"), lang or "unknown", source or "unknown"][doc_id] = len(text or "?")
-    epochs = docs.selectExpr("doc_id", "explode(array(0, 1, 2)) AS epoch").selectExpr("*", "xxhash64(5L, epoch, doc_id)")
-    stream = sorted({(epoch, key, doc_id) for doc_id, epoch, key in epochs.collect()})
+            leaf = recipe.domains.get(source, "unknown"), lang or "unknown", source or "unknown"
+            leaves[leaf][doc_id] = len(text or "?")
+    epochs = docs.selectExpr("doc_id", "explode(array(0, 1, 2)) AS epoch")
+    keyed = epochs.selectExpr("epoch", "xxhash64(5L, epoch, doc_id)", "doc_id")
+    stream = sorted(set(keyed.collect()))
     budgets, expected = leaf_budgets({leaf: sum(sizes.values()) for leaf, sizes in leaves.items()}, recipe), []
     for leaf, sizes in leaves.items():
         for epoch, _, doc_id in stream:

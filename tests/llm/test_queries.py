@@ -45,7 +45,8 @@ def test_stored_tokens_have_the_librarys_checksums(spark, folder, library_ids):
 
 
 def test_document_lengths_are_the_librarys(spark, folder):
-    library, texts = Tokenizer.from_file(tokenizer_file(queries.COUNTING_TOKENIZER)), column(folder, "documents", "text")
+    library = Tokenizer.from_file(tokenizer_file(queries.COUNTING_TOKENIZER))
+    texts = column(folder, "documents", "text")
     counts = {doc_id: len(library.encode(text, add_special_tokens=False)) for doc_id, text in texts.items()}
     expected = [(doc_id, len(texts[doc_id].encode()), n, n > 2048) for doc_id, n in counts.items()]
     assert rows(queries.document_lengths(spark, folder)) == expected

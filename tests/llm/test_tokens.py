@@ -22,9 +22,11 @@ from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.support import rows
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85\xa0   　​\x00\x7f",
-    *".,!'|<>=×÷¿€…漢\U0001f600̸́İΣßÿŸſµǅ٣",
-    *[" ", " ", "\n", "  ", "the", "The", "É", "é", "x", "12", "'s", "'LL", "<|endoftext|>", "<|startoftext|>", "</w>"],
+    *" \n\t\r\x0b\x1c\x85\xa0\N{OGHAM SPACE MARK}\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}",
+    *"\N{ZERO WIDTH SPACE}\x00\x7f.,!'|<>=×÷¿€…漢\U0001f600",
+    *"\N{COMBINING ACUTE ACCENT}\N{COMBINING LONG SOLIDUS OVERLAY}İΣßÿŸſµǅ\N{ARABIC-INDIC DIGIT THREE}",
+    *[" ", " ", "\n", "  ", "the", "The", "É", "é", "x", "12", "'s", "'LL"],
+    *["<|endoftext|>", "<|startoftext|>", "</w>"],
 ]
 
 
