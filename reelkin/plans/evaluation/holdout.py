@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from reelkin.columns import USER_ITEM
 from reelkin.operators.joins import lookup
 from reelkin.operators.ranking import top_per_group
-from reelkin.operators.scoring import LIST_SIZE, aggregate_terms, model_of_ratings, pruned_model, rounded_sum, score, top_lists
+from reelkin.operators.scoring import (
+    LIST_SIZE,
+    aggregate_terms,
+    model_of_ratings,
+    pruned_model,
+    rounded_sum,
+    score,
+    top_lists,
+)
 from reelkin.operators.timelines import split_at
 from reelkin.plans.cutoffs import HOLDOUT_START
 from reelkin.sources.tables import DataFolder

@@ -112,7 +112,8 @@ def test_a_long_history_is_extended_by_all_tasks_and_mined_in_full(spark, monkey
 
 def test_a_user_who_is_heavy_on_both_sides_gets_every_estimate_and_term(spark):
     heavy = [(1, item, float(item % 5)) for item in range(60)]
-    ratings = frame(spark, "user_id bigint, item_id bigint, rating double", heavy + [(2, i, 3.0) for i in range(58, 90)])
+    bridge = [(2, item, 3.0) for item in range(58, 90)]
+    ratings = frame(spark, "user_id bigint, item_id bigint, rating double", heavy + bridge)
     wanted = spark.range(60, 120).selectExpr("1L AS user_id", "id AS item_id")
     expected = [(1, item, 2, 3.5) if item < 90 else (1, item, 0, None) for item in range(60, 120)]
     assert rows(estimate_ratings(ratings, wanted)) == expected
