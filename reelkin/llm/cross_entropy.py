@@ -10,6 +10,7 @@ also keeps hot keys out of the shuffle; all other bigrams are joined with the ta
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -20,12 +21,15 @@ from pyspark.sql import functions as F
 from reelkin.llm.corpus import identified, ids_and_texts
 from reelkin.llm.words import NOT_ALPHANUMERIC, Words, byte_strings, list_array, offsets_of, small_batches
 from reelkin.operators.joins import lookup
+from reelkin.session import parallelism
 from reelkin.storage.scratch import materialize, stored_result
 
 MODELS = ("target", "background")
-MAX_VOCABULARY = 2**22
+MAX_VOCABULARY = 2**20
 # Tasks add up this many words or bigrams before they pass counts on.
 TALLY_SIZE = 2**22
+# The possible bigrams are dealt into shards of at most this many, and a task adds up one shard at a time.
+SHARD_CELLS = 2**21
 
 
 @dataclass(frozen=True)
@@ -102,23 +106,18 @@ def cross_entropy_difference(
     return scored.withColumn("score", F.expr("target_entropy - background_entropy"))
 
 
-def _tally(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """Partial counts ``n`` of each 64-bit ``key`` that ``keys_of`` finds in a batch of texts."""
-
-    def counted(pending: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch(list(np.unique(np.concatenate(pending), return_counts=True)), ["key", "n"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in small_batches(batches):
-            pending.append(keys_of(batch["text"]).view(np.int64))
-            if sum(map(len, pending)) >= TALLY_SIZE:
-                yield counted(pending)
-                pending = []
-        if pending:
-            yield counted(pending)
-
-    return texts.mapInArrow(run, "key bigint, n bigint")
+def _tallies(
+    batches: Iterator[pa.RecordBatch], keys_of: Callable[[pa.Array], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one stretch of texts after the other: the sorted, distinct keys that ``keys_of`` finds, and their counts."""
+    pending = []
+    for batch in small_batches(batches):
+        pending.append(keys_of(batch["text"]))
+        if sum(map(len, pending)) >= TALLY_SIZE:
+            yield np.unique(np.concatenate(pending), return_counts=True)
+            pending = []
+    if pending:
+        yield np.unique(np.concatenate(pending), return_counts=True)
 
 
 def _split_by_frequency(counts: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
@@ -129,18 +128,48 @@ def _split_by_frequency(counts: DataFrame, limit: int) -> tuple[DataFrame, DataF
 
 
 def _choose_vocabulary(target: DataFrame, shape: ModelShape) -> _Vocabulary:
-    tallies = _tally(target, lambda texts: Words(texts, NOT_ALPHANUMERIC).hashes)
-    counts = tallies.groupBy("key").agg(F.expr("sum(n) AS n"))
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n in _tallies(batches, lambda texts: Words(texts, NOT_ALPHANUMERIC).hashes.view(np.int64)):
+            yield pa.record_batch({"key": keys, "n": n})
+
+    counts = target.mapInArrow(count_words, "key bigint, n bigint").groupBy("key").agg(F.expr("sum(n) AS n"))
     chosen, _ = _split_by_frequency(materialize(counts.where(f"n >= {shape.min_count}")), shape.vocabulary_size)
     return _Vocabulary(pd.Index(np.sort(chosen.toArrow()["key"].to_numpy())), 2 if shape.cross_fit else 1)
 
 
 def _count_bigrams(corpora: list[DataFrame], vocabulary: _Vocabulary) -> DataFrame:
-    """Every bigram of either corpus, as ``key``, with ``n_target`` and ``n_background``."""
-    target, background = (_tally(texts, lambda batch: vocabulary.bigrams(batch)[0]) for texts in corpora)
-    both = target.selectExpr("*", "true AS in_target").union(background.selectExpr("*", "false"))
-    sums = F.expr("sum(IF(in_target, n, 0)) AS n_target"), F.expr("sum(IF(in_target, 0, n)) AS n_background")
-    return materialize(both.groupBy("key").agg(*sums))
+    """Every bigram of either corpus, as ``key``, with ``n_target`` and ``n_background``.
+
+    Most bigrams occur once in a task, so their partial counts are shuffled as arrays, one per shard, not as rows.
+    """
+    n_tasks = parallelism(corpora[0].sparkSession)
+    n_shards = max(n_tasks, vocabulary.n_numbers**2 // SHARD_CELLS + 1)
+
+    def places(texts: pa.Array) -> np.ndarray:
+        cells, shards = np.divmod(vocabulary.bigrams(texts)[0], n_shards)
+        return shards * SHARD_CELLS + cells
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n in _tallies(batches, places):
+            cuts = np.flatnonzero(np.diff(keys // SHARD_CELLS, prepend=-1, append=-1))
+            lists = list_array(cuts, (keys % SHARD_CELLS).astype(np.int32)), list_array(cuts, n.astype(np.int32))
+            yield pa.record_batch([(keys[cuts[:-1]] // SHARD_CELLS).astype(np.int32), *lists], ["shard", "cells", "n"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, seen = np.zeros((SHARD_CELLS, len(MODELS)), np.int64), np.zeros(SHARD_CELLS, bool)
+        columns = ([column.to_numpy(zero_copy_only=False) for column in batch.columns] for batch in batches)
+        for shard, packs in groupby((row for some in columns for row in zip(*some)), key=lambda row: row[0]):
+            for _, cells, n, model in packs:
+                totals[cells, model] += n
+                seen[cells] = True
+            cells = np.flatnonzero(seen)
+            yield pa.record_batch([cells * n_shards + shard, *totals[cells].T], ["key", "n_target", "n_background"])
+            totals[cells], seen[cells] = 0, False
+
+    target, background = (texts.mapInArrow(pack, "shard int, cells array<int>, n array<int>") for texts in corpora)
+    both = target.selectExpr("*", "0 AS model").union(background.selectExpr("*", "1"))
+    sharded = both.repartitionById(n_tasks, "shard").sortWithinPartitions("shard")
+    return materialize(sharded.mapInArrow(add_up, "key bigint, n_target bigint, n_background bigint"))
 
 
 def _word_statistics(counts: DataFrame, vocabulary: _Vocabulary, prior: float) -> tuple[np.ndarray, np.ndarray]:
