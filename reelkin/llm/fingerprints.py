@@ -19,19 +19,23 @@ from reelkin.storage.scratch import materialize
 IDF_BAND = (math.log(10), math.log(5000))
 # The share of the lexicon behind each signature. Large subsets agree only between near copies; ever smaller
 # ones outlast ever larger edits, which makes the number of agreeing signatures a graded likeness.
-LEXICON_SHARES = tuple(0.83**step for step in range(32))
+LEXICON_SHARES = (1, 2 / 3, 2 / 3, 2 / 3, *(0.85**step / 8 for step in range(24)))
+# The small subsets are drawn from one pool with this share of the lexicon, so that each sifts only its terms.
+POOL_SHARE = 1 / 6
 # With fewer lexicon terms than this, unrelated texts would have equal fingerprints.
 MIN_TERMS = 5
 MAX_BROADCAST_TERMS = 1_000_000
 
-_TERM_BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]+"
+# Java looks Latin-1 characters up in a table if they are listed one by one, but tries ranges in turn.
+_LATIN_BREAKS = "".join(rf"\x{code:02X}" for code in range(0xC0) if code > 0x7F or not chr(code).isalnum())
+_TERM_BREAK = rf"[{_LATIN_BREAKS}\x{{2000}}-\x{{3003}}]"
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND, path: str | None = None) -> DataFrame:
     """Store each ``term`` whose inverse document frequency over all rows lies in the band, with its ``n_documents``.
 
-    Terms are lower-cased runs between spaces and punctuation. However large the corpus, the lexicon is at most
-    a document's mean number of terms times ``exp`` of the band's upper end.
+    Terms are lower-cased runs between spaces, punctuation and symbols. However large the corpus, the lexicon is
+    at most a document's mean number of terms times ``exp`` of the band's upper end.
     """
     n_documents = docs.count()
     fewest, most = (round(n_documents / math.exp(idf), 6) for idf in reversed(idf_band))
@@ -47,7 +51,9 @@ def fingerprint(docs: DataFrame, lexicon: DataFrame, shares: Sequence[float] = L
     signature is a hash of the whole text instead, so such a text is like its exact copies. A null text counts
     as empty, a null id is an id, other columns are ignored, and no rows give no rows.
     """
-    codes = lexicon.selectExpr("xxhash64(term) AS term", "hash(term) AS code")
+    # Every text has the empty term, which has no code but carries the text through the join.
+    empty_term = lexicon.sparkSession.range(1, numPartitions=1).selectExpr("xxhash64('')", "int(NULL)")
+    codes = lexicon.selectExpr("xxhash64(term) AS term", "hash(term) AS code").union(empty_term)
     if lexicon.count() <= MAX_BROADCAST_TERMS:
         codes = F.broadcast(codes)
     key = ["doc_id", "n_chars", "text_sha256"]
@@ -55,14 +61,15 @@ def fingerprint(docs: DataFrame, lexicon: DataFrame, shares: Sequence[float] = L
         "doc_id",
         F.expr("bigint(length(text)) AS n_chars"),
         F.expr("unhex(sha2(text, 256)) AS text_sha256"),
-        _distinct_terms().alias("terms"),
+        "text",
     )
-    terms = described.select(*key, F.explode_outer("terms").alias("term")).withColumn("term", F.xxhash64("term"))
-    kept = lookup(terms, codes, "term").groupBy(*key).agg(F.expr("sort_array(collect_set(code)) AS codes"))
+    terms = described.select(*key, F.explode(_distinct_terms()).alias("term"))
+    known = lookup(terms.withColumn("term", F.xxhash64("term")), codes, "term", "inner")
+    kept = known.groupBy(*key).agg(F.expr("sort_array(collect_set(code)) AS codes"))
 
     signatures = [_signature(seed, share) for seed, share in enumerate(shares)]
     signatures[0] = f"IF(size(codes) < {MIN_TERMS}, xxhash64(text_sha256), {signatures[0]})"
-    return kept.selectExpr(
+    return kept.withColumn("pool", F.expr(_subset("codes", -1, POOL_SHARE))).selectExpr(
         "doc_id",
         "n_chars",
         "lower(hex(text_sha256)) AS text_sha256",
@@ -83,10 +90,14 @@ def as_text(signatures: Column | str) -> Column:
 
 
 def _distinct_terms() -> Column:
-    return F.array_distinct(F.split(F.lower("text"), _TERM_BREAK))
+    return F.array_distinct(F.split(F.concat(F.lower("text"), F.lit(" ")), _TERM_BREAK))
+
+
+def _subset(codes: str, seed: int, share: float) -> str:
+    return codes if share >= 1 else f"filter({codes}, code -> hash(code, {seed}) < {int(2**32 * share) - 2**31})"
 
 
 def _signature(seed: int, share: float) -> str:
     """SQL for the hash of the sorted ``codes`` in one random subset of the lexicon; null if there are none."""
-    subset = f"filter(codes, code -> hash(code, {seed}) < {round(2**32 * share) - 2**31}L)"
+    subset = _subset("pool", seed, share / POOL_SHARE) if share < POOL_SHARE else _subset("codes", seed, share)
     return f"nullif(xxhash64({subset}), xxhash64(array()))"
