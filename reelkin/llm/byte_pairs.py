@@ -1,14 +1,15 @@
 """Byte-level BPE over batches of texts, with the results of the ``tokenizers`` library at a fraction of its cost.
 
 Most of a text is words that recur, and most of those are a single token. So a batch is cut into pieces, a piece
-is pre-tokenized only when a task first meets it, pre-tokens that are known to be one token are looked up, and
-only the rest go through the library's merges.
+is pre-tokenized only if the task does not remember it, pre-tokens that are known to be one token are looked up,
+and only the rest go through the library's merges.
 """
 
 import json
 import os
 import re
 import string
+from array import array
 from itertools import pairwise
 from pathlib import Path
 
@@ -18,12 +19,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from reelkin.llm.words import byte_strings, offsets_of, ranges
+from reelkin.llm.words import byte_strings, combine, offsets_of, ranges
 
-# Larger batches repeat more of their pieces, and take some 15 bytes of memory per byte.
-BATCH_BYTES = 6 * 2**20
-# A task forgets the pieces that it has encoded when they take more memory than this.
-MEMO_BYTES = 64 * 2**20
+# Texts are encoded about this many bytes at a time, which takes some 25 times as much memory.
+BATCH_BYTES = 2 * 2**20
+# A task remembers the ids of short pieces in a table of 2**MEMO_BITS slots, and starts anew after so many ids.
+MEMO_BITS = 21
+MEMO_IDS = 2**24
 
 # The normalizers and pre-tokenizers for which ``_cut`` and the plain-word rule are known to be right.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -80,22 +82,20 @@ class BytePairs:
         self._merger = self._bare_merger(model)
         whole = {**self._prove_whole_tokens(model["vocab"]), **{text.encode(): id_ for text, id_ in specials.items()}}
         self.whole_tokens, self._whole_ids = pa.array(whole, pa.large_binary()), np.array(list(whole.values()))
-        self._forget()
+        self._memo: _Memo | None = None
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
-        pieces, choices, bounds = _cut(texts)
-        _, lengths = self._recall(pieces)
-        return np.diff(offsets_of(lengths[choices])[bounds])
+        data, cuts, bounds = _cut(texts)
+        _, lengths = self._recall(data, cuts)
+        return np.diff(offsets_of(lengths)[bounds])
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The token ids of each text."""
-        pieces, choices, bounds = _cut(texts)
-        starts, lengths = self._recall(pieces)
-        buffers = [None, pa.py_buffer(4 * offsets_of(lengths)), pa.py_buffer(self._ids[ranges(starts, lengths)])]
-        _, offsets, ids = pa.Array.from_buffers(pa.large_binary(), len(pieces), buffers).take(choices).buffers()
-        ids, ends = np.frombuffer(ids, np.uint32), np.frombuffer(offsets, np.int64)[bounds] // 4
-        return [ids[start:stop] for start, stop in pairwise(ends.tolist())]
+        data, cuts, bounds = _cut(texts)
+        starts, lengths = self._recall(data, cuts)
+        ids = np.frombuffer(self._memo.ids, np.uint32).take(ranges(starts, lengths))
+        return [ids[start:stop] for start, stop in pairwise(offsets_of(lengths)[bounds].tolist())]
 
     def _prove_whole_tokens(self, vocabulary: dict[str, int]) -> dict[bytes, int]:
         """The vocabulary strings that the merges really turn into their own id. Being listed is no proof of that."""
@@ -108,23 +108,23 @@ class BytePairs:
         outcomes = zip(listed.items(), lengths.tolist(), ids[offsets_of(lengths)[:-1]].tolist())
         return {token: id_ for (token, id_), length, first in outcomes if (length, first) == (1, id_)}
 
-    def _forget(self) -> None:
-        self._pieces, self._offsets, self._ids = pa.array([], pa.large_string()), offsets_of([]), np.zeros(0, np.uint32)
-
-    def _recall(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Where the tokens of the distinct ``pieces`` start in ``_ids``, to which new ones are added, and how many."""
-        if self._pieces.nbytes + self._offsets.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._forget()
-        wanted_at = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
-        entries = np.full(len(pieces), -1)
-        entries[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        new = pieces.filter(entries < 0)
-        entries[entries < 0] = len(self._pieces) + np.arange(len(new))
-        lengths, ids = self._encode_pieces(new)
-        self._pieces = pa.concat_arrays([self._pieces, new])
-        self._offsets = np.concatenate([self._offsets[:-1], len(self._ids) + offsets_of(lengths)])
-        self._ids = np.concatenate([self._ids, ids])
-        return self._offsets[entries], self._offsets[entries + 1] - self._offsets[entries]
+    def __getstate__(self) -> dict:
+        """Tasks get the tokenizer without its memo."""
+        return {**vars(self), "_memo": None}
+
+    def _recall(self, data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each piece's tokens start in the memo's ids, to which unknown ones are added, and how many they are."""
+        if self._memo is None or len(self._memo.ids) > MEMO_IDS:
+            self._memo = _Memo()
+        keys = _Memo.keys_of(data, cuts)
+        starts, lengths, unknown = self._memo.look_up(keys)
+        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        distinct = pieces.take(unknown).dictionary_encode()
+        new_lengths, new_ids = self._encode_pieces(distinct.dictionary)
+        choices = distinct.indices.to_numpy()
+        starts[unknown], lengths[unknown] = len(self._memo.ids) + offsets_of(new_lengths)[choices], new_lengths[choices]
+        self._memo.add(keys[:, unknown], starts[unknown], lengths[unknown], new_ids)
+        return starts, lengths
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of tokens in each piece, and all their ids."""
@@ -191,12 +191,49 @@ class BytePairs:
         return np.diff(np.flatnonzero(ids == self.n_ids), prepend=-1) - 1, ids[ids != self.n_ids]
 
 
+class _Memo:
+    """The token ``ids`` of pieces of up to 15 bytes. A piece has one possible slot, and displaces what is there.
+
+    A slot is three integers: two that hold the piece's bytes and size in full, and the range of its ids.
+    """
+
+    _KEY_BYTES = 16
+    _BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64).view(np.int64)
+
+    def __init__(self):
+        self.ids = array("I")
+        self._slots = np.zeros((2**MEMO_BITS, 3), np.int64)
+
+    @classmethod
+    def keys_of(cls, data: bytes, cuts: np.ndarray) -> np.ndarray:
+        from_each_byte = np.ndarray(len(data) + 9, "<i8", data + bytes(cls._KEY_BYTES), strides=(1,))
+        starts, sizes = cuts[:-1], np.minimum(np.diff(cuts), cls._KEY_BYTES)
+        keys = np.stack([from_each_byte[starts] & cls._BYTE_MASKS.take(sizes, mode="clip"), sizes])
+        long = np.flatnonzero(sizes > 8)
+        keys[1, long] |= (from_each_byte[starts[long] + 8] & cls._BYTE_MASKS[sizes[long] - 8]) << 8
+        return keys
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start and length of each piece's ids, and the pieces for which these are not known."""
+        heads, tails, spans = self._slots.take(self._slot_of(keys), axis=0).T
+        return spans >> 16, spans & 0xFFFF, np.flatnonzero((heads != keys[0]) | (tails != keys[1]))
+
+    def add(self, keys: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
+        self.ids.frombytes(ids.tobytes())
+        fits = keys[1] & 0xFF < self._KEY_BYTES
+        self._slots[self._slot_of(keys)[fits]] = np.column_stack([*keys, starts << 16 | lengths])[fits]
+
+    @staticmethod
+    def _slot_of(keys: np.ndarray) -> np.ndarray:
+        return (combine(keys.view(np.uint64)) >> (64 - MEMO_BITS)).view(np.int64)
+
+
 def _to_bytes(symbols: str) -> bytes:
     return symbols.translate(_BYTE_OF_SYMBOL).encode("latin-1")
 
 
-def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct pieces of the texts, which of them comes at each place, and the places where texts begin.
+def _cut(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The bytes of the texts, the offsets that cut them into pieces, and the piece with which each text begins.
 
     Cuts fall only where the pre-tokenizer cuts in any context: before a space, and on both sides of a line
     break, that something visible follows; and between a Latin-1 letter and a stop.
@@ -215,9 +252,7 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     is_cut[stops[accented | (kinds[stops - 1] == _LETTER)]] = True
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    coded = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, text_offsets)
+    return data, cuts, np.searchsorted(cuts, text_offsets)
 
 
 def _require_supported(config: dict) -> None:
@@ -228,6 +263,6 @@ def _require_supported(config: dict) -> None:
         or model["type"] != "BPE"
         or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
         or any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip", "normalized"))
-        or len(_cut(specials)[1]) != len(specials)
+        or len(_cut(specials)[1]) != len(specials) + 1
     ):
         raise ValueError("Only byte-level BPE with leading spaces, or with lower-case words, is supported.")

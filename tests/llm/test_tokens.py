@@ -34,12 +34,14 @@ def awkward_texts() -> list[str | None]:
     rng = random.Random(2)
     mixtures = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(9))) for _ in range(6000)]
     letters = [f"{letter} a{letter}. {letter}B{letter}" for letter in map(chr, range(0x250))]
-    return [None, "", *mixtures, *letters, "ab" * 5000, " " * 300, prose(3, 500), "<|ENDOFTEXT|>"]
+    look_alikes = [f"{'q' * size}{end}" for size in range(20) for end in ("x", "y", "\x00", "\x00\x00")] * 3
+    return [None, "", *mixtures, *letters, *look_alikes, "ab" * 5000, " " * 300, prose(3, 500), "<|ENDOFTEXT|>"]
 
 
 @pytest.mark.parametrize("name", [TRAINING_TOKENIZER, COUNTING_TOKENIZER])
 def test_ids_and_counts_are_those_of_the_library(name, monkeypatch):
-    monkeypatch.setattr(byte_pairs, "MEMO_BYTES", 100_000)
+    monkeypatch.setattr(byte_pairs, "MEMO_IDS", 20_000)
+    monkeypatch.setattr(byte_pairs, "MEMO_BITS", 10)
     own, library, texts = BytePairs(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name)), awkward_texts()
     for batch in [[], [None], ["a"], *(texts[start::7] for start in range(7))]:
         expected = [library.encode(text or "", add_special_tokens=False).ids for text in batch]
