@@ -46,13 +46,13 @@ def near_duplicate_groups(
 
     stars = _band_stars(nodes)
     texts = only_ids(docs, materialize(_ends(stars).toDF("doc_id"))).toDF("node", "text")
-    judge = _Judge(materialize(texts), shingle_words, min_percent)
-    verdicts = judge.verdicts(stars.select(*_PAIR).distinct())
+    comparer = _Comparer(materialize(texts), shingle_words, min_percent)
+    compared = comparer.compare(stars.select(*_PAIR).distinct())
 
-    doubtful = _Doubtful.of(_ends(_broken_stars(stars, verdicts)), judge)
-    verdicts = verdicts.union(judge.verdicts(doubtful.stars().join(verdicts, _PAIR, "left_anti")))
-    groups = connected_components(verdicts.where("linked"))
-    bridges = judge.verdicts(doubtful.pairs_across(groups).join(verdicts, _PAIR, "left_anti")).where("linked")
+    doubtful = _Doubtful.of(_ends(_broken_stars(stars, compared)), comparer)
+    compared = compared.union(comparer.compare(doubtful.stars().join(compared, _PAIR, "left_anti")))
+    groups = connected_components(compared.where("linked"))
+    bridges = comparer.compare(doubtful.pairs_across(groups).join(compared, _PAIR, "left_anti")).where("linked")
 
     members = lookup(sketches.drop("buckets"), nodes.drop("buckets"), "digest")
     return with_component(members, _bridged(groups, bridges), "node", "component").selectExpr(
@@ -77,10 +77,10 @@ def _band_stars(nodes: DataFrame) -> DataFrame:
     return materialize(lookup(in_company, hubs, "bucket", "inner").where("low < high"))
 
 
-def _broken_stars(stars: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _broken_stars(stars: DataFrame, compared: DataFrame) -> DataFrame:
     """All edges of the stars that have a failed edge and members that were not compared with each other."""
     stars = stars.where("n_members > 2")
-    broken = stars.join(verdicts.where("NOT linked"), _PAIR, "left_semi").select("bucket").distinct()
+    broken = stars.join(compared.where("NOT linked"), _PAIR, "left_semi").select("bucket").distinct()
     return lookup(stars, broken, "bucket", "left_semi")
 
 
@@ -99,14 +99,14 @@ def _bridged(groups: DataFrame, bridges: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Judge:
+class _Comparer:
     """Decides on pairs of nodes from their stored ``texts``."""
 
     texts: DataFrame
     shingle_words: int
     min_percent: int
 
-    def verdicts(self, pairs: DataFrame) -> DataFrame:
+    def compare(self, pairs: DataFrame) -> DataFrame:
         for end in ("high", "low"):
             pairs = lookup(pairs, self.texts.toDF(end, f"{end}_text"), end)
         return materialize(compare(pairs, self.shingle_words, self.min_percent))
@@ -127,9 +127,9 @@ class _Doubtful:
     min_percent: int
 
     @classmethod
-    def of(cls, nodes: DataFrame, judge: _Judge) -> "_Doubtful":
-        percent = judge.min_percent
-        sets = materialize(spell_out(judge.texts.join(nodes, "node", "left_semi"), judge.shingle_words))
+    def of(cls, nodes: DataFrame, comparer: _Comparer) -> "_Doubtful":
+        percent = comparer.min_percent
+        sets = materialize(spell_out(comparer.texts.join(nodes, "node", "left_semi"), comparer.shingle_words))
         entries = sets.selectExpr("node", "size(shingles) AS size", "shingles")
         entries = entries.selectExpr("node", "size", "explode(shingles) AS shingle")
         shared = materialize(entries.groupBy("shingle").count().where("count > 1"))

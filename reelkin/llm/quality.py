@@ -30,9 +30,9 @@ def fit_quality_model(
         return list_array(np.arange(len(texts) + 1) * len(FEATURES), measure(texts).ravel())
 
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
-    verdicts = usable.groupBy("doc_id").agg(F.expr("double(min(quality)) AS label"))
+    graded = usable.groupBy("doc_id").agg(F.expr("double(min(quality)) AS label"))
     with scratch_scope(docs.sparkSession):
-        chosen = materialize(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+        chosen = materialize(graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
         examples = identified(ids_and_texts(docs)).join(F.broadcast(chosen), "doc_id")
         table = examples.select("doc_id", "label", features("text").alias("features")).toArrow().sort_by("doc_id")
     values = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
