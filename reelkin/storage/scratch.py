@@ -20,8 +20,12 @@ from reelkin.session import fallback_settings, is_local
 from reelkin.storage.files import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-# Once a table is written, nothing reads the shuffle files behind it again.
-_EARLY_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_SETTINGS = {
+    # Once a table is written, nothing reads the shuffle files behind it again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, all outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _tables_made: ContextVar[list[OwnFolder] | None] = ContextVar("tables_made", default=None)
@@ -105,7 +109,7 @@ def stored_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def run(source: SparkSession | DataFrame, *args, **kwargs) -> DataFrame:
         spark = source.sparkSession if isinstance(source, DataFrame) else source
         path = scratch_path(spark)
-        with scratch_scope(spark), fallback_settings(spark, _EARLY_SHUFFLE_CLEANUP):
+        with scratch_scope(spark), fallback_settings(spark, _FRUGAL_SETTINGS):
             return materialize(job(source, *args, **kwargs), path)
 
     return run
