@@ -32,7 +32,7 @@ from reelkin.llm.prefix_sums import continue_across
 from reelkin.llm.words import list_array, offsets_of, small_batches
 from reelkin.session import parallelism
 from reelkin.storage.files import full_uri, require_absent
-from reelkin.storage.scratch import materialize, scratch_scope
+from reelkin.storage.scratch import materialize, scratch_scope, stored_result
 
 # A file of frames holds the ids of about this much text, and a reader decodes about so many ids at a time.
 TEXT_BYTES_PER_FILE = 128 * 2**20
@@ -126,7 +126,7 @@ def write_token_store(
     n_files = max(math.ceil(n_bytes / TEXT_BYTES_PER_FILE), spark.sparkContext.defaultParallelism)
     writer = _FrameWriter(full_uri(spark, f"{path}/frames"), serialize, id_type, dictionary, compression.level)
     with scratch_scope(spark):
-        entries = materialize(_in_ranges(docs, n_files).mapInArrow(writer.write, _FrameWriter.SCHEMA))
+        entries = _write_frames(_in_ranges(docs, n_files), writer)
         index = continue_across(entries, "part", ["offset"], {"start": "n_tokens"}).drop("part")
         index = index.withColumn("dictionary_sha256", F.lit(hashlib.sha256(dictionary).hexdigest()))
         index.sortWithinPartitions("start").write.parquet(f"{path}/index")
@@ -206,6 +206,11 @@ class _FrameWriter:
                 )
 
 
+@stored_result
+def _write_frames(ordered: DataFrame, writer: _FrameWriter) -> DataFrame:
+    return ordered.mapInArrow(writer.write, writer.SCHEMA)
+
+
 def _fetch(frames_uri: str, entries: pa.RecordBatch) -> Iterator[pa.Buffer]:
     """The frames of some index entries, with one read for each run of neighbours."""
     file_system, folder = FileSystem.from_uri(frames_uri)
