@@ -11,6 +11,8 @@ SCHEMAS = {
 }
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+# Up to this many ids are broadcast as they are. More are joined with the documents that pass their sieve.
+MAX_BROADCAST_IDS = 1_000_000
 # A sieve has this many 64-bit words, of which those that are not empty are broadcast.
 SIEVE_WORDS = 2**20
 
@@ -58,11 +60,15 @@ def sift(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFram
 
 def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is among the stored ``ids``, with all their columns."""
+    if ids.count() <= MAX_BROADCAST_IDS:
+        return docs.join(F.broadcast(ids.select("doc_id")), "doc_id", "left_semi").to(docs.schema)
     suspects, _ = sift(docs, ids, "doc_id")
     return suspects.join(ids.select("doc_id"), "doc_id", "left_semi").to(docs.schema)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among the stored ``ids``, with all their columns."""
+    if ids.count() <= MAX_BROADCAST_IDS:
+        return docs.join(F.broadcast(ids.select("doc_id")), "doc_id", "left_anti").to(docs.schema)
     suspects, clear = sift(docs, ids, "doc_id")
     return clear.unionByName(suspects.join(ids.select("doc_id"), "doc_id", "left_anti"))
