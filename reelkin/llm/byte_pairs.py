@@ -24,8 +24,8 @@ from reelkin.llm.words import byte_strings, combine, offsets_of, ranges
 # Texts are encoded about this many bytes at a time, which takes some 25 times as much memory.
 BATCH_BYTES = 2 * 2**20
 # A task remembers the ids of short pieces in a table of 2**MEMO_BITS slots, and starts anew after so many ids.
-MEMO_BITS = 21
-MEMO_IDS = 2**24
+MEMO_BITS = 20
+MEMO_IDS = 2**23
 
 # The normalizers and pre-tokenizers for which ``_cut`` and the plain-word rule are known to be right.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
