@@ -71,6 +71,13 @@ def similar_sets(members: DataFrame, min_size: int, threshold: Fraction, backgro
     )
 
 
+def shared_buckets(entries: DataFrame) -> DataFrame:
+    """The ``entries`` that are not alone in their ``bucket``. Most are alone, and those can form no pair."""
+    entries = materialize(entries)
+    shared = materialize(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
+    return lookup(entries, shared, "bucket", "left_semi")
+
+
 def _candidates(members: DataFrame, sizes: DataFrame, threshold: Fraction, background: float) -> DataFrame:
     """Pairs (``small``, ``large``) that agree on a band and are close enough in size, with ``size_sum``."""
     band_size, n_bands = band_shape(sizes.count(), float(threshold), background)
@@ -84,7 +91,8 @@ def _candidates(members: DataFrame, sizes: DataFrame, threshold: Fraction, backg
         .agg(*(F.expr(f"min(xxhash64(member, band, {index})) AS {name}") for index, name in enumerate(hashes)))
         .selectExpr(f"xxhash64(band, {', '.join(hashes)}) AS bucket", "set_id AS item_id", "1 AS weight")
     )
-    pairs = Baskets(buckets, "bucket").pairs().where("item_a < item_b").select("item_a", "item_b").distinct()
+    baskets = Baskets(shared_buckets(buckets), "bucket")
+    pairs = baskets.pairs().where("item_a < item_b").select("item_a", "item_b").distinct()
     return (
         lookup_both_items(pairs, sizes.withColumnRenamed("set_id", "item_id"))
         .where(f"least(size_a, size_b) * {threshold.denominator} >= greatest(size_a, size_b) * {threshold.numerator}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.baskets import Baskets
 from reelkin.operators.lists import count_copies, joined_lists
-from reelkin.operators.minhash import similar_sets
+from reelkin.operators.minhash import shared_buckets, similar_sets
 from reelkin.operators.ranking import number_rows
 from reelkin.operators.timelines import latest_before, session_items
 from reelkin.plans.graph.groups import connected_components, dense_core
@@ -89,6 +89,13 @@ def test_peeling_runs_down_a_tail_until_only_the_core_is_left(spark):
     assert rows(dense_core(pairs, 2)) == [(*pair, 2, 2) for pair in core]
 
 
+def test_only_buckets_with_several_sets_are_paired(spark):
+    together = [(0, 1), (0, 2), (1, 1), (1, 2), (1, 3)]
+    alone = [(bucket, bucket % 3) for bucket in range(2, 50)]
+    assert rows(shared_buckets(frame(spark, "bucket bigint, item_id bigint", together + alone))) == together
+    assert rows(shared_buckets(frame(spark, "bucket bigint, item_id bigint", alone))) == []
+
+
 def test_identical_sets_pair_with_each_other_and_with_their_near_copies(spark):
     sets = dict.fromkeys([9, 2, 5], set(range(10))) | dict.fromkeys([1, 7], set(range(1, 11))) | {3: set(range(8, 20))}
     members = frame(spark, "set_id bigint, member bigint", [(key, member) for key in sets for member in sets[key]])
