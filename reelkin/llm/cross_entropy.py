@@ -5,77 +5,98 @@ The target model and the background model are matched: both are word bigram mode
 So a token's loss is what it would be if its bigram were unseen, which needs only counts of words, less a gain
 ``ln(1 + n(previous, word) / (prior * p(word)))``. The gains of the commonest bigrams travel with the tasks, which
 also keeps hot keys out of the shuffle; all other bigrams are joined with the table of counts.
+
+Words are treated alike: the vocabulary and its counts are tables, of which only the commonest words are broadcast.
 """
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.corpus import identified, ids_and_texts
-from reelkin.llm.words import NOT_ALPHANUMERIC, Words, byte_strings, list_array, offsets_of, small_batches
+from reelkin.llm.words import NOT_ALPHANUMERIC, Words, byte_strings, list_array, offsets_of, scramble, small_batches
 from reelkin.operators.joins import lookup
+from reelkin.operators.ranking import number_rows
 from reelkin.session import parallelism
 from reelkin.storage.scratch import materialize, stored_result
 
 MODELS = ("target", "background")
-MAX_VOCABULARY = 2**20
+GAINS = tuple(f"{model}_gain" for model in MODELS)
+# Tokens are numbers: the unknown word, the end of a text, the broadcast words, and then all other words.
+UNKNOWN, END, FIRST_WORD = range(3)
+# Tasks work on about this many tokens at a time.
+SLICE_TOKENS = 2**18
 # Tasks add up this many words or bigrams before they pass counts on.
 TALLY_SIZE = 2**22
-# The possible bigrams are dealt into shards of at most this many, and a task adds up one shard at a time.
-SHARD_CELLS = 2**21
+# Bigrams are dealt into one shard for every so many tokens, and a task adds up one shard at a time.
+SHARD_TOKENS = 2**21
+# Rare bigrams are joined in this many parts, so that only one part's shuffle files are on disk at a time.
+JOIN_PARTS = 4
 
 
 @dataclass(frozen=True)
 class ModelShape:
     """What both models have in common.
 
-    The vocabulary is the target's commonest words, ``vocabulary_size`` at most, that occur ``min_count`` times;
-    all other words are counted and scored as one unknown word. A model overrates the texts that it was counted
-    from, so with ``cross_fit`` all texts are split in two halves by a hash, and each half is scored with the
-    counts of the other. ``local_bigrams`` bounds what is broadcast and does not change any score.
+    The vocabulary is every word that occurs ``min_count`` times in the target, unless a ``vocabulary_size`` asks
+    for only the commonest; all other words are counted and scored as one unknown word. A model overrates the texts
+    that it was counted from, so with ``cross_fit`` all texts are split in two halves by a hash, and each half is
+    scored with the counts of the other. ``local_words`` and ``local_bigrams`` bound what is broadcast and do not
+    change any score.
     """
 
-    vocabulary_size: int = 2**15
+    vocabulary_size: int | None = None
     min_count: int = 2
     prior: float = 500.0
     cross_fit: bool = True
     local_bigrams: int = 2**20
+    local_words: int = 2**18
 
     def __post_init__(self):
-        if not 0 <= self.vocabulary_size <= MAX_VOCABULARY or self.prior <= 0:
-            raise ValueError(f"vocabulary_size must be from 0 to {MAX_VOCABULARY}, and prior positive.")
+        if min(self.vocabulary_size or 0, self.local_words) < 0 or self.prior <= 0:
+            raise ValueError("vocabulary_size and local_words must not be negative, and prior must be positive.")
 
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """Numbers for the hashed ``words``, then for the unknown word and the end of a text, once for each half."""
+    """The hashes of the ``n_local`` commonest words, and a table with the ``key`` and ``token`` of all others."""
+
+    local: Broadcast
+    n_local: int
+    joined: DataFrame
+    n_joined: int
+
 
-    words: pd.Index
+@dataclass(frozen=True)
+class _Numbering:
+    """A number for each of ``size`` tokens in each half, and a key for each pair of numbers."""
+
+    size: int
     n_halves: int
 
-    @property
-    def size(self) -> int:
-        return len(self.words) + 2
+    def __post_init__(self):
+        if self.size > 2**31 or self.n_numbers**2 > 2**63:
+            raise OverflowError(f"The bigrams of {self.size} words cannot be numbered in 64 bits.")
 
     @property
     def n_numbers(self) -> int:
         return self.size * self.n_halves
 
-    def bigrams(self, texts: pa.Array, other_half: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """A code for each token with the one before it, and each text's number of tokens, its end included."""
-        words, unknown, end = Words(texts, NOT_ALPHANUMERIC), self.size - 2, self.size - 1
-        found = self.words.get_indexer(words.hashes.view(np.int64))
-        tokens = np.insert(np.where(found < 0, unknown, found), words.bounds[1:], end)
-        halves = (np.array([zlib.crc32(text) for text in byte_strings(texts)]) + other_half) % self.n_halves
-        shifts = np.repeat(halves * self.size, words.counts + 1)
-        return (np.roll(tokens, 1) + shifts) * self.n_numbers + tokens + shifts, words.counts + 1
+    def bigrams(self, texts: pa.RecordBatch, other_half: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """A key for each token with the one before it, and each text's number of tokens, its end included."""
+        tokens, n_tokens = texts["tokens"].flatten().to_numpy().astype(np.int64), _lengths(texts["tokens"])
+        halves = np.repeat((texts["half"].to_numpy() + other_half) % self.n_halves, n_tokens)
+        tokens *= self.n_halves
+        return (np.roll(tokens, 1) + halves) * self.n_numbers + tokens + halves, n_tokens
 
 
 @stored_result
@@ -91,28 +112,44 @@ def cross_entropy_difference(
     Scored rows without an id are left out, and rows that share an id count as the one with the greatest text.
     Other columns are ignored, a model without texts is uniform, and no rows give no rows.
     """
-    docs = identified(ids_and_texts(docs))
-    background = docs if background is None else background
-    corpora = [texts.selectExpr("string(text) AS text") for texts in (target, background)]
-    vocabulary = _choose_vocabulary(corpora[0], shape)
-    counts = _count_bigrams(corpora, vocabulary)
-    smoothing, contexts = _word_statistics(counts, vocabulary, shape.prior)
+    target = _anonymous(target)
+    vocabulary = _choose_vocabulary(target, shape)
+    numbering = _Numbering(FIRST_WORD + vocabulary.n_local + vocabulary.n_joined, 2 if shape.cross_fit else 1)
+    docs = _tokenize(identified(ids_and_texts(docs)), vocabulary)
+    background = docs if background is None else _tokenize(_anonymous(background), vocabulary)
+    counts = _count_bigrams([_tokenize(target, vocabulary), background], numbering)
+    words, unseen_losses = _word_statistics(counts, numbering, shape.prior)
     common, rare = _split_by_frequency(counts.withColumn("n", F.expr("n_target + n_background")), shape.local_bigrams)
 
-    partial = materialize(_score_locally(docs, vocabulary, smoothing, contexts, common.toArrow()))
-    gains = _joined_gains(partial.selectExpr("doc_id", "explode(rare) AS key"), rare, smoothing)
+    n_local = (FIRST_WORD + vocabulary.n_local) * numbering.n_halves
+    common = _bigram_gains(common, words, numbering, "key")
+    partial = materialize(_score_locally(docs, numbering, unseen_losses, words, n_local, common))
+    gains = _joined_gains(partial, rare, words, numbering)
     entropies = (f"({model}_loss - coalesce({model}_gain, 0)) / n_tokens AS {model}_entropy" for model in MODELS)
     scored = partial.join(gains, "doc_id", "left").selectExpr("doc_id", "n_tokens", *entropies)
     return scored.withColumn("score", F.expr("target_entropy - background_entropy"))
 
 
-def _tallies(
-    batches: Iterator[pa.RecordBatch], keys_of: Callable[[pa.Array], np.ndarray]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For one stretch of texts after the other: the sorted, distinct keys that ``keys_of`` finds, and their counts."""
+def _anonymous(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr("bigint(NULL) AS doc_id", "string(text) AS text")
+
+
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+
+
+def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut by the size of their ``tokens`` column."""
+    for batch in batches:
+        cuts = np.flatnonzero(np.diff(np.cumsum(_lengths(batch["tokens"])) // SLICE_TOKENS, prepend=-1, append=-1))
+        yield from (batch[start:stop] for start, stop in pairwise(cuts.tolist()))
+
+
+def _tallies(arrays: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one stretch of ``arrays`` after the other: their sorted, distinct keys, and the counts of these."""
     pending = []
-    for batch in small_batches(batches):
-        pending.append(keys_of(batch["text"]))
+    for keys in arrays:
+        pending.append(keys)
         if sum(map(len, pending)) >= TALLY_SIZE:
             yield np.unique(np.concatenate(pending), return_counts=True)
             pending = []
@@ -129,87 +166,153 @@ def _split_by_frequency(counts: DataFrame, limit: int) -> tuple[DataFrame, DataF
 
 def _choose_vocabulary(target: DataFrame, shape: ModelShape) -> _Vocabulary:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, n in _tallies(batches, lambda texts: Words(texts, NOT_ALPHANUMERIC).hashes.view(np.int64)):
+        hashes = (Words(batch["text"], NOT_ALPHANUMERIC).hashes.view(np.int64) for batch in small_batches(batches))
+        for keys, n in _tallies(hashes):
             yield pa.record_batch({"key": keys, "n": n})
 
     counts = target.mapInArrow(count_words, "key bigint, n bigint").groupBy("key").agg(F.expr("sum(n) AS n"))
-    chosen, _ = _split_by_frequency(materialize(counts.where(f"n >= {shape.min_count}")), shape.vocabulary_size)
-    return _Vocabulary(pd.Index(np.sort(chosen.toArrow()["key"].to_numpy())), 2 if shape.cross_fit else 1)
+    chosen = materialize(counts.where(f"n >= {shape.min_count}"))
+    if shape.vocabulary_size is not None:
+        chosen, _ = _split_by_frequency(chosen, shape.vocabulary_size)
+    common, rare = (words.select("key") for words in _split_by_frequency(chosen, shape.local_words))
+    local = pd.Index(np.sort(common.toArrow()["key"].to_numpy()))
+    numbered = number_rows(rare, ["key"], "number")
+    joined = materialize(numbered.selectExpr("key", f"number + {FIRST_WORD + len(local) - 1} AS token"))
+    return _Vocabulary(target.sparkSession.sparkContext.broadcast(local), len(local), joined, joined.count())
+
 
+@stored_result
+def _tokenize(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    """Each text's ``doc_id``, ``half`` and ``tokens``. A word that is not broadcast gets its token from a join."""
+    local, schema = vocabulary.local, "doc_id bigint, half bigint, tokens array<int>"
 
-def _count_bigrams(corpora: list[DataFrame], vocabulary: _Vocabulary) -> DataFrame:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words = Words(batch["text"], NOT_ALPHANUMERIC)
+            hashes = words.hashes.view(np.int64)
+            found = local.value.get_indexer(hashes)
+            tokens = np.insert(np.where(found < 0, UNKNOWN, FIRST_WORD + found), words.bounds[1:], END)
+            tokens = list_array(offsets_of(words.counts + 1), tokens.astype(np.int32))
+            missing = list_array(offsets_of(found < 0)[words.bounds], hashes[found < 0])
+            halves = np.array([zlib.crc32(text) % 2 for text in byte_strings(batch["text"])], np.int64)
+            yield pa.record_batch([batch["doc_id"], halves, tokens, missing], ["doc_id", "half", "tokens", "missing"])
+
+    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _token_slices(batches):
+            tokens, starts = batch["tokens"].flatten().to_numpy().copy(), offsets_of(_lengths(batch["tokens"]))
+            gaps, found = np.flatnonzero(tokens == UNKNOWN), batch["found"].flatten()
+            first_gaps = np.repeat(np.searchsorted(gaps, starts[:-1]), _lengths(batch["found"]))
+            tokens[gaps[first_gaps + found.field("gap").to_numpy()]] = found.field("token").to_numpy()
+            yield batch.select(["doc_id", "half"]).append_column("tokens", list_array(starts, tokens))
+
+    drafts = texts.mapInArrow(look_up, f"{schema}, missing array<bigint>")
+    if not vocabulary.n_joined:
+        return drafts.drop("missing")
+    drafts = materialize(drafts.withColumn("text_id", F.monotonically_increasing_id()))
+    known = lookup(drafts.selectExpr("text_id", "posexplode(missing) AS (gap, key)"), vocabulary.joined, "key", "inner")
+    found = materialize(known.groupBy("text_id").agg(F.expr("collect_list(struct(gap, token)) AS found")))
+    return drafts.drop("missing").join(found, "text_id", "left").mapInArrow(fill_in, schema)
+
+
+def _count_bigrams(corpora: list[DataFrame], numbering: _Numbering) -> DataFrame:
     """Every bigram of either corpus, as ``key``, with ``n_target`` and ``n_background``.
 
     Most bigrams occur once in a task, so their partial counts are shuffled as arrays, one per shard, not as rows.
     """
     n_tasks = parallelism(corpora[0].sparkSession)
-    n_shards = max(n_tasks, vocabulary.n_numbers**2 // SHARD_CELLS + 1)
-
-    def places(texts: pa.Array) -> np.ndarray:
-        cells, shards = np.divmod(vocabulary.bigrams(texts)[0], n_shards)
-        return shards * SHARD_CELLS + cells
+    n_tokens = reduce(DataFrame.union, corpora).selectExpr("coalesce(sum(size(tokens)), 0)").first()[0]
+    n_shards = n_tasks * (n_tokens // (n_tasks * SHARD_TOKENS) + 1)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, n in _tallies(batches, places):
-            cuts = np.flatnonzero(np.diff(keys // SHARD_CELLS, prepend=-1, append=-1))
-            lists = list_array(cuts, (keys % SHARD_CELLS).astype(np.int32)), list_array(cuts, n.astype(np.int32))
-            yield pa.record_batch([(keys[cuts[:-1]] // SHARD_CELLS).astype(np.int32), *lists], ["shard", "cells", "n"])
+        for keys, n in _tallies(numbering.bigrams(batch)[0] for batch in _token_slices(batches)):
+            shards = (scramble(keys.view(np.uint64)) % n_shards).astype(np.int32)
+            order = np.argsort(shards, kind="stable")
+            cuts = np.flatnonzero(np.diff(shards[order], prepend=-1, append=-1))
+            lists = list_array(cuts, keys[order]), list_array(cuts, n.astype(np.int32)[order])
+            yield pa.record_batch([shards[order[cuts[:-1]]], *lists], ["shard", "keys", "n"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, seen = np.zeros((SHARD_CELLS, len(MODELS)), np.int64), np.zeros(SHARD_CELLS, bool)
         columns = ([column.to_numpy(zero_copy_only=False) for column in batch.columns] for batch in batches)
-        for shard, packs in groupby((row for some in columns for row in zip(*some)), key=lambda row: row[0]):
-            for _, cells, n, model in packs:
-                totals[cells, model] += n
-                seen[cells] = True
-            cells = np.flatnonzero(seen)
-            yield pa.record_batch([cells * n_shards + shard, *totals[cells].T], ["key", "n_target", "n_background"])
-            totals[cells], seen[cells] = 0, False
-
-    target, background = (texts.mapInArrow(pack, "shard int, cells array<int>, n array<int>") for texts in corpora)
+        for _, packs in groupby((row for some in columns for row in zip(*some)), key=lambda row: row[0]):
+            _, keys, n, models = zip(*packs)
+            distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+            cells = np.repeat(models, list(map(len, keys))).astype(np.int64) * len(distinct) + places
+            totals = np.bincount(cells, np.concatenate(n), len(MODELS) * len(distinct)).astype(np.int64)
+            yield pa.record_batch([distinct, *totals.reshape(len(MODELS), -1)], ["key", "n_target", "n_background"])
+
+    target, background = (texts.mapInArrow(pack, "shard int, keys array<bigint>, n array<int>") for texts in corpora)
     both = target.selectExpr("*", "0 AS model").union(background.selectExpr("*", "1"))
     sharded = both.repartitionById(n_tasks, "shard").sortWithinPartitions("shard")
     return materialize(sharded.mapInArrow(add_up, "key bigint, n_target bigint, n_background bigint"))
 
 
-def _word_statistics(counts: DataFrame, vocabulary: _Vocabulary, prior: float) -> tuple[np.ndarray, np.ndarray]:
-    """By word number and model: ``prior * p(word)``, and the divisor of the probabilities that follow the word."""
-    sums = counts.groupBy(F.expr(f"key % {vocabulary.n_numbers} AS number")).sum("n_target", "n_background").toArrow()
-    occurrences = np.zeros((vocabulary.n_numbers, len(MODELS)))
-    occurrences[sums[0].to_numpy()] = np.column_stack([sums[1].to_numpy(), sums[2].to_numpy()])
-    halves = (occurrences + 1).reshape(vocabulary.n_halves, vocabulary.size, len(MODELS))
-    return prior * (halves / halves.sum(axis=1, keepdims=True)).reshape(occurrences.shape), occurrences + prior
+def _word_statistics(counts: DataFrame, numbering: _Numbering, prior: float) -> tuple[DataFrame, np.ndarray]:
+    """A table of the counted words, and by half and model the loss of a word that was never counted.
+
+    The table has, by ``number`` and model, the smoothing ``prior * p(word)`` and the word's gain over that loss.
+    """
+    sums = [F.expr(f"sum(n_{model}) AS n_{model}") for model in MODELS]
+    words = materialize(counts.groupBy(F.expr(f"key % {numbering.n_numbers} AS number")).agg(*sums))
+    words = words.withColumn("half", F.expr(f"int(number % {numbering.n_halves})"))
+    totals = np.full((numbering.n_halves, len(MODELS)), numbering.size)
+    for half, *n_tokens in words.groupBy("half").agg(*sums).collect():
+        totals[half] += n_tokens
+    columns = {}
+    for model, by_half in zip(MODELS, totals.T.tolist()):
+        n = F.col(f"n_{model}")
+        columns[f"{model}_smoothing"] = prior * (n + 1) / F.get(F.lit(by_half), "half")
+        # A text's end also precedes its first word, so each of its tokens is a context exactly once.
+        columns[f"{model}_gain"] = F.log1p(n) - F.log1p(n / prior)
+    return words.withColumns(columns).select("number", *columns), np.log(totals)
+
+
+def _bigram_gains(counts: DataFrame, words: DataFrame, numbering: _Numbering, keep: str) -> DataFrame:
+    """For each row of bigram ``counts``: its column ``keep``, and its gain in each model."""
+    rows = lookup(counts.withColumn("number", F.col("key") % numbering.n_numbers), words, "number", "inner")
+    return rows.selectExpr(keep, *(f"ln(1 + n_{model} / {model}_smoothing) AS {model}_gain" for model in MODELS))
 
 
 def _score_locally(
-    docs: DataFrame, vocabulary: _Vocabulary, smoothing: np.ndarray, contexts: np.ndarray, common: pa.Table
+    docs: DataFrame, numbering: _Numbering, unseen_losses: np.ndarray, words: DataFrame, n_local: int, common: DataFrame
 ) -> DataFrame:
-    """Each document's summed losses but for the gains of its ``rare`` bigrams, which it lists."""
-    keys = common["key"].to_numpy()
-    counts = np.column_stack([common[f"n_{model}"].to_numpy() for model in MODELS])
-    gains = np.vstack([np.log1p(counts / smoothing[keys % vocabulary.n_numbers]), np.zeros(len(MODELS))])
-    # A text's end also precedes its first word, so each of its tokens is a context exactly once.
-    unseen_losses = np.log(contexts / smoothing)
-    tables = docs.sparkSession.sparkContext.broadcast((pd.Index(keys), gains, unseen_losses))
+    """Each document's summed losses but for the gains of its ``rare_words`` and ``rare_bigrams``, which it lists.
+
+    Rare are the words from number ``n_local`` on, and the bigrams that ``common`` does not have.
+    """
+    local, common = words.where(f"number < {n_local}").select("number", *GAINS).toArrow(), common.toArrow()
+    # The last row of both arrays stays zero and stands for everything rare.
+    by_word, by_bigram = (np.zeros((n_rows + 1, len(MODELS))) for n_rows in (n_local, len(common)))
+    by_word[local["number"].to_numpy()] = np.column_stack([local[gain].to_numpy() for gain in GAINS])
+    by_bigram[:-1] = np.column_stack([common[gain].to_numpy() for gain in GAINS])
+    tables = docs.sparkSession.sparkContext.broadcast((pd.Index(common["key"].to_numpy()), by_bigram, by_word))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common_keys, common_gains, word_losses = tables.value
-        for batch in small_batches(batches):
-            codes, n_tokens = vocabulary.bigrams(batch["text"], other_half=True)
-            found, starts = common_keys.get_indexer(codes), offsets_of(n_tokens)
-            token_losses = word_losses.take(codes % vocabulary.n_numbers, axis=0) - common_gains.take(found, axis=0)
-            losses = np.add.reduceat(token_losses, starts[:-1])
-            rare = list_array(offsets_of(found < 0)[starts], codes[found < 0])
-            names = ["doc_id", "n_tokens", "target_loss", "background_loss", "rare"]
-            yield pa.record_batch([batch["doc_id"], n_tokens, *losses.T, rare], names)
-
-    schema = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, rare array<bigint>"
-    return docs.mapInArrow(run, schema)
-
-
-def _joined_gains(occurrences: DataFrame, counts: DataFrame, smoothing: np.ndarray) -> DataFrame:
-    """The summed gains of the bigrams that each ``doc_id`` has in ``occurrences``."""
-    by_word = pa.table([np.arange(len(smoothing)), *smoothing.T], ["number", *MODELS])
-    seen = lookup(occurrences, counts, "key", "inner").withColumn("number", F.col("key") % len(smoothing))
-    gains = (F.expr(f"sum(ln(1 + n_{model} / {model})) AS {model}_gain") for model in MODELS)
-    return seen.join(F.broadcast(counts.sparkSession.createDataFrame(by_word)), "number").groupBy("doc_id").agg(*gains)
+        common_keys, bigram_gains, word_gains = tables.value
+        for batch in _token_slices(batches):
+            keys, n_tokens = numbering.bigrams(batch, other_half=True)
+            numbers, found, starts = keys % numbering.n_numbers, common_keys.get_indexer(keys), offsets_of(n_tokens)
+            gains = word_gains.take(numbers, axis=0, mode="clip") + bigram_gains.take(found, axis=0)
+            halves = numbers[starts[:-1]] % numbering.n_halves
+            losses = n_tokens[:, None] * unseen_losses[halves] - np.add.reduceat(gains, starts[:-1])
+            rare_words = list_array(offsets_of(numbers >= n_local)[starts], numbers[numbers >= n_local])
+            rare_bigrams = list_array(offsets_of(found < 0)[starts], keys[found < 0])
+            names = ["doc_id", "n_tokens", "target_loss", "background_loss", "rare_words", "rare_bigrams"]
+            yield pa.record_batch([batch["doc_id"], n_tokens, *losses.T, rare_words, rare_bigrams], names)
+
+    schema = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
+    return docs.mapInArrow(run, f"{schema}, rare_words array<bigint>, rare_bigrams array<bigint>")
+
+
+def _joined_gains(partial: DataFrame, counts: DataFrame, words: DataFrame, numbering: _Numbering) -> DataFrame:
+    """The summed gains of the rare words and bigrams that ``partial`` lists for each ``doc_id``."""
+
+    def summed(gains: DataFrame) -> DataFrame:
+        return gains.groupBy("doc_id").agg(*(F.sum(gain).alias(gain) for gain in GAINS))
+
+    sums = [summed(lookup(partial.selectExpr("doc_id", "explode(rare_words) AS number"), words, "number", "inner"))]
+    occurrences = partial.selectExpr("doc_id", "explode(rare_bigrams) AS key")
+    for part in range(JOIN_PARTS):
+        in_part = f"pmod(xxhash64(key), {JOIN_PARTS}) = {part}"
+        seen = lookup(occurrences.where(in_part), counts.where(in_part), "key", "inner")
+        sums.append(materialize(summed(_bigram_gains(seen, words, numbering, "doc_id"))))
+    return summed(reduce(DataFrame.union, sums))

@@ -17,7 +17,8 @@ def words(text: str) -> list[bytes]:
 
 def brute_force(texts: dict[int, str], target: list[str], shape: ModelShape) -> dict[int, list[float]]:
     counts = Counter(word for text in target for word in words(text))
-    too_few = [*sorted(counts.values(), reverse=True), *[0] * (shape.vocabulary_size + 1)][shape.vocabulary_size]
+    size = len(counts) if shape.vocabulary_size is None else shape.vocabulary_size
+    too_few = [*sorted(counts.values(), reverse=True), *[0] * (size + 1)][size]
     vocabulary = {word for word, n in counts.items() if n >= shape.min_count and n > too_few}
 
     def bigrams(text: str) -> list[tuple]:
@@ -57,5 +58,27 @@ def test_entropies_equal_a_direct_count_and_single_out_the_targets_kind(spark, s
     assert max(found[n][-1] for n in texts if n % 5 == 0) < min(found[n][-1] for n in texts if n % 5)
 
 
+def test_every_repeated_word_of_a_large_target_is_in_the_vocabulary(spark):
+    lines = [" ".join(f"w{n}" for n in range(start, start + 200)) for start in range(0, 40_000, 200)]
+    target = [*lines, *(f"{line} again{n}" for n, line in enumerate(lines))]
+    texts = dict(enumerate([*lines[:20], prose(1, 60)]))
+    scored = cross_entropy_difference(documents(spark, list(texts.items())), documents(spark, list(enumerate(target))))
+
+    expected = brute_force(texts, target, ModelShape(vocabulary_size=50_000))
+    assert {row[0]: list(row[1:]) for row in rows(scored)} == {n: pytest.approx(v) for n, v in expected.items()}
+
+
+@pytest.mark.parametrize(("local_words", "cross_fit"), [(0, False), (25, True)])
+def test_words_that_are_not_broadcast_are_scored_exactly(spark, local_words, cross_fit):
+    target = [*(prose(n, 60) for n in range(90)), *["twice in one half"] * 2, ""]
+    texts = ODD_TEXTS | {n: prose(n, 60) for n in range(100, 200)} | {200 + n: f"twice {n}" for n in range(9)}
+    docs, unnamed = documents(spark, list(texts.items())), documents(spark, [(None, text or None) for text in target])
+    shape = ModelShape(prior=20, cross_fit=cross_fit, local_bigrams=30, local_words=local_words)
+    scored = cross_entropy_difference(docs, unnamed, None if cross_fit else docs.select("text"), shape)
+
+    expected = brute_force(texts, target, shape)
+    assert {row[0]: list(row[1:]) for row in rows(scored)} == {n: pytest.approx(v) for n, v in expected.items()}
+
+
 def test_no_documents_get_no_scores(no_docs):
     assert rows(cross_entropy_difference(no_docs, no_docs)) == []
