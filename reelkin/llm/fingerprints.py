@@ -19,9 +19,8 @@ from reelkin.storage.scratch import materialize
 IDF_BAND = (math.log(10), math.log(5000))
 # The share of the lexicon behind each signature. Large subsets agree only between near copies; ever smaller
 # ones outlast ever larger edits, which makes the number of agreeing signatures a graded likeness.
-LEXICON_SHARES = (1, 2 / 3, 2 / 3, 2 / 3, *(0.85**step / 8 for step in range(24)))
-# The small subsets are drawn from one pool with this share of the lexicon, so that each sifts only its terms.
-POOL_SHARE = 1 / 6
+# Short texts have few terms in the small subsets, so they depend on the middle shares.
+LEXICON_SHARES = tuple(0.83**step for step in range(32))
 # With fewer lexicon terms than this, unrelated texts would have equal fingerprints.
 MIN_TERMS = 5
 MAX_BROADCAST_TERMS = 1_000_000
@@ -69,7 +68,7 @@ def fingerprint(docs: DataFrame, lexicon: DataFrame, shares: Sequence[float] = L
 
     signatures = [_signature(seed, share) for seed, share in enumerate(shares)]
     signatures[0] = f"IF(size(codes) < {MIN_TERMS}, xxhash64(text_sha256), {signatures[0]})"
-    return kept.withColumn("pool", F.expr(_subset("codes", -1, POOL_SHARE))).selectExpr(
+    return kept.selectExpr(
         "doc_id",
         "n_chars",
         "lower(hex(text_sha256)) AS text_sha256",
@@ -99,5 +98,5 @@ def _subset(codes: str, seed: int, share: float) -> str:
 
 def _signature(seed: int, share: float) -> str:
     """SQL for the hash of the sorted ``codes`` in one random subset of the lexicon; null if there are none."""
-    subset = _subset("pool", seed, share / POOL_SHARE) if share < POOL_SHARE else _subset("codes", seed, share)
+    subset = _subset("codes", seed, share)
     return f"nullif(xxhash64({subset}), xxhash64(array()))"

@@ -1,5 +1,6 @@
 import hashlib
 import math
+import random
 import re
 from collections import Counter
 from statistics import mean
@@ -49,6 +50,18 @@ def test_likeness_ignores_noise_and_falls_with_the_size_of_an_edit(spark, lexico
     assert same == noisy == 1 and 1 > one_term > 0.5 > a_quarter > 0.05 and unrelated < 0.02
 
 
+def test_short_texts_stay_like_their_edits(spark, lexicon):
+    known = [term for term, _ in rows(lexicon)]
+    # Made up for the test: texts of eight lexicon terms, and edits that replace two of them.
+    drawn = [random.Random(n).sample(known, 10) for n in range(500)]
+    originals, edits = (
+        fingerprint(documents(spark, [(n, " ".join(words[kept])) for n, words in enumerate(drawn)]), lexicon)
+        for kept in (slice(8), slice(2, 10))
+    )
+    pairs = originals.join(edits.selectExpr("doc_id", "signatures AS edited"), "doc_id")
+    assert mean(near == 0 for (near,) in rows(pairs.select(likeness("signatures", "edited")))) < 0.02
+
+
 def test_odd_rows_get_the_same_fingerprints_from_a_lexicon_of_any_size(odd_docs, lexicon, configured, monkeypatch):
     def printed() -> list[tuple]:
         found = fingerprint(odd_docs, lexicon)
