@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelkin.operators import clusters, grid
 from reelkin.sources.tables import LINE_TABLES, SCHEMAS
 from reelkin.specs import spec_sql
 
@@ -48,6 +50,25 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_its_scores(result: DataFrame) -> bool:
+    """Whether any shuffle lies between the join of a grid and the ``result`` that is made from it."""
+    plan = executed_plan(result)
+    return "Exchange" in plan[: plan.index("Generate inline(_pack")]
+
+
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Give small tables the plans of large ones: clustered grids of many blocks, and no broadcasts."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        with patch.multiple(clusters, SMALL_JOIN_ROWS=0, PACK_ROWS=16), patch.object(grid, "BLOCK_ROWS", 3000):
+            yield
+    finally:
+        spark.conf.set(threshold, previous)
+
+
 class PlanLog:
     """The steps of every plan that a session has run, writes to scratch space included, from its event log."""
 
