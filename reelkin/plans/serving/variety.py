@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.columns import USER_ITEM
-from reelkin.operators.baskets import Baskets
+from reelkin.operators.baskets import Baskets, mirror
 from reelkin.operators.joins import lookup, lookup_both_items
 from reelkin.operators.listing import attach_titles
 from reelkin.operators.ranking import top_per_group
 from reelkin.operators.scoring import LIST_SIZE, unseen_scores
 from reelkin.session import concurrently
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import materialize, tidy
+from reelkin.storage.scratch import materialize, materialize_narrow, stored_result, tidy
 
 # A user's candidates are gone through in pages of this many, and so many items are weighed against each other per
 # pass over the ratings. Both are bits of a 64-bit mask, and neither changes a result.
@@ -24,6 +24,8 @@ N_CONTENDERS = 48
 
 _BEST_FIRST = "score DESC, item_id"
 _PAIR = ["item_a", "item_b"]
+_SIEVE = ["item_id", "sieve"]
+_UNSETTLED = "has_more AND room > 0"
 
 
 def alike_items(baskets: Baskets, min_overlap: Fraction) -> DataFrame:
@@ -39,45 +41,73 @@ def diversify(scores: DataFrame, alike: DataFrame, size: int = LIST_SIZE) -> Dat
     One page of candidates settles most users. The others lose all that their picks rule out and get another page,
     whose first item is then sure to be kept, so ``size`` pages always suffice.
     """
-    pool, taken = scores.withColumn("room", F.lit(size)), []
-    while not taken or not pool.isEmpty():
-        taken.append(materialize(_pick_from_page(pool, alike)))
-        wanting = taken[-1].where("has_more AND room > 0").selectExpr("user_id", "room", "picks.item_id AS picked")
+    sieves = materialize(mirror(alike).groupBy("item_a").agg(F.expr(f"bit_or({_sieve_bit('item_b')})")).toDF(*_SIEVE))
+    first = materialize(_pick_from_page(scores.withColumn("room", F.lit(size)), alike, sieves))
+    ranked = first.where(f"NOT ({_UNSETTLED})").selectExpr("user_id", "inline(picks) AS (plain_rank, item_id, score)")
+    unsettled = materialize(first.where(_UNSETTLED).select("user_id"))
+    if not unsettled.isEmpty():
+        rest = materialize_narrow(lookup(scores, unsettled, "user_id", "left_semi"))
+        ranked = ranked.unionByName(_pick_further(rest, first.where(_UNSETTLED), alike, sieves))
+    listed = top_per_group(ranked, "user_id", "plain_rank", size, "list_rank")
+    return listed.select("user_id", "list_rank", "item_id", "plain_rank", "score")
+
+
+def _pick_further(scores: DataFrame, first: DataFrame, alike: DataFrame, sieves: DataFrame) -> DataFrame:
+    """All picks, with their ``plain_rank``, of the users whom the ``first`` page has not settled."""
+    pool, taken = scores, [first]
+    while True:
+        wanting = taken[-1].where(_UNSETTLED).selectExpr("user_id", "room", "picks.item_id AS picked")
         left = lookup(pool.drop("room"), wanting, "user_id", "inner").where("NOT array_contains(picked, item_id)")
         ruled_out = _alike_only(left.selectExpr(*USER_ITEM, "explode(picked) AS other"), alike)
-        pool = materialize(left.drop("picked").join(ruled_out, USER_ITEM, "left_anti"))
+        pool = materialize_narrow(left.drop("picked").join(ruled_out, USER_ITEM, "left_anti"))
+        if pool.isEmpty():
+            break
+        taken.append(materialize(_pick_from_page(pool, alike, sieves)))
 
     picks = reduce(DataFrame.union, taken).groupBy("user_id").agg(F.expr("flatten(collect_list(picks)) AS picks"))
-    ranked = (
+    return (
         lookup(scores, picks, "user_id", "inner")
         .selectExpr("*", "explode(picks) AS pick")
         .where("score > pick.score OR (score = pick.score AND item_id <= pick.item_id)")
         .groupBy("user_id", "pick.item_id", "pick.score")
         .agg(F.expr("int(count(*)) AS plain_rank"))
     )
-    listed = top_per_group(ranked, "user_id", "plain_rank", size, "list_rank")
-    return listed.select("user_id", "list_rank", "item_id", "plain_rank", "score")
 
 
-def _pick_from_page(pool: DataFrame, alike: DataFrame) -> DataFrame:
+def _sieve_bit(item: str) -> str:
+    return f"shiftleft(1L, int(xxhash64({item}) & 63))"
+
+
+def _suspect_pairs(pages: DataFrame) -> DataFrame:
+    """The pairs on a page that may be alike: each item's ``sieve``, a bit for every item like it, has the other."""
+    entries = pages.selectExpr("user_id", "page", "inline(page)").where("sieve IS NOT NULL")
+    return (
+        entries.selectExpr(*USER_ITEM, "place", "sieve", "posexplode(page) AS (index, earlier)")
+        .where(f"index < place - 1 AND sieve & {_sieve_bit('earlier.item_id')} <> 0")
+        .where(f"earlier.sieve & {_sieve_bit('item_id')} <> 0")
+        .selectExpr(*USER_ITEM, "place", "index", "earlier.item_id AS other")
+    )
+
+
+def _pick_from_page(pool: DataFrame, alike: DataFrame, sieves: DataFrame) -> DataFrame:
     """Per user: the ``picks`` from their best candidates, and the ``room`` that is left on their list."""
     pages = materialize(
-        top_per_group(pool, "user_id", _BEST_FIRST, PAGE_SIZE, "place")
+        lookup(top_per_group(pool, "user_id", _BEST_FIRST, PAGE_SIZE, "place"), sieves, "item_id")
+        .repartition("user_id")
         .groupBy("user_id", "room")
-        .agg(F.expr("sort_array(collect_list(struct(place, item_id, score))) AS page"))
-    )
-    pairs = pages.selectExpr("user_id", "page.item_id AS items", "inline(page)").selectExpr(
-        *USER_ITEM, "place", "posexplode(slice(items, 1, place - 1)) AS (index, other)"
+        .agg(F.expr("sort_array(collect_list(struct(place, item_id, score, sieve))) AS page"))
     )
+    pairs = _suspect_pairs(pages)
     clashes = _alike_only(pairs, alike).groupBy("user_id").agg(F.expr("collect_list(struct(place, index)) AS clashes"))
     blocked = "exists(clashes, clash -> clash.place = entry.place AND bit_get(kept, clash.index + 1) = 1) IS TRUE"
     step = f"IF(bit_count(kept) = room OR {blocked}, kept, kept | shiftleft(1L, entry.place))"
+    picks = "filter(page, entry -> bit_get(mask, entry.place) = 1)"
     return (
         pages.join(clashes, "user_id", "left")
         .selectExpr("*", f"aggregate(page, 0L, (kept, entry) -> {step}) AS mask")
         .selectExpr(
             "user_id",
-            "filter(page, entry -> bit_get(mask, entry.place) = 1) AS picks",
+            f"transform({picks}, p -> struct(p.place AS place, p.item_id AS item_id, p.score AS score)) AS picks",
             "room - bit_count(mask) AS room",
             f"size(page) = {PAGE_SIZE} AS has_more",
         )
@@ -125,7 +155,7 @@ def greedy_cover(entries: DataFrame, n_picks: int) -> list[tuple[int, int]]:
     return picks
 
 
-@tidy
+@stored_result
 def diversified_recommendations(
     spark: SparkSession, data_dir: str, list_size: int = LIST_SIZE, min_overlap: Fraction = Fraction(1, 5)
 ) -> DataFrame:
@@ -137,7 +167,7 @@ def diversified_recommendations(
     data = DataFolder(spark, data_dir)
     scores, alike = concurrently(
         spark,
-        lambda: materialize(unseen_scores(data.ratings(), data.viewings())),
+        lambda: materialize_narrow(unseen_scores(data.ratings(), data.viewings())),
         lambda: alike_items(Baskets.distinct(data.ratings()), min_overlap),
     )
     return diversify(scores, alike, list_size)

@@ -1,6 +1,7 @@
 """Greedy choices with pages and shortlists so small that they need several passes."""
 
 from reelkin.plans.serving import variety
+from reelkin.storage.scratch import materialize
 from tests.support import frame, rows
 
 
@@ -17,3 +18,10 @@ def test_an_item_outside_the_contenders_overtakes_them(spark, monkeypatch):
     raters = {7: range(10), 8: range(2, 11), 3: range(20, 23), 2: range(30, 33)}
     entries = frame(spark, "user_id bigint, item_id bigint", [(user, item) for item in raters for user in raters[item]])
     assert variety.greedy_cover(entries, 9) == [(7, 10), (2, 3), (3, 3), (8, 1)]
+
+
+def test_lists_that_one_page_settles_do_not_go_through_the_scores_again(spark):
+    scores = materialize(spark.range(1, 100).selectExpr("1L AS user_id", "id AS item_id", "double(-id) AS score"))
+    listed = variety.diversify(scores, frame(spark, "item_a bigint, item_b bigint", [(1, 2), (2, 3), (3, 4)]), size=3)
+    assert rows(listed) == [(1, 1, 1, 1, -1.0), (1, 2, 3, 3, -3.0), (1, 3, 5, 5, -5.0)]
+    assert not set(listed.inputFiles()) & set(scores.inputFiles())
