@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.columns import USER_ITEM
+from reelkin.operators.clusters import AnyGrid
 from reelkin.operators.joins import lookup
-from reelkin.operators.scoring import model_of_ratings, score
+from reelkin.operators.scoring import model_of_ratings, score, term_grid
 from reelkin.storage.scratch import materialize
 
 
@@ -23,14 +24,18 @@ def exclude_watched(scores: DataFrame, watched: DataFrame) -> DataFrame:
     return lookup(scores, watched.select(*USER_ITEM).distinct(), USER_ITEM, "left_anti")
 
 
-def attach_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:
-    """Add each item's ``title``, null if it has none. ``titles`` has one row per item."""
-    return lookup(rows, titles.select("item_id", "title"), "item_id")
+def attach_titles(rows: DataFrame, titles: DataFrame, grid: AnyGrid | None = None) -> DataFrame:
+    """Add each item's ``title``, null if it has none. ``titles`` has one row per item.
+
+    Rows that were scored on a ``grid`` get their titles from it, in the blocks where they are.
+    """
+    titles = titles.select("item_id", "title")
+    return grid.attach(rows, titles) if grid else lookup(rows, titles, "item_id")
 
 
-def titled_scores(scores: DataFrame, titles: DataFrame) -> DataFrame:
+def titled_scores(scores: DataFrame, titles: DataFrame, grid: AnyGrid | None = None) -> DataFrame:
     """Scores in the shape of recommendations: ``user_id``, ``item_id``, ``title``, ``score``."""
-    return attach_titles(scores, titles).select("user_id", "item_id", "title", "score")
+    return attach_titles(scores, titles, grid).select("user_id", "item_id", "title", "score")
 
 
 def recommendations(
@@ -50,4 +55,5 @@ def recommendations(
     else:
         scored = materialize(requests)
         model = model_of_ratings(ratings, scored)
-    return titled_scores(score(scored, model, scored if watched is None else watched, round_terms), titles)
+    grid = term_grid(scored, model)
+    return titled_scores(score(scored, model, scored if watched is None else watched, round_terms, grid), titles, grid)
