@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.scoring import aggregate_terms, model_of_ratings, top_lists, unseen_scores
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import materialize, tidy
+from reelkin.storage.scratch import materialize, materialize_narrow, tidy
 
 
 def history_bands(ratings: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def rounding_report(ratings: DataFrame, model: DataFrame) -> DataFrame:
 
 def exposure_report(scores: DataFrame, ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Per rated or catalogued item: its raters, the users it is a candidate for, and the lists it makes."""
-    scores = materialize(scores)
+    scores = materialize_narrow(scores)
     mentions = (
         titles.selectExpr("item_id", "'catalog' AS role")
         .union(ratings.select("user_id", "item_id").distinct().selectExpr("item_id", "'rater'"))

@@ -11,6 +11,7 @@ from tests.support import as_if_large
 NAMES = [
     "refresh_served_lists",
     "popular_fallback",
+    "catalog_exposure",
 ]
 
 
