@@ -17,8 +17,9 @@ from reelkin.operators.joins import lookup
 from reelkin.session import parallelism
 from reelkin.storage.scratch import materialize, materialize_narrow
 
-# A join of up to so many rows does not repay the planning.
+# A join that makes, and copies, up to so many rows does not repay the planning.
 SMALL_JOIN_ROWS = 25_000_000
+FEW_COPIED_ROWS = 4_000_000
 # Nor does one that makes so many rows for each row that a plain grid copies.
 DENSE_YIELD = 32
 # A block is made up of at least so many pieces of clusters, which evens out its size.
@@ -37,9 +38,10 @@ def grid_for(left: DataFrame, right: DataFrame, on: str, row_key: str, column_ke
     sums = keys.selectExpr("sum(double(_n_left) * _n_right)", "sum(_n_left)", "sum(_n_right)")
     n_joined, n_left, n_right = sums.fillna(0).first()
     plain = Grid.of(left.sparkSession, row_key, column_key).stretched(n_joined, n_right, n_right)
-    if n_joined <= SMALL_JOIN_ROWS and n_right <= grid.COLUMN_ROWS:
+    n_copied = n_left * plain.n_columns + n_right * plain.n_rows
+    if n_joined <= SMALL_JOIN_ROWS and n_right <= grid.COLUMN_ROWS and min(n_joined, n_copied) <= FEW_COPIED_ROWS:
         return plain
-    if n_joined >= DENSE_YIELD * (n_left * plain.n_columns + n_right * plain.n_rows) and n_right > grid.COLUMN_ROWS:
+    if n_joined >= DENSE_YIELD * n_copied and n_right > grid.COLUMN_ROWS:
         return Grid.fitted_to(left, right, on, row_key, column_key)
     return ClusteredGrid(left, keys, on, row_key, column_key, n_joined, n_right)
 

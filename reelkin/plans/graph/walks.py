@@ -2,17 +2,16 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.columns import USER_ITEM
 from reelkin.operators.baskets import Baskets
 from reelkin.operators.bipartite import BipartiteGraph
+from reelkin.operators.clusters import grid_for
 from reelkin.operators.joins import lookup
 from reelkin.operators.listing import exclude_watched
-from reelkin.session import parallelism
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import materialize, tidy
+from reelkin.storage.scratch import materialize, materialize_narrow, tidy
 
 # Planning time grows with the length of a plan, so the walk is saved after this many steps.
 STEPS_PER_SAVE = 2
@@ -38,26 +37,26 @@ def spread_interest(seeds: DataFrame, links: DataFrame, n_steps: int, decay: flo
 
     A link's share is its part of its item's ``n``. Per user and reached item, ``hops`` is the first step
     to arrive, and ``score`` adds up the mass of all steps, each worth ``decay`` times the one before.
+
+    Masses add up, so the walk is made once from each item, and a user gets the sum of their seeds' walks.
     """
-    fans = materialize(
-        links.groupBy(F.col("item_a").alias("item_id")).agg(
-            F.expr("collect_list(struct(item_b, n)) AS links"), F.expr("sum(n) AS total")
-        )
-    )
-    masses = seeds.select(*USER_ITEM).distinct().selectExpr("*", "1D AS mass")
+    totals = links.groupBy("item_a").agg(F.expr("collect_list(struct(item_b, n)) AS links"), F.expr("sum(n) AS total"))
+    fans = totals.selectExpr("item_a", "total", "inline(links)")
+    shares = materialize_narrow(fans.selectExpr("item_a AS via", "item_b AS item_id", "n / total AS share"))
+    seeds = materialize_narrow(seeds.selectExpr("user_id", "item_id AS seed").distinct())
+    masses = seeds.select("seed").distinct().selectExpr("seed", "seed AS item_id", "1D AS mass")
     arrivals = []
     for step in range(1, n_steps + 1):
-        # With each user's masses stored together, most of a step adds up before its shuffle.
-        stored = materialize(masses.repartitionByRange(parallelism(seeds.sparkSession), *USER_ITEM))
-        moves = (
-            lookup(stored, fans, "item_id")
-            .selectExpr("user_id", "mass", "total", "inline(links)")
-            .selectExpr("user_id", "item_b AS item_id", "mass * n / total AS mass")
-        )
-        arrivals.append(moves.selectExpr(*USER_ITEM, f"{step} AS hops", f"mass * {decay ** (step - 1)}D AS score"))
-        masses = moves.groupBy(*USER_ITEM).agg(F.expr("sum(mass) AS mass"))
-    reached = reduce(DataFrame.union, arrivals).groupBy(*USER_ITEM)
-    return reached.agg(F.expr("min(hops) AS hops"), F.expr("sum(score) AS score"))
+        moves = _grouped_join(masses.withColumnRenamed("item_id", "via"), shares, "via", "seed")
+        masses = materialize_narrow(moves.agg(F.expr("sum(mass * share) AS mass")).drop("block"))
+        arrivals.append(masses.selectExpr("seed", "item_id", f"{step} AS hops", f"mass * {decay ** (step - 1)}D score"))
+    reached = _grouped_join(seeds, reduce(DataFrame.union, arrivals), "seed", "user_id")
+    return reached.agg(F.expr("min(hops) AS hops"), F.expr("sum(score) AS score")).drop("block")
+
+
+def _grouped_join(left: DataFrame, right: DataFrame, on: str, row_key: str) -> GroupedData:
+    """A join, grouped by ``row_key`` and ``item_id`` without being shuffled."""
+    return grid_for(left, right, on, row_key, "item_id").join(left, right, on).groupBy(row_key, "item_id", "block")
 
 
 @tidy

@@ -12,6 +12,7 @@ NAMES = [
     "refresh_served_lists",
     "popular_fallback",
     "catalog_exposure",
+    "multi_hop_recommendations",
 ]
 
 
