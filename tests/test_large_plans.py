@@ -15,6 +15,7 @@ NAMES = [
     "multi_hop_recommendations",
     "unrounded_recommendations",
     "top_recommendations",
+    "latest_rating_recommendations",
 ]
 
 
