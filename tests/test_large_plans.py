@@ -16,6 +16,7 @@ NAMES = [
     "unrounded_recommendations",
     "top_recommendations",
     "latest_rating_recommendations",
+    "explain_best_recommendation",
 ]
 
 
