@@ -17,6 +17,7 @@ NAMES = [
     "top_recommendations",
     "latest_rating_recommendations",
     "explain_best_recommendation",
+    "score_users",
 ]
 
 
