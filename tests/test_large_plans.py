@@ -18,6 +18,7 @@ NAMES = [
     "latest_rating_recommendations",
     "explain_best_recommendation",
     "score_users",
+    "item_audiences",
 ]
 
 
