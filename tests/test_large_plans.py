@@ -19,6 +19,7 @@ NAMES = [
     "explain_best_recommendation",
     "score_users",
     "item_audiences",
+    "rounding_loss",
 ]
 
 
