@@ -53,6 +53,11 @@ class Baskets:
         """The number of baskets."""
         return self.entries.select(self.key).distinct().count()
 
+    def split_by_length(self) -> tuple[DataFrame, DataFrame]:
+        """The entries of the baskets that fit in one slice, and those of the longer ones."""
+        short, long = (lookup(self.entries, self._long_baskets, self.key, how) for how in ("left_anti", "left_semi"))
+        return short, long
+
     def pairs(self) -> DataFrame:
         """Each basket's ``product`` of weights for ``item_a <= item_b``, to be aggregated at once."""
         return self._tiled_pairs(self.entries)
@@ -95,10 +100,12 @@ class Baskets:
         Weights must be positive, and ties go to the smaller id. Bulk baskets are not paired up: of the items
         that meet ``a`` only there, just those that the bulk baskets alone rank first can make its list.
         """
-        cells = mirror(_upper_triangle(self._tiled_pairs(self._ordinary_entries).where("item_a < item_b")))
+        pairs = self._tiled_pairs(self._ordinary_entries).drop(self.key)
+        if self._bulk:
+            offers = self._bulk.strongest(k + 1)
+            pairs = pairs.union(offers.selectExpr("least(item_a, item_b)", "greatest(item_a, item_b)", "0"))
+        cells = mirror(_upper_triangle(pairs.where("item_a < item_b")))
         if self._bulk:
-            offers = self._bulk.strongest(k + 1).where("item_a <> item_b").selectExpr("*", "0 AS n")
-            cells = cells.unionByName(offers).groupBy("item_a", "item_b").agg(F.expr("sum(n) AS n"))
             cells = self._bulk.attach(cells).selectExpr("item_a", "item_b", "n + bulk_n AS n")
         return top_per_group(cells, "item_a", "n DESC, item_b", k, "neighbor_rank")
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from reelkin.operators.baskets import Baskets, mirror
 from reelkin.operators.grid import Grid
 from reelkin.operators.joins import lookup, lookup_both_items
+from reelkin.session import parallelism
 from reelkin.sources.tables import DataFolder
-from reelkin.storage.scratch import LoopState, materialize, tidy
+from reelkin.storage.scratch import LoopState, materialize, materialize_narrow, tidy
 
 
 def connected_components(items: DataFrame, links: DataFrame) -> DataFrame:
@@ -57,8 +58,12 @@ def propagate_labels(baskets: Baskets, n_steps: int) -> DataFrame:
             "item_id", "coalesce(item_b, item_id) AS label", "item_id AS previous"
         )
     )
+    short, long = (materialize_narrow(part.select("user_id", "item_id")) for part in baskets.split_by_length())
+    long = None if long.isEmpty() else long
     for steps_left in reversed(range(n_steps - 1)):
-        voted = labels.join(_vote(baskets.entries, labels.select("item_id", "label")), "item_id")
+        # Labels compress so well that Spark would broadcast a whole catalog's, through the driver, in every step.
+        winners = _vote(short, long, labels.select("item_id", "label").hint("merge"))
+        voted = labels.join(winners.hint("merge"), "item_id")
         labels = state.save(
             voted.selectExpr("item_id", "winner AS label", "label AS previous", "winner <> previous AS fresh")
         )
@@ -67,19 +72,34 @@ def propagate_labels(baskets: Baskets, n_steps: int) -> DataFrame:
     return labels.select("item_id", "label")
 
 
-def _vote(entries: DataFrame, labels: DataFrame) -> DataFrame:
+def _vote(short: DataFrame, long: DataFrame | None, labels: DataFrame) -> DataFrame:
     """Each item's ``winner``. Labels are counted per user first, so item pairs are never listed.
 
     An item's own vote is taken out again. That leaves its own label with at least zero votes, and so an
-    item without neighbours keeps it.
+    item without neighbours keeps it. Only the entries of ``long`` histories are spread over a grid.
     """
-    labelled = lookup(entries.select("user_id", "item_id"), labels, "item_id")
-    tallies = labelled.groupBy("user_id", F.col("label").alias("choice")).count()
+    votes = (
+        lookup(short, labels, "item_id")
+        .repartition(parallelism(short.sparkSession), "user_id")
+        .groupBy("user_id", "label")
+        .agg(F.expr("collect_list(item_id) AS items"), F.expr("count(*) AS count"))
+        .selectExpr("*", "collect_list(struct(label AS choice, count)) OVER (PARTITION BY user_id) AS tallies")
+        .selectExpr("label", "items", "inline(tallies)")
+        .selectExpr("explode(items) AS item_id", "choice", "count - int(choice = label) AS votes")
+    )
+    if long is not None:
+        labelled = materialize(lookup(long, labels, "item_id"))
+        tallies = labelled.groupBy("user_id", F.col("label").alias("choice")).count()
+        votes = votes.union(
+            Grid.of(long.sparkSession, "choice", "item_id")
+            .join(tallies, labelled, "user_id")
+            .groupBy("block", "item_id", "choice")
+            .agg(F.expr("sum(count - int(choice = label)) AS votes"))
+            .drop("block")
+        )
     return (
-        Grid.of(entries.sparkSession, "choice", "item_id")
-        .join(tallies, labelled, "user_id")
-        .groupBy("block", "item_id", "choice")
-        .agg(F.expr("sum(count - int(choice = label)) AS votes"))
+        votes.groupBy("item_id", "choice")
+        .agg(F.expr("sum(votes) AS votes"))
         .groupBy("item_id")
         .agg(F.expr("min_by(choice, struct(-votes, choice)) AS winner"))
     )
