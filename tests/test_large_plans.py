@@ -20,6 +20,7 @@ NAMES = [
     "score_users",
     "item_audiences",
     "rounding_loss",
+    "neighborhood_size_search",
 ]
 
 
