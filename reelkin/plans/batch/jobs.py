@@ -19,7 +19,7 @@ from reelkin.sources.formats import OnMalformed
 from reelkin.sources.tables import DataFolder
 from reelkin.sources.text import read_lines, read_records
 from reelkin.storage.files import require_absent
-from reelkin.storage.scratch import materialize, scratch_path, tidy
+from reelkin.storage.scratch import materialize, materialize_narrow, scratch_path, tidy
 
 
 def read_titles(
@@ -108,7 +108,7 @@ def run_listing_job(
 
 def store_recommendations(recommendations: DataFrame, output: str, ordered: bool = False) -> DataFrame:
     """Compute recommendations once, write them as text and return them."""
-    recommendations = materialize(recommendations)
+    recommendations = materialize_narrow(recommendations)
     sinks.write_recommendations(recommendations, output, ordered, stored=True)
     return recommendations
 

@@ -15,7 +15,7 @@ from reelkin.sources.formats import OnMalformed
 from reelkin.sources.tables import DataFolder
 from reelkin.sources.text import read_records
 from reelkin.storage.files import listing_digest, require_absent
-from reelkin.storage.scratch import materialize, scratch_path, tidy
+from reelkin.storage.scratch import materialize, materialize_narrow, scratch_path, tidy
 from reelkin.storage.tables import Table
 
 Stage = Literal["histories", "matrix", "scores", "recommendations"]
@@ -61,10 +61,10 @@ def run_all_jobs(
     sinks.write_histories(pack_histories(rated), histories_output, ordered)
 
     baskets = Baskets.counted(rated)
-    matrix = materialize(baskets.matrix())
+    matrix = materialize_narrow(baskets.matrix())
     sinks.write_matrix(matrix, matrix_output, ordered, stored=True)
 
-    scores = materialize(score(rated, attach_totals(matrix, baskets.totals()), round_terms=round_terms))
+    scores = materialize_narrow(score(rated, attach_totals(matrix, baskets.totals()), round_terms=round_terms))
     sinks.write_scores(scores, scores_output, ordered, stored=True)
 
     unwatched = exclude_watched(scores, read_records(spark, watched, formats.WATCHED, on_malformed))
