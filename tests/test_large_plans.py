@@ -22,6 +22,7 @@ NAMES = [
     "rounding_loss",
     "neighborhood_size_search",
     "recommend_end_to_end",
+    "holdout_ranking_quality",
 ]
 
 
