@@ -23,6 +23,7 @@ NAMES = [
     "neighborhood_size_search",
     "recommend_end_to_end",
     "holdout_ranking_quality",
+    "pruned_model_recommendations",
 ]
 
 
