@@ -21,6 +21,8 @@ MISS_RATE = 0.005
 MIN_BAND_SIZE = 3
 # A set's signature is computed in pieces of about this many members.
 PIECE_SIZE = 4096
+# A task computes, or sorts, about this many bands of signatures.
+TASK_BANDS = 1_000_000
 
 
 def band_shape(n_sets: int, threshold: float, background: float) -> tuple[int, int]:
@@ -72,26 +74,38 @@ def similar_sets(members: DataFrame, min_size: int, threshold: Fraction, backgro
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
-    """The ``entries`` that are not alone in their ``bucket``. Most are alone, and those can form no pair."""
-    entries = materialize(entries)
-    shared = materialize(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    return lookup(entries, shared, "bucket", "left_semi")
+    """The ``entries`` that are not alone in their ``bucket``. Most are alone, and those can form no pair.
 
+    A bucket belongs to one band, so even the largest holds only that band's share of the entries.
+    """
+    counted = entries.selectExpr("*", "count(*) OVER (PARTITION BY bucket) AS n_entries")
+    return counted.where("n_entries > 1").drop("n_entries")
 
-def _candidates(members: DataFrame, sizes: DataFrame, threshold: Fraction, background: float) -> DataFrame:
-    """Pairs (``small``, ``large``) that agree on a band and are close enough in size, with ``size_sum``."""
-    band_size, n_bands = band_shape(sizes.count(), float(threshold), background)
-    hashes = [f"hash_{index}" for index in range(band_size)]
-    buckets = (
-        members.repartition(
-            parallelism(members.sparkSession), "set_id", F.expr(f"pmod(xxhash64(member), ceil(size / {PIECE_SIZE}))")
-        )
-        .selectExpr("set_id", "member", f"explode(sequence(1, {n_bands})) AS band")
+
+def band_buckets(members: DataFrame, band_size: int, n_bands: int, n_tasks: int) -> DataFrame:
+    """Each set's (``item_id``) ``bucket`` in every band. Only sets of several pieces have their hashes shuffled."""
+    hashes = [f"min(xxhash64(member, band, {index}))" for index in range(band_size)]
+    piece = F.expr(f"pmod(xxhash64(member), ceil(size / {PIECE_SIZE}))")
+    small, large = (
+        part.selectExpr("set_id", "member", f"explode(sequence(1, {n_bands})) AS band")
         .groupBy("set_id", "band")
-        .agg(*(F.expr(f"min(xxhash64(member, band, {index})) AS {name}") for index, name in enumerate(hashes)))
-        .selectExpr(f"xxhash64(band, {', '.join(hashes)}) AS bucket", "set_id AS item_id", "1 AS weight")
+        .agg(F.expr(f"xxhash64(band, {', '.join(hashes)}) AS bucket"))
+        .selectExpr("bucket", "set_id AS item_id")
+        for part in (
+            members.where(f"size <= {PIECE_SIZE}").repartition(n_tasks, "set_id"),
+            members.where(f"size > {PIECE_SIZE}").repartition(n_tasks, "set_id", piece),
+        )
     )
-    baskets = Baskets(shared_buckets(buckets), "bucket")
+    return small.union(large)
+
+
+def _candidates(members: DataFrame, sizes: DataFrame, threshold: Fraction, background: float) -> DataFrame:
+    """Pairs (``small``, ``large``) that agree on a band and are close enough in size, with ``size_sum``."""
+    n_sets = sizes.count()
+    band_size, n_bands = band_shape(n_sets, float(threshold), background)
+    n_tasks = max(parallelism(members.sparkSession), math.ceil(n_sets * n_bands / TASK_BANDS))
+    buckets = band_buckets(members, band_size, n_bands, n_tasks).repartition(n_tasks, "bucket")
+    baskets = Baskets(shared_buckets(buckets).selectExpr("*", "1 AS weight"), "bucket")
     pairs = baskets.pairs().where("item_a < item_b").select("item_a", "item_b").distinct()
     return (
         lookup_both_items(pairs, sizes.withColumnRenamed("set_id", "item_id"))
