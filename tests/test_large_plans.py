@@ -24,6 +24,7 @@ NAMES = [
     "recommend_end_to_end",
     "holdout_ranking_quality",
     "pruned_model_recommendations",
+    "learned_watch_recommendations",
 ]
 
 
