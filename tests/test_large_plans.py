@@ -25,6 +25,7 @@ NAMES = [
     "holdout_ranking_quality",
     "pruned_model_recommendations",
     "learned_watch_recommendations",
+    "recommend_after_restart",
 ]
 
 
