@@ -1,4 +1,6 @@
-"""Exact rounding and printing of doubles. The functions take a column name and return Spark SQL."""
+"""Exact rounding and printing of doubles. The functions that take a column name return Spark SQL."""
+
+import numpy as np
 
 
 def is_finite(column: str) -> str:
@@ -31,6 +33,18 @@ def outsized_part(column: str) -> str:
     return f"rint({column} * {2.0**-30!r}D) * {2**30}D"
 
 
+def rounded_parts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For an array inside a task: each value's ``outsized_part``, and the ``hundredths`` of its rest."""
+    outsized = np.rint(values * 2.0**-30) * 2.0**30
+    rests = values - outsized
+    scaled = rests * 100
+    rounded = np.rint(scaled)
+    ties = np.flatnonzero(np.abs(scaled - rounded) == 0.5)
+    rests, scaled = rests[ties], scaled[ties]
+    rounded[ties] = np.rint(scaled + np.sign(rests * 64 - scaled + rests * 32 + rests * 4) * 0.5)
+    return outsized, rounded
+
+
 def shortest_text(column: str) -> str:
     """A double in the fewest digits that read back as the same value: ``2.0``, ``4.25``, ``5.0E-4``.
 

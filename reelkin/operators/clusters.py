@@ -6,14 +6,18 @@ many as the join requires, and never is more copied than the join has rows.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators import grid
 from reelkin.operators.grid import Grid, in_row_order, unpack_marks
 from reelkin.operators.joins import lookup
+from reelkin.operators.packing import distinct_rows, pack
 from reelkin.session import parallelism
 from reelkin.storage.scratch import materialize, materialize_narrow
 
@@ -91,14 +95,7 @@ class ClusteredGrid:
     def join(self, left: DataFrame, right: DataFrame, on: str, marks: DataFrame | None = None) -> DataFrame:
         """Like ``Grid.join``, for the non-null row keys that have rows in the join that this grid was made for."""
         values = [column for column in right.columns if column != on]
-        housed = materialize_narrow(self._house(left))
-        packs = self._route_packs(housed, right, on, values)
-        self._reached.append(packs.selectExpr("block", f"explode({self.column_key}) AS {self.column_key}").distinct())
-
-        placed = self._spread(housed)
-        if marks is not None:
-            pairs = self._place_pairs(marks.select(self.row_key, self.column_key).distinct())
-            placed = placed.unionByName(pairs.withColumnRenamed(self.column_key, "_mark"), allowMissingColumns=True)
+        placed, packs = self._deal(left, right, on, marks)
         zipped = packs.selectExpr(on, "block", "_slice", f"arrays_zip({', '.join(values)}) AS _pack")
         joined = (
             in_row_order(placed.repartitionById(self.n_blocks, "block"), self.row_key, on)
@@ -108,6 +105,30 @@ class ClusteredGrid:
         )
         return joined if marks is None else unpack_marks(joined, self.column_key)
 
+    def map_blocks(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        on: str,
+        marks: DataFrame | None,
+        function: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+        facts: DataFrame | None = None,
+    ) -> DataFrame:
+        """Hand both sides of each block to a ``function`` that joins and aggregates them into rows of ``schema``.
+
+        The first table has the left rows and the marks, whose column key is ``_mark``. The second has the right side
+        as one array per column. A left row meets those arrays of its join key for which ``_slice % _span = _line``.
+        Of ``facts``, a row per column key, the first table also has those that the block can use.
+        """
+        placed, packs = self._deal(left, right, on, marks)
+        if facts is not None:
+            usable = lookup(self._reached[-1], facts, self.column_key, "inner")
+            placed = placed.unionByName(usable, allowMissingColumns=True)
+        placed = placed.withColumn("_line", F.expr(f"pmod(block - _first, {self.n_blocks})")).drop("_first")
+        placed = placed.repartitionById(self.n_blocks, "block")
+        return placed.groupBy("block").cogroup(packs.groupBy("block")).applyInArrow(function, schema)
+
     def attach(self, joined: DataFrame, facts: DataFrame) -> DataFrame:
         """Like ``Grid.attach``. Only the facts move, each to the blocks that can use it."""
         keys = [key for key in (self.row_key, self.column_key) if key in facts.columns]
@@ -115,12 +136,25 @@ class ClusteredGrid:
             if keys == [self.row_key]:
                 placed = self._spread(self._house(facts))
             elif keys == [self.column_key]:
-                placed = lookup(reduce(DataFrame.union, self._reached).distinct(), facts, keys, "inner")
+                reached = reduce(DataFrame.union, self._reached)
+                placed = lookup(reached.distinct() if len(self._reached) > 1 else reached, facts, keys, "inner")
             else:
                 placed = self._place_pairs(facts)
             facts = placed.drop("_first", "_span").repartitionById(self.n_blocks, "block")
         return joined.join(facts.hint("shuffle_hash" if len(keys) == 1 else "merge"), [*keys, "block"], "left")
 
+    def _deal(self, left: DataFrame, right: DataFrame, on: str, marks: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """The left rows and marks with their ``block``, and the packs of the right side, partitioned by theirs."""
+        housed = materialize_narrow(self._house(left))
+        packs = self._route_packs(housed, right, on, [column for column in right.columns if column != on])
+        self._reached.append(_reached_by(packs, self.column_key))
+
+        placed = self._spread(housed)
+        if marks is not None:
+            pairs = self._place_pairs(marks.select(self.row_key, self.column_key).distinct())
+            placed = placed.unionByName(pairs.withColumnRenamed(self.column_key, "_mark"), allowMissingColumns=True)
+        return placed, packs
+
     def _route_packs(self, housed: DataFrame, right: DataFrame, on: str, values: list[str]) -> DataFrame:
         """The right side as arrays, one row per join key, ``_slice`` of its column keys and ``block`` that needs it.
 
@@ -137,18 +171,12 @@ class ClusteredGrid:
         routes = (
             lookup(housed.select(on, "_first", "_span").distinct(), widths, on)
             .selectExpr("*", "explode(sequence(0, coalesce(_width, 1) - 1)) AS _slice")
-            .repartition(self._n_packers, on, "_slice")
-            .groupBy(on, "_slice")
-            .agg(F.expr(f"collect_set({self._block('_slice')}) AS _blocks"))
+            .selectExpr(on, "_slice", f"{self._block('_slice')} AS _blocks")
         )
+        own_slice = f"int(pmod({self._column_hash}, coalesce(_width, 1))) AS _slice"
+        sliced = lookup(right, widths, on).selectExpr(on, *values, own_slice)
         return (
-            lookup(right, widths, on)
-            .selectExpr(on, *values, f"int(pmod({self._column_hash}, coalesce(_width, 1))) AS _slice")
-            .repartition(self._n_packers, on, "_slice")
-            .groupBy(on, "_slice")
-            .agg(F.expr(f"collect_list(struct({', '.join(values)})) AS _pack"))
-            .join(routes.hint("shuffle_hash"), [on, "_slice"])
-            .selectExpr(on, "_slice", "_blocks", *(f"_pack.{value} AS {value}" for value in values))
+            pack(sliced, routes, [on, "_slice"], self.column_key, self._n_packers)
             .selectExpr(on, "_slice", *values, "explode(_blocks) AS block")
             .repartitionById(self.n_blocks, "block")
         )
@@ -174,5 +202,23 @@ class ClusteredGrid:
 AnyGrid = Grid | ClusteredGrid
 
 
+def _reached_by(packs: DataFrame, column_key: str) -> DataFrame:
+    """Each ``block`` with the distinct column keys in its packs.
+
+    Reading the packs whole lets Spark reuse the shuffle that brought them. For one column it would route them again.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for batch in batches:
+            blocks = batch["block"].take(pc.list_parent_indices(batch[column_key]))
+            found.append(distinct_rows(pa.table({"block": blocks, column_key: batch[column_key].flatten()})))
+        if found:
+            yield from distinct_rows(pa.concat_tables(found)).to_batches()
+
+    key_type = packs.schema[column_key].dataType.elementType.simpleString()
+    return packs.mapInArrow(distinct, f"block int, {column_key} {key_type}")
+
+
 def _power_of_two(at_least: str) -> str:
     return f"shiftleft(1, int(ceil(log2(greatest({at_least}, 1)))))"

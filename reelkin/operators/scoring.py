@@ -10,13 +10,15 @@ here do.
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.numbers import hundredths, outsized_part
-from reelkin.operators.baskets import Baskets
-from reelkin.operators.clusters import AnyGrid, grid_for
+from reelkin.operators.baskets import Baskets, mirror
+from reelkin.operators.block_scores import score_block
+from reelkin.operators.clusters import AnyGrid, ClusteredGrid, grid_for
 from reelkin.operators.histories import seen_items
 from reelkin.operators.joins import lookup
 from reelkin.operators.lists import count_copies
@@ -28,6 +30,23 @@ LIST_SIZE = 10
 UNROUNDED_SCORE = "sum(copies * rating * n) / max(total)"
 
 
+class SplitModel(NamedTuple):
+    """A model as two tables: ``cells`` without totals, and ``totals`` with the non-zero one of every ``item_id``.
+
+    Scoring brings the few totals to where the cells are needed, which saves a shuffle of the whole matrix.
+    """
+
+    cells: DataFrame
+    totals: DataFrame
+
+    def table(self) -> DataFrame:
+        """The model as one table."""
+        return lookup(self.cells, self.totals.withColumnRenamed("item_id", "item_b"), "item_b", "inner")
+
+
+Model = DataFrame | SplitModel
+
+
 def rounded_sum(of_terms: str | None = None) -> str:
     """The SQL aggregate for the sum of rounded terms; of all, or of those that meet the condition ``of_terms``."""
     only = f" FILTER (WHERE {of_terms})" if of_terms else ""
@@ -35,14 +54,22 @@ def rounded_sum(of_terms: str | None = None) -> str:
     return f"IF(abs({large}) < 4E13, ({large} * 100 + {small}) / 100, {large} + nanvl({small}, 0D) / 100)"
 
 
-def model_of_ratings(ratings: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+def model_of_ratings(ratings: DataFrame, requests: DataFrame | None = None) -> SplitModel:
     """The model in which every rating row counts, whatever its value.
 
     With ``requests``, only the matrix rows that scoring them will read are built. The totals stay whole.
     """
     baskets = Baskets.counted(ratings)
-    matrix = baskets.matrix() if requests is None else baskets.matrix_rows(requests.select("item_id").distinct())
-    return materialize_narrow(attach_totals(matrix, baskets.totals()))
+    if requests is None:
+        cells = mirror(materialize_narrow(baskets.matrix().where("item_a <= item_b")))
+    else:
+        cells = materialize_narrow(baskets.matrix_rows(requests.select("item_id").distinct()))
+    return SplitModel(cells, stored_totals(baskets))
+
+
+def stored_totals(baskets: Baskets) -> DataFrame:
+    """The ``totals`` of a split model whose cells were counted from ``baskets``."""
+    return materialize(baskets.totals().select("item_id", "total"))
 
 
 def pruned_model(ratings: DataFrame, n_neighbors: int, path: str | None = None) -> DataFrame:
@@ -82,32 +109,52 @@ def with_terms(rated_cells: DataFrame) -> DataFrame:
     return terms.selectExpr("*", f"{hundredths('rest')} AS hundredths").drop("rest")
 
 
-def term_grid(ratings: DataFrame, model: DataFrame) -> AnyGrid:
+def look_up_cells(pairs: DataFrame, model: Model) -> DataFrame:
+    """Those ``pairs`` of ``item_a`` and ``item_b`` that the model has a cell for, with its columns."""
+    if isinstance(model, SplitModel):
+        return model._replace(cells=look_up_cells(pairs, model.cells)).table()
+    return lookup(pairs, model, ["item_a", "item_b"], "inner")
+
+
+def term_grid(ratings: DataFrame, model: Model) -> AnyGrid:
     """The blocks in which the terms of ``ratings`` are made: users along the rows, candidates along the columns."""
-    return grid_for(*_term_sides(ratings, model), "item_a", "user_id", "item_id")
+    return _grid_of(_rated(ratings), model)
+
+
+def _grid_of(rated: DataFrame, model: Model) -> AnyGrid:
+    return grid_for(rated, _candidates(model), "item_a", "user_id", "item_id")
 
 
-def _term_sides(ratings: DataFrame, model: DataFrame) -> tuple[DataFrame, DataFrame]:
-    rated = count_copies(ratings.withColumnRenamed("item_id", "item_a"), "user_id", "item_a", "rating")
-    return rated, model.withColumnRenamed("item_b", "item_id")
+def _rated(ratings: DataFrame) -> DataFrame:
+    return count_copies(ratings.withColumnRenamed("item_id", "item_a"), "user_id", "item_a", "rating")
+
+
+def _candidates(model: Model) -> DataFrame:
+    return (model.cells if isinstance(model, SplitModel) else model).withColumnRenamed("item_b", "item_id")
 
 
 def candidate_terms(
-    ratings: DataFrame, model: DataFrame, marks: DataFrame | None = None, grid: AnyGrid | None = None
+    ratings: DataFrame, model: Model, marks: DataFrame | None = None, grid: AnyGrid | None = None
 ) -> DataFrame:
     """One row per distinct rating of ``item_a`` and candidate ``item_id``, standing for ``copies`` terms.
 
     A heavy user's terms are spread over several blocks by candidate. ``marks`` are passed on to the grid's join.
     """
-    joined = (grid or term_grid(ratings, model)).join(*_term_sides(ratings, model), "item_a", marks)
-    if "cell_copies" in model.columns:
+    rated = _rated(ratings) if grid else materialize_narrow(_rated(ratings))
+    grid = grid or _grid_of(rated, model)
+    if isinstance(model, SplitModel) and not isinstance(grid, ClusteredGrid):
+        model = model.table()
+    joined = grid.join(rated, _candidates(model), "item_a", marks)
+    if isinstance(model, SplitModel):
+        joined = grid.attach(joined, model.totals)
+    if "cell_copies" in joined.columns:
         joined = joined.withColumn("copies", F.expr("copies * cell_copies"))
     return with_terms(joined)
 
 
 def aggregate_terms(
     ratings: DataFrame,
-    model: DataFrame,
+    model: Model,
     aggregates: Mapping[str, str],
     exclude: DataFrame | None = None,
     grid: AnyGrid | None = None,
@@ -130,13 +177,25 @@ def aggregate_terms(
 
 def score(
     ratings: DataFrame,
-    model: DataFrame,
+    model: Model,
     exclude: DataFrame | None = None,
     round_terms: bool = True,
     grid: AnyGrid | None = None,
 ) -> DataFrame:
-    """``user_id``, ``item_id`` and ``score`` for every candidate with a term, zero scores included."""
-    return aggregate_terms(ratings, model, {"score": rounded_sum() if round_terms else UNROUNDED_SCORE}, exclude, grid)
+    """``user_id``, ``item_id`` and ``score`` for every candidate with a term, zero scores included.
+
+    The rounded terms of a large, sparse join are added up as arrays. Spark would lose track of the blocks of such
+    scores, so those on a given ``grid`` come from ``aggregate_terms`` like all others.
+    """
+    rated = _rated(ratings) if grid else materialize_narrow(_rated(ratings))
+    blocks = grid or _grid_of(rated, model)
+    if grid is None and round_terms and isinstance(blocks, ClusteredGrid):
+        cells, totals = _candidates(model), model.totals if isinstance(model, SplitModel) else None
+        schema = f"user_id {dict(rated.dtypes)['user_id']}, item_id {dict(cells.dtypes)['item_id']}, score double"
+        return blocks.map_blocks(rated, cells, "item_a", exclude, score_block, schema, totals)
+    aggregates = {"score": rounded_sum() if round_terms else UNROUNDED_SCORE}
+    sums = aggregate_terms(ratings, model, aggregates, exclude, blocks)
+    return sums if grid else sums.drop("block")
 
 
 def unseen_scores(ratings: DataFrame, *also_seen: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.operators.scoring import aggregate_terms, model_of_ratings, top_lists, unseen_scores
+from reelkin.operators.scoring import Model, aggregate_terms, model_of_ratings, top_lists, unseen_scores
 from reelkin.sources.tables import DataFolder
 from reelkin.storage.scratch import materialize, materialize_narrow, tidy
 
@@ -28,7 +28,7 @@ def history_bands(ratings: DataFrame) -> DataFrame:
     )
 
 
-def rounding_report(ratings: DataFrame, model: DataFrame) -> DataFrame:
+def rounding_report(ratings: DataFrame, model: Model) -> DataFrame:
     """Per candidate item: its terms and scores, how many of them rounding makes zero, and both sums."""
     per_score = {
         "n_terms": "sum(copies)",

@@ -10,6 +10,8 @@ from reelkin.operators.lists import count_copies
 from reelkin.operators.ranking import top_per_group
 from reelkin.operators.scoring import (
     LIST_SIZE,
+    Model,
+    look_up_cells,
     model_of_ratings,
     pruned_model,
     rounded_sum,
@@ -25,12 +27,12 @@ from reelkin.storage.tables import Table
 TITLED_LISTS_SCHEMA = "user_id bigint, list_rank int, item_id bigint, title string, score double"
 
 
-def explain(picks: DataFrame, ratings: DataFrame, model: DataFrame, n_reasons: int) -> DataFrame:
+def explain(picks: DataFrame, ratings: DataFrame, model: Model, n_reasons: int) -> DataFrame:
     """For a few ``picks`` per user, the rated items that contribute most to each pick's ``score``."""
     rated = count_copies(ratings, "user_id", "item_id", "rating").withColumnRenamed("item_id", "item_a")
     picked = lookup(rated, picks.selectExpr("user_id", "item_id AS item_b", "score"), "user_id", "inner")
     contributions = (
-        with_terms(lookup(picked, model, ["item_a", "item_b"], "inner"))
+        with_terms(look_up_cells(picked, model))
         .groupBy("user_id", "item_b", "score", "item_a", "n")
         .agg(F.expr(f"{rounded_sum()} AS contribution"))
     )

@@ -6,7 +6,7 @@ import pytest
 
 from reelkin.catalog import QUERIES
 from tests.guarantees import assert_correct
-from tests.support import as_if_large
+from tests.support import PlanLog, as_if_large, tagged
 
 NAMES = [
     "refresh_served_lists",
@@ -27,15 +27,33 @@ NAMES = [
     "learned_watch_recommendations",
     "recommend_after_restart",
 ]
+PACKED = [
+    "refresh_served_lists",
+]
+
+
+@pytest.fixture(scope="module")
+def plans(spark):
+    return PlanLog(spark)
 
 
 @pytest.fixture(scope="module")
 def results(spark, odd_data):
+    def run(name):
+        with tagged(spark, f"large-{name}"):
+            return queries[name](spark, odd_data).toArrow()
+
     queries = {query.__name__: query for query in QUERIES}
     with as_if_large(spark), ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(lambda query: query(spark, odd_data).toArrow(), queries[name]) for name in NAMES}
+        return {name: pool.submit(run, name) for name in NAMES}
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_bounded_blocks_give_the_same_result(results, odd_data, name):
     assert_correct(results[name].result(), name, odd_data)
+
+
+@pytest.mark.parametrize("name", PACKED)
+def test_the_model_reaches_the_blocks_as_arrays(results, plans, name):
+    results[name].result()
+    assert {"MapInArrow", "FlatMapCoGroupsInArrow"} <= plans.steps(f"large-{name}")
