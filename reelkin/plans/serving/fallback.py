@@ -27,9 +27,10 @@ def fill_lists(lists: DataFrame, seen: DataFrame, chart: DataFrame, size: int =
 
     Every user in ``seen`` is served, even one whose only rows have a null item. A user who has seen k
     items is sure to find enough others in the first k + ``size`` places, so only those are looked at
-    and the work stays linear in ``seen``.
+    and the work stays linear in ``seen``. What a user with a full list has seen is dropped first.
     """
     lists, chart = materialize(lists), materialize(chart)
+    seen = lookup(seen, lists.where(f"list_rank = {size}").select("user_id"), "user_id", "left_anti")
     depth = f"least(count_if(NOT listed) + {size}, {chart.count()}) AS depth"
     taken = materialize(
         seen.selectExpr(*USER_ITEM, "false AS listed").distinct().union(lists.selectExpr(*USER_ITEM, "true"))

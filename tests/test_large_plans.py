@@ -29,6 +29,7 @@ NAMES = [
 ]
 PACKED = [
     "refresh_served_lists",
+    "popular_fallback",
 ]
 
 
