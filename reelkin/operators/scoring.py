@@ -27,11 +27,12 @@ from reelkin.storage.scratch import materialize, materialize_narrow
 
 LIST_SIZE = 10
 
-UNROUNDED_SCORE = "sum(copies * rating * n) / max(total)"
+UNDIVIDED_SUM = "sum(copies * rating * n)"
+UNROUNDED_SCORE = f"{UNDIVIDED_SUM} / max(total)"
 
 
 class SplitModel(NamedTuple):
-    """A model as two tables: ``cells`` without totals, and ``totals`` with the non-zero one of every ``item_id``.
+    """A model as two tables: ``cells`` of ``item_a``, ``item_b`` and ``n``, and every item's non-zero ``totals``.
 
     Scoring brings the few totals to where the cells are needed, which saves a shuffle of the whole matrix.
     """
@@ -166,15 +167,18 @@ def aggregate_terms(
 
     Given a ``grid`` from ``term_grid``, the rows keep their ``block``, so that it can ``attach`` facts to them.
     """
-    groups = candidate_terms(ratings, model, exclude, grid).groupBy("user_id", "item_id", "block")
-    values = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-    if exclude is None:
-        sums = groups.agg(*values)
-    else:
-        sums = groups.agg(*values, F.expr("any(marked) AS marked")).where("NOT marked").drop("marked")
+    sums = _per_candidate(candidate_terms(ratings, model, exclude, grid), aggregates)
     return sums if grid else sums.drop("block")
 
 
+def _per_candidate(terms: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
+    groups = terms.groupBy("user_id", "item_id", "block")
+    values = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
+    if "marked" not in terms.columns:
+        return groups.agg(*values)
+    return groups.agg(*values, F.expr("any(marked) AS marked")).where("NOT marked").drop("marked")
+
+
 def score(
     ratings: DataFrame,
     model: Model,
@@ -189,12 +193,17 @@ def score(
     """
     rated = _rated(ratings) if grid else materialize_narrow(_rated(ratings))
     blocks = grid or _grid_of(rated, model)
-    if grid is None and round_terms and isinstance(blocks, ClusteredGrid):
-        cells, totals = _candidates(model), model.totals if isinstance(model, SplitModel) else None
+    cells, totals = _candidates(model), model.totals if isinstance(model, SplitModel) else None
+    if isinstance(blocks, ClusteredGrid) and round_terms and grid is None:
         schema = f"user_id {dict(rated.dtypes)['user_id']}, item_id {dict(cells.dtypes)['item_id']}, score double"
         return blocks.map_blocks(rated, cells, "item_a", exclude, score_block, schema, totals)
-    aggregates = {"score": rounded_sum() if round_terms else UNROUNDED_SCORE}
-    sums = aggregate_terms(ratings, model, aggregates, exclude, blocks)
+    if isinstance(blocks, ClusteredGrid) and not round_terms and totals is not None:
+        # Only the sum is divided, so a total is looked up once per score and not for every term.
+        undivided = _per_candidate(blocks.join(rated, cells, "item_a", exclude), {"undivided": UNDIVIDED_SUM})
+        sums = blocks.attach(undivided, totals).selectExpr("user_id", "item_id", "block", "undivided / total AS score")
+    else:
+        aggregates = {"score": rounded_sum() if round_terms else UNROUNDED_SCORE}
+        sums = aggregate_terms(ratings, model, aggregates, exclude, blocks)
     return sums if grid else sums.drop("block")
 
 

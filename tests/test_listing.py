@@ -1,5 +1,5 @@
-from reelkin.plans.serving.scores import recommend
-from tests.support import as_if_large, assert_matches_spec, shuffles_its_scores
+from reelkin.plans.serving.scores import recommend, unrounded_recommendations
+from tests.support import as_if_large, assert_matches_spec, executed_plan, shuffles_its_scores
 
 
 def test_titles_come_to_the_scores(spark, odd_data):
@@ -7,3 +7,10 @@ def test_titles_come_to_the_scores(spark, odd_data):
         listed = recommend(spark, odd_data)
         assert not shuffles_its_scores(listed)
         assert_matches_spec(listed.toArrow(), "recommend", odd_data)
+
+
+def test_unrounded_scores_meet_their_totals_only_after_the_sum(spark, odd_data):
+    with as_if_large(spark):
+        listed = unrounded_recommendations(spark, odd_data)
+        assert "max(total" not in executed_plan(listed)
+        assert not shuffles_its_scores(listed)
