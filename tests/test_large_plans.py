@@ -34,6 +34,7 @@ PACKED = [
     "top_recommendations",
     "latest_rating_recommendations",
     "explain_best_recommendation",
+    "score_users",
 ]
 
 
