@@ -35,6 +35,7 @@ PACKED = [
     "latest_rating_recommendations",
     "explain_best_recommendation",
     "score_users",
+    "item_audiences",
 ]
 
 
