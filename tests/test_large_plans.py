@@ -36,6 +36,7 @@ PACKED = [
     "explain_best_recommendation",
     "score_users",
     "item_audiences",
+    "rounding_loss",
 ]
 
 
