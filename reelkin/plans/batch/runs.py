@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkin.operators.baskets import Baskets
 from reelkin.operators.histories import pack_histories
 from reelkin.operators.listing import exclude_watched, recommendations, titled_scores
-from reelkin.operators.scoring import attach_totals, score
+from reelkin.operators.scoring import SplitModel, attach_totals, score, stored_totals
 from reelkin.plans.batch.jobs import read_titles, store_recommendations
 from reelkin.sources import formats, sinks
 from reelkin.sources.formats import OnMalformed
@@ -117,7 +117,7 @@ def run_resumably(
         "histories": lambda: read_records(spark, ratings, formats.RATINGS, on_malformed),
         "matrix": lambda: Baskets.counted(done["histories"]).matrix(),
         "scores": lambda: score(
-            done["histories"], attach_totals(done["matrix"], Baskets.counted(done["histories"]).totals())
+            done["histories"], SplitModel(done["matrix"], stored_totals(Baskets.counted(done["histories"])))
         ),
         "recommendations": lambda: titled_scores(
             exclude_watched(done["scores"], done["histories"]), read_titles(spark, titles, on_malformed)
