@@ -7,6 +7,7 @@ So a token's loss is what it would be if its bigram were unseen, which needs onl
 also keeps hot keys out of the shuffle; all other bigrams are joined with the table of counts.
 
 Words are treated alike: the vocabulary and its counts are tables, of which only the commonest words are broadcast.
+Counts and losses are sums over bigrams, so only the bigrams around the other words go through that join, not texts.
 """
 
 import zlib
@@ -22,17 +23,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.llm.corpus import identified, ids_and_texts
+from reelkin.llm.corpus import SIEVE_WORDS, identified, ids_and_texts
 from reelkin.llm.words import NOT_ALPHANUMERIC, Words, byte_strings, list_array, offsets_of, scramble, small_batches
 from reelkin.operators.joins import lookup
 from reelkin.operators.ranking import number_rows
 from reelkin.session import parallelism
-from reelkin.storage.scratch import materialize, stored_result
+from reelkin.storage.scratch import materialize, scratch_path, scratch_scope, stored_result
 
 MODELS = ("target", "background")
 GAINS = tuple(f"{model}_gain" for model in MODELS)
+LOSSES = tuple(f"{model}_loss" for model in MODELS)
 # Tokens are numbers: the unknown word, the end of a text, the broadcast words, and then all other words.
 UNKNOWN, END, FIRST_WORD = range(3)
+# Between tokens may stand a break, which no bigram spans, or a word that still waits for its token.
+BREAK, PENDING = -1, -2
 # Tasks work on about this many tokens at a time.
 SLICE_TOKENS = 2**18
 # Tasks add up this many words or bigrams before they pass counts on.
@@ -68,12 +72,16 @@ class ModelShape:
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """The hashes of the ``n_local`` commonest words, and a table with the ``key`` and ``token`` of all others."""
+    """The hashes of the ``n_local`` commonest words, and a table with the ``key`` and ``token`` of all others.
+
+    The ``sieve`` is a bitmap of that table's keys. Its size is bounded: more keys only let more unknown words through.
+    """
 
     local: Broadcast
     n_local: int
     joined: DataFrame
     n_joined: int
+    sieve: Broadcast
 
 
 @dataclass(frozen=True)
@@ -92,11 +100,16 @@ class _Numbering:
         return self.size * self.n_halves
 
     def bigrams(self, texts: pa.RecordBatch, other_half: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """A key for each token with the one before it, and each text's number of tokens, its end included."""
-        tokens, n_tokens = texts["tokens"].flatten().to_numpy().astype(np.int64), _lengths(texts["tokens"])
-        halves = np.repeat((texts["half"].to_numpy() + other_half) % self.n_halves, n_tokens)
-        tokens *= self.n_halves
-        return (np.roll(tokens, 1) + halves) * self.n_numbers + tokens + halves, n_tokens
+        """A key for each token that directly follows another in its row, and each row's number of such tokens."""
+        tokens, lengths = texts["tokens"].flatten().to_numpy().astype(np.int64), _lengths(texts["tokens"])
+        starts = offsets_of(lengths)
+        follows = (tokens != BREAK) & np.roll(tokens != BREAK, 1)
+        follows[starts[:-1]] = False
+        numbers = tokens * self.n_halves + np.repeat(self.halves(texts, other_half), lengths)
+        return (np.roll(numbers, 1) * self.n_numbers + numbers)[follows], np.diff(offsets_of(follows)[starts])
+
+    def halves(self, texts: pa.RecordBatch, other_half: bool) -> np.ndarray:
+        return (texts["half"].to_numpy() + other_half) % self.n_halves
 
 
 @stored_result
@@ -115,18 +128,23 @@ def cross_entropy_difference(
     target = _anonymous(target)
     vocabulary = _choose_vocabulary(target, shape)
     numbering = _Numbering(FIRST_WORD + vocabulary.n_local + vocabulary.n_joined, 2 if shape.cross_fit else 1)
-    docs = _tokenize(identified(ids_and_texts(docs)), vocabulary)
-    background = docs if background is None else _tokenize(_anonymous(background), vocabulary)
-    counts = _count_bigrams([_tokenize(target, vocabulary), background], numbering)
-    words, unseen_losses = _word_statistics(counts, numbering, shape.prior)
-    common, rare = _split_by_frequency(counts.withColumn("n", F.expr("n_target + n_background")), shape.local_bigrams)
-
-    n_local = (FIRST_WORD + vocabulary.n_local) * numbering.n_halves
-    common = _bigram_gains(common, words, numbering, "key")
-    partial = materialize(_score_locally(docs, numbering, unseen_losses, words, n_local, common))
+    counts_path, words_path, partial_path = (scratch_path(docs.sparkSession) for _ in range(3))
+    # The tokens leave the disk with this scope, before the joins need the room.
+    with scratch_scope(docs.sparkSession):
+        docs = _tokenize(identified(ids_and_texts(docs)), vocabulary)
+        background = docs if background is None else _tokenize(_anonymous(background), vocabulary)
+        counts = materialize(_count_bigrams([_tokenize(target, vocabulary), background], numbering), counts_path)
+        words, unseen_losses = _word_statistics(counts, numbering, shape.prior, words_path)
+        counts = counts.withColumn("n", F.expr("n_target + n_background"))
+        common, rare = _split_by_frequency(counts, shape.local_bigrams)
+
+        n_local = (FIRST_WORD + vocabulary.n_local) * numbering.n_halves
+        common = _bigram_gains(common, words, numbering, "key")
+        partial = materialize(_score_locally(docs, numbering, unseen_losses, words, n_local, common), partial_path)
     gains = _joined_gains(partial, rare, words, numbering)
+    losses = partial.groupBy("doc_id").agg(*(F.sum(column).alias(column) for column in ("n_tokens", *LOSSES)))
     entropies = (f"({model}_loss - coalesce({model}_gain, 0)) / n_tokens AS {model}_entropy" for model in MODELS)
-    scored = partial.join(gains, "doc_id", "left").selectExpr("doc_id", "n_tokens", *entropies)
+    scored = losses.join(gains, "doc_id", "left").selectExpr("doc_id", "n_tokens", *entropies)
     return scored.withColumn("score", F.expr("target_entropy - background_entropy"))
 
 
@@ -178,40 +196,74 @@ def _choose_vocabulary(target: DataFrame, shape: ModelShape) -> _Vocabulary:
     local = pd.Index(np.sort(common.toArrow()["key"].to_numpy()))
     numbered = number_rows(rare, ["key"], "number")
     joined = materialize(numbered.selectExpr("key", f"number + {FIRST_WORD + len(local) - 1} AS token"))
-    return _Vocabulary(target.sparkSession.sparkContext.broadcast(local), len(local), joined, joined.count())
+    n_joined, broadcast = joined.count(), target.sparkSession.sparkContext.broadcast
+    return _Vocabulary(broadcast(local), len(local), joined, n_joined, broadcast(_sieve(joined, n_joined)))
+
+
+def _sieve(words: DataFrame, n_words: int) -> np.ndarray:
+    sieve = np.zeros(min(n_words // 2 + 1, SIEVE_WORDS), np.int64)
+    slots = words.groupBy(F.expr(f"pmod(shiftright(key, 6), {len(sieve)}) AS slot"))
+    filled = slots.agg(F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits")).toArrow()
+    sieve[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+    return sieve
+
+
+def _passes(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return (sieve[(keys >> 6) % len(sieve)] >> (keys & 63)) & 1 == 1
+
+
+def _cut_out_pending(tokens: np.ndarray, starts: np.ndarray) -> tuple[pa.ListArray, pa.ListArray]:
+    """Split the bigrams of each text between two lists: those without a pending word, and the excerpts with one."""
+    pending = tokens == PENDING
+    linked_on = pending | np.roll(pending, -1)
+    kept = np.flatnonzero(linked_on | np.roll(pending, 1))
+    ends = np.flatnonzero(~linked_on[kept])
+    excerpt_starts = np.searchsorted(kept, starts) + np.searchsorted(kept[ends], starts)
+    excerpts = list_array(excerpt_starts, np.insert(tokens[kept], ends + 1, BREAK))
+    return list_array(starts, np.where(pending, BREAK, tokens)), excerpts
 
 
-@stored_result
 def _tokenize(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
-    """Each text's ``doc_id``, ``half`` and ``tokens``. A word that is not broadcast gets its token from a join."""
-    local, schema = vocabulary.local, "doc_id bigint, half bigint, tokens array<int>"
+    """One or two rows of ``doc_id``, ``half`` and ``tokens`` per text, which together have each of its bigrams once.
+
+    A word that is not broadcast but passes the sieve gets its token from a join. The second row has these words
+    with their neighbours, and the first is never shuffled.
+    """
+    local, sieve, schema = vocabulary.local, vocabulary.sieve, "doc_id bigint, half bigint, tokens array<int>"
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = Words(batch["text"], NOT_ALPHANUMERIC)
             hashes = words.hashes.view(np.int64)
             found = local.value.get_indexer(hashes)
-            tokens = np.insert(np.where(found < 0, UNKNOWN, FIRST_WORD + found), words.bounds[1:], END)
-            tokens = list_array(offsets_of(words.counts + 1), tokens.astype(np.int32))
-            missing = list_array(offsets_of(found < 0)[words.bounds], hashes[found < 0])
+            tokens, others = (FIRST_WORD + found).astype(np.int32), np.flatnonzero(found < 0)
+            pending = others[_passes(sieve.value, hashes[others])]
+            tokens[others], tokens[pending] = UNKNOWN, PENDING
+            tokens = np.insert(tokens, np.repeat(words.bounds, 2)[1:-1], END)
+            lists = _cut_out_pending(tokens, offsets_of(words.counts + 2))
+            missing = list_array(np.searchsorted(pending, words.bounds), hashes[pending])
             halves = np.array([zlib.crc32(text) % 2 for text in byte_strings(batch["text"])], np.int64)
-            yield pa.record_batch([batch["doc_id"], halves, tokens, missing], ["doc_id", "half", "tokens", "missing"])
+            names = ["doc_id", "half", "tokens", "excerpts", "missing"]
+            yield pa.record_batch([batch["doc_id"], halves, *lists, missing], names)
 
     def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _token_slices(batches):
             tokens, starts = batch["tokens"].flatten().to_numpy().copy(), offsets_of(_lengths(batch["tokens"]))
-            gaps, found = np.flatnonzero(tokens == UNKNOWN), batch["found"].flatten()
+            gaps, found = np.flatnonzero(tokens == PENDING), batch["found"].flatten()
             first_gaps = np.repeat(np.searchsorted(gaps, starts[:-1]), _lengths(batch["found"]))
+            tokens[gaps] = UNKNOWN
             tokens[gaps[first_gaps + found.field("gap").to_numpy()]] = found.field("token").to_numpy()
             yield batch.select(["doc_id", "half"]).append_column("tokens", list_array(starts, tokens))
 
-    drafts = texts.mapInArrow(look_up, f"{schema}, missing array<bigint>")
-    if not vocabulary.n_joined:
-        return drafts.drop("missing")
+    drafts = texts.mapInArrow(look_up, f"{schema}, excerpts array<int>, missing array<bigint>")
     drafts = materialize(drafts.withColumn("text_id", F.monotonically_increasing_id()))
+    settled = drafts.select("doc_id", "half", "tokens")
+    if not vocabulary.n_joined:
+        return settled
     known = lookup(drafts.selectExpr("text_id", "posexplode(missing) AS (gap, key)"), vocabulary.joined, "key", "inner")
     found = materialize(known.groupBy("text_id").agg(F.expr("collect_list(struct(gap, token)) AS found")))
-    return drafts.drop("missing").join(found, "text_id", "left").mapInArrow(fill_in, schema)
+    excerpts = drafts.selectExpr("text_id", "doc_id", "half", "excerpts AS tokens").where("size(tokens) > 0")
+    return settled.union(materialize(excerpts.join(found, "text_id", "left").mapInArrow(fill_in, schema)))
 
 
 def _count_bigrams(corpora: list[DataFrame], numbering: _Numbering) -> DataFrame:
@@ -243,16 +295,16 @@ def _count_bigrams(corpora: list[DataFrame], numbering: _Numbering) -> DataFrame
     target, background = (texts.mapInArrow(pack, "shard int, keys array<bigint>, n array<int>") for texts in corpora)
     both = target.selectExpr("*", "0 AS model").union(background.selectExpr("*", "1"))
     sharded = both.repartitionById(n_tasks, "shard").sortWithinPartitions("shard")
-    return materialize(sharded.mapInArrow(add_up, "key bigint, n_target bigint, n_background bigint"))
+    return sharded.mapInArrow(add_up, "key bigint, n_target bigint, n_background bigint")
 
 
-def _word_statistics(counts: DataFrame, numbering: _Numbering, prior: float) -> tuple[DataFrame, np.ndarray]:
-    """A table of the counted words, and by half and model the loss of a word that was never counted.
+def _word_statistics(counts: DataFrame, numbering: _Numbering, prior: float, path: str) -> tuple[DataFrame, np.ndarray]:
+    """A table at ``path`` of the counted words, and by half and model the loss of a word that was never counted.
 
     The table has, by ``number`` and model, the smoothing ``prior * p(word)`` and the word's gain over that loss.
     """
     sums = [F.expr(f"sum(n_{model}) AS n_{model}") for model in MODELS]
-    words = materialize(counts.groupBy(F.expr(f"key % {numbering.n_numbers} AS number")).agg(*sums))
+    words = materialize(counts.groupBy(F.expr(f"key % {numbering.n_numbers} AS number")).agg(*sums), path)
     words = words.withColumn("half", F.expr(f"int(number % {numbering.n_halves})"))
     totals = np.full((numbering.n_halves, len(MODELS)), numbering.size)
     for half, *n_tokens in words.groupBy("half").agg(*sums).collect():
@@ -275,7 +327,7 @@ def _bigram_gains(counts: DataFrame, words: DataFrame, numbering: _Numbering, ke
 def _score_locally(
     docs: DataFrame, numbering: _Numbering, unseen_losses: np.ndarray, words: DataFrame, n_local: int, common: DataFrame
 ) -> DataFrame:
-    """Each document's summed losses but for the gains of its ``rare_words`` and ``rare_bigrams``, which it lists.
+    """Each row's summed losses but for the gains of its ``rare_words`` and ``rare_bigrams``, which it lists.
 
     Rare are the words from number ``n_local`` on, and the bigrams that ``common`` does not have.
     """
@@ -292,11 +344,11 @@ def _score_locally(
             keys, n_tokens = numbering.bigrams(batch, other_half=True)
             numbers, found, starts = keys % numbering.n_numbers, common_keys.get_indexer(keys), offsets_of(n_tokens)
             gains = word_gains.take(numbers, axis=0, mode="clip") + bigram_gains.take(found, axis=0)
-            halves = numbers[starts[:-1]] % numbering.n_halves
-            losses = n_tokens[:, None] * unseen_losses[halves] - np.add.reduceat(gains, starts[:-1])
+            losses = n_tokens[:, None] * unseen_losses[numbering.halves(batch, other_half=True)]
+            losses[n_tokens > 0] -= np.add.reduceat(gains, starts[:-1][n_tokens > 0])
             rare_words = list_array(offsets_of(numbers >= n_local)[starts], numbers[numbers >= n_local])
             rare_bigrams = list_array(offsets_of(found < 0)[starts], keys[found < 0])
-            names = ["doc_id", "n_tokens", "target_loss", "background_loss", "rare_words", "rare_bigrams"]
+            names = ["doc_id", "n_tokens", *LOSSES, "rare_words", "rare_bigrams"]
             yield pa.record_batch([batch["doc_id"], n_tokens, *losses.T, rare_words, rare_bigrams], names)
 
     schema = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"

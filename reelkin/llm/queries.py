@@ -18,7 +18,7 @@ from reelkin.llm.quality import MIN_SCORE, fit_quality_model, quality_score
 from reelkin.llm.sharding import assign_shards
 from reelkin.llm.token_counts import token_count, with_token_counts
 from reelkin.llm.token_store import write_token_store
-from reelkin.storage.scratch import materialize, scratch_path, stored_result
+from reelkin.storage.scratch import scratch_path, stored_result
 
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
@@ -89,7 +89,7 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how much more each document reads like those labelled good and not toxic than like the whole corpus."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     trusted = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
-    return cross_entropy_difference(docs, materialize(only_ids(docs, trusted)))
+    return cross_entropy_difference(docs, only_ids(docs, trusted))
 
 
 def stored_tokens(

@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import pytest
 
+from reelkin.llm import cross_entropy
 from reelkin.llm.cross_entropy import ModelShape, cross_entropy_difference
 from tests.llm.samples import ODD_ROWS, ODD_TEXTS, documents, prose
 from tests.support import rows
@@ -82,3 +83,14 @@ def test_words_that_are_not_broadcast_are_scored_exactly(spark, local_words, cro
 
 def test_no_documents_get_no_scores(no_docs):
     assert rows(cross_entropy_difference(no_docs, no_docs)) == []
+
+
+def test_only_the_bigrams_around_rare_words_go_through_their_join(spark):
+    common = "a b c " * 20
+    target = documents(spark, [(1, f"{common} rare odd"), (2, f"{common} rare odd")]).select("doc_id", "text")
+    vocabulary = cross_entropy._choose_vocabulary(target, ModelShape(local_words=3))
+    texts = {1: f"{common} rare odd {common}", 2: common, 3: "rare", 4: ""}
+    pieces = cross_entropy._tokenize(documents(spark, list(texts.items())).select("doc_id", "text"), vocabulary)
+
+    n_bigrams = [(row.doc_id, sum(min(pair) >= 0 for pair in pairwise(row.tokens))) for row in pieces.collect()]
+    assert sorted(n_bigrams) == [(1, 3), (1, 120), (2, 61), (3, 0), (3, 2), (4, 1)]
