@@ -23,15 +23,17 @@ def pack(rows: DataFrame, routes: DataFrame, keys: list[str], order: str, n_task
     """
 
     def gather(bundles: pa.Table, ways: pa.Table) -> pa.Table:
-        flat = pa.table({name: bundles[name].combine_chunks().flatten() for name in columns})
-        packs = _as_lists(flat.sort_by(order), keys)
+        if not len(bundles):
+            return pa.table({})
+        flat = pa.concat_tables(pa.ipc.open_stream(bundle.as_buffer()).read_all() for bundle in bundles["_rows"])
+        packs = _as_lists(flat.combine_chunks().sort_by(order), keys)
         ways = _as_lists(distinct_rows(ways.drop_columns("_task")), keys)
         met = _numbered(packs, keys).join(_numbered(ways, keys, "_way"), keys, join_type="inner", use_threads=False)
         met = met.sort_by("_row")
         packs, ways = packs.take(met["_row"]), ways.drop_columns(keys).take(met["_way"])
         return pa.table([*packs.columns, *ways.columns], [*packs.column_names, *ways.column_names])
 
-    columns, task = rows.columns, f"int(pmod(xxhash64({', '.join(keys)}), {n_tasks})) AS _task"
+    task = f"int(pmod(xxhash64({', '.join(keys)}), {n_tasks})) AS _task"
     routes = routes.withColumns({key: routes[key].cast(rows.schema[key].dataType) for key in keys})
     sides = _bundled(rows.selectExpr("*", task), keys[0]), routes.selectExpr("*", task)
     bundles, ways = (side.repartitionById(n_tasks, "_task").groupBy("_task") for side in sides)
@@ -45,13 +47,27 @@ def distinct_rows(table: pa.Table) -> pa.Table:
 
 
 def _bundled(rows: DataFrame, order: str) -> DataFrame:
-    """Each stretch of ``rows`` as one row of arrays per ``_task``."""
+    """Each stretch of ``rows`` as one compressed table per ``_task``.
+
+    The larger the input, the fewer ids recur within a stretch, and only repeats shrink under Spark's default codec.
+    """
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretch in _stretches(batches):
-            yield from _as_lists(stretch.sort_by(order), ["_task"]).to_batches()
+            ordered = stretch.sort_by(order).sort_by("_task")
+            tasks, starts, sizes = np.unique(ordered["_task"].to_numpy(), return_index=True, return_counts=True)
+            parts = map(ordered.drop_columns("_task").slice, starts, sizes)
+            yield pa.record_batch({"_task": tasks, "_rows": [_compressed(part) for part in parts]})
+
+    return rows.mapInArrow(bundle, "_task int, _rows binary")
+
 
-    return rows.mapInArrow(bundle, ", ".join(["_task int", *_arrays(rows, ["_task"])]))
+def _compressed(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

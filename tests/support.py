@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 from unittest.mock import patch
 
 import duckdb
@@ -50,6 +51,30 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+class Shuffle(NamedTuple):
+    columns: set[str]
+    n_rows: int
+    n_bytes: int
+
+
+def shuffles(result: DataFrame) -> list[Shuffle]:
+    """Run a small query and return what each of its shuffles wrote."""
+    result.collect()
+    found, nodes = [], [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        nodes += [children.apply(index) for index in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name == "Exchange":
+            written = (node.metrics().apply(f"shuffle{unit}Written").value() for unit in ("Records", "Bytes"))
+            found.append(Shuffle(set(node.schema().fieldNames()), *written))
+    return found
+
+
 def shuffles_its_scores(result: DataFrame) -> bool:
     """Whether any shuffle lies between the join of a grid and the ``result`` that is made from it."""
     plan = executed_plan(result)

@@ -1,5 +1,5 @@
 from reelkin.operators import packing
-from tests.support import frame
+from tests.support import frame, shuffles
 
 
 def test_packs_have_all_rows_of_the_routed_keys_in_order(spark, monkeypatch):
@@ -11,3 +11,10 @@ def test_packs_have_all_rows_of_the_routed_keys_in_order(spark, monkeypatch):
         (0, list(range(-56, 1, 4)), [*range(56, 0, -4), None], [5, 6]),
         (2, list(range(-58, 0, 4)), list(range(58, 0, -4)), [7]),
     ]
+
+
+def test_rows_with_scattered_ids_travel_in_a_few_bytes_each(spark):
+    scattered = "pmod(xxhash64(id), 1000000) AS key", "pmod(xxhash64(id, 1), 1000000) AS y", "1L AS value"
+    cells = spark.range(100_000, numPartitions=1).selectExpr(*scattered)
+    packs = packing.pack(cells, frame(spark, "key bigint, block int", [(0, 0)]), ["key"], "y", 4)
+    assert 0 < sum(shuffle.n_bytes for shuffle in shuffles(packs)) < 6 * 100_000
