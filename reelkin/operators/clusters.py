@@ -92,18 +92,26 @@ class ClusteredGrid:
             )
         )
 
-    def join(self, left: DataFrame, right: DataFrame, on: str, marks: DataFrame | None = None) -> DataFrame:
+    def join(
+        self, left: DataFrame, right: DataFrame, on: str, marks: DataFrame | None = None, mark_left: bool = False
+    ) -> DataFrame:
         """Like ``Grid.join``, for the non-null row keys that have rows in the join that this grid was made for."""
         values = [column for column in right.columns if column != on]
         placed, packs = self._deal(left, right, on, marks)
+        placed = placed.repartitionById(self.n_blocks, "block")
+        if mark_left:
+            twice = placed.selectExpr("*", "explode(array(false, true)) AS _own")
+            as_marks = {on: F.expr(f"IF(_own, NULL, {on})"), "_mark": F.expr(f"IF(_own, {_mark(placed, on)}, NULL)")}
+            placed = twice.withColumns(as_marks).drop("_own")
+        has_marks = "_mark" in placed.columns
         zipped = packs.selectExpr(on, "block", "_slice", f"arrays_zip({', '.join(values)}) AS _pack")
         joined = (
-            in_row_order(placed.repartitionById(self.n_blocks, "block"), self.row_key, on)
-            .join(zipped.hint("shuffle_hash"), [on, "block"], "inner" if marks is None else "left")
+            in_row_order(placed, self.row_key, on)
+            .join(zipped.hint("shuffle_hash"), [on, "block"], "left" if has_marks else "inner")
             .where(f"_slice IS NULL OR block = {self._block('_slice')}")
             .selectExpr(*placed.drop("_first", "_span").columns, "inline_outer(_pack)")
         )
-        return joined if marks is None else unpack_marks(joined, self.column_key)
+        return unpack_marks(joined, self.column_key) if has_marks else joined
 
     def map_blocks(
         self,
@@ -114,12 +122,14 @@ class ClusteredGrid:
         function: Callable[[pa.Table, pa.Table], pa.Table],
         schema: str,
         facts: DataFrame | None = None,
+        mark_left: bool = False,
     ) -> DataFrame:
         """Hand both sides of each block to a ``function`` that joins and aggregates them into rows of ``schema``.
 
         The first table has the left rows and the marks, whose column key is ``_mark``. The second has the right side
         as one array per column. A left row meets those arrays of its join key for which ``_slice % _span = _line``.
         Of ``facts``, a row per column key, the first table also has those that the block can use.
+        With ``mark_left``, a left row has its join key as its ``_mark``.
         """
         placed, packs = self._deal(left, right, on, marks)
         if facts is not None:
@@ -127,6 +137,8 @@ class ClusteredGrid:
             placed = placed.unionByName(usable, allowMissingColumns=True)
         placed = placed.withColumn("_line", F.expr(f"pmod(block - _first, {self.n_blocks})")).drop("_first")
         placed = placed.repartitionById(self.n_blocks, "block")
+        if mark_left:
+            placed = placed.withColumn("_mark", F.expr(_mark(placed, on)))
         return placed.groupBy("block").cogroup(packs.groupBy("block")).applyInArrow(function, schema)
 
     def attach(self, joined: DataFrame, facts: DataFrame) -> DataFrame:
@@ -202,6 +214,11 @@ class ClusteredGrid:
 AnyGrid = Grid | ClusteredGrid
 
 
+def _mark(placed: DataFrame, on: str) -> str:
+    """SQL for a mark's column key, or a left row's join key. Every block of a row key has all of its left rows."""
+    return f"coalesce(_mark, {on})" if "_mark" in placed.columns else on
+
+
 def _reached_by(packs: DataFrame, column_key: str) -> DataFrame:
     """Each ``block`` with the distinct column keys in its packs.
 

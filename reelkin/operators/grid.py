@@ -68,12 +68,18 @@ class Grid:
         """The number of tasks."""
         return self.n_rows * self.n_columns
 
-    def join(self, left: DataFrame, right: DataFrame, on: str, marks: DataFrame | None = None) -> DataFrame:
+    def join(
+        self, left: DataFrame, right: DataFrame, on: str, marks: DataFrame | None = None, mark_left: bool = False
+    ) -> DataFrame:
         """The inner join of both sides, with an added ``block`` column by which it is partitioned.
 
         ``marks`` are pairs of a row key and a column key. Each is added to its block as a row with
         ``marked`` true and nulls elsewhere, so that an aggregate sees them without a second join.
+        With ``mark_left``, each left row's own row key and join key are such a pair too, at least once.
         """
+        if mark_left:
+            own = left.selectExpr(self.row_key, f"{on} AS {self.column_key}")
+            marks = own if marks is None else own.union(marks.select(*own.columns))
         left, right = self._address(left, self._pack(right, on) if self.right_in_memory else right, on)
         how = "inner" if marks is None else "left"
         if marks is not None:

@@ -135,17 +135,22 @@ def _candidates(model: Model) -> DataFrame:
 
 
 def candidate_terms(
-    ratings: DataFrame, model: Model, marks: DataFrame | None = None, grid: AnyGrid | None = None
+    ratings: DataFrame,
+    model: Model,
+    marks: DataFrame | None = None,
+    grid: AnyGrid | None = None,
+    mark_rated: bool = False,
 ) -> DataFrame:
     """One row per distinct rating of ``item_a`` and candidate ``item_id``, standing for ``copies`` terms.
 
-    A heavy user's terms are spread over several blocks by candidate. ``marks`` are passed on to the grid's join.
+    A heavy user's terms are spread over several blocks by candidate. ``marks`` are passed on to the grid's join,
+    which with ``mark_rated`` also marks the rated items.
     """
     rated = _rated(ratings) if grid else materialize_narrow(_rated(ratings))
     grid = grid or _grid_of(rated, model)
     if isinstance(model, SplitModel) and not isinstance(grid, ClusteredGrid):
         model = model.table()
-    joined = grid.join(rated, _candidates(model), "item_a", marks)
+    joined = grid.join(rated, _candidates(model), "item_a", marks, mark_rated)
     if isinstance(model, SplitModel):
         joined = grid.attach(joined, model.totals)
     if "cell_copies" in joined.columns:
@@ -159,15 +164,17 @@ def aggregate_terms(
     aggregates: Mapping[str, str],
     exclude: DataFrame | None = None,
     grid: AnyGrid | None = None,
+    exclude_rated: bool = False,
 ) -> DataFrame:
     """Evaluate SQL ``aggregates`` over the terms of each ``user_id`` and candidate ``item_id``.
 
     The terms, by far the largest data in a run, are made and added up within one task and are never
-    shuffled. Pairs of ``user_id`` and ``item_id`` in ``exclude`` are dropped in the same task.
+    shuffled. Pairs of ``user_id`` and ``item_id`` in ``exclude`` are dropped in the same task. So are those in
+    ``ratings`` with ``exclude_rated``, which spares them a second trip to that task.
 
     Given a ``grid`` from ``term_grid``, the rows keep their ``block``, so that it can ``attach`` facts to them.
     """
-    sums = _per_candidate(candidate_terms(ratings, model, exclude, grid), aggregates)
+    sums = _per_candidate(candidate_terms(ratings, model, exclude, grid, exclude_rated), aggregates)
     return sums if grid else sums.drop("block")
 
 
@@ -185,6 +192,7 @@ def score(
     exclude: DataFrame | None = None,
     round_terms: bool = True,
     grid: AnyGrid | None = None,
+    exclude_rated: bool = False,
 ) -> DataFrame:
     """``user_id``, ``item_id`` and ``score`` for every candidate with a term, zero scores included.
 
@@ -196,20 +204,22 @@ def score(
     cells, totals = _candidates(model), model.totals if isinstance(model, SplitModel) else None
     if isinstance(blocks, ClusteredGrid) and round_terms and grid is None:
         schema = f"user_id {dict(rated.dtypes)['user_id']}, item_id {dict(cells.dtypes)['item_id']}, score double"
-        return blocks.map_blocks(rated, cells, "item_a", exclude, score_block, schema, totals)
+        return blocks.map_blocks(rated, cells, "item_a", exclude, score_block, schema, totals, exclude_rated)
     if isinstance(blocks, ClusteredGrid) and not round_terms and totals is not None:
         # Only the sum is divided, so a total is looked up once per score and not for every term.
-        undivided = _per_candidate(blocks.join(rated, cells, "item_a", exclude), {"undivided": UNDIVIDED_SUM})
+        joined = blocks.join(rated, cells, "item_a", exclude, exclude_rated)
+        undivided = _per_candidate(joined, {"undivided": UNDIVIDED_SUM})
         sums = blocks.attach(undivided, totals).selectExpr("user_id", "item_id", "block", "undivided / total AS score")
     else:
         aggregates = {"score": rounded_sum() if round_terms else UNROUNDED_SCORE}
-        sums = aggregate_terms(ratings, model, aggregates, exclude, blocks)
+        sums = aggregate_terms(ratings, model, aggregates, exclude, blocks, exclude_rated)
     return sums if grid else sums.drop("block")
 
 
 def unseen_scores(ratings: DataFrame, *also_seen: DataFrame) -> DataFrame:
     """Score ratings against their own model, leaving out what a user has rated or has in ``also_seen``."""
-    return score(ratings, model_of_ratings(ratings), exclude=seen_items(ratings, *also_seen))
+    seen = seen_items(*also_seen) if also_seen else None
+    return score(ratings, model_of_ratings(ratings), exclude=seen, exclude_rated=True)
 
 
 def top_lists(scores: DataFrame, size: int = LIST_SIZE) -> DataFrame:

@@ -83,7 +83,8 @@ def pruned_model_recommendations(
 @tidy
 def latest_rating_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top lists in which a user counts once per item, with the last rating they gave it."""
-    return top_lists(unseen_scores(materialize(current_ratings(DataFolder(spark, data_dir).ratings()))))
+    current = current_ratings(DataFolder(spark, data_dir).ratings())
+    return top_lists(unseen_scores(materialize(current.select("user_id", "item_id", "rating"))))
 
 
 @tidy

@@ -5,8 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from reelkin.catalog import QUERIES
+from reelkin.plans.serving.top_lists import latest_rating_recommendations
 from tests.guarantees import assert_correct
-from tests.support import PlanLog, as_if_large, tagged
+from tests.support import PlanLog, as_if_large, shuffles, tagged
 
 NAMES = [
     "refresh_served_lists",
@@ -69,3 +70,14 @@ def test_bounded_blocks_give_the_same_result(results, odd_data, name):
 def test_the_model_reaches_the_blocks_as_arrays(results, plans, name):
     results[name].result()
     assert {"MapInArrow", "FlatMapCoGroupsInArrow"} <= plans.steps(f"large-{name}")
+
+
+def shuffled_columns(query, spark, *args) -> list[set[str]]:
+    """The columns of each shuffle in the last plan of a query."""
+    with as_if_large(spark):
+        return [shuffle.columns for shuffle in shuffles(query(spark, *args))]
+
+
+def test_latest_ratings_reach_their_blocks_only_once(spark, odd_data):
+    columns = set.union(*shuffled_columns(latest_rating_recommendations, spark, odd_data))
+    assert "rating" in columns and "_mark" not in columns

@@ -1,7 +1,9 @@
 from collections import Counter, defaultdict
+from contextlib import nullcontext
 from fractions import Fraction
 from itertools import permutations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -10,7 +12,7 @@ from reelkin.operators.listing import recommendations
 from reelkin.operators.scoring import model_of_cells, model_of_ratings, score, top_lists, unseen_scores
 from reelkin.plans.serving.top_lists import top_recommendations
 from reelkin.sources.tables import DataFolder
-from tests.support import assert_matches_spec, executed_plan, frame, rows, sample_data
+from tests.support import as_if_large, assert_matches_spec, executed_plan, frame, rows, sample_data
 
 RATINGS = "user_id bigint, item_id bigint, rating double"
 CELLS = "item_a bigint, item_b bigint, n bigint"
@@ -71,3 +73,15 @@ def test_huge_terms_neither_overflow_nor_swallow_small_ones(spark):
     ratings += [(6, 1, 1e307), (7, 1, 3e12 + 0.125), (7, 2, 0.01)]
     expected = [*((user, 9, 0.25) for user in range(6)), (6, 9, 1e307), (7, 9, 3000000000000.13)]
     assert rows(score(frame(spark, RATINGS, ratings), model)) == expected
+
+
+@pytest.mark.parametrize(("large", "round_terms"), [(False, True), (True, True), (True, False)])
+def test_rated_items_are_excluded_along_with_other_pairs(spark, large, round_terms):
+    rated = [(0 if row < 60 else row % 23, row * 7 % 71, float(row % 5)) for row in range(200)]
+    ratings = frame(spark, RATINGS, [*rated, *rated[:9], (0, 0, 2.0)])
+    seen = [(None, 1), (1, None), *((user, item) for user in range(4) for item in range(0, 71, 3))]
+    exclude, model = frame(spark, "user_id bigint, item_id bigint", seen), model_of_ratings(ratings)
+    excluded = {*seen, *(row[:2] for row in rated)}
+    expected = [row for row in rows(score(ratings, model, round_terms=round_terms)) if row[:2] not in excluded]
+    with as_if_large(spark) if large else nullcontext():
+        assert expected and rows(score(ratings, model, exclude, round_terms, exclude_rated=True)) == expected
