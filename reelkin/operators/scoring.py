@@ -35,14 +35,16 @@ class SplitModel(NamedTuple):
     """A model as two tables: ``cells`` of ``item_a``, ``item_b`` and ``n``, and every item's non-zero ``totals``.
 
     Scoring brings the few totals to where the cells are needed, which saves a shuffle of the whole matrix.
+    Single cells of a ``symmetric`` matrix are looked up in one half of it.
     """
 
     cells: DataFrame
     totals: DataFrame
+    symmetric: bool = False
 
     def table(self) -> DataFrame:
         """The model as one table."""
-        return lookup(self.cells, self.totals.withColumnRenamed("item_id", "item_b"), "item_b", "inner")
+        return look_up_totals(self.cells, self)
 
 
 Model = DataFrame | SplitModel
@@ -65,7 +67,7 @@ def model_of_ratings(ratings: DataFrame, requests: DataFrame | None = None) -> S
         cells = mirror(materialize_narrow(baskets.matrix().where("item_a <= item_b")))
     else:
         cells = materialize_narrow(baskets.matrix_rows(requests.select("item_id").distinct()))
-    return SplitModel(cells, stored_totals(baskets))
+    return SplitModel(cells, stored_totals(baskets), symmetric=requests is None)
 
 
 def stored_totals(baskets: Baskets) -> DataFrame:
@@ -110,11 +112,27 @@ def with_terms(rated_cells: DataFrame) -> DataFrame:
     return terms.selectExpr("*", f"{hundredths('rest')} AS hundredths").drop("rest")
 
 
+def look_up_totals(rows: DataFrame, model: Model) -> DataFrame:
+    """Add the ``total`` of each row's ``item_b``, unless the model has its totals in its cells."""
+    if not isinstance(model, SplitModel):
+        return rows
+    return lookup(rows, model.totals.withColumnRenamed("item_id", "item_b"), "item_b", "inner")
+
+
 def look_up_cells(pairs: DataFrame, model: Model) -> DataFrame:
-    """Those ``pairs`` of ``item_a`` and ``item_b`` that the model has a cell for, with its columns."""
-    if isinstance(model, SplitModel):
-        return model._replace(cells=look_up_cells(pairs, model.cells)).table()
-    return lookup(pairs, model, ["item_a", "item_b"], "inner")
+    """Those ``pairs`` of ``item_a`` and ``item_b`` that the model has a cell for, with its columns.
+
+    Pairs that have been through ``look_up_totals`` keep their totals.
+    """
+    if not isinstance(model, SplitModel):
+        return lookup(pairs, model, ["item_a", "item_b"], "inner")
+    if model.symmetric:
+        upper = model.cells.where("item_a <= item_b").withColumnsRenamed({"item_a": "_low", "item_b": "_high"})
+        ends = "IF(item_a <= item_b, item_a, item_b) AS _low", "IF(item_a <= item_b, item_b, item_a) AS _high"
+        found = lookup(pairs.selectExpr("*", *ends), upper, ["_low", "_high"], "inner").drop("_low", "_high")
+    else:
+        found = look_up_cells(pairs, model.cells)
+    return found if "total" in pairs.columns else look_up_totals(found, model)
 
 
 def term_grid(ratings: DataFrame, model: Model) -> AnyGrid:

@@ -12,6 +12,7 @@ from reelkin.operators.scoring import (
     LIST_SIZE,
     Model,
     look_up_cells,
+    look_up_totals,
     model_of_ratings,
     pruned_model,
     rounded_sum,
@@ -30,7 +31,8 @@ TITLED_LISTS_SCHEMA = "user_id bigint, list_rank int, item_id bigint, title stri
 def explain(picks: DataFrame, ratings: DataFrame, model: Model, n_reasons: int) -> DataFrame:
     """For a few ``picks`` per user, the rated items that contribute most to each pick's ``score``."""
     rated = count_copies(ratings, "user_id", "item_id", "rating").withColumnRenamed("item_id", "item_a")
-    picked = lookup(rated, picks.selectExpr("user_id", "item_id AS item_b", "score"), "user_id", "inner")
+    candidates = look_up_totals(picks.selectExpr("user_id", "item_id AS item_b", "score"), model)
+    picked = lookup(rated, candidates, "user_id", "inner")
     contributions = (
         with_terms(look_up_cells(picked, model))
         .groupBy("user_id", "item_b", "score", "item_a", "n")
@@ -63,7 +65,7 @@ def explain_best_recommendation(spark: SparkSession, data_dir: str, n_reasons: i
     data = DataFolder(spark, data_dir)
     ratings = data.ratings()
     model = model_of_ratings(ratings)
-    best = top_lists(score(ratings, model, exclude=seen_items(ratings, data.viewings())), size=1)
+    best = top_lists(score(ratings, model, exclude=seen_items(data.viewings()), exclude_rated=True), size=1)
     return explain(best, ratings, model, n_reasons)
 
 

@@ -9,10 +9,10 @@ from hypothesis import strategies as st
 
 from reelkin.operators import grid
 from reelkin.operators.listing import recommendations
-from reelkin.operators.scoring import model_of_cells, model_of_ratings, score, top_lists, unseen_scores
+from reelkin.operators.scoring import look_up_cells, model_of_cells, model_of_ratings, score, top_lists, unseen_scores
 from reelkin.plans.serving.top_lists import top_recommendations
 from reelkin.sources.tables import DataFolder
-from tests.support import as_if_large, assert_matches_spec, executed_plan, frame, rows, sample_data
+from tests.support import as_if_large, assert_matches_spec, executed_plan, frame, rows, sample_data, shuffles
 
 RATINGS = "user_id bigint, item_id bigint, rating double"
 CELLS = "item_a bigint, item_b bigint, n bigint"
@@ -85,3 +85,12 @@ def test_rated_items_are_excluded_along_with_other_pairs(spark, large, round_ter
     expected = [row for row in rows(score(ratings, model, round_terms=round_terms)) if row[:2] not in excluded]
     with as_if_large(spark) if large else nullcontext():
         assert expected and rows(score(ratings, model, exclude, round_terms, exclude_rated=True)) == expected
+
+
+def test_cells_are_looked_up_in_one_half_of_a_symmetric_matrix(spark):
+    model = model_of_ratings(frame(spark, RATINGS, [(1, item, 3.0) for item in [*range(20), 7]]))
+    pairs = frame(spark, "item_a bigint, item_b bigint", [(2, 7), (7, 2), (7, 7), (None, 7), (7, None), (7, 99)])
+    with as_if_large(spark):
+        cells = look_up_cells(pairs, model)
+        assert max(shuffle.n_rows for shuffle in shuffles(cells)) == 20 * 21 // 2
+        assert rows(cells) == [(2, 7, 2, 42), (7, 2, 2, 21), (7, 7, 4, 42)]
