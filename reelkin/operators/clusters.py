@@ -32,13 +32,13 @@ PIECES_PER_BLOCK = 4
 LEFT_ROW_COST = 8
 # The right side travels in arrays of about this many rows at most.
 PACK_ROWS = 16_384
+# The widths of up to so many sliced join keys, about 10 MB, are broadcast to spare the right side a shuffle.
+BROADCAST_WIDTHS = 2**18
 
 
 def grid_for(left: DataFrame, right: DataFrame, on: str, row_key: str, column_key: str) -> "AnyGrid":
     """The grid that suits a join, by a count of its inputs: a plain one if it is small or dense."""
-    sides = left.selectExpr(on, "int(NULL) AS _hash").union(right.selectExpr(on, f"hash({column_key})"))
-    facts = "count_if(_hash IS NULL) AS _n_left", "count(_hash) AS _n_right", "min(_hash) AS _cluster"
-    keys = materialize_narrow(sides.groupBy(on).agg(*map(F.expr, facts)))
+    keys = materialize_narrow(_key_facts(left, right, on, column_key))
     sums = keys.selectExpr("sum(double(_n_left) * _n_right)", "sum(_n_left)", "sum(_n_right)")
     n_joined, n_left, n_right = sums.fillna(0).first()
     plain = Grid.of(left.sparkSession, row_key, column_key).stretched(n_joined, n_right, n_right)
@@ -180,6 +180,8 @@ class ClusteredGrid:
             .groupBy(on)
             .agg(F.expr("max(_width) AS _width"))
         )
+        if widths.count() <= BROADCAST_WIDTHS:
+            widths = F.broadcast(widths)
         routes = (
             lookup(housed.select(on, "_first", "_span").distinct(), widths, on)
             .selectExpr("*", "explode(sequence(0, coalesce(_width, 1) - 1)) AS _slice")
@@ -214,6 +216,18 @@ class ClusteredGrid:
 AnyGrid = Grid | ClusteredGrid
 
 
+def _key_facts(left: DataFrame, right: DataFrame, on: str, column_key: str) -> DataFrame:
+    """Per join key: its rows on either side, and the MinHash of its column keys.
+
+    Every task sends on a row for each key that it meets, and both tasks and keys grow with the input. So each side
+    is counted by one task per core.
+    """
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    lefts, rights = left.selectExpr(on, "int(NULL) AS _hash"), right.selectExpr(on, f"hash({column_key})")
+    facts = "count_if(_hash IS NULL) AS _n_left", "count(_hash) AS _n_right", "min(_hash) AS _cluster"
+    return lefts.coalesce(cores).union(rights.coalesce(cores)).groupBy(on).agg(*map(F.expr, facts))
+
+
 def _mark(placed: DataFrame, on: str) -> str:
     """SQL for a mark's column key, or a left row's join key. Every block of a row key has all of its left rows."""
     return f"coalesce(_mark, {on})" if "_mark" in placed.columns else on

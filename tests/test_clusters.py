@@ -1,7 +1,9 @@
+import pytest
+
 from reelkin.operators import clusters, grid
 from reelkin.operators.clusters import ClusteredGrid, grid_for
 from reelkin.operators.scoring import candidate_terms
-from tests.support import as_if_large, rows
+from tests.support import as_if_large, rows, shuffles
 
 
 def test_a_clustered_join_is_an_inner_join_that_spreads_a_heavy_row_key(spark):
@@ -33,3 +35,29 @@ def test_a_dense_join_keeps_the_plain_grid(spark, monkeypatch):
     left, right = (spark.range(600).selectExpr("id % 2 AS key", f"id DIV 2 AS {name}") for name in "xy")
     plain = grid_for(left, right, "key", "x", "y")
     assert isinstance(plain, grid.Grid) and plain.join(left, right, "key").count() == 2 * 300 * 300
+
+
+def test_sizing_a_join_shuffles_a_few_rows_per_key_however_its_inputs_are_split(spark, monkeypatch):
+    left = spark.range(100).selectExpr("id AS key", "id AS x")
+    right = spark.range(4000, numPartitions=40).selectExpr("id % 100 AS key", "id AS y")
+    moved = []
+
+    def recording(table):
+        moved.extend(shuffles(table))
+        return table
+
+    monkeypatch.setattr(clusters, "materialize_narrow", recording)
+    grid_for(left, right, "key", "x", "y")
+    assert 0 < sum(shuffle.n_rows for shuffle in moved) <= 100 * (1 + spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize("few_widths", [True, False])
+def test_a_few_sliced_keys_do_not_make_the_right_side_travel_as_rows(spark, monkeypatch, few_widths):
+    left = spark.range(40).selectExpr("id % 19 AS key", "id AS x")
+    right = spark.range(300).selectExpr("IF(id % 3 = 0, 0, id % 17) AS key", "id AS y", "id AS value")
+    if not few_widths:
+        monkeypatch.setattr(clusters, "BROADCAST_WIDTHS", 0)
+    with as_if_large(spark):
+        joined = grid_for(left, right, "key", "x", "y").join(left, right, "key").select("key", "x", "y", "value")
+        assert ({"key", "y", "value"} not in [shuffle.columns for shuffle in shuffles(joined)]) == few_widths
+        assert rows(joined) == rows(left.join(right, "key"))
