@@ -63,7 +63,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, path: str | None = None, **options: int) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None, **options: int | str) -> DataFrame:
     """Compute ``rows`` once into a new Parquet folder, in scratch space by default, and read it back."""
     spark = rows.sparkSession
     path = path or f"{_table_folder(spark).path}/rows"
@@ -75,8 +75,9 @@ def materialize_narrow(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Materialize rows that take only a few bytes each, so that no task reads more than a few million of them.
 
     Spark sizes a scan by compressed bytes, but gives a task only so many files however small they are.
+    The ids of a large table are too varied for a file's dictionary, and zstd shrinks them far more than Snappy does.
     """
-    return materialize(rows, path, maxRecordsPerFile=NARROW_FILE_ROWS)
+    return materialize(rows, path, maxRecordsPerFile=NARROW_FILE_ROWS, compression="zstd")
 
 
 def _table_folder(spark: SparkSession) -> OwnFolder:

@@ -5,7 +5,7 @@ import pytest
 
 from reelkin.session import concurrently
 from reelkin.storage import scratch, tables
-from reelkin.storage.scratch import LoopState, materialize, scratch_scope, stored_result, tidy
+from reelkin.storage.scratch import LoopState, materialize, materialize_narrow, scratch_scope, stored_result, tidy
 from reelkin.storage.tables import KeyedTable, LogTable, RollupTable, Table
 from tests.support import frame, rows
 
@@ -139,3 +139,9 @@ def test_the_second_writer_of_a_version_fails(spark, tmp_path):
     with pytest.raises(FileExistsError, match="Another writer"):
         second.append(frame(spark, SCHEMA, [(1, 1)]), "delivery")
     assert rows(LogTable(spark, str(tmp_path), SCHEMA).read()) == [(1, 1)]
+
+
+def test_scattered_ids_are_stored_in_a_few_bytes_each(spark, tmp_path):
+    ids = spark.range(200_000, numPartitions=1).selectExpr("pmod(xxhash64(id), 1000000) AS item_id")
+    assert materialize_narrow(ids, str(tmp_path / "ids")).count() == 200_000
+    assert sum(file.stat().st_size for file in tmp_path.glob("ids/*.parquet")) < 4 * 200_000
