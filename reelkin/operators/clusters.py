@@ -172,6 +172,9 @@ class ClusteredGrid:
 
         A join key has at least as many slices as the span of any row key that meets it. Both are powers of two,
         so all of a slice belongs to one block of that span.
+
+        Spark pushes a join's null checks below this shuffle. Having them here keeps it the same for every reader
+        of the packs, so that it runs only once.
         """
         widths = materialize(
             housed.selectExpr(on, "_span AS _width")
@@ -192,6 +195,7 @@ class ClusteredGrid:
         return (
             pack(sliced, routes, [on, "_slice"], self.column_key, self._n_packers)
             .selectExpr(on, "_slice", *values, "explode(_blocks) AS block")
+            .where(f"{on} IS NOT NULL AND block IS NOT NULL")
             .repartitionById(self.n_blocks, "block")
         )
 

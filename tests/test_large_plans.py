@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from reelkin.catalog import QUERIES
+from reelkin.plans.evaluation.diagnostics import rounding_loss
 from reelkin.plans.serving.top_lists import latest_rating_recommendations
 from tests.guarantees import assert_correct
 from tests.support import PlanLog, as_if_large, shuffles, tagged
@@ -81,3 +82,7 @@ def shuffled_columns(query, spark, *args) -> list[set[str]]:
 def test_latest_ratings_reach_their_blocks_only_once(spark, odd_data):
     columns = set.union(*shuffled_columns(latest_rating_recommendations, spark, odd_data))
     assert "rating" in columns and "_mark" not in columns
+
+
+def test_the_model_is_sent_to_the_blocks_once_for_both_terms_and_totals(spark, odd_data):
+    assert sum({"_slice", "block"} <= columns for columns in shuffled_columns(rounding_loss, spark, odd_data)) == 1
