@@ -75,10 +75,14 @@ def stored_totals(baskets: Baskets) -> DataFrame:
     return materialize(baskets.totals().select("item_id", "total"))
 
 
-def pruned_model(ratings: DataFrame, n_neighbors: int, path: str | None = None) -> DataFrame:
-    """Only each item's strongest other items, with their ``neighbor_rank`` and the whole matrix's totals."""
+def pruned_model(ratings: DataFrame, n_neighbors: int, path: str | None = None) -> SplitModel:
+    """Only each item's strongest other items, with their ``neighbor_rank`` and the whole matrix's totals.
+
+    Given a ``path``, the model is stored there as one table.
+    """
     baskets = Baskets.counted(ratings)
-    return materialize_narrow(attach_totals(baskets.neighbors(n_neighbors), baskets.totals()), path)
+    model = SplitModel(baskets.neighbors(n_neighbors), stored_totals(baskets))
+    return model._replace(cells=materialize_narrow(model.table() if path else model.cells, path).drop("total"))
 
 
 def model_of_cells(cells: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def compare_neighborhoods(earlier: DataFrame, later: DataFrame, sizes: Sequence[
     per_size = {f"top_{k}": rounded_sum(f"neighbor_rank <= {k}") for k in sizes}
     stacked = ", ".join(f"{k}, top_{k}" for k in sizes)
     scores = (
-        aggregate_terms(earlier, model, per_size, exclude=earlier)
+        aggregate_terms(earlier, model, per_size, exclude_rated=True)
         .selectExpr(*USER_ITEM, f"stack({len(sizes)}, {stacked}) AS (n_neighbors, score)")
         .where("score IS NOT NULL")
     )
@@ -71,7 +71,7 @@ def compare_neighborhoods(earlier: DataFrame, later: DataFrame, sizes: Sequence[
         .groupBy("n_neighbors")
         .agg(F.expr("count(*) AS n_listed"), F.expr("count(hit) AS n_hits"))
     )
-    cells = model.selectExpr(*(f"count_if(neighbor_rank <= {k}) AS top_{k}" for k in sizes)).selectExpr(
+    cells = model.cells.selectExpr(*(f"count_if(neighbor_rank <= {k}) AS top_{k}" for k in sizes)).selectExpr(
         f"stack({len(sizes)}, {stacked}) AS (n_neighbors, n_cells)"
     )
     return cells.join(results, "n_neighbors", "left").fillna(0)

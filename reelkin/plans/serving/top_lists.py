@@ -79,7 +79,8 @@ def pruned_model_recommendations(
     unchanged.
     """
     ratings = DataFolder(spark, data_dir).ratings()
-    return top_lists(score(ratings, pruned_model(ratings, n_neighbors, output), exclude=ratings))
+    model = pruned_model(ratings, n_neighbors, output or scratch_path(spark))
+    return top_lists(score(ratings, model, exclude=ratings))
 
 
 @tidy

@@ -6,6 +6,7 @@ import pytest
 
 from reelkin.catalog import QUERIES
 from reelkin.plans.evaluation.diagnostics import rounding_loss
+from reelkin.plans.evaluation.holdout import neighborhood_size_search
 from reelkin.plans.serving.top_lists import latest_rating_recommendations
 from tests.guarantees import assert_correct
 from tests.support import PlanLog, as_if_large, shuffles, tagged
@@ -86,3 +87,9 @@ def test_latest_ratings_reach_their_blocks_only_once(spark, odd_data):
 
 def test_the_model_is_sent_to_the_blocks_once_for_both_terms_and_totals(spark, odd_data):
     assert sum({"_slice", "block"} <= columns for columns in shuffled_columns(rounding_loss, spark, odd_data)) == 1
+
+
+def test_pruned_cells_travel_without_their_totals(spark, odd_data):
+    moved = shuffled_columns(neighborhood_size_search, spark, odd_data)
+    assert ["total" in columns for columns in moved if "neighbor_rank" in columns] == [False]
+    assert "_mark" not in set.union(*moved)
