@@ -31,7 +31,7 @@ def ranking_quality(earlier: DataFrame, later: DataFrame, list_size: int = LIST_
     new_items = later.select(*USER_ITEM).distinct().join(earlier.select(*USER_ITEM).distinct(), USER_ITEM, "left_anti")
     targets = materialize(lookup(new_items, earlier.select("user_id").distinct(), "user_id", "left_semi"))
     judged = lookup(earlier, targets.select("user_id").distinct(), "user_id", "left_semi")
-    lists = top_lists(score(judged, model_of_ratings(earlier), exclude=earlier), list_size)
+    lists = top_lists(score(judged, model_of_ratings(earlier), exclude_rated=True), list_size)
     per_user = (
         targets.join(lists, USER_ITEM, "left")
         .groupBy("user_id")

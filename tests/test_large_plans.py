@@ -6,7 +6,7 @@ import pytest
 
 from reelkin.catalog import QUERIES
 from reelkin.plans.evaluation.diagnostics import rounding_loss
-from reelkin.plans.evaluation.holdout import neighborhood_size_search
+from reelkin.plans.evaluation.holdout import holdout_ranking_quality, neighborhood_size_search
 from reelkin.plans.serving.top_lists import latest_rating_recommendations
 from tests.guarantees import assert_correct
 from tests.support import PlanLog, as_if_large, shuffles, tagged
@@ -93,3 +93,8 @@ def test_pruned_cells_travel_without_their_totals(spark, odd_data):
     moved = shuffled_columns(neighborhood_size_search, spark, odd_data)
     assert ["total" in columns for columns in moved if "neighbor_rank" in columns] == [False]
     assert "_mark" not in set.union(*moved)
+
+
+def test_a_back_test_does_not_shuffle_earlier_ratings_to_exclude_them(spark, odd_data):
+    columns = set.union(*shuffled_columns(holdout_ranking_quality, spark, odd_data))
+    assert "rating" in columns and "_mark" not in columns
