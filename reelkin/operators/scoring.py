@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.numbers import hundredths, outsized_part
 from reelkin.operators.baskets import Baskets, mirror
-from reelkin.operators.block_scores import score_block
+from reelkin.operators.block_scores import CELL_COLUMNS, score_block
 from reelkin.operators.clusters import AnyGrid, ClusteredGrid, grid_for
 from reelkin.operators.histories import seen_items
 from reelkin.operators.joins import lookup
@@ -224,6 +224,7 @@ def score(
     rated = _rated(ratings) if grid else materialize_narrow(_rated(ratings))
     blocks = grid or _grid_of(rated, model)
     cells, totals = _candidates(model), model.totals if isinstance(model, SplitModel) else None
+    cells = cells.select("item_a", *(column for column in CELL_COLUMNS if column in cells.columns))
     if isinstance(blocks, ClusteredGrid) and round_terms and grid is None:
         schema = f"user_id {dict(rated.dtypes)['user_id']}, item_id {dict(cells.dtypes)['item_id']}, score double"
         return blocks.map_blocks(rated, cells, "item_a", exclude, score_block, schema, totals, exclude_rated)

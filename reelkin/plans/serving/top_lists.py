@@ -80,7 +80,7 @@ def pruned_model_recommendations(
     """
     ratings = DataFolder(spark, data_dir).ratings()
     model = pruned_model(ratings, n_neighbors, output or scratch_path(spark))
-    return top_lists(score(ratings, model, exclude=ratings))
+    return top_lists(score(ratings, model, exclude_rated=True))
 
 
 @tidy

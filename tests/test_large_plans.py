@@ -7,7 +7,7 @@ import pytest
 from reelkin.catalog import QUERIES
 from reelkin.plans.evaluation.diagnostics import rounding_loss
 from reelkin.plans.evaluation.holdout import holdout_ranking_quality, neighborhood_size_search
-from reelkin.plans.serving.top_lists import latest_rating_recommendations
+from reelkin.plans.serving.top_lists import latest_rating_recommendations, pruned_model_recommendations
 from tests.guarantees import assert_correct
 from tests.support import PlanLog, as_if_large, shuffles, tagged
 
@@ -98,3 +98,11 @@ def test_pruned_cells_travel_without_their_totals(spark, odd_data):
 def test_a_back_test_does_not_shuffle_earlier_ratings_to_exclude_them(spark, odd_data):
     columns = set.union(*shuffled_columns(holdout_ranking_quality, spark, odd_data))
     assert "rating" in columns and "_mark" not in columns
+
+
+def test_a_pruned_model_is_stored_whole_but_only_its_counts_travel(spark, odd_data, tmp_path):
+    output = str(tmp_path / "model")
+    moved = shuffled_columns(pruned_model_recommendations, spark, odd_data, output)
+    assert [columns for columns in moved if "n" in columns] == [{"item_a", "item_id", "n", "_slice", "block"}]
+    assert "_mark" not in set.union(*moved)
+    assert spark.read.parquet(output).columns == ["item_a", "item_b", "n", "neighbor_rank", "total"]
