@@ -23,24 +23,38 @@ cloudpickle.register_pickle_by_value(sys.modules[rounded_parts.__module__])
 SLICE_TERMS = 2**16
 CELL_COLUMNS = ("item_id", "n", "total", "cell_copies")
 
+# Aligned arrays of users, items and scores.
+Scores = list[np.ndarray]
 
-def score_block(placed: pa.Table, packs: pa.Table) -> pa.Table:
+
+def score_block(placed: pa.Table, packs: pa.Table, best_per_item: int | None = None) -> pa.Table:
     """``user_id``, ``item_id`` and ``score`` from the two sides that ``ClusteredGrid.map_blocks`` hands over.
 
     Marked pairs are left out. Each user's candidates come best first, which leaves a later ranking little to sort.
+    With ``best_per_item``, each item keeps only so many of its best users instead, ties to the smaller id.
     """
     columns = {name: pc.list_flatten(packs[name]) for name in CELL_COLUMNS if name in packs.column_names}
     schema = pa.schema({"user_id": placed["user_id"].type, "item_id": columns["item_id"].type, "score": pa.float64()})
     cells = {name: column.to_numpy() for name, column in columns.items()}
-    slices = _scores(placed, packs, cells) if len(placed) and len(packs) else []
+    slices = _scores(placed, packs, cells, best_per_item) if len(placed) and len(packs) else []
     return pa.Table.from_batches([pa.record_batch(scores, schema=schema) for scores in slices], schema).combine_chunks()
 
 
-def _scores(placed: pa.Table, packs: pa.Table, cells: dict[str, np.ndarray]) -> Iterator[list[np.ndarray]]:
+def _scores(
+    placed: pa.Table, packs: pa.Table, cells: dict[str, np.ndarray], best_per_item: int | None
+) -> Iterator[Scores]:
     met = _meetings(placed, packs)
-    users, user_numbers = np.unique(met["user_id"], return_inverse=True)
-    items = np.sort(pc.unique(cells["item_id"]).to_numpy())
-    item_numbers = _positions(cells["item_id"], items)
+    users, items = np.unique(met["user_id"]), np.sort(pc.unique(cells["item_id"]).to_numpy())
+    slices = _numbered_scores(placed, met, cells, users, items)
+    kept = map(_best_first, slices) if best_per_item is None else _best_per_item(slices, len(items), best_per_item)
+    return ([users[user], items[item], scores] for user, item, scores in kept)
+
+
+def _numbered_scores(
+    placed: pa.Table, met: dict[str, np.ndarray], cells: dict[str, np.ndarray], users: np.ndarray, items: np.ndarray
+) -> Iterator[Scores]:
+    """A few users' scores at a time, in user order, with positions in ``users`` and ``items`` in place of ids."""
+    user_numbers, item_numbers = np.searchsorted(users, met["user_id"]), _positions(cells["item_id"], items)
     marked = _marked_pairs(placed, users, items)
     n = cells["n"].astype(float)
     total = (cells["total"] if "total" in cells else _totals(placed, items)[item_numbers]).astype(float)
@@ -62,9 +76,39 @@ def _scores(placed: pa.Table, packs: pa.Table, cells: dict[str, np.ndarray]) ->
             )
         pairs = pairs[firsts]
         unmarked = marked[np.searchsorted(marked, pairs)] != pairs
-        (user, item), scores = np.divmod(pairs[unmarked], len(items)), scores[unmarked]
-        best_first = np.lexsort((-scores, user))
-        yield [users[user], items[item[best_first]], scores[best_first]]
+        yield [*np.divmod(pairs[unmarked], len(items)), scores[unmarked]]
+
+
+def _best_first(of_users: Scores) -> Scores:
+    user, item, scores = of_users
+    order = np.lexsort((-scores, user))
+    return [user, item[order], scores[order]]
+
+
+def _best_per_item(slices: Iterator[Scores], n_items: int, size: int) -> Iterator[Scores]:
+    """Each item's ``size`` best scores. Users come in order, so a later one must beat the last of a full list."""
+    to_beat, held, n_kept, n_new = np.full(n_items, np.nan), [], 0, 0
+    for user, item, scores in slices:
+        # Negated, so that a NaN on either side lets the score through.
+        hopeful = ~(scores <= to_beat[item])
+        held.append([user[hopeful], item[hopeful], scores[hopeful]])
+        n_new += np.count_nonzero(hopeful)
+        if n_new > n_kept:
+            (user, item, scores), ranks = _ranked(held, size)
+            to_beat[item[ranks == size]] = scores[ranks == size]
+            held, n_kept, n_new = [[user, item, scores]], len(ranks), 0
+    if held:
+        yield _ranked(held, size)[0]
+
+
+def _ranked(held: list[Scores], size: int) -> tuple[Scores, np.ndarray]:
+    """Each item's ``size`` best scores and their ranks. Ties keep their order, and NaN is greatest, as in Spark."""
+    user, item, scores = map(np.concatenate, zip(*held))
+    order = np.lexsort((-scores, ~np.isnan(scores), item))
+    starts = _run_starts(item[order])
+    ranks = np.arange(1, len(order) + 1) - np.repeat(starts, np.diff(starts, append=len(order)))
+    best = order[ranks <= size]
+    return [user[best], item[best], scores[best]], ranks[ranks <= size]
 
 
 def _meetings(placed: pa.Table, packs: pa.Table) -> dict[str, np.ndarray]:

@@ -12,6 +12,7 @@ here do.
 from collections.abc import Mapping
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,12 +65,20 @@ def model_of_ratings(ratings: DataFrame, requests: DataFrame | None = None) -> S
     """
     baskets = Baskets.counted(ratings)
     if requests is None:
-        cells = mirror(materialize_narrow(baskets.matrix().where("item_a <= item_b")))
+        cells = mirror(_stored_cells(baskets.matrix().where("item_a <= item_b")))
     else:
-        cells = materialize_narrow(baskets.matrix_rows(requests.select("item_id").distinct()))
+        cells = _stored_cells(baskets.matrix_rows(requests.select("item_id").distinct()))
     return SplitModel(cells, stored_totals(baskets), symmetric=requests is None)
 
 
+def _stored_cells(cells: DataFrame) -> DataFrame:
+    """Store matrix cells row by row, so that an id recurs within a file and within what is later sent on from it.
+
+    In the order of counting, ids recur ever less as the catalog grows, and each cell takes ever more bytes.
+    """
+    return materialize_narrow(cells.sortWithinPartitions("item_a", "item_b"))
+
+
 def stored_totals(baskets: Baskets) -> DataFrame:
     """The ``totals`` of a split model whose cells were counted from ``baskets``."""
     return materialize(baskets.totals().select("item_id", "total"))
@@ -215,11 +224,15 @@ def score(
     round_terms: bool = True,
     grid: AnyGrid | None = None,
     exclude_rated: bool = False,
+    best_per_item: int | None = None,
 ) -> DataFrame:
     """``user_id``, ``item_id`` and ``score`` for every candidate with a term, zero scores included.
 
     The rounded terms of a large, sparse join are added up as arrays. Spark would lose track of the blocks of such
     scores, so those on a given ``grid`` come from ``aggregate_terms`` like all others.
+
+    A caller that goes on to keep only the ``best_per_item`` users, ties to the smaller id, may say so. The blocks of
+    such a join then drop the scores that cannot be among them, which Spark would otherwise have to sort.
     """
     rated = _rated(ratings) if grid else materialize_narrow(_rated(ratings))
     blocks = grid or _grid_of(rated, model)
@@ -227,7 +240,11 @@ def score(
     cells = cells.select("item_a", *(column for column in CELL_COLUMNS if column in cells.columns))
     if isinstance(blocks, ClusteredGrid) and round_terms and grid is None:
         schema = f"user_id {dict(rated.dtypes)['user_id']}, item_id {dict(cells.dtypes)['item_id']}, score double"
-        return blocks.map_blocks(rated, cells, "item_a", exclude, score_block, schema, totals, exclude_rated)
+
+        def scores_of(placed: pa.Table, packs: pa.Table) -> pa.Table:
+            return score_block(placed, packs, best_per_item)
+
+        return blocks.map_blocks(rated, cells, "item_a", exclude, scores_of, schema, totals, exclude_rated)
     if isinstance(blocks, ClusteredGrid) and not round_terms and totals is not None:
         # Only the sum is divided, so a total is looked up once per score and not for every term.
         joined = blocks.join(rated, cells, "item_a", exclude, exclude_rated)
@@ -239,10 +256,10 @@ def score(
     return sums if grid else sums.drop("block")
 
 
-def unseen_scores(ratings: DataFrame, *also_seen: DataFrame) -> DataFrame:
+def unseen_scores(ratings: DataFrame, *also_seen: DataFrame, best_per_item: int | None = None) -> DataFrame:
     """Score ratings against their own model, leaving out what a user has rated or has in ``also_seen``."""
     seen = seen_items(*also_seen) if also_seen else None
-    return score(ratings, model_of_ratings(ratings), exclude=seen, exclude_rated=True)
+    return score(ratings, model_of_ratings(ratings), exclude=seen, exclude_rated=True, best_per_item=best_per_item)
 
 
 def top_lists(scores: DataFrame, size: int = LIST_SIZE) -> DataFrame:

@@ -97,6 +97,6 @@ def item_audiences(spark: SparkSession, data_dir: str, audience_size: int = 20)
     Users who have rated or watched the item are left out; ties go to the smaller user id.
     """
     data = DataFolder(spark, data_dir)
-    scores = unseen_scores(data.ratings(), data.viewings())
+    scores = unseen_scores(data.ratings(), data.viewings(), best_per_item=audience_size)
     audiences = top_per_group(scores, "item_id", "score DESC, user_id", audience_size, "audience_rank")
     return audiences.select("item_id", "audience_rank", "user_id", "score")
